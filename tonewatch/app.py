@@ -1,0 +1,170 @@
+"""The application: train models, score a message stream with them, and report on the logs."""
+
+import argparse
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tonewatch import storage
+from tonewatch.jobs import reports, training
+from tonewatch.models.release import Release
+from tonewatch.operators import corpus
+from tonewatch.operators.cleaning import Cleaner
+from tonewatch.operators.logs import MODELS
+from tonewatch.operators.words import top_words
+from tonewatch.session import build_session
+from tonewatch.sources import tables
+from tonewatch.sources.corpus_files import read_corpus_lines
+from tonewatch.sources.log_files import read_log_lines
+from tonewatch.streaming import job, sources
+from tonewatch.streaming.reports import LiveReport, ReportRefresh
+from tonewatch.streaming.scoring import ScoringJob
+
+logger = logging.getLogger(__name__)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tonewatch").setLevel(logging.INFO)
+    arguments.mode(build_session(), arguments)
+
+
+def run(spark: SparkSession, *argv: str) -> None:
+    """Run a command line, such as ``"train", "--corpus", ...``, in an existing session."""
+    arguments = _parser().parse_args(argv)
+    arguments.mode(spark, arguments)
+
+
+def current_start(spark: SparkSession, output: str, *, fresh: bool = False) -> str:
+    """The folder of the logs and checkpoint in use under ``output``.
+
+    A fresh start opens the next ``start=<n>`` folder, so it begins with empty logs and no
+    checkpoint, and a mistyped command cannot destroy the earlier ones.
+    """
+    number = storage.last_number(spark, output, "start") or 1
+    if fresh and storage.exists(spark, f"{output}/start={number}"):
+        number += 1
+    return f"{output}/start={number}"
+
+
+def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.tables:
+        cleaner = Cleaner.load(spark, arguments.tables)
+        examples = corpus.join_labels(
+            tables.read(spark, arguments.tables, "phrases"),
+            corpus.valid_labels(
+                tables.read(spark, arguments.tables, "phrase_labels"), classes=arguments.classes
+            ),
+        )
+    else:
+        cleaner = Cleaner.english()
+        lines = read_corpus_lines(spark, arguments.corpus)
+        examples = training.load_corpus(lines, f"{arguments.models}/quarantine", arguments.classes)
+    if arguments.any_script:
+        cleaner = cleaner.for_any_script()
+    settings = training.TrainingSettings(classes=arguments.classes)
+    training.train(examples, cleaner, arguments.models, settings)
+
+
+def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    release = Release.load(spark, arguments.models)
+    messages = _messages(spark, arguments)
+    folder = current_start(spark, arguments.output, fresh=arguments.fresh)
+    logger.info("Scoring with the models in %s into %s", arguments.models, folder)
+    when = {"trigger": job.UNTIL_DRAINED} if arguments.drain else {}
+    if arguments.live_report:
+        query = LiveReport(spark, f"{folder}/live_report").start(messages, release, **when)
+    else:
+        scoring = ScoringJob(spark, folder)
+        query = scoring.start(messages, release, drop_redeliveries=arguments.once_each, **when)
+    query.awaitTermination()
+
+
+def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.csv_logs:
+        lines = read_log_lines(spark, dict(zip(MODELS, arguments.csv_logs, strict=True)))
+        report = reports.report_on_log_lines(lines, arguments.output, single_file=arguments.single_file)
+    else:
+        scoring = ScoringJob(spark, current_start(spark, arguments.logs))
+        logs = {model: scoring.log(model) for model in MODELS}
+        report = reports.report_on_logs(spark, logs, arguments.output, single_file=arguments.single_file)
+    if report:
+        report.comparison.show(truncate=False)
+        top_words(report.word_counts).show(truncate=False)
+
+
+def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    scoring = ScoringJob(spark, current_start(spark, arguments.logs))
+    logs = {model: scoring.log(model).stream(spark) for model in MODELS}
+    trigger = job.UNTIL_DRAINED if arguments.drain else job.EVERY_TEN_SECONDS
+    ReportRefresh(spark, arguments.output).start(logs, trigger).awaitTermination()
+
+
+def _import_models(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    folders = (arguments.word2vec, arguments.logreg, arguments.forest)
+    release = Release.from_spark_ml(spark, Cleaner.english(), *folders).publish(arguments.models)
+    logger.info("Published release %d in %s", release.number, arguments.models)
+
+
+def _messages(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.socket:
+        host, _, port = arguments.socket.rpartition(":")
+        return sources.socket_lines(spark, host, int(port))
+    if arguments.text_files:
+        return sources.text_lines(spark, path=arguments.text_files)
+    return sources.table_stream(spark, arguments.tables, "messages")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tonewatch", description=__doc__)
+    modes = parser.add_subparsers(required=True)
+
+    def mode(name: str, function, purpose: str) -> argparse.ArgumentParser:
+        command = modes.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(mode=function)
+        return command
+
+    train = mode("train", _train, "Fit, tune, publish and evaluate the three models.")
+    source = train.add_mutually_exclusive_group(required=True)
+    source.add_argument("--corpus", help="folder of pipe-delimited phrase and label files")
+    source.add_argument("--tables", help="data folder with phrases, phrase_labels and stop_words")
+    train.add_argument("--models", required=True, help="folder that the release is published in")
+    train.add_argument("--classes", type=int, default=3, help="labels run from 0 to this less one")
+    train.add_argument("--any-script", action="store_true", help="keep non-ASCII words, fold case")
+
+    score = mode("score", _score, "Classify a message stream with the newest release.")
+    source = score.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="data folder whose messages table is read as a stream")
+    source.add_argument("--text-files", help="folder in which files of one-line messages arrive")
+    source.add_argument("--socket", metavar="HOST:PORT", help="TCP source of one-line messages")
+    score.add_argument("--models", required=True, help="folder that releases are published in")
+    score.add_argument("--output", required=True, help="folder for the logs and the checkpoint")
+    score.add_argument("--fresh", action="store_true", help="start over instead of resuming")
+    score.add_argument("--drain", action="store_true", help="stop when no input is left")
+    variant = score.add_mutually_exclusive_group()
+    variant.add_argument("--once-each", action="store_true", help="log each message id only once")
+    variant.add_argument(
+        "--live-report", action="store_true", help="keep a comparison and word counts, not logs"
+    )
+
+    report = mode("report", _report, "Export the models' classes side by side, and word counts.")
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--logs", help="the output folder of the score mode")
+    source.add_argument(
+        "--csv-logs", nargs=2, metavar=("LOGREG", "FOREST"), help="two logs without message ids"
+    )
+    report.add_argument("--output", required=True, help="folder whose two exports are replaced")
+    report.add_argument("--single-file", action="store_true", help="write one file per export")
+
+    follow = mode("follow", _follow, "Keep the comparison and word counts current as logs grow.")
+    follow.add_argument("--logs", required=True, help="the output folder of the score mode")
+    follow.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
+    follow.add_argument("--drain", action="store_true", help="stop when no input is left")
+
+    adopt = mode("import", _import_models, "Publish three models saved by Spark ML as a release.")
+    for name in ("word2vec", "logreg", "forest"):
+        adopt.add_argument(f"--{name}", required=True, help="folder of the saved Spark ML model")
+    adopt.add_argument("--models", required=True, help="folder that the release is published in")
+    return parser
