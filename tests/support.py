@@ -33,6 +33,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def files_under(folder: Path) -> dict[Path, bytes]:
+    """The data files at any depth below a folder, with their contents."""
+    return {path: path.read_bytes() for path in folder.rglob("part-*")}
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A result's rows in a fixed order, with times as aware UTC values."""
     return _sorted_rows(frame.toArrow())

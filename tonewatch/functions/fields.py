@@ -14,38 +14,40 @@ _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _UTC_INSTANT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z"
 
 
-def split_fields(line: Column | str, separator: str, count: int) -> list[Column]:
-    """The line's fields, unquoted; all null unless it has exactly ``count`` well-formed ones.
+def split_fields(line: Column | str, separator: str, count: int) -> Column:
+    """The line's fields, still quoted; null unless it has exactly ``count`` well-formed ones.
 
     A field in double quotes may hold the separator and doubled quotes. A backslash is plain text.
     """
-    separator = re.escape(separator)
+    line, end = F.col(line) if isinstance(line, str) else line, re.escape(separator)
     # Possessive quantifiers keep matching linear and off the stack, however long the line is.
-    field = rf'("(?:[^"]++|"")*+"|(?!")[^{separator}]*+)'
-    pattern = F.lit(rf"\A{separator.join([field] * count)}\z")
-    found = (F.regexp_extract_all(line, pattern, group) for group in range(1, count + 1))
-    return [_unquote(F.get(matches, 0)) for matches in found]
+    pattern = rf'\G("(?:[^"]++|"")*+"|(?!")[^{end}]*+){end}'
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(pattern), 1)
+    # Matching stops at broken quoting, and the fields then no longer add up to the line.
+    return F.when((F.size(fields) == count) & (F.array_join(fields, separator) == line), fields)
 
 
-def to_integer(field: Column | str) -> Column:
+def field(fields: Column | str, position: int) -> Column:
+    """One of :func:`split_fields`, counted from 0, without its quoting."""
+    raw = F.get(fields, position)
+    inner = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.startswith('"'), inner).otherwise(raw)
+
+
+def to_integer(value: Column | str) -> Column:
     """A decimal integer that fits 64 bits."""
-    return _cast_if(field, _INTEGER, "bigint")
+    return _cast_if(value, _INTEGER, "bigint")
 
 
-def to_decimal(field: Column | str) -> Column:
+def to_decimal(value: Column | str) -> Column:
     """A decimal number. Words that Spark would take for one, such as ``NaN``, are not."""
-    return _cast_if(field, _DECIMAL, "double")
+    return _cast_if(value, _DECIMAL, "double")
 
 
-def to_instant(field: Column | str) -> Column:
+def to_instant(value: Column | str) -> Column:
     """A real UTC time written like ``2025-02-21T00:15:02.414Z``."""
-    return _cast_if(field, _UTC_INSTANT, "timestamp")
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return _cast_if(value, _UTC_INSTANT, "timestamp")
 
 
-def _cast_if(field: Column | str, pattern: str, data_type: str) -> Column:
-    return F.regexp_extract(field, rf"\A{pattern}\z", 0).try_cast(data_type)
+def _cast_if(value: Column | str, pattern: str, data_type: str) -> Column:
+    return F.regexp_extract(value, rf"\A{pattern}\z", 0).try_cast(data_type)

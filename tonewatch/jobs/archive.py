@@ -25,7 +25,7 @@ def store_scores(
     if day is not None:
         messages = messages.where(on_utc_day("received_at", day))
     classes = [f"{model}_class" for model in release.classifiers]
-    scores = once_each(release.score(messages)).select(
+    scores = release.score(once_each(messages)).select(
         "message_id", utc_day("received_at").alias("day"), *classes
     )
     return _write_partitioned(scores, path, ["day"], "dynamic")

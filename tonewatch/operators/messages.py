@@ -1,5 +1,9 @@
 """Steps over the message archive, where a redelivered message is an exact copy of the first."""
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +15,34 @@ TREND_DAYS = 7
 
 
 def once_each(messages: DataFrame) -> DataFrame:
-    """One row per ``message_id``. Copies are folded before the shuffle, and only the columns that
-    later steps use are shuffled, so reduce the text to what is needed first where possible."""
+    """One row per ``message_id``, of a table or a stream.
+
+    Copies are folded before the shuffle, so a message delivered any number of times skews nothing,
+    and only the columns that later steps use are shuffled.
+    """
+    if messages.isStreaming:
+        messages = thin_out_copies(messages, ["message_id"])
     return messages.dropDuplicates(["message_id"])
 
 
+def thin_out_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key among each few thousand rows that a task reads together.
+
+    On a stream, ``dropDuplicates`` has no map-side step and sends every copy of a key to one task.
+    This is that step. The keys must be whole numbers or times, and never null.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(key: pa.Array) -> pa.Array:
+        columns = np.array([field.cast(pa.int64()) for field in key.flatten()])
+        order = np.lexsort(columns)
+        first = np.ones(len(key), bool)
+        first[order[1:]] = np.diff(columns[:, order]).any(axis=0)
+        return pa.array(first)
+
+    return stream.where(is_first.asNondeterministic()(F.struct(*keys)))
+
+
 def topic_sentiment(predictions: DataFrame, messages: DataFrame) -> DataFrame:
     """Per ``topic`` and day of arrival: messages of each sentiment, ``net`` (positive less negative
     as a share of all) and ``net_7d``, the same over that day and the six before it."""
@@ -34,10 +61,9 @@ def topic_sentiment(predictions: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def hashtag_sentiment(scored: DataFrame, class_col: str) -> DataFrame:
-    """Per ``hashtag``, the ``messages`` that hold it and how many have each sentiment."""
+    """Per ``hashtag``, the scored ``messages`` that hold it and how many have each sentiment."""
     return (
-        scored.select("message_id", class_col, F.explode(hashtags("text")).alias("hashtag"))
-        .dropDuplicates(["message_id", "hashtag"])
+        scored.select(class_col, F.explode(hashtags("text")).alias("hashtag"))
         .groupBy("hashtag")
         .agg(F.count("*").alias("messages"), *sentiment_counts(class_col))
     )

@@ -9,7 +9,6 @@ from tonewatch.jobs import archive
 from tonewatch.models.release import Release
 from tonewatch.operators import agreement, messages
 from tonewatch.operators.logs import latest_rows
-from tonewatch.operators.ordering import spread
 from tonewatch.sources import tables
 from tonewatch.storage import work_folder
 
@@ -34,7 +33,7 @@ def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of the messages around each hashtag, by the saved logistic regression."""
     tagged = tables.read(spark, data_dir, "messages").where(F.col("text").contains("#"))
-    scored = Release.load(spark, data_dir, ["logreg"]).score(spread(tagged))
+    scored = Release.load(spark, data_dir, ["logreg"]).score(messages.once_each(tagged))
     return messages.hashtag_sentiment(scored, "logreg_class")
 
 
@@ -53,10 +52,10 @@ def score_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both models' classes for the whole archive by day, then refresh the latest day, the one
     that may have grown in the meantime."""
     release, path = Release.load(spark, data_dir), work_folder(spark, "scores")
-    stored = archive.store_scores(spread(tables.read(spark, data_dir, "messages")), release, path)
-    current = tables.read(spark, data_dir, "messages")
-    latest_day = current.agg(utc_day(F.max("received_at"))).first()[0]
-    return archive.store_scores(current, release, path, latest_day) if latest_day else stored
+    archived = tables.read(spark, data_dir, "messages")
+    stored = archive.store_scores(archived, release, path)
+    latest_day = archived.agg(utc_day(F.max("received_at"))).first()[0]
+    return archive.store_scores(archived, release, path, latest_day) if latest_day else stored
 
 
 def backfill_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +76,7 @@ def probability_columns(model: str) -> list[Column]:
 
 
 def _predict(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    release = Release.load(spark, data_dir, [model])
-    scored = release.score(spread(tables.read(spark, data_dir, "messages")), probabilities=True)
+    distinct = messages.once_each(tables.read(spark, data_dir, "messages"))
+    scored = Release.load(spark, data_dir, [model]).score(distinct, probabilities=True)
     prediction = F.col(f"{model}_class").alias("prediction")
-    # Redeliveries are dropped after scoring, so that five numbers are shuffled instead of the text.
-    return messages.once_each(scored.select("message_id", prediction, *probability_columns(model)))
+    return scored.select("message_id", prediction, *probability_columns(model))

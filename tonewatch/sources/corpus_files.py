@@ -56,10 +56,11 @@ def parse_corpus_lines(lines: DataFrame) -> DataFrame:
     """
     is_phrase = F.col("file_name").endswith(PHRASE_FILE)
     is_label = F.col("file_name").endswith(LABEL_FILE)
-    key, value = fields.split_fields("line", SEPARATOR, 2)
+    key, value = fields.field("_fields", 0), fields.field("_fields", 1)
     ok = F.col("_id").isNotNull() & (is_phrase | F.col("_label").isNotNull())
     return (
         lines.where((F.col("line_no") > 1) & (is_phrase | is_label))
+        .withColumn("_fields", fields.split_fields("line", SEPARATOR, 2))
         .withColumns({"_id": fields.to_integer(key), "_value": value})
         .withColumn("_label", F.when(is_label, fields.to_decimal("_value")))
         .select(

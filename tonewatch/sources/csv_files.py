@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 _DIALECT = {
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from texts with a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

@@ -22,7 +22,7 @@ def read_log_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """The lines of committed files with ``logged_at``, ``text``, ``prediction`` and ``ok``."""
-    logged_at, text, prediction = fields.split_fields("line", ",", 3)
+    logged_at, text, prediction = (fields.field("_fields", position) for position in range(3))
     values = F.struct(
         fields.to_instant(logged_at).alias("logged_at"),
         text.alias("text"),
@@ -31,8 +31,8 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     # Filters cannot be pushed below a generator, so a later one on `ok` does not parse again.
     return (
         lines.where("is_committed")
-        .withColumn("_values", values)
-        .select("model", "file_name", "line_no", F.inline_outer(F.array("_values")))
+        .withColumn("_fields", fields.split_fields("line", ",", 3))
+        .select("model", "file_name", "line_no", F.inline_outer(F.array(values)))
         .withColumn("ok", F.col("logged_at").isNotNull() & F.col("prediction").isNotNull())
     )
 

@@ -15,11 +15,13 @@ EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
 # State grows with the stream, so it is kept on disk and only its changes are checkpointed.
+# Counting its rows for the progress reports would cost an extra lookup on every write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tonewatch.operators.messages import thin_out_copies
 from tonewatch.streaming.job import CONTINUOUSLY, StreamJob, Trigger
 
 
@@ -31,7 +32,7 @@ class LogJoin(StreamJob):
         max_disorder: str = "1 hour",
     ) -> StreamingQuery:
         logreg, forest = (
-            logs[model]
+            thin_out_copies(logs[model], ["message_id", "logged_at"])
             .select(
                 F.col("message_id").alias(f"{model}_id"),
                 F.col("logged_at").alias(f"{model}_at"),
