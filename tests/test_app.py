@@ -2,15 +2,21 @@
 
 import csv
 from collections import Counter
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
-from tests.support import data_dir, files_under, rows_of, weighted_f1
+from tests.support import assert_matches_sql, data_dir, files_under, rows_of, weighted_f1
 from tonewatch import app
-from tonewatch.models.release import MissingModelError
-from tonewatch.plans import training
+from tonewatch.models.embedding import Embedding
+from tonewatch.models.release import MissingModelError, Release
+from tonewatch.plans import logs_sql, quality_sql, scoring_sql, streams_sql, training, words_sql
 from tonewatch.sources import tables
-from tonewatch.streaming.reports import LiveReport, ReportRefresh
+from tonewatch.streaming.job import CONTINUOUSLY
+from tonewatch.streaming.log_join import LogJoin
+from tonewatch.streaming.monitors import DailyF1, HourlySentiment, TrendingWords
+from tonewatch.streaming.reports import LiveReport, ReportRefresh, RunningWordCounts
 from tonewatch.streaming.scoring import ScoringJob
 
 SMALL = data_dir("sf0.001")
@@ -25,26 +31,30 @@ def exported(folder):
     return sorted(row for file in files for row in csv.reader(file.open(newline="")))
 
 
-def test_models_trained_on_files_score_arriving_lines(spark, tmp_path):
-    corpus, lines, models, output = (tmp_path / name for name in ("corpus", "lines", "models", "out"))
+@pytest.mark.parametrize("source", ["corpus", "delimited"])
+def test_from_corpus_files_and_arriving_lines_to_the_report(spark, tmp_path, source):
+    corpus, lines, models, logs = (tmp_path / name for name in ("corpus", "lines", "models", "logs"))
     phrases = ["скучно плохо", "ουδέτερο μέτριο", "génial épatant"]
     corpus.mkdir()
     lines.mkdir()
-    for name, value in (("dictionary", phrases.__getitem__), ("sentiment_labels", str)):
-        rows = "".join(f"{item}|{value(item % 3)}\n" for item in range(150))
-        (corpus / f"{name}.txt").write_text(f"id|value\n{rows}", encoding="utf-8")
-    (lines / "first").write_text("\n".join(phrases).upper(), encoding="utf-8")
-
-    run(spark, "train", "--corpus", corpus, "--models", models, "--any-script")
-    scoring = ("score", "--text-files", lines, "--models", models, "--output", output, "--drain")
-    run(spark, *scoring)
-    run(spark, *scoring, "--live-report")
-
-    folder = app.current_start(spark, str(output))
-    logged = ScoringJob(spark, folder).read().select("prediction", "text", "message_id", "release")
-    expected = [(float(label), text.upper(), None, 1) for label, text in enumerate(phrases)]
-    assert rows_of(logged) == sorted(expected * 2)
-    assert LiveReport(spark, f"{folder}/live_report").comparison().count() == 3
+    files = {"dictionary.txt": ("Body", phrases), "sentiment_labels.txt": ("Stars", range(3))}
+    for name, (column, values) in files.items():
+        rows = "".join(f"{item}|{values[item % 3]}\n" for item in range(150))
+        (corpus / name).write_text(f"Key|{column}\n{rows}", encoding="utf-8")
+    (lines / "first").write_text("\n".join(phrases * 2).upper(), encoding="utf-8")
+
+    options = ["--corpus", corpus]
+    if source == "delimited":
+        options = ["--delimited", *(corpus / name for name in files)]
+        options += ["--id-col", "Key", "--text-col", "Body", "--label-col", "Stars"]
+    run(spark, "train", *options, "--models", models, "--any-script")
+    run(spark, "score", "--text-files", lines, "--models", models, "--output", logs, "--drain")
+    run(spark, "report", "--logs", logs, "--output", tmp_path / "report")
+
+    expected = [[text.upper(), f"{label}.0", f"{label}.0"] for label, text in enumerate(phrases)]
+    comparison = exported(tmp_path / "report" / "comparison")
+    assert sorted(row[2:] for row in comparison) == sorted(expected * 2)
+    assert rows_of(ScoringJob.under(spark, str(logs)).read().select("release").distinct()) == [(1,)]
 
 
 def test_scoring_without_saved_models_fails_clearly_and_writes_nothing(spark, tmp_path):
@@ -56,7 +66,7 @@ def test_scoring_without_saved_models_fails_clearly_and_writes_nothing(spark, tm
 def test_scoring_resumes_unless_a_fresh_start_is_asked_for(spark, tmp_path):
     def score(*options):
         run(spark, "score", "--tables", SMALL, "--models", SMALL, "--output", tmp_path, *options)
-        return ScoringJob(spark, app.current_start(spark, str(tmp_path))).read().count()
+        return ScoringJob.under(spark, str(tmp_path)).read().count()
 
     messages = tables.read(spark, SMALL, "messages")
     assert score("--drain") == 2 * messages.count()
@@ -75,12 +85,81 @@ def test_the_scoring_jobs_logs_can_be_reported_on_and_followed(spark, awkward_di
     run(spark, "report", "--logs", logs, "--output", report)
     run(spark, "follow", "--logs", logs, "--output", followed, "--drain")
 
-    refreshed = ReportRefresh(spark, str(followed))
+    refreshed = ReportRefresh.under(spark, str(followed / "comparison"))
     assert refreshed.comparison().count() == len(exported(report / "comparison")) == 200
     counts = [(word, int(count)) for word, count in exported(report / "word_counts")]
     assert counts == rows_of(refreshed.word_counts())
 
 
+def test_a_log_can_be_followed_from_before_its_first_batch(spark, tmp_path):
+    scoring = ScoringJob.under(spark, str(tmp_path / "logs"))
+    for model in ("logreg", "forest"):
+        Path(scoring.log(model).path).mkdir(parents=True)
+    follower = ReportRefresh(spark, str(tmp_path / "followed"))
+    streams = {model: scoring.log(model).stream(spark) for model in ("logreg", "forest")}
+    query = follower.start(streams, CONTINUOUSLY)
+    try:
+        run(spark, "score", "--tables", SMALL, "--models", SMALL, "--output", tmp_path / "logs", "--drain")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert follower.comparison().count() == tables.read(spark, SMALL, "messages").distinct().count()
+
+
+def test_the_stored_logs_can_be_paired_and_compacted(spark, tmp_path):
+    run(spark, "follow", "--pairs", "--tables", SMALL, "--output", tmp_path, "--drain")
+    assert not LogJoin.under(spark, str(tmp_path / "pairs")).read().isEmpty()
+
+    run(spark, "compact", "--tables", SMALL, "--output", tmp_path / "compact")
+    columns = ["model", "message_id", "day", "logged_at", "text", "prediction", "source_rows"]
+    compacted = spark.read.parquet(str(tmp_path / "compact")).select(*columns)
+    assert_matches_sql(compacted, SMALL, logs_sql.COMPACTED_LOGS)
+
+
+@pytest.mark.parametrize(
+    ("monitor", "read", "statement"),
+    [
+        ("report", lambda *at: LiveReport.under(*at).word_counts(), streams_sql.DISPUTED_WORD_COUNTS),
+        ("words", lambda *at: RunningWordCounts.under(*at).read().drop("last_seen"), words_sql.WORD_COUNTS),
+        ("trending", lambda *at: TrendingWords.under(*at).read(), streams_sql.TRENDING_WORDS),
+        ("sentiment", lambda *at: HourlySentiment.under(*at).read(), streams_sql.HOURLY_SENTIMENT),
+        ("f1", lambda *at: DailyF1.under(*at).read(), streams_sql.DAILY_F1),
+    ],
+    ids=["report", "words", "trending", "sentiment", "f1"],
+)
+def test_each_monitor_can_be_started(spark, tmp_path, monitor, read, statement):
+    run(spark, "watch", monitor, "--tables", SMALL, "--models", SMALL, "--output", tmp_path, "--drain")
+    assert_matches_sql(read(spark, str(tmp_path / monitor)), SMALL, statement)
+
+
+def test_the_archive_is_scored_and_a_log_is_completed(spark, tmp_path):
+    inputs = ("--tables", SMALL, "--models", SMALL)
+    run(spark, "archive", *inputs, "--output", tmp_path / "scores")
+    run(spark, "archive", *inputs, "--output", tmp_path / "scores", "--day", "2025-03-02")
+    scores = spark.read.parquet(str(tmp_path / "scores"))
+    scores = scores.select("message_id", "day", "logreg_class", "forest_class")
+    assert_matches_sql(scores, SMALL, scoring_sql.ARCHIVE_CLASSES)
+
+    run(spark, "backfill", "logreg", *inputs, "--output", tmp_path / "log")
+    log = spark.read.parquet(str(tmp_path / "log")).select("message_id", "prediction", "origin")
+    assert_matches_sql(log, SMALL, scoring_sql.COMPLETED_LOG)
+
+
+def test_a_query_is_shown_or_stored(spark, tmp_path, capsys):
+    run(spark, "query", "weighted_f1", "--tables", SMALL)
+    assert "logreg" in capsys.readouterr().out
+    run(spark, "query", "weighted_f1", "--tables", SMALL, "--output", tmp_path / "f1")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "f1")), SMALL, quality_sql.LOGGED_F1)
+
+
+def test_retraining_replaces_a_poor_release_by_a_complete_one(spark, release, tmp_path):
+    poor = Embedding(release.embedding.vectors.limit(0))
+    replace(release, embedding=poor).publish(str(tmp_path))
+    run(spark, "retrain", "--tables", data_dir("sf0.01"), "--models", tmp_path)
+    newest = Release.load(spark, str(tmp_path))
+    assert (newest.number, list(newest.classifiers)) == (2, ["logreg", "forest"])
+
+
 def test_logs_without_ids_are_paired_by_occurrence(spark, tmp_path):
     lines = {"logreg": ["so so,0.0", "so so,1.0", "alone,2.0"], "forest": ["so so,2.0"] * 3}
     for model, rows in lines.items():

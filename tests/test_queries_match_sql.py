@@ -23,6 +23,7 @@ from tonewatch.plans import (
 STATEMENTS = {
     corpus.scan_delimited: corpus_sql.PARSED_LINES,
     corpus.load_training_files: corpus_sql.DELIVERED_CORPUS,
+    corpus.rejected_corpus_lines: corpus_sql.REJECTED_LINES,
     corpus.join_labels: corpus_sql.LABELLED_PHRASES,
     corpus.audit_labels: corpus_sql.LABEL_FINDINGS,
     corpus.train_test_split: corpus_sql.SPLIT_EXAMPLES,
@@ -60,6 +61,9 @@ STATEMENTS = {
     quality.evaluate_saved_models: quality_sql.CORPUS_F1,
     quality.confusion_matrix: quality_sql.CORPUS_CONFUSION,
     quality.worst_errors: quality_sql.WORST_ERRORS,
+    quality.confidence_calibration: quality_sql.CALIBRATION,
+    quality.influential_terms: quality_sql.INFLUENTIAL_TERMS,
+    quality.input_drift: quality_sql.DAILY_DRIFT,
     scoring.word2vec_embed: scoring_sql.MESSAGE_VECTORS,
     scoring.logreg_predict: scoring_sql.LOGREG_PREDICTIONS,
     scoring.forest_predict: scoring_sql.FOREST_PREDICTIONS,

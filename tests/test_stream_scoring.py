@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.arrivals import Arrivals, lose_last_commit, scattered
@@ -119,6 +120,29 @@ def test_a_crash_between_the_two_logs_is_made_good(tmp_path, release, arrivals,
     assert files_under(tmp_path / "job" / "logreg") == logreg_files
 
 
+def test_lines_without_ids_get_the_same_unique_id_in_both_logs(spark, tmp_path, release, job):
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    for batch in range(2):
+        for part in range(3):
+            (folder / f"{batch}-{part}").write_text("same\n" * (part + 1) + f"line {batch} {part}")
+        drain(job, sources.text_lines(spark, path=str(folder)), release)
+
+    logreg, forest = (rows_of(job.read([model]).select("message_id", "text")) for model in MODELS)
+    assert logreg == forest
+    assert len(dict(logreg)) == len(logreg) == 18
+    with pytest.raises(ValueError, match="message_id from the source"):
+        drain(job, sources.text_lines(spark, path=str(folder)), release, drop_redeliveries=True)
+
+
+def test_a_batch_too_large_to_number_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(sources, "IDS_PER_BATCH", 10)
+    numbered = sources.with_message_id(spark.range(10, numPartitions=2), 3)
+    assert rows_of(numbered.select("message_id")) == [(number,) for number in range(30, 40)]
+    with pytest.raises(PySparkException, match="too many lines"):
+        sources.with_message_id(spark.range(11, numPartitions=2), 3).collect()
+
+
 def test_a_redelivery_adds_nothing_even_after_a_restart(tmp_path, release, arrivals, job):
     for delivery in ([(1, "same"), (1, "same"), (2, "same")], [(1, "same")], [(3, None), (2, "same")]):
         arrivals.add(delivery)

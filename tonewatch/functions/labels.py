@@ -22,6 +22,12 @@ def sentiment_counts(prediction: str) -> list[Column]:
     ]
 
 
+def probability_columns(model: str) -> list[Column]:
+    """``p0``, ``p1`` and ``p2`` from a model's array of probabilities."""
+    shares = F.col(f"{model}_probabilities")
+    return [shares[label].alias(f"p{label}") for label in range(len(SENTIMENTS))]
+
+
 def lot(row_id: Column | str, seed: int = SEED) -> Column:
     """A number from 0 to ``LOTS - 1`` that looks random but depends only on the id and the seed.
 

@@ -56,9 +56,12 @@ class LogisticModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         tables.replace_small(spark, self.table, folder, self.TABLE)
 
+    @property
+    def weights(self) -> np.ndarray:
+        return np.array(self.table["weights"].to_pylist())
+
     def predictor(self) -> Predictor:
-        weights = np.array(self.table["weights"].to_pylist())
-        intercepts = self.table["intercept"].to_numpy()
+        weights, intercepts = self.weights, self.table["intercept"].to_numpy()
 
         def softmax_of_scores(vectors):
             # A matrix product could give equal texts different last bits, by their place in it.
@@ -116,13 +119,14 @@ class ForestModel:
         trees = [_tree_arrays(nodes.values) for nodes in self.table["nodes"]]
 
         def mean_leaf_shares(vectors):
-            texts, total = np.arange(len(vectors)), 0.0
-            for feature, threshold, left, right, shares in trees:
+            values, starts = vectors.ravel(), np.arange(len(vectors)) * vectors.shape[1]
+            total = 0.0
+            for feature, threshold, children, shares in trees:
                 node = np.zeros(len(vectors), np.intp)
-                while ((tested := feature[node]) >= 0).any():
-                    goes_left = vectors[texts, tested] <= threshold[node]
-                    node = np.where(goes_left, left[node], right[node])
-                total = total + shares[node]
+                while (tested := feature.take(node)).max(initial=-1) >= 0:
+                    goes_left = values.take(starts + tested) <= threshold.take(node)
+                    node = children.take(2 * node + goes_left)
+                total = total + shares.take(node, axis=0)
             return total / len(trees)
 
         return mean_leaf_shares
@@ -161,7 +165,10 @@ def classify(
 
 
 def _tree_arrays(nodes: pa.StructArray) -> tuple[np.ndarray, ...]:
-    """A tree's columns, with each leaf leading to itself so that all texts can walk in step."""
+    """A tree's features, thresholds, pairs of right and left child, and class shares.
+
+    Each leaf leads to itself, so that all texts can walk in step.
+    """
     feature, threshold, left, right = (
         nodes.field(name).to_numpy() for name in ("feature", "threshold", "left_node", "right_node")
     )
@@ -170,5 +177,5 @@ def _tree_arrays(nodes: pa.StructArray) -> tuple[np.ndarray, ...]:
     totals = counts.sum(axis=1, keepdims=True)
     shares = np.zeros((len(nodes), counts.shape[1]))
     shares[is_leaf] = counts / np.where(totals > 0, totals, 1)
-    left, right = np.where(is_leaf, itself, left), np.where(is_leaf, itself, right)
-    return feature.astype(np.intp), threshold, left, right, shares
+    children = np.where(is_leaf, itself, [right, left]).T.ravel()
+    return feature.astype(np.intp), threshold, children, shares

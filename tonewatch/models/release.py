@@ -89,6 +89,10 @@ class Release:
             raise FileExistsError(f"Another job has just published release {number} in {path}")
         return replace(self, number=number)
 
+    def only(self, model: str) -> Self:
+        """The same release with just one of its classifiers."""
+        return replace(self, classifiers={model: self.classifiers[model]})
+
     def embed(self, rows: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``terms``, ``known_terms`` and ``vector``."""
         return self.embedding.embed(rows.withColumn("terms", self.cleaner.terms(text_col)))

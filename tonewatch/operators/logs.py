@@ -29,6 +29,19 @@ def row_per_model(scored: DataFrame, models: Sequence[str], *keep: Column | str)
     )
 
 
+def confidence_per_model(scored: DataFrame, models: Sequence[str], *keep: str) -> DataFrame:
+    """:func:`row_per_model` with each prediction's probability as ``confidence``."""
+    outputs = (
+        F.struct(
+            F.lit(model).alias("model"),
+            F.col(f"{model}_class").alias("prediction"),
+            F.array_max(f"{model}_probabilities").alias("confidence"),
+        )
+        for model in models
+    )
+    return scored.select(*keep, F.inline(F.array(*outputs)))
+
+
 def latest_rows(log: DataFrame) -> DataFrame:
     """Each message's latest row, and in ``source_rows`` how many it had.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.functions.labels import SENTIMENTS, sentiment_counts
@@ -43,6 +43,15 @@ def thin_out_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.where(is_first.asNondeterministic()(F.struct(*keys)))
 
 
+def in_id_range(batch: DataFrame) -> Column:
+    """Whether a ``message_id`` lies between the batch's lowest and highest.
+
+    Ids mostly rise with time, so as a filter this lets a scan skip the files of other batches.
+    """
+    lowest, highest = batch.agg(F.min("message_id"), F.max("message_id")).first()
+    return F.col("message_id").between(lowest, highest)
+
+
 def topic_sentiment(predictions: DataFrame, messages: DataFrame) -> DataFrame:
     """Per ``topic`` and day of arrival: messages of each sentiment, ``net`` (positive less negative
     as a share of all) and ``net_7d``, the same over that day and the six before it."""

@@ -8,7 +8,7 @@ from tonewatch.operators import corpus
 from tonewatch.operators.cleaning import Cleaner
 from tonewatch.plans.inputs import phrase_examples, phrase_tables
 from tonewatch.sources import tables
-from tonewatch.sources.corpus_files import parse_corpus_lines
+from tonewatch.sources.corpus_files import parse_corpus_lines, sort_delivery
 from tonewatch.storage import work_folder
 
 
@@ -23,6 +23,11 @@ def load_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_corpus(lines, work_folder(spark, "quarantine"))
 
 
+def rejected_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines that training sets aside, each with its place and the ``reason``."""
+    return sort_delivery(tables.read(spark, data_dir, "corpus_lines")).rejected
+
+
 def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every phrase with every label of its id, as they are: nothing is validated or merged."""
     return corpus.join_labels(*phrase_tables(spark, data_dir))

@@ -19,6 +19,11 @@ SELECT item_id, phrase.text, rating.label
 FROM parsed phrase JOIN parsed rating USING (item_id)
 WHERE phrase.text IS NOT NULL AND rating.label IN (0, 1, 2)"""
 
+REJECTED_LINES = f"""
+SELECT file_name, line_no, line, if(ok, 'invalid_label', 'malformed') AS reason
+FROM ({PARSED_LINES}) JOIN corpus_lines USING (file_name, line_no)
+WHERE NOT ok OR label NOT IN (0, 1, 2)"""
+
 LABELLED_PHRASES = "SELECT item_id, text, label FROM phrases JOIN phrase_labels USING (item_id)"
 
 LABEL_FINDINGS = """

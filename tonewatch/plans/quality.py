@@ -1,11 +1,18 @@
-"""How good the models are: the logged ones on labelled messages, the saved ones on the corpus."""
+"""How good the logged and the saved models are, and why the saved ones decide as they do."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewatch.functions.times import utc_day
 from tonewatch.models.release import Release
-from tonewatch.operators import corpus, evaluation
-from tonewatch.operators.logs import MODELS, latest_by_model, row_per_model, side_by_side
+from tonewatch.operators import corpus, diagnostics, evaluation
+from tonewatch.operators.logs import (
+    MODELS,
+    confidence_per_model,
+    latest_by_model,
+    row_per_model,
+    side_by_side,
+)
 from tonewatch.operators.messages import once_each
 from tonewatch.operators.ordering import spread
 from tonewatch.plans.inputs import phrase_tables, prediction_logs
@@ -66,14 +73,39 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     of them are mistaken labels."""
     phrases, labels = phrase_tables(spark, data_dir)
     scored = Release.load(spark, data_dir, ["logreg"]).score(spread(phrases), probabilities=True)
-    predictions = scored.select(
-        "item_id",
-        F.col("logreg_class").alias("prediction"),
-        F.array_max("logreg_probabilities").alias("confidence"),
-    )
+    predictions = confidence_per_model(scored, ["logreg"], "item_id")
     return evaluation.worst_errors(corpus.counted_examples(predictions, labels), "item_id")
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each saved classifier is right on labelled messages, by how sure it is."""
+    messages = once_each(tables.read(spark, data_dir, "messages"))
+    labels = tables.read(spark, data_dir, "message_labels")
+    labelled = corpus.examples(messages, labels, "message_id")
+    scored = Release.load(spark, data_dir).score(labelled, probabilities=True)
+    return diagnostics.calibration(confidence_per_model(scored, MODELS, "label"), by=["model"])
+
+
+def influential_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty terms that push the archive's messages most towards each class of the saved
+    logistic regression."""
+    release = Release.load(spark, data_dir, ["logreg"])
+    cleaned = release.cleaner.clean(once_each(tables.read(spark, data_dir, "messages")))
+    weights = release.classifiers["logreg"].weights
+    return diagnostics.influential_terms(cleaned, release.embedding.vectors, weights)
+
+
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how far the messages' vectors lie from those of the phrases, and how they move."""
+    release = Release.load(spark, data_dir, models=[])
+    messages = once_each(tables.read(spark, data_dir, "messages"))
+    return diagnostics.daily_drift(
+        release.embed(messages).withColumn("day", utc_day("received_at")),
+        release.embed(spread(tables.read(spark, data_dir, "phrases"))),
+        release.embedding.size,
+    )
+
+
 def _labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = latest_by_model(prediction_logs(spark, data_dir))
     labels = tables.read(spark, data_dir, "message_labels")

@@ -7,6 +7,8 @@ from tonewatch.plans.shared_sql import (
     f1_scores,
     per_model,
     scored,
+    utc_day,
+    with_terms,
 )
 
 _LABELLED = f"""(
@@ -46,3 +48,45 @@ SELECT (row_number() OVER (ORDER BY round(confidence, 9) DESC, item_id, label, p
 FROM (SELECT item_id, label, logreg_class AS prediction, list_max(logreg_p) AS confidence
       FROM {scored(EXAMPLES)} WHERE logreg_class <> label)
 QUALIFY rank <= 50"""
+
+_LABELLED_MESSAGES = f"""(
+    FROM {MESSAGES_ONCE} JOIN message_labels USING (message_id) WHERE label IN (0, 1, 2))"""
+
+CALIBRATION = f"""
+SELECT model, least(floor(round(confidence * 10, 8)), 9) / 10 AS band_start, count(*) AS messages,
+       avg(confidence) AS mean_confidence, avg((label = prediction)::DOUBLE) AS accuracy
+FROM (SELECT *, list_max(if(model = 'logreg', logreg_p, forest_p)) AS confidence
+      FROM {per_model(scored(_LABELLED_MESSAGES))})
+GROUP BY ALL"""
+
+INFLUENTIAL_TERMS = f"""
+WITH scores AS (
+    SELECT word, class.label, list_dot_product(class.weights, vector::DOUBLE[]) AS score
+    FROM (SELECT *, unnest((SELECT list(w) FROM logreg_weights w)) AS class FROM word_vectors)),
+pulls AS (SELECT word, label, score - avg(score) OVER (PARTITION BY word) AS pull FROM scores),
+totals AS (
+    SELECT label, word, count(*) AS occurrences, pull, sum(pull / length) AS influence
+    FROM (SELECT len(terms) AS length, unnest(terms) AS word FROM {with_terms(MESSAGES_ONCE)})
+    JOIN pulls USING (word)
+    GROUP BY ALL)
+SELECT label::DOUBLE AS label,
+       (row_number() OVER (PARTITION BY label ORDER BY round(influence, 6) DESC, word))::INT AS rank,
+       word, occurrences, pull, influence
+FROM totals QUALIFY rank <= 20"""
+
+_VALUES = "generate_subscripts(vector, 1) AS dimension, unnest(vector) AS value"
+
+DAILY_DRIFT = f"""
+WITH baseline AS (
+    SELECT dimension, avg(value) AS centre, var_pop(value) AS variance
+    FROM (SELECT {_VALUES} FROM {scored("phrases")})
+    GROUP BY dimension HAVING variance > 1e-20),
+days AS (
+    SELECT day, dimension, count(*) AS messages, avg(value) AS mean,
+           lag(mean) OVER (PARTITION BY dimension ORDER BY day) AS earlier
+    FROM (SELECT {utc_day("received_at")} AS day, {_VALUES} FROM {scored(MESSAGES_ONCE)})
+    GROUP BY day, dimension)
+SELECT day, messages, sqrt(avg((mean - centre) ^ 2 / variance)) AS from_baseline,
+       sqrt(avg((mean - earlier) ^ 2 / variance)) AS from_day_before
+FROM days LEFT JOIN baseline USING (dimension)
+GROUP BY day, messages"""

@@ -1,9 +1,9 @@
 """Applying the saved models to stored messages and logs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.functions.labels import SENTIMENTS
+from tonewatch.functions.labels import probability_columns
 from tonewatch.functions.times import utc_day
 from tonewatch.jobs import archive
 from tonewatch.models.release import Release
@@ -69,12 +69,6 @@ def backfill_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def probability_columns(model: str) -> list[Column]:
-    """``p0``, ``p1`` and ``p2`` from a model's probabilities."""
-    shares = F.col(f"{model}_probabilities")
-    return [shares[label].alias(f"p{label}") for label in range(len(SENTIMENTS))]
-
-
 def _predict(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     distinct = messages.once_each(tables.read(spark, data_dir, "messages"))
     scored = Release.load(spark, data_dir, [model]).score(distinct, probabilities=True)

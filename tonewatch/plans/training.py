@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch import app
+from tonewatch.functions.labels import probability_columns
 from tonewatch.jobs import retraining, training
 from tonewatch.models import tuning
 from tonewatch.models.classifiers import classify
@@ -13,7 +14,6 @@ from tonewatch.models.skipgram import SkipGram
 from tonewatch.operators import corpus
 from tonewatch.operators.cleaning import Cleaner
 from tonewatch.plans.inputs import phrase_examples, phrase_tables
-from tonewatch.plans.scoring import probability_columns
 from tonewatch.session import local_rows
 from tonewatch.sources import tables
 from tonewatch.storage import materialize, work_folder
@@ -112,7 +112,7 @@ def train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
     models, output = work_folder(spark, "models"), work_folder(spark, "logs")
     app.run(spark, "train", "--tables", data_dir, "--models", models)
     app.run(spark, "score", "--tables", data_dir, "--models", models, "--output", output, "--drain")
-    logs = ScoringJob(spark, app.current_start(spark, output)).read()
+    logs = ScoringJob.under(spark, output).read()
     return logs.select("model", "message_id", "prediction")
 
 

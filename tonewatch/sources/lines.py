@@ -3,37 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tonewatch.storage import materialize
+
 
 def read_lines(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line`` of the files at ``path``.
 
-    Lines are numbered inside each split of a file and then shifted by the sizes of the splits
-    before it, so a large file is never handled by a single task.
+    Lines are counted inside each split of a file and then shifted by the sizes of the splits before
+    it, so they are never sorted and a large file is never handled by a single task.
     """
     split = ["file_name", "_split_start"]
-    lines = (
+    # Where files are split depends on the cores at hand, so it is fixed by reading them only once.
+    lines = materialize(
         spark.read.options(**options)
         .text(path)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_split_start"),
             F.col("value").alias("line"),
-            F.monotonically_increasing_id().alias("_order"),
-        )
-    )
-    earlier_splits = (
-        Window.partitionBy("file_name")
-        .orderBy("_split_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
+            F.monotonically_increasing_id().alias("_counter"),
+        ),
+        "lines",
     )
-    offsets = (
+    so_far = Window.partitionBy("file_name").orderBy("_split_start")
+    shifts = materialize(
         lines.groupBy(*split)
-        .count()
-        .select(*split, F.coalesce(F.sum("count").over(earlier_splits), F.lit(0)).alias("_offset"))
-    )
-    within_split = F.row_number().over(Window.partitionBy(*split).orderBy("_order"))
-    return (
-        lines.withColumn("_number", within_split)
-        .join(offsets, split)
-        .select("file_name", (F.col("_offset") + F.col("_number")).alias("line_no"), "line")
+        .agg(F.count("*").alias("lines"), F.max("_counter").alias("last"))
+        .select(*split, (F.sum("lines").over(so_far) - F.col("last")).alias("_shift")),
+        "line-shifts",
     )
+    line_no = F.col("_counter") + F.col("_shift")
+    return lines.join(shifts, split).select("file_name", line_no.alias("line_no"), "line")

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch import storage
 from tonewatch.sources import csv_files, tables
-from tonewatch.streaming.sources import file_stream
+from tonewatch.streaming.sources import file_stream, parquet_stream
 
-# The columns of the scoring job's CSV files, in order.
-CSV_SCHEMA = "logged_at timestamp, message_id bigint, text string, prediction double, release int"
+# The columns of the scoring job's CSV files, in order, and then the name of each file's folder.
+CSV_SCHEMA = (
+    "logged_at timestamp, message_id bigint, text string, prediction double, release int,"
+    " batch bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -36,4 +39,4 @@ class PredictionLog:
         if self.format == "csv":
             options = csv_files.READ_OPTIONS
             return file_stream(spark, self.path, CSV_SCHEMA, "csv", **options).fillna("")
-        return file_stream(spark, self.path, tables.LOG_SCHEMA)
+        return parquet_stream(spark, self.path, tables.LOG_SCHEMA)

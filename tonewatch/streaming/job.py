@@ -3,10 +3,13 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tonewatch import storage
+
 Trigger = Mapping[str, str | bool]
 
 CONTINUOUSLY: Trigger = {"processingTime": "0 seconds"}
@@ -36,6 +39,16 @@ class StreamJob:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def under(cls, spark: SparkSession, output: str, *, fresh: bool = False) -> Self:
+        """The job in the newest ``start=<n>`` folder of ``output``.
+
+        A fresh start opens the next folder, so it begins with no rows and no checkpoint, and a
+        mistyped command cannot destroy the earlier ones.
+        """
+        number = storage.last_number(spark, output, "start") or 0
+        return cls(spark, f"{output}/start={number + 1 if fresh or not number else number}")
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 

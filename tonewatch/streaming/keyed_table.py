@@ -50,7 +50,7 @@ class KeyedTable:
         parts = self.live_batches(as_of)
         versions = self._load(parts)
         if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
+            versions = versions.join(matching.distinct(), matching.columns, "left_semi")
         return self._fold(versions) if len(parts) > 1 else versions.select(*self._columns)
 
     def live_batches(self, as_of: int | None = None) -> list[int]:

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tonewatch.operators.logs import MODELS
 from tonewatch.operators.messages import thin_out_copies
 from tonewatch.streaming.job import CONTINUOUSLY, StreamJob, Trigger
 
@@ -31,20 +32,15 @@ class LogJoin(StreamJob):
         max_wait_hours: int = 24,
         max_disorder: str = "1 hour",
     ) -> StreamingQuery:
-        logreg, forest = (
-            thin_out_copies(logs[model], ["message_id", "logged_at"])
-            .select(
-                F.col("message_id").alias(f"{model}_id"),
-                F.col("logged_at").alias(f"{model}_at"),
-                F.col("prediction").alias(f"{model}_class"),
-            )
-            .withWatermark(f"{model}_at", max_disorder)
-            .dropDuplicates([f"{model}_id", f"{model}_at"])
-            for model in ("logreg", "forest")
-        )
+        logreg, forest = (_distinct_entries(logs[model], model, max_disorder) for model in MODELS)
         wait = F.expr(f"INTERVAL {int(max_wait_hours)} HOURS")
-        in_time = F.col("forest_at").between(F.col("logreg_at") - wait, F.col("logreg_at") + wait)
-        pairs = logreg.join(forest, (F.col("logreg_id") == F.col("forest_id")) & in_time).select(
+
+        def in_time(column: str) -> Column:
+            logreg_time = F.col(f"logreg_{column}")
+            return F.col(f"forest_{column}").between(logreg_time - wait, logreg_time + wait)
+
+        is_pair = (F.col("logreg_id") == F.col("forest_id")) & in_time("clock") & in_time("at")
+        pairs = logreg.join(forest, is_pair).select(
             F.col("logreg_id").alias("message_id"),
             "logreg_at",
             "forest_at",
@@ -56,3 +52,20 @@ class LogJoin(StreamJob):
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet(self.path("pairs"))
+
+
+def _distinct_entries(log: DataFrame, model: str, max_disorder: str) -> DataFrame:
+    # A watermark starts in 1970 and would take any earlier time for late, so it follows a clock
+    # that never shows one.
+    clock = F.greatest("logged_at", F.timestamp_seconds(F.lit(1)))
+    return (
+        thin_out_copies(log, ["message_id", "logged_at"])
+        .select(
+            F.col("message_id").alias(f"{model}_id"),
+            F.col("logged_at").alias(f"{model}_at"),
+            clock.alias(f"{model}_clock"),
+            F.col("prediction").alias(f"{model}_class"),
+        )
+        .withWatermark(f"{model}_clock", max_disorder)
+        .dropDuplicates([f"{model}_id", f"{model}_at", f"{model}_clock"])
+    )

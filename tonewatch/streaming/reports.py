@@ -2,25 +2,25 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch import storage
 from tonewatch.functions.text import or_empty, words
 from tonewatch.models.release import Release
+from tonewatch.operators.messages import in_id_range
 from tonewatch.operators.ordering import spread
 from tonewatch.sources.csv_files import read_csv
 from tonewatch.streaming.job import EVERY_TEN_SECONDS, StreamJob, Trigger, cached
 from tonewatch.streaming.keyed_table import KeyedTable
-from tonewatch.streaming.scoring import with_message_id
 from tonewatch.streaming.sinks import append_batch
-from tonewatch.streaming.sources import stamp_processing_time
+from tonewatch.streaming.sources import id_and_text, stamp_processing_time, with_message_id
 
 
 class LiveReport(StreamJob):
     """Scores live messages with both models, appends them side by side to a CSV comparison and
-    keeps cumulative word counts. No logs are joined, so the source need not have message ids."""
+    keeps cumulative word counts. Both classes come from one pass, so no logs have to be joined."""
 
     COMPARISON = (
         "logged_at timestamp, message_id bigint, text string,"
@@ -30,12 +30,12 @@ class LiveReport(StreamJob):
     def start(
         self, messages: DataFrame, release: Release, trigger: Trigger = EVERY_TEN_SECONDS
     ) -> StreamingQuery:
-        stamped = stamp_processing_time(with_message_id(messages), "logged_at")
         storage.make_folder(self.spark, self.path("comparison"))
+        classes = ["logreg_class", "forest_class"]
 
         def report_batch(batch: DataFrame, number: int) -> None:
-            classes = ["logreg_class", "forest_class"]
-            with cached(release.score(spread(batch)).select(*batch.columns, *classes)) as scored:
+            rows = with_message_id(batch, number).select("logged_at", "message_id", "text")
+            with cached(release.score(spread(rows)).select(*rows.columns, *classes)) as scored:
                 append_batch(scored, self.path("comparison"), number, "csv")
                 occurrences = scored.select(*classes, F.explode(words("text")).alias("word"))
                 counts = occurrences.groupBy("word").agg(
@@ -44,8 +44,8 @@ class LiveReport(StreamJob):
                 )
                 self._counts.merge(counts, number)
 
-        columns = stamped.select("logged_at", "message_id", "text")
-        return self._start_batches(columns, report_batch, trigger)
+        stamped = stamp_processing_time(id_and_text(messages), "logged_at")
+        return self._start_batches(stamped, report_batch, trigger)
 
     def comparison(self) -> DataFrame:
         return read_csv(self.spark, self.path("comparison"), self.COMPARISON).drop("batch")
@@ -117,11 +117,9 @@ class ReportRefresh(StreamJob):
         return self._counts.read().where(F.col("count") > 0)
 
     def _refresh(self, arrivals: DataFrame, number: int) -> None:
-        # Ids mostly rise with time, so their range lets the scan skip the older stored files.
-        lowest, highest = arrivals.agg(F.min("message_id"), F.max("message_id")).first()
         stored = (
             self._latest.read(number - 1, matching=arrivals.select("message_id"))
-            .where(F.col("message_id").between(lowest, highest))
+            .where(in_id_range(arrivals))
             .withColumn("counted_text", F.when(_is_paired(), F.col("text")))
         )
         updated = (
@@ -154,7 +152,7 @@ class ReportRefresh(StreamJob):
         return KeyedTable(self.spark, self.path("word_counts"), schema, ["word"], additive=True)
 
 
-def _is_paired():
+def _is_paired() -> Column:
     return F.col("logreg_at").isNotNull() & F.col("forest_at").isNotNull()
 
 

@@ -15,12 +15,12 @@ from tonewatch.sources import csv_files
 from tonewatch.sources.prediction_logs import PredictionLog
 from tonewatch.streaming.job import CONTINUOUSLY, StreamJob, Trigger
 from tonewatch.streaming.sinks import PENDING
-from tonewatch.streaming.sources import stamp_processing_time
+from tonewatch.streaming.sources import id_and_text, stamp_processing_time, with_message_id
 
 
 class ScoringJob(StreamJob):
     """One query serves all models: a message is read, cleaned and embedded once, and every log gets
-    it with the same time.
+    it with the same time and id.
 
     Each row names the release that scored it. To roll out a new one, stop the job and start it
     again on the same folder; rows logged before stay as they are.
@@ -39,28 +39,29 @@ class ScoringJob(StreamJob):
         ``drop_redeliveries`` logs an id once, however late it comes again. For that the checkpoint
         keeps every id seen. The choice cannot be changed when resuming.
         """
-        messages = with_message_id(messages) if not drop_redeliveries else once_each(messages)
-        stamped = stamp_processing_time(messages.select("message_id", "text"), "logged_at")
-        models = list(release.classifiers)
-        for model in models:
-            storage.make_folder(self.spark, self.log(model).path)
+        messages = id_and_text(messages)
+        if drop_redeliveries:
+            if "message_id" not in messages.columns:
+                raise ValueError("Redeliveries can only be told by a message_id from the source")
+            messages = once_each(messages)
+        logs = {model: self.log(model).path for model in release.classifiers}
+        for path in logs.values():
+            storage.make_folder(self.spark, path)
 
         def log_batch(batch: DataFrame, number: int) -> None:
-            scored = release.score(spread(batch))
-            rows = row_per_model(scored, models, "logged_at", "message_id", "text").withColumn(
-                "release", F.lit(release.number).cast("int")
-            )
-            writer = rows.write.options(**csv_files.WRITE_OPTIONS, partitionOverwriteMode="static")
-            writer.partitionBy("model").mode("overwrite").csv(self.path(PENDING))
-            # After a stop between two renames, the retry completes the logs that lack the batch.
-            for model in models:
+            places = {model: f"{path}/batch={number}" for model, path in logs.items()}
+            if any(storage.exists(self.spark, place) for place in places.values()):
+                # An earlier try wrote this batch for all logs, and they must all get that version.
+                # The rows are read all the same, because state upstream has to see them again.
+                batch.write.format("noop").mode("overwrite").save()
+            else:
+                self._write_pending(with_message_id(batch, number), release)
+            for model, place in places.items():
                 written = self.path(f"{PENDING}/model={model}")
                 if storage.exists(self.spark, written):
-                    storage.move_into_place(
-                        self.spark, written, f"{self.log(model).path}/batch={number}"
-                    )
+                    storage.move_into_place(self.spark, written, place)
 
-        return self._start_batches(stamped, log_batch, trigger)
+        return self._start_batches(stamp_processing_time(messages, "logged_at"), log_batch, trigger)
 
     def log(self, model: str) -> PredictionLog:
         return PredictionLog(self.path(model))
@@ -69,9 +70,13 @@ class ScoringJob(StreamJob):
         """The finished batches of these models' logs in one table."""
         return stack_models({model: self.log(model).read(self.spark) for model in models})
 
-
-def with_message_id(messages: DataFrame) -> DataFrame:
-    """Give lines from a source without ids a null ``message_id``, so all outputs have one layout."""
-    if "message_id" in messages.columns:
-        return messages
-    return messages.withColumn("message_id", F.lit(None).cast("bigint"))
+    def _write_pending(self, batch: DataFrame, release: Release) -> None:
+        scored = release.score(spread(batch))
+        rows = row_per_model(scored, list(release.classifiers), "logged_at", "message_id", "text")
+        (
+            rows.withColumn("release", F.lit(release.number).cast("int"))
+            .write.options(**csv_files.WRITE_OPTIONS, partitionOverwriteMode="static")
+            .partitionBy("model")
+            .mode("overwrite")
+            .csv(self.path(PENDING))
+        )

@@ -1,4 +1,4 @@
-"""Where live messages come from."""
+"""Where live messages come from, and what is added to them as they come in."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,10 @@ from tonewatch.sources import tables
 
 # A backlog is worked off in batches of about this much input for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 2**20
+# Lines that come without an id get one from their batch's own range of this many.
+IDS_PER_BATCH = 2**35
+# monotonically_increasing_id counts a partition's rows below this number.
+_ROWS_PER_PARTITION = 2**33
 
 
 def file_stream(
@@ -18,17 +22,19 @@ def file_stream(
     **options: str,
 ) -> DataFrame:
     """The rows of the files that are at ``path`` or arrive there later, each file once."""
-    if "maxFilesPerTrigger" not in options:
-        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        options = {"maxBytesPerTrigger": str(batch_bytes), **options}
-    return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
+    reader = spark.readStream.format(file_format).schema(schema)
+    return reader.options(**_with_batch_limit(spark, options)).load(path)
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """A table of a data folder as a stream, whether it is stored as one file or as many."""
+def parquet_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    """A Parquet table as a stream, whether it is stored as one file or as a folder of them."""
     # A file source insists on a folder unless its path is a pattern; this one matches just itself.
-    pattern = tables.location(data_dir, f"{{{name}}}")
-    return file_stream(spark, pattern, tables.SCHEMAS[name], **options)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return file_stream(spark, f"{folder or '.'}/{{{name}}}", schema, **options)
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    return parquet_stream(spark, tables.location(data_dir, name), tables.SCHEMAS[name], **options)
 
 
 def text_lines(spark: SparkSession, source: str = "text", **options: str) -> DataFrame:
@@ -37,6 +43,8 @@ def text_lines(spark: SparkSession, source: str = "text", **options: str) -> Dat
     For example ``text_lines(spark, path=folder)`` for UTF-8 files, or ``source="kafka"`` with that
     connector's options.
     """
+    if source == "text":
+        options = _with_batch_limit(spark, options)
     lines = spark.readStream.format(source).options(**options).load()
     return lines.select(F.col("value").cast("string").alias("text"))
 
@@ -53,3 +61,27 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 def stamp_processing_time(rows: DataFrame, column: str = "processed_at") -> DataFrame:
     """Add the time at which each row's batch began. A batch that is retried keeps its time."""
     return rows.withColumn(column, F.current_timestamp())
+
+
+def id_and_text(messages: DataFrame) -> DataFrame:
+    """Only the ``text`` and, if the source gives one, the ``message_id``."""
+    return messages.select(*(name for name in ("message_id", "text") if name in messages.columns))
+
+
+def with_message_id(batch: DataFrame, number: int) -> DataFrame:
+    """Give the lines of a source without ids a ``message_id`` that no other line of the stream has,
+    so that their logs can be paired like any others. Tasks number their own rows; none waits."""
+    if "message_id" in batch.columns:
+        return batch
+    row = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    indexed = batch.withColumn("_index", row * batch.rdd.getNumPartitions() + F.spark_partition_id())
+    message_id = F.when(F.col("_index") < IDS_PER_BATCH, F.col("_index") + number * IDS_PER_BATCH)
+    too_large = F.raise_error("A batch has too many lines to number; limit the source's batch size")
+    return indexed.select(message_id.otherwise(too_large).alias("message_id"), *batch.columns)
+
+
+def _with_batch_limit(spark: SparkSession, options: dict[str, str]) -> dict[str, str]:
+    if "maxFilesPerTrigger" in options:
+        return options
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": str(batch_bytes), **options}
