@@ -26,10 +26,8 @@ class Arrivals:
 def scattered(rows: DataFrame, parts: int) -> list[DataFrame]:
     """The rows in parts that follow no order of time, with copies of a row in different parts."""
     table = rows.toArrow()
-    return [
-        rows.sparkSession.createDataFrame(table.take(list(range(part, len(table), parts))), rows.schema)
-        for part in range(parts)
-    ]
+    dealt = (table.take(list(range(part, len(table), parts))) for part in range(parts))
+    return [rows.sparkSession.createDataFrame(part, rows.schema) for part in dealt]
 
 
 def lose_last_commit(job_folder: Path) -> None:

@@ -139,7 +139,8 @@ def _tables(chance: random.Random) -> dict[str, list[tuple]]:
 
 def _messages(chance: random.Random) -> list[tuple]:
     day, tick = timedelta(days=1), timedelta(microseconds=1)
-    boundaries = [at(), at(days=1) - tick, at(days=1), at(minutes=30), at(days=15), at(days=-30_000)]
+    before_1970 = at(days=-30_000)
+    boundaries = [at(), at(days=1) - tick, at(days=1), at(minutes=30), at(days=15), before_1970]
     rows = []
     for message_id in range(200):
         received = chance.choice([*boundaries, at(hours=3), at(seconds=chance.uniform(0, 2e6))])

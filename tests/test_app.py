@@ -20,6 +20,14 @@ from tonewatch.streaming.reports import LiveReport, ReportRefresh, RunningWordCo
 from tonewatch.streaming.scoring import ScoringJob
 
 SMALL = data_dir("sf0.001")
+INPUTS = ("--tables", SMALL, "--models", SMALL)
+MONITORED = {
+    "report": (LiveReport, streams_sql.DISPUTED_WORD_COUNTS),
+    "words": (RunningWordCounts, words_sql.WORD_COUNTS),
+    "trending": (TrendingWords, streams_sql.TRENDING_WORDS),
+    "sentiment": (HourlySentiment, streams_sql.HOURLY_SENTIMENT),
+    "f1": (DailyF1, streams_sql.DAILY_F1),
+}
 
 
 def run(spark, *arguments):
@@ -33,7 +41,7 @@ def exported(folder):
 
 @pytest.mark.parametrize("source", ["corpus", "delimited"])
 def test_from_corpus_files_and_arriving_lines_to_the_report(spark, tmp_path, source):
-    corpus, lines, models, logs = (tmp_path / name for name in ("corpus", "lines", "models", "logs"))
+    corpus, lines, models, logs = map(tmp_path.joinpath, ("corpus", "lines", "models", "logs"))
     phrases = ["скучно плохо", "ουδέτερο μέτριο", "génial épatant"]
     corpus.mkdir()
     lines.mkdir()
@@ -65,7 +73,7 @@ def test_scoring_without_saved_models_fails_clearly_and_writes_nothing(spark, tm
 
 def test_scoring_resumes_unless_a_fresh_start_is_asked_for(spark, tmp_path):
     def score(*options):
-        run(spark, "score", "--tables", SMALL, "--models", SMALL, "--output", tmp_path, *options)
+        run(spark, "score", *INPUTS, "--output", tmp_path, *options)
         return ScoringJob.under(spark, str(tmp_path)).read().count()
 
     messages = tables.read(spark, SMALL, "messages")
@@ -99,7 +107,7 @@ def test_a_log_can_be_followed_from_before_its_first_batch(spark, tmp_path):
     streams = {model: scoring.log(model).stream(spark) for model in ("logreg", "forest")}
     query = follower.start(streams, CONTINUOUSLY)
     try:
-        run(spark, "score", "--tables", SMALL, "--models", SMALL, "--output", tmp_path / "logs", "--drain")
+        run(spark, "score", *INPUTS, "--output", tmp_path / "logs", "--drain")
         query.processAllAvailable()
     finally:
         query.stop()
@@ -116,31 +124,23 @@ def test_the_stored_logs_can_be_paired_and_compacted(spark, tmp_path):
     assert_matches_sql(compacted, SMALL, logs_sql.COMPACTED_LOGS)
 
 
-@pytest.mark.parametrize(
-    ("monitor", "read", "statement"),
-    [
-        ("report", lambda *at: LiveReport.under(*at).word_counts(), streams_sql.DISPUTED_WORD_COUNTS),
-        ("words", lambda *at: RunningWordCounts.under(*at).read().drop("last_seen"), words_sql.WORD_COUNTS),
-        ("trending", lambda *at: TrendingWords.under(*at).read(), streams_sql.TRENDING_WORDS),
-        ("sentiment", lambda *at: HourlySentiment.under(*at).read(), streams_sql.HOURLY_SENTIMENT),
-        ("f1", lambda *at: DailyF1.under(*at).read(), streams_sql.DAILY_F1),
-    ],
-    ids=["report", "words", "trending", "sentiment", "f1"],
-)
-def test_each_monitor_can_be_started(spark, tmp_path, monitor, read, statement):
-    run(spark, "watch", monitor, "--tables", SMALL, "--models", SMALL, "--output", tmp_path, "--drain")
-    assert_matches_sql(read(spark, str(tmp_path / monitor)), SMALL, statement)
+@pytest.mark.parametrize("monitor", MONITORED)
+def test_each_monitor_can_be_started(spark, tmp_path, monitor):
+    job_type, statement = MONITORED[monitor]
+    run(spark, "watch", monitor, *INPUTS, "--output", tmp_path, "--drain")
+    job = job_type.under(spark, str(tmp_path / monitor))
+    result = job.word_counts() if monitor == "report" else job.read().drop("last_seen")
+    assert_matches_sql(result, SMALL, statement)
 
 
 def test_the_archive_is_scored_and_a_log_is_completed(spark, tmp_path):
-    inputs = ("--tables", SMALL, "--models", SMALL)
-    run(spark, "archive", *inputs, "--output", tmp_path / "scores")
-    run(spark, "archive", *inputs, "--output", tmp_path / "scores", "--day", "2025-03-02")
+    run(spark, "archive", *INPUTS, "--output", tmp_path / "scores")
+    run(spark, "archive", *INPUTS, "--output", tmp_path / "scores", "--day", "2025-03-02")
     scores = spark.read.parquet(str(tmp_path / "scores"))
     scores = scores.select("message_id", "day", "logreg_class", "forest_class")
     assert_matches_sql(scores, SMALL, scoring_sql.ARCHIVE_CLASSES)
 
-    run(spark, "backfill", "logreg", *inputs, "--output", tmp_path / "log")
+    run(spark, "backfill", "logreg", *INPUTS, "--output", tmp_path / "log")
     log = spark.read.parquet(str(tmp_path / "log")).select("message_id", "prediction", "origin")
     assert_matches_sql(log, SMALL, scoring_sql.COMPLETED_LOG)
 
@@ -164,8 +164,8 @@ def test_logs_without_ids_are_paired_by_occurrence(spark, tmp_path):
     lines = {"logreg": ["so so,0.0", "so so,1.0", "alone,2.0"], "forest": ["so so,2.0"] * 3}
     for model, rows in lines.items():
         (tmp_path / model).mkdir()
-        text = "".join(f"2025-03-01T00:00:0{second}.000Z,{row}\n" for second, row in enumerate(rows))
-        (tmp_path / model / "part-0.csv").write_text(text)
+        stamped = (f"2025-03-01T00:00:0{second}.000Z,{row}\n" for second, row in enumerate(rows))
+        (tmp_path / model / "part-0.csv").write_text("".join(stamped))
 
     folders = [tmp_path / model for model in lines]
     run(spark, "report", "--csv-logs", *folders, "--output", tmp_path / "report", "--single-file")

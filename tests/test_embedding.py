@@ -26,7 +26,7 @@ def by_word(vectors):
 
 
 def mean_cosine(first, second):
-    unit = [np.array(group) / np.linalg.norm(group, axis=1, keepdims=True) for group in (first, second)]
+    unit = [group / np.linalg.norm(group, axis=1, keepdims=True) for group in (first, second)]
     cosines = unit[0] @ unit[1].T
     return cosines[~np.eye(len(first), dtype=bool)].mean() if first is second else cosines.mean()
 
@@ -65,7 +65,8 @@ def test_every_frequent_term_gets_a_vector_and_its_count(spark, any_dir):
     cleaned = text.preprocess_text(spark, any_dir).collect()
     counts = Counter(term for row in cleaned for term in row.terms)
     learned = training.word2vec_fit(spark, any_dir).collect()
-    assert {row.word: row["count"] for row in learned} == {w: n for w, n in counts.items() if n >= 5}
+    frequent = {word: count for word, count in counts.items() if count >= 5}
+    assert {row.word: row["count"] for row in learned} == frequent
     for row in learned:
         assert len(row.vector) == 50 and any(row.vector) and all(map(math.isfinite, row.vector))
 

@@ -33,7 +33,9 @@ def assert_finds_the_frequent(reported, counts):
         assert abs(estimate - counts[word]) <= 0.00025 * total
 
 
-def test_frequent_words(spark, any_dir):
+@pytest.mark.parametrize("adaptive", ["true", "false"], ids=["coalesced", "empty_partitions"])
+def test_frequent_words(spark, any_dir, configure, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
     counts = Counter(word for *_, text in messages_of(spark, any_dir) for word in words_of(text))
     assert_finds_the_frequent(rows_of(words.approx_frequent_words(spark, any_dir)), counts)
 

@@ -1,4 +1,4 @@
-"""The shape of the physical plans: what is read, how often it is shuffled, and where Python runs."""
+"""The physical plans: what is read, how often it is shuffled, and where Python runs."""
 
 import re
 

@@ -52,7 +52,7 @@ def test_a_tie_goes_to_the_lowest_class_and_huge_scores_do_not_overflow(spark):
 
 def test_workers_do_not_need_this_package(release, tmp_path):
     shipped = cloudpickle.dumps([model.predictor() for model in release.classifiers.values()])
-    check = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'tonewatch' not in sys.modules"
+    check = "import pickle, sys; pickle.load(sys.stdin.buffer); exit('tonewatch' in sys.modules)"
     subprocess.run([sys.executable, "-c", check], input=shipped, cwd=tmp_path, check=True)
 
 

@@ -1,4 +1,4 @@
-"""Live reports and monitors: the stored result must not depend on batches, order, stops or crashes."""
+"""Live reports and monitors: results must not depend on batches, order, stops or crashes."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,13 +82,16 @@ def test_trending_words(run_roughly, awkward_dir, release):
     assert_matches_sql(job.read(), awkward_dir, streams_sql.TRENDING_WORDS)
 
 
-def test_a_word_can_climb_into_the_leaders_and_a_horizon_lets_old_state_go(spark, tmp_path, release):
-    arrivals = Arrivals(spark, tmp_path / "in", "message_id bigint, received_at timestamp, text string")
+def test_a_word_climbs_into_the_leaders_and_a_horizon_lets_old_state_go(spark, tmp_path, release):
+    schema = "message_id bigint, received_at timestamp, text string"
+    arrivals = Arrivals(spark, tmp_path / "in", schema)
     job = TrendingWords(spark, str(tmp_path / "job"))
     deliveries = [
         [(1, at(), "early early rising")],
         [(2, at(minutes=1), "rising rising"), (1, at(), "early early rising"), (3, at(days=9), "")],
-        [(4, at(minutes=2), "late late late late")],
+        # The horizon has passed the first windows, and their state goes with the next batch.
+        [(4, at(days=9), "")],
+        [(5, at(minutes=2), "late late late late")],
     ]
     for delivery in deliveries:
         arrivals.add(delivery)

@@ -45,7 +45,8 @@ def test_lines_arrive_as_they_are_and_only_once(spark, tmp_path):
     lines = ["", " ", '"quoted", \\ | é', "again", "again", "x" * 50_000]
     folder = tmp_path / "lines"
     folder.mkdir()
-    stream, sink = sources.text_lines(spark, path=str(folder)), CsvSink(spark, str(tmp_path / "sink"))
+    stream = sources.text_lines(spark, path=str(folder))
+    sink = CsvSink(spark, str(tmp_path / "sink"))
     for name in ("first", "second"):
         (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
         drain(sink, stream)
@@ -60,7 +61,8 @@ def test_a_socket_is_a_stream_of_text_that_is_not_opened_before_the_start(spark)
 def test_the_csv_sink_loses_nothing_and_repeats_nothing(spark, tmp_path):
     schema = "time timestamp, text string"
     rows = [(at(microseconds=number), text) for number, text in enumerate(TEXTS)]
-    arrivals, sink = Arrivals(spark, tmp_path / "in", schema), CsvSink(spark, str(tmp_path / "sink"))
+    arrivals = Arrivals(spark, tmp_path / "in", schema)
+    sink = CsvSink(spark, str(tmp_path / "sink"))
     arrivals.add(rows[:10])
     drain(sink, arrivals.stream())
     earlier = files_under(tmp_path / "sink")
@@ -144,7 +146,8 @@ def test_a_batch_too_large_to_number_is_refused(spark, monkeypatch):
 
 
 def test_a_redelivery_adds_nothing_even_after_a_restart(tmp_path, release, arrivals, job):
-    for delivery in ([(1, "same"), (1, "same"), (2, "same")], [(1, "same")], [(3, None), (2, "same")]):
+    first, second, third = (1, "same"), (2, "same"), (3, None)
+    for delivery in ([first, first, second], [first], [third, second]):
         arrivals.add(delivery)
         drain(job, arrivals.stream(), release, drop_redeliveries=True)
     lose_last_commit(tmp_path / "job")

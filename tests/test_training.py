@@ -1,4 +1,4 @@
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -43,7 +43,8 @@ def test_a_separable_corpus_is_learned_under_any_column_names(spark, release, tm
     )
 
     assert result.held_out_f1 == pytest.approx({"logreg": 1.0, "forest": 1.0})
-    assert result.predictions.columns == ["key", "label", "held_out", "logreg_class", "forest_class"]
+    columns = ["key", "label", "held_out", "logreg_class", "forest_class"]
+    assert result.predictions.columns == columns
     scored = Release.load(spark, str(tmp_path)).score(separable(spark, range(3)))
     assert all(row.label == row.logreg_class == row.forest_class for row in scored.collect())
 
@@ -80,7 +81,8 @@ def test_a_class_without_examples_gets_no_probability(spark, release, labels):
     examples = phrase_examples(spark, data_dir("sf0.001")).where(F.col("label").isin(*labels))
     features = training_set(release, examples)
     for model, settings in tuning.UNTUNED.items():
-        scored = classify(features.table, {"m": tuning.fit(model, features, settings)}, probabilities=True)
+        fitted = tuning.fit(model, features, settings)
+        scored = classify(features.table, {"m": fitted}, probabilities=True)
         shares = np.array([row.m_probabilities for row in scored.collect()])
         assert shares.shape[1] == 3
         np.testing.assert_allclose(shares[:, labels].sum(axis=1), 1, atol=1e-3)
@@ -91,7 +93,8 @@ def test_the_logistic_regression_is_the_minimum_of_its_penalised_loss(
     spark, release, awkward_dir, folder
 ):
     folder = SAMPLE if folder == "sample" else awkward_dir
-    examples = rows_of(release.embed(phrase_examples(spark, folder)).select("item_id", "label", "vector"))
+    embedded = release.embed(phrase_examples(spark, folder))
+    examples = rows_of(embedded.select("item_id", "label", "vector"))
     vectors = np.array([row[2] for row in examples])
     scaled = (vectors - vectors.mean(axis=0)) / vectors.std(axis=0, ddof=1)
     design = np.column_stack([scaled, np.ones(len(scaled))])
@@ -110,7 +113,8 @@ def test_the_logistic_regression_is_the_minimum_of_its_penalised_loss(
         weights -= np.linalg.lstsq(hessian, gradient.ravel())[0].reshape(3, 51)
 
     expected = sorted((*row[:2], *share) for row, share in zip(examples, shares, strict=True))
-    np.testing.assert_allclose(sorted(rows_of(plans.logreg_fit(spark, folder))), expected, atol=2e-5)
+    fitted = sorted(rows_of(plans.logreg_fit(spark, folder)))
+    np.testing.assert_allclose(fitted, expected, atol=2e-5)
 
 
 def test_the_forest_does_well_on_held_out_phrases_and_is_repeatable(spark):
@@ -162,8 +166,8 @@ def test_restored_models_score_exactly_as_the_fitted_ones(spark):
 
 def test_the_training_job_on_delivered_files(spark):
     rows = plans.train_models(spark, SAMPLE).collect()
-    delivered = corpus_plans.load_training_files(spark, SAMPLE).collect()
-    assert Counter(row[:2] for row in rows) == Counter((row.item_id, row.label) for row in delivered)
+    delivered = corpus_plans.load_training_files(spark, SAMPLE).select("item_id", "label")
+    assert sorted(row[:2] for row in rows) == rows_of(delivered)
     sides = defaultdict(set)
     for row in rows:
         sides[row.item_id].add(row.held_out)
@@ -182,12 +186,13 @@ def test_long_documents_with_skewed_classes_beat_the_commonest_class(spark):
 def test_new_models_are_published_only_if_they_do_better(spark, release, tmp_path, labels_changed):
     examples = separable(spark)
     in_trial = F.col("item_id") >= 270
+    received_at = F.when(in_trial, F.lit(at(days=7, microseconds=1))).otherwise(F.lit(at()))
     messages = examples.select(
         F.col("item_id").alias("message_id"),
-        F.when(in_trial, F.lit(at(days=7, microseconds=1))).otherwise(F.lit(at())).alias("received_at"),
+        received_at.alias("received_at"),
         F.concat("text", F.when(in_trial, " latecomer").otherwise(" earlybird")).alias("text"),
     )
-    label = F.when(in_trial & F.lit(labels_changed), (F.col("label") + 1) % 3).otherwise(F.col("label"))
+    label = (F.col("label") + (in_trial & F.lit(labels_changed)).cast("int")) % 3
     labels = examples.select(F.col("item_id").alias("message_id"), label.alias("label"))
 
     trial = retraining.retrain(
@@ -217,6 +222,7 @@ def test_retraining_is_judged_on_the_last_weeks_labelled_messages(spark):
     expected = labels.join(messages.where(F.col("received_at") > cut), "message_id", "left_semi")
     assert sorted(row[:2] for row in rows) == rows_of(expected)
 
-    old, new = (weighted_f1([(row.label, row[name]) for row in rows]) for name in ("old_class", "new_class"))
+    old = weighted_f1([(row.label, row.old_class) for row in rows])
+    new = weighted_f1([(row.label, row.new_class) for row in rows])
     assert new > 0.6
     assert {row.promoted for row in rows} == {new > old}

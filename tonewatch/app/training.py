@@ -19,7 +19,7 @@ logger = logging.getLogger(__name__)
 def add_modes(modes) -> None:
     mode = add_mode(modes, "train", train)
     source = mode.add_mutually_exclusive_group(required=True)
-    source.add_argument("--corpus", help="folder of phrase and label files; bad lines are set aside")
+    source.add_argument("--corpus", help="folder of phrase and label files to check and load")
     source.add_argument("--tables", help="data folder with phrases, phrase_labels and stop_words")
     pair = ("TEXTS", "LABELS")
     source.add_argument("--delimited", nargs=2, metavar=pair, help="pipe-delimited, with headers")

@@ -11,8 +11,7 @@ from tonewatch.functions.times import on_utc_day, utc_day
 from tonewatch.models.release import Release
 from tonewatch.operators.logs import latest_by_model, latest_rows
 from tonewatch.operators.messages import once_each
-
-_MERGED_LOG = "message_id bigint, logged_at timestamp, text string, prediction double, origin string"
+from tonewatch.sources.tables import LOG_SCHEMA
 
 
 def store_scores(
@@ -58,8 +57,8 @@ def backfill_log(
         .select(*entry, "text", "prediction", F.lit("logged").alias("origin"))
     )
     known = log.select("message_id").union(stored.select("message_id")).distinct()
-    missing = once_each(messages).select("message_id", "text").join(known, "message_id", "left_anti")
-    backfilled = release.score(missing).select(
+    missing = once_each(messages).join(known, "message_id", "left_anti")
+    backfilled = release.score(missing.select("message_id", "text")).select(
         "message_id",
         F.current_timestamp().alias("logged_at"),
         "text",
@@ -78,7 +77,7 @@ def backfill_log(
 
 
 def _read_merged(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_MERGED_LOG).parquet(path)
+    return spark.read.schema(f"{LOG_SCHEMA}, origin string").parquet(path)
 
 
 def _write_partitioned(rows: DataFrame, path: str, by: list[str], overwrite: str) -> DataFrame:

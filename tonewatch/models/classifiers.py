@@ -32,7 +32,7 @@ Predictor = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Multinomial logistic regression: a row of ``label``, ``intercept`` and ``weights`` per class."""
+    """Multinomial logistic regression: ``label``, ``intercept`` and ``weights`` of each class."""
 
     TABLE = "logreg_weights"
     table: pa.Table

@@ -46,6 +46,12 @@ class Embedding:
     def save(self, folder: str) -> None:
         tables.replace(self.vectors, folder, self.TABLE)
 
+    @property
+    def words(self) -> DataFrame:
+        """The vocabulary, to join with; marked for broadcast if it was found small enough."""
+        words = self.vectors.select("word")
+        return words if self._look_up is None else F.broadcast(words)
+
     def embed(self, rows: DataFrame) -> DataFrame:
         """Add ``known_terms`` and ``vector`` (doubles, never null) to rows that have ``terms``."""
         if self._look_up is None:
@@ -75,7 +81,8 @@ class Embedding:
                 F.array(*(F.sum(F.col("vector")[i]) for i in range(self.size))).alias("_rare_sum"),
             )
         )
-        local = _broadcast_lookup(self.vectors.join(common, "word", "left_semi"), self.size)("terms")
+        common_vectors = self.vectors.join(common, "word", "left_semi")
+        local = _broadcast_lookup(common_vectors, self.size)("terms")
         rare_part = F.zip_with(
             local["vector"], "_rare_sum", lambda part, rare: part + rare / F.size("terms")
         )

@@ -46,7 +46,7 @@ class Release:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, models: Sequence[str] = MODELS) -> Self:
-        """Load the newest release under ``path``, or the one whose tables lie in ``path`` itself."""
+        """Load the newest release under ``path``, or the one whose tables lie directly in it."""
         number = storage.last_number(spark, path, "release")
         folder = path if number is None else f"{path}/release={number}"
         needed = ["stop_words", Embedding.TABLE, *(CLASSIFIERS[name].TABLE for name in models)]

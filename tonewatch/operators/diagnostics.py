@@ -14,9 +14,8 @@ MIN_VARIANCE = 1e-20
 
 
 def calibration(rows: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
-    """Per band of ``confidence``, named by its ``band_start``: the rows in it, their mean confidence
-    and their ``accuracy``. Where the two agree, confidence can be read as the chance of being right.
-    """
+    """Per band of ``confidence``, named by its ``band_start``: its rows, their mean confidence and
+    their ``accuracy``. Where the two agree, confidence can be read as the chance of being right."""
     # Rounded first, so that a confidence on the edge of a band does not hang on the last bits.
     band = F.least(F.floor(F.round(F.col("confidence") * bands, 8)), F.lit(bands - 1))
     return rows.groupBy(*by, (band / bands).alias("band_start")).agg(
@@ -32,8 +31,8 @@ def influential_terms(
     """Per class of a logistic regression, the terms that add most to its score over all texts.
 
     The model is linear in the word vectors, so a score splits exactly into its terms' parts. A
-    term's ``pull`` is what it adds as a whole text, above the mean of all classes; its ``influence``
-    is that times its share of each text, summed. ``weights`` has a row per class.
+    term's ``pull`` is what it adds as a whole text, above the mean of all classes; its
+    ``influence`` is that times its share of each text, summed. ``weights`` has a row per class.
     """
     usage = (
         cleaned.select(F.size("terms").alias("length"), F.explode_outer("terms").alias("word"))
@@ -44,7 +43,7 @@ def influential_terms(
     pulls = [_dot(F.col("vector"), F.lit(row)) for row in weights - weights.mean(axis=0)]
     parts = (
         usage.join(vectors, "word")
-        .select("word", "occurrences", "share", F.posexplode(F.array(*pulls)).alias("label", "pull"))
+        .select(*usage.columns, F.posexplode(F.array(*pulls)).alias("label", "pull"))
         .withColumn("influence", F.col("pull") * F.col("share"))
     )
     leaders = top_rows(parts, limit, [F.round("influence", 6).desc(), "word"], by=["label"])
@@ -54,8 +53,8 @@ def influential_terms(
 
 
 def daily_drift(dated: DataFrame, baseline: DataFrame, size: int) -> DataFrame:
-    """How far each ``day``'s mean ``vector`` lies ``from_baseline`` and ``from_day_before``, the last
-    earlier day with messages. It needs no labels, so it warns before a drop in F1 can be measured.
+    """How far each ``day``'s mean ``vector`` lies ``from_baseline`` and ``from_day_before``, the
+    last earlier day with messages. It needs no labels, so it warns before F1 can be seen to drop.
 
     A distance is the root mean square, over the dimensions that vary in the baseline, of the
     difference in the baseline's standard deviations. It is null if none varies.
@@ -81,4 +80,5 @@ def daily_drift(dated: DataFrame, baseline: DataFrame, size: int) -> DataFrame:
 
 
 def _dot(first: Column, second: Column) -> Column:
-    return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    products = F.zip_with(first, second, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -102,8 +102,8 @@ def f1_difference_interval(
     resamples: int = RESAMPLES,
     seed: int = SEED,
 ) -> DataFrame:
-    """Both models' weighted F1 on the same rows, and a paired bootstrap interval (``low``, ``high``)
-    for the first less the second. No row if there is nothing to judge.
+    """Both models' weighted F1 on the same rows, and a paired bootstrap interval from ``low`` to
+    ``high`` for the first less the second. No row if there is no input.
 
     F1 depends only on how many rows have each combination of label and two classes. Spark counts
     those 27 combinations, and redrawing the counts from a multinomial distribution is exactly the

@@ -22,7 +22,7 @@ def stack_models(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def row_per_model(scored: DataFrame, models: Sequence[str], *keep: Column | str) -> DataFrame:
-    """Turn ``<model>_class`` columns into one row each of ``model``, ``keep`` and ``prediction``."""
+    """Turn ``<model>_class`` columns into a row each of ``model``, ``keep`` and ``prediction``."""
     classes = [F.col(f"{model}_class").alias(model) for model in models]
     return scored.unpivot(list(keep), classes, "model", "prediction").select(
         "model", *keep, "prediction"

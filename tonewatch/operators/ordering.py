@@ -67,10 +67,6 @@ def _carried_in(ranged: DataFrame, amounts: list[str], by: Sequence[str]) -> Dat
             F.array_contains("_bounds", group)
         )
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ranged.groupBy("_range", *by)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            "_range", *by, *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in amounts)
-        )
-    )
+    totals = ranged.groupBy("_range", *by).agg(*(F.sum(name).alias(name) for name in amounts))
+    carried = (F.sum(name).over(earlier).alias(f"_carried_{name}") for name in amounts)
+    return totals.select("_range", *by, *carried)

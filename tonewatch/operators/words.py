@@ -51,26 +51,24 @@ def frequent_words(rows: DataFrame, min_share: float = 0.001, text_col: str = "t
     most ``3.5 / n``.
     """
     tracked = int(16 / min_share)
-    # Combining fails without any sketch, so a null word makes sure that there is one.
-    no_word = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string"))
-    sketches = (
+    parts = (
         rows.select(F.explode(words(text_col)).alias("word"))
-        .union(no_word)
         .select("word", (F.spark_partition_id() % SKETCH_MERGERS).alias("merger"))
         .groupBy("merger")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(tracked)).alias("part"),
-            F.count("word").alias("total"),
-        )
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("part"), F.lit(tracked)).alias("sketch"),
-            F.sum("total").alias("total"),
+            F.count("*").alias("total"),
         )
     )
+    # Without a group, Spark would also combine in tasks that have no sketch, and that fails.
+    whole = parts.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", F.col("part"), F.lit(tracked)).alias("sketch"),
+        F.sum("total").alias("total"),
+    )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / min_share)))
     return (
-        sketches.select(F.inline(leaders), "total")
-        .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * min_share * F.col("total")))
+        whole.select(F.inline(leaders), "total")
+        .where(F.col("count") >= 0.75 * min_share * F.col("total"))
         .select(F.col("item").alias("word"), F.col("count").alias("estimate"), "total")
     )
 

@@ -8,7 +8,8 @@ SELECT file_name, line_no, ok, if(ok, id, NULL) AS item_id,
        if(ok AND NOT is_phrase, try_cast(fields[2] AS DOUBLE), NULL) AS label
 FROM (SELECT *, {split_line("|", 2)} AS fields,
              ends_with(file_name, 'dictionary.txt') AS is_phrase,
-             if(regexp_full_match(fields[1], '[+-]?\d+'), try_cast(fields[1] AS BIGINT), NULL) AS id,
+             if(regexp_full_match(fields[1], '[+-]?\d+'), try_cast(fields[1] AS BIGINT), NULL)
+             AS id,
              id IS NOT NULL AND (is_phrase OR regexp_full_match(fields[2], {DECIMAL})) AS ok
       FROM corpus_lines
       WHERE line_no > 1 AND (is_phrase OR ends_with(file_name, 'sentiment_labels.txt')))"""

@@ -96,7 +96,7 @@ def compact_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_and_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the comparison and its word counts as CSV; return the counts, none if a log is absent."""
+    """Export the comparison and its word counts as CSV; return the counts, none without logs."""
     logs = {model: PredictionLog.in_tables(data_dir, model) for model in MODELS}
     report = reports.report_on_logs(spark, logs, work_folder(spark, "report"))
     return report.word_counts if report else local_rows(spark, [], "word string, count bigint")

@@ -82,7 +82,8 @@ WITH per_message AS (
            count(DISTINCT prediction) AS classes, count(*) OVER (PARTITION BY message_id) AS logs
     FROM {BOTH_LOGS} GROUP BY model, message_id)
 SELECT model, coalesce(sum(n), 0)::BIGINT AS log_rows, count(message_id) AS messages,
-       coalesce(sum(n - times), 0)::BIGINT AS repeated_rows, count(*) FILTER (times > 1) AS replayed,
+       coalesce(sum(n - times), 0)::BIGINT AS repeated_rows,
+       count(*) FILTER (times > 1) AS replayed,
        count(*) FILTER (classes > 1) AS changed, count(*) FILTER (logs = 1) AS only_here
 FROM (SELECT unnest(['logreg', 'forest']) AS model) LEFT JOIN per_message USING (model)
 GROUP BY model"""

@@ -96,7 +96,7 @@ def influential_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, how far the messages' vectors lie from those of the phrases, and how they move."""
+    """Day by day, how far the messages' vectors lie from the phrases', and how they move."""
     release = Release.load(spark, data_dir, models=[])
     messages = once_each(tables.read(spark, data_dir, "messages"))
     return diagnostics.daily_drift(

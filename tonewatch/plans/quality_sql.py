@@ -70,8 +70,8 @@ totals AS (
     JOIN pulls USING (word)
     GROUP BY ALL)
 SELECT label::DOUBLE AS label,
-       (row_number() OVER (PARTITION BY label ORDER BY round(influence, 6) DESC, word))::INT AS rank,
-       word, occurrences, pull, influence
+       (row_number() OVER (PARTITION BY label ORDER BY round(influence, 6) DESC, word))::INT
+       AS rank, word, occurrences, pull, influence
 FROM totals QUALIFY rank <= 20"""
 
 _VALUES = "generate_subscripts(vector, 1) AS dimension, unnest(vector) AS value"

@@ -13,6 +13,7 @@ from tonewatch.models.release import Release
 from tonewatch.models.skipgram import SkipGram
 from tonewatch.operators import corpus
 from tonewatch.operators.cleaning import Cleaner
+from tonewatch.operators.ordering import spread
 from tonewatch.plans.inputs import phrase_examples, phrase_tables
 from tonewatch.session import local_rows
 from tonewatch.sources import tables
@@ -32,7 +33,7 @@ def word2vec_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a logistic regression on the saved embedding; return its fitted probabilities."""
+    """Fit and save a logistic regression on the saved embedding; return its probabilities."""
     examples, embedding = _cleaned_examples(spark, data_dir)
     features = tuning.TrainingSet.build(examples, embedding)
     classifier = tuning.fit("logreg", features, CONVERGED_LOGREG)
@@ -42,7 +43,7 @@ def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a random forest on nine tenths of the ids; return its class for every example."""
+    """Fit and save a random forest on nine tenths of the ids; return every example's class."""
     examples, embedding = _cleaned_examples(spark, data_dir)
     examples = examples.withColumn("held_out", corpus.is_held_out("item_id"))
     features = tuning.TrainingSet.build(examples.where(~F.col("held_out")), embedding)
@@ -88,8 +89,9 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_document_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same job on another corpus: long documents, each of good quality or not."""
     settings = training.TrainingSettings(id_col="doc_id", label_col="quality", classes=2)
-    labels = corpus.valid_labels(tables.read(spark, data_dir, "labels"), "quality", settings.classes)
-    examples = corpus.join_labels(tables.read(spark, data_dir, "documents"), labels, "doc_id")
+    documents, labels = (tables.read(spark, data_dir, name) for name in ("documents", "labels"))
+    labels = corpus.valid_labels(labels, settings.label_col, settings.classes)
+    examples = corpus.join_labels(spread(documents), labels, settings.id_col)
     cleaner = Cleaner.load(spark, data_dir)
     return training.train(examples, cleaner, work_folder(spark, "models"), settings).predictions
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.models.embedding import Embedding
+from tonewatch.models.release import Release
 from tonewatch.operators import vocabulary, words
 from tonewatch.operators.cleaning import Cleaner
 from tonewatch.operators.logs import latest_by_model
@@ -47,11 +48,9 @@ def vocabulary_by_min_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how much of the incoming text the saved embedding does not know."""
-    return vocabulary.daily_coverage(
-        tables.read(spark, data_dir, "messages"),
-        Cleaner.load(spark, data_dir),
-        tables.read(spark, data_dir, Embedding.TABLE),
-    )
+    release = Release.load(spark, data_dir, models=[])
+    messages = tables.read(spark, data_dir, "messages")
+    return vocabulary.daily_coverage(messages, release.cleaner, release.embedding.words)
 
 
 def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Small row groups let many tasks share a work table that few tasks have written.
+ROW_GROUP_BYTES = 8 * 2**20
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -27,7 +29,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a work table, so that later steps survive lost executors."""
     path = work_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

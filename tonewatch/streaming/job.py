@@ -17,14 +17,16 @@ EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
 # Work off what has arrived, in as many batches as that takes, and then stop.
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
-# State grows with the stream, so it is kept on disk and only its changes are checkpointed.
-# Counting its rows for the progress reports would cost an extra lookup on every write.
 _STATE_DEFAULTS = {
+    # State grows with the stream, so it is kept on disk and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting its rows for the progress reports would cost an extra lookup on every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No output here waits for a watermark, so expired state can wait for the next batch with rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -1,4 +1,4 @@
-"""Reports that stay current. Each batch costs in proportion to what it brings, not to the history."""
+"""Reports that stay current. A batch costs in proportion to what it brings, not to the history."""
 
 from collections.abc import Mapping
 

@@ -73,8 +73,8 @@ def with_message_id(batch: DataFrame, number: int) -> DataFrame:
     so that their logs can be paired like any others. Tasks number their own rows; none waits."""
     if "message_id" in batch.columns:
         return batch
-    row = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
-    indexed = batch.withColumn("_index", row * batch.rdd.getNumPartitions() + F.spark_partition_id())
+    row, tasks = F.monotonically_increasing_id() % _ROWS_PER_PARTITION, batch.rdd.getNumPartitions()
+    indexed = batch.withColumn("_index", row * tasks + F.spark_partition_id())
     message_id = F.when(F.col("_index") < IDS_PER_BATCH, F.col("_index") + number * IDS_PER_BATCH)
     too_large = F.raise_error("A batch has too many lines to number; limit the source's batch size")
     return indexed.select(message_id.otherwise(too_large).alias("message_id"), *batch.columns)
