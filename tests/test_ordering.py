@@ -37,8 +37,9 @@ def test_top_rows_overall_and_per_group(spark):
     assert rows_of(top_rows(rows, 1, ["id"], by=["odd"])) == [(0, 0, 1), (1, 1, 1)]
 
 
-def test_spread_leaves_a_well_split_table_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    split = spark.range(100, numPartitions=cores)
+def test_spread_deals_out_only_what_is_poorly_split_and_worth_it(spark):
+    split = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(split) is split
-    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == 1
+    wide = spark.range(200_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256))
+    assert spread(wide).rdd.getNumPartitions() > 1

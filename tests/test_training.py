@@ -1,3 +1,4 @@
+import math
 from collections import defaultdict
 from datetime import timedelta
 
@@ -45,6 +46,11 @@ def test_a_separable_corpus_is_learned_under_any_column_names(spark, release, tm
     assert result.held_out_f1 == pytest.approx({"logreg": 1.0, "forest": 1.0})
     columns = ["key", "label", "held_out", "logreg_class", "forest_class"]
     assert result.predictions.columns == columns
+    scores = tables.read(spark, str(tmp_path / "release=1"), "scores")
+    assert rows_of(scores.drop("tuning_f1")) == [
+        ("forest", '{"numTrees": 3}', pytest.approx(1.0)),
+        ("logreg", '{"regParam": 0.01, "maxIter": 20}', pytest.approx(1.0)),
+    ]
     scored = Release.load(spark, str(tmp_path)).score(separable(spark, range(3)))
     assert all(row.label == row.logreg_class == row.forest_class for row in scored.collect())
 
@@ -141,20 +147,39 @@ def test_a_grid_search_marks_its_first_best_setting(spark, query, settings):
     assert [row for row in rows if row[3]] == [max(rows, key=lambda row: row[2])]
 
 
-def test_tuning_scores_are_those_of_fitting_every_setting_on_every_fold(spark, release):
+@pytest.mark.parametrize(
+    ("model", "grid"),
+    [
+        ("logreg", {"regParam": (0.3,), "maxIter": (1, 60, 100)}),
+        ("forest", {"maxDepth": (1, 3, 8), "numTrees": (1, 4)}),
+    ],
+    ids=["logreg", "forest"],
+)
+def test_tuning_scores_are_those_of_fitting_every_setting_on_each_fold(spark, release, model, grid):
     features = training_set(release, phrase_examples(spark, data_dir("sf0.001")))
-    tuned = tuning.tune("logreg", features, {"regParam": (0.3,), "maxIter": (1, 60, 100)})
+    tuned = tuning.tune(model, features, grid)
 
+    assert len(tuned.scores) == math.prod(map(len, grid.values()))
     for settings, mean_f1 in tuned.scores:
         scores = []
         for fold in range(2):
             in_fold = F.col("lot") % 2 == fold
-            fitted = tuning.fit("logreg", features.where(~in_fold), settings)
+            fitted = tuning.fit(model, features.where(~in_fold), settings)
             judged = classify(features.table.where(in_fold), {"m": fitted})
             scores.append(weighted_f1(rows_of(judged.select("label", "m_class"))))
         assert mean_f1 == pytest.approx(np.mean(scores))
 
 
+def test_a_forest_cut_to_a_depth_is_the_forest_fitted_to_that_depth(spark, release):
+    features = training_set(release, phrase_examples(spark, SAMPLE))
+    deep, shallow = (
+        tuning.fit("forest", features, {"numTrees": 10, "maxDepth": depth}) for depth in (10, 5)
+    )
+    vectors = np.array([row.vector for row in features.table.collect()])
+    np.testing.assert_allclose(deep.cut(depth=5).predictor()(vectors), shallow.predictor()(vectors))
+    assert deep.cut(trees=5).table == deep.table.slice(0, 5)
+
+
 def test_restored_models_score_exactly_as_the_fitted_ones(spark):
     rows = plans.model_save_load(spark, SAMPLE).collect()
     assert len(rows) == phrase_examples(spark, SAMPLE).count()

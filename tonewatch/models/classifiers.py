@@ -42,7 +42,7 @@ class LogisticModel:
         return cls(tables.read_small(spark, folder, cls.TABLE, MAX_CLASSES).sort_by("label"))
 
     @classmethod
-    def from_spark_ml(cls, spark: SparkSession, model: LogisticRegressionModel) -> Self:
+    def from_spark_ml(cls, model: LogisticRegressionModel) -> Self:
         weights = model.coefficientMatrix.toArray().tolist()
         intercepts = np.nan_to_num(
             model.interceptVector.toArray(), posinf=CERTAIN_SCORE, neginf=-CERTAIN_SCORE
@@ -115,6 +115,17 @@ class ForestModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         tables.replace_small(spark, self.table, folder, self.TABLE)
 
+    def cut(self, trees: int | None = None, depth: int | None = None) -> Self:
+        """The first ``trees`` trees, each ending at ``depth``: a forest of those smaller settings.
+
+        Trees are grown independently of each other, and from the top without looking ahead.
+        """
+        rows = self.table.slice(0, trees).to_pylist()
+        if depth is not None:
+            for row in rows:
+                _end_at(row["nodes"], 0, depth)
+        return type(self)(pa.Table.from_pylist(rows, self.table.schema))
+
     def predictor(self) -> Predictor:
         trees = [_tree_arrays(nodes.values) for nodes in self.table["nodes"]]
 
@@ -164,6 +175,19 @@ def classify(
     return rows.select(*kept, predict("vector").alias("_outputs")).select(*kept, "_outputs.*")
 
 
+def _end_at(nodes: list[dict], position: int, depth: int) -> int | None:
+    """Turn the nodes ``depth`` steps below this one into leaves. As in fitting, two leaves of the
+    same class are merged. Returns this node's class if it is a leaf afterwards."""
+    node = nodes[position]
+    if node["feature"] >= 0 and depth > 0:
+        left = _end_at(nodes, node["left_node"], depth - 1)
+        right = _end_at(nodes, node["right_node"], depth - 1)
+        if left is None or left != right:
+            return None
+    node["feature"] = -1
+    return int(np.argmax(node["counts"]))
+
+
 def _tree_arrays(nodes: pa.StructArray) -> tuple[np.ndarray, ...]:
     """A tree's features, thresholds, pairs of right and left child, and class shares.
 

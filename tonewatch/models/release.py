@@ -69,21 +69,26 @@ class Release:
         fitted_logreg = LogisticRegressionModel.load(logreg)
         fitted_forest = RandomForestClassificationModel.load(forest)
         classifiers = {
-            "logreg": LogisticModel.from_spark_ml(spark, fitted_logreg),
+            "logreg": LogisticModel.from_spark_ml(fitted_logreg),
             "forest": ForestModel.from_spark_ml(spark, fitted_forest),
         }
         return cls(cleaner, Embedding(vectors_of(Word2VecModel.load(word2vec))), classifiers)
 
-    def publish(self, path: str) -> Self:
-        """Save this as the newest release under ``path``, and return it with its number."""
+    def publish(self, path: str, scores: DataFrame | None = None) -> Self:
+        """Save this as the newest release under ``path``, and return it with its number.
+
+        ``scores`` is kept with it, as a record of how good it was found to be.
+        """
         spark = self.embedding.vectors.sparkSession
         pending = f"{path}/_pending-{uuid.uuid4().hex}"
-        run_together(
-            spark,
+        writes = [
             partial(self.cleaner.save, spark, pending),
             partial(self.embedding.save, pending),
             *(partial(classifier.save, spark, pending) for classifier in self.classifiers.values()),
-        )
+        ]
+        if scores is not None:
+            writes.append(partial(tables.replace, scores, pending, "scores"))
+        run_together(spark, *writes)
         number = (storage.last_number(spark, path, "release") or 0) + 1
         if not storage.move_into_place(spark, pending, f"{path}/release={number}"):
             raise FileExistsError(f"Another job has just published release {number} in {path}")

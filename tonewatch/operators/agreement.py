@@ -15,6 +15,7 @@ def cross_table(
     """The ``messages`` with each pair of classes that occurs, and their ``share`` of all messages
     or of those alike in ``share_within``."""
     cells = rows.groupBy(first, second).agg(F.count("*").alias("messages"))
+    # The window sees only the cells, one per pair of classes.
     whole = F.sum("messages").over(Window.partitionBy(*share_within))
     return cells.withColumn("share", F.col("messages") / whole)
 

@@ -107,6 +107,7 @@ def class_profile(counted: DataFrame, cleaner: Cleaner) -> DataFrame:
         F.sum("without_terms").alias("without_terms"),
         F.count("term").alias("distinct_terms"),
     )
+    # The window sees only one row per class.
     share = F.col("examples") / F.sum("examples").over(Window.partitionBy())
     return per_label.select(
         "label",

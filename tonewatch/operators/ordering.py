@@ -52,10 +52,13 @@ def running_totals(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than there are cores out to all of them, ahead of costly
-    per-row work. A large table already has enough splits and is returned as it is."""
+    """Deal a scan with too few splits out to more cores, ahead of costly per-row work.
+
+    Adaptive execution picks their number by size, so a handful of rows stays in one task and one
+    file. A large table already has enough splits and is returned as it is.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.hint("rebalance") if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
 def _carried_in(ranged: DataFrame, amounts: list[str], by: Sequence[str]) -> DataFrame:

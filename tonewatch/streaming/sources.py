@@ -29,8 +29,8 @@ def file_stream(
 def parquet_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """A Parquet table as a stream, whether it is stored as one file or as a folder of them."""
     # A file source insists on a folder unless its path is a pattern; this one matches just itself.
-    folder, _, name = path.rstrip("/").rpartition("/")
-    return file_stream(spark, f"{folder or '.'}/{{{name}}}", schema, **options)
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return file_stream(spark, f"{folder}{slash}{{{name}}}", schema, **options)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
