@@ -127,7 +127,7 @@ def test_the_stored_logs_can_be_paired_and_compacted(spark, tmp_path):
 @pytest.mark.parametrize("monitor", MONITORED)
 def test_each_monitor_can_be_started(spark, tmp_path, monitor):
     job_type, statement = MONITORED[monitor]
-    run(spark, "watch", monitor, *INPUTS, "--output", tmp_path, "--drain")
+    run(spark, "watch", monitor, *INPUTS, "--output", tmp_path, "--drain", "--horizon", "40 days")
     job = job_type.under(spark, str(tmp_path / monitor))
     result = job.word_counts() if monitor == "report" else job.read().drop("last_seen")
     assert_matches_sql(result, SMALL, statement)

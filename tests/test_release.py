@@ -106,6 +106,7 @@ def test_the_newest_complete_release_is_loaded_and_older_ones_stay(spark, releas
     assert newest.number == 2
     assert rows_of(newest.score(phrases).select("logreg_class").distinct()) == [(0.0,)]
     first = Release.load(spark, str(tmp_path / "release=1"))
+    assert first.number == 1
     assert rows_of(first.score(phrases, probabilities=True)) == rows_of(
         release.score(phrases, probabilities=True)
     )

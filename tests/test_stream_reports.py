@@ -44,9 +44,13 @@ def log_arrivals(spark, tmp_path):
     return {model: Arrivals(spark, tmp_path / model, tables.LOG_SCHEMA) for model in MODELS}
 
 
-def drain_logs(job, log_arrivals):
+def log_row(message_id, **time):
+    return (message_id, at(**time), None, float(message_id % 3))
+
+
+def drain_logs(job, log_arrivals, **options):
     streams = {model: arrivals.stream() for model, arrivals in log_arrivals.items()}
-    query = job.start(streams, UNTIL_DRAINED)
+    query = job.start(streams, UNTIL_DRAINED, **options)
     query.awaitTermination()
     return query
 
@@ -130,17 +134,14 @@ def test_a_replaced_text_takes_its_words_back(spark, tmp_path, log_arrivals):
 
 
 def test_logs_pair_within_a_day_however_far_one_runs_ahead(spark, tmp_path, log_arrivals):
-    def row(message_id, **time):
-        return (message_id, at(**time), None, float(message_id % 3))
-
-    job = LogJoin(spark, str(tmp_path / "job"))
-    log_arrivals["logreg"].add([row(1), row(1), row(2), row(1, days=2), row(3, days=30)])
-    log_arrivals["forest"].add([row(4)])
+    job, (logreg, forest) = LogJoin(spark, str(tmp_path / "job")), log_arrivals.values()
+    logreg.add([log_row(1), log_row(1), log_row(2), log_row(1, days=2), log_row(3, days=30)])
+    forest.add([log_row(4)])
     drain_logs(job, log_arrivals)
-    log_arrivals["forest"].add([row(1, days=1), row(2, days=1, microseconds=1), row(3, days=29)])
+    forest.add([log_row(1, days=1), log_row(2, days=1, microseconds=1), log_row(3, days=29)])
     drain_logs(job, log_arrivals)
     lose_last_commit(tmp_path / "job")
-    log_arrivals["forest"].add([row(3, days=29)])
+    forest.add([log_row(3, days=29)])
     drain_logs(job, log_arrivals)
 
     assert rows_of(job.read()) == [
@@ -148,3 +149,21 @@ def test_logs_pair_within_a_day_however_far_one_runs_ahead(spark, tmp_path, log_
         (1, at(days=2), at(days=1), 1.0, 1.0),
         (3, at(days=30), at(days=29), 0.0, 0.0),
     ]
+
+
+@pytest.mark.parametrize("max_disorder", ["1 hour", None])
+def test_a_row_is_forgotten_after_its_wait_unless_logs_have_no_order(
+    spark, tmp_path, log_arrivals, max_disorder
+):
+    job, (logreg, forest) = LogJoin(spark, str(tmp_path / "job")), log_arrivals.values()
+    logreg.add([log_row(1), log_row(2, days=5)])
+    forest.add([log_row(3, days=5)])
+    drain_logs(job, log_arrivals, max_disorder=max_disorder)
+    forest.add([log_row(2, days=5)])
+    progress = drain_logs(job, log_arrivals, max_disorder=max_disorder).lastProgress
+    forest.add([log_row(1)])
+    drain_logs(job, log_arrivals, max_disorder=max_disorder)
+
+    removed = {state.operatorName: state.numRowsRemoved for state in progress.stateOperators}
+    assert removed["symmetricHashJoin"] == (1 if max_disorder else 0)
+    assert rows_of(job.read().select("message_id")) == ([(2,)] if max_disorder else [(1,), (2,)])

@@ -56,6 +56,7 @@ def add_modes(modes) -> None:
     options.add_message_source(mode)
     mode.add_argument("--models", required=True, help=options.MODELS_HELP)
     options.add_stream_options(mode)
+    mode.add_argument("--horizon", help='for trending and sentiment: most disorder, as in "4 days"')
 
     mode = options.add_mode(modes, "query", query)
     mode.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
@@ -82,7 +83,9 @@ def follow(spark: SparkSession, arguments: Namespace) -> None:
     name, job_type = ("pairs", LogJoin) if arguments.pairs else ("comparison", ReportRefresh)
     job = job_type.under(spark, f"{arguments.output}/{name}", fresh=arguments.fresh)
     streams = {model: log.stream(spark) for model, log in _logs(spark, arguments).items()}
-    job.start(streams, **options.pace(arguments)).awaitTermination()
+    # Unlike a scorer's own log, the files of a table are in no order of time.
+    order = {"max_disorder": None} if arguments.pairs and arguments.tables else {}
+    job.start(streams, **order, **options.pace(arguments)).awaitTermination()
 
 
 def compact(spark: SparkSession, arguments: Namespace) -> None:
@@ -97,18 +100,20 @@ def watch(spark: SparkSession, arguments: Namespace) -> None:
     if monitor != "report" and not arguments.tables:
         raise ValueError(f"The {monitor} monitor needs the ids and times of --tables")
     release = Release.load(spark, arguments.models)
+    inputs = {}
     match monitor:
-        case "words":
-            inputs = []
+        case "report":
+            inputs = {"release": release}
         case "trending":
-            inputs = [release.cleaner]
+            inputs = {"cleaner": release.cleaner, "horizon": arguments.horizon}
+        case "sentiment":
+            inputs = {"release": release, "horizon": arguments.horizon}
         case "f1":
-            inputs = [tables.read(spark, arguments.tables, "message_labels"), release]
-        case _:
-            inputs = [release]
+            labels = tables.read(spark, arguments.tables, "message_labels")
+            inputs = {"release": release, "labels": labels}
     job = MONITORS[monitor].under(spark, f"{arguments.output}/{monitor}", fresh=arguments.fresh)
     messages = options.message_stream(spark, arguments)
-    job.start(messages, *inputs, **options.pace(arguments)).awaitTermination()
+    job.start(messages, **inputs, **options.pace(arguments)).awaitTermination()
 
 
 def query(spark: SparkSession, arguments: Namespace) -> None:

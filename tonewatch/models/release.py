@@ -1,5 +1,6 @@
 """A release: the cleaning, the embedding and the classifiers that only make sense together."""
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -47,8 +48,9 @@ class Release:
     @classmethod
     def load(cls, spark: SparkSession, path: str, models: Sequence[str] = MODELS) -> Self:
         """Load the newest release under ``path``, or the one whose tables lie directly in it."""
-        number = storage.last_number(spark, path, "release")
-        folder = path if number is None else f"{path}/release={number}"
+        newest = storage.last_number(spark, path, "release")
+        folder = path if newest is None else f"{path}/release={newest}"
+        numbered = re.search(r"\brelease=(\d+)/?$", folder)
         needed = ["stop_words", Embedding.TABLE, *(CLASSIFIERS[name].TABLE for name in models)]
         missing = [
             name for name in needed if not storage.exists(spark, tables.location(folder, name))
@@ -59,6 +61,7 @@ class Release:
         cleaner, embedding, *classifiers = run_together(
             spark, *(partial(part.load, spark, folder) for part in parts)
         )
+        number = int(numbered[1]) if numbered else None
         return cls(cleaner, embedding, dict(zip(models, classifiers, strict=True)), number)
 
     @classmethod

@@ -15,9 +15,10 @@ class LogJoin(StreamJob):
     """Appends a row whenever both models have logged a message within ``max_wait_hours`` of each
     other. Exact repeats count once; a message replayed in a later batch forms further pairs.
 
-    A log is written in the order of its ``logged_at``, give or take ``max_disorder``. That lets a
-    watermark bound the state: a row is forgotten once the slower of the two logs has passed the end
-    of its wait, so it does not matter how far one log runs ahead of the other.
+    A live log is written in the order of its ``logged_at``, give or take ``max_disorder``. That
+    lets a watermark bound the state: a row is forgotten once the slower of the two logs has passed
+    the end of its wait, so it does not matter how far one log runs ahead of the other. For logs
+    that are replayed in no particular order, pass None; then no row is ever late or forgotten.
     """
 
     SCHEMA = (
@@ -30,7 +31,7 @@ class LogJoin(StreamJob):
         logs: Mapping[str, DataFrame],
         trigger: Trigger = CONTINUOUSLY,
         max_wait_hours: int = 24,
-        max_disorder: str = "1 hour",
+        max_disorder: str | None = "1 hour",
     ) -> StreamingQuery:
         logreg, forest = (_distinct_entries(logs[model], model, max_disorder) for model in MODELS)
         wait = F.expr(f"INTERVAL {int(max_wait_hours)} HOURS")
@@ -54,18 +55,16 @@ class LogJoin(StreamJob):
         return self.spark.read.schema(self.SCHEMA).parquet(self.path("pairs"))
 
 
-def _distinct_entries(log: DataFrame, model: str, max_disorder: str) -> DataFrame:
+def _distinct_entries(log: DataFrame, model: str, max_disorder: str | None) -> DataFrame:
     # A watermark starts in 1970 and would take any earlier time for late, so it follows a clock
     # that never shows one.
     clock = F.greatest("logged_at", F.timestamp_seconds(F.lit(1)))
-    return (
-        thin_out_copies(log, ["message_id", "logged_at"])
-        .select(
-            F.col("message_id").alias(f"{model}_id"),
-            F.col("logged_at").alias(f"{model}_at"),
-            clock.alias(f"{model}_clock"),
-            F.col("prediction").alias(f"{model}_class"),
-        )
-        .withWatermark(f"{model}_clock", max_disorder)
-        .dropDuplicates([f"{model}_id", f"{model}_at", f"{model}_clock"])
+    entries = thin_out_copies(log, ["message_id", "logged_at"]).select(
+        F.col("message_id").alias(f"{model}_id"),
+        F.col("logged_at").alias(f"{model}_at"),
+        clock.alias(f"{model}_clock"),
+        F.col("prediction").alias(f"{model}_class"),
     )
+    if max_disorder is not None:
+        entries = entries.withWatermark(f"{model}_clock", max_disorder)
+    return entries.dropDuplicates([f"{model}_id", f"{model}_at", f"{model}_clock"])
