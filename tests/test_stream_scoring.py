@@ -155,6 +155,23 @@ def test_a_redelivery_adds_nothing_even_after_a_restart(tmp_path, release, arriv
     assert logged(job, "message_id") == [(1,), (1,), (2,), (2,), (3,), (3,)]
 
 
+@pytest.mark.parametrize("chosen", [None, 3])
+def test_state_has_a_partition_per_local_core_unless_the_session_has_chosen(
+    spark, release, arrivals, job, configure, chosen
+):
+    setting = "spark.sql.shuffle.partitions"
+    configure(setting, str(chosen or 1))
+    if chosen is None:
+        spark.conf.unset(setting)
+    arrivals.add([(1, "great")])
+    query = job.start(arrivals.stream(), release, UNTIL_DRAINED, drop_redeliveries=True)
+    query.awaitTermination()
+
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == (chosen or spark.sparkContext.defaultParallelism)
+    assert spark.conf.get(setting) == str(chosen or 200)
+
+
 def test_copies_are_thinned_out_before_they_are_shuffled(spark):
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key")
     rows = spark.range(40_000, numPartitions=2).select(key, F.lit(at()).alias("time"))

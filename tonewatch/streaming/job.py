@@ -56,7 +56,11 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter, trigger: Trigger) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
-        with _defaults(self.spark, _STATE_DEFAULTS):
+        settings, context = dict(_STATE_DEFAULTS), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Each partition of the state has a fixed cost per batch, and one machine needs few.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with _defaults(self.spark, settings):
             return writer.start()
 
     def _start_batches(
