@@ -1,8 +1,10 @@
-"""Folders on the cluster's shared file system. Nothing here ever deletes a file."""
+"""Folders on the cluster's shared file system, and work tables in them."""
 
 import re
 import tempfile
 import uuid
+from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,23 +16,55 @@ ROW_GROUP_BYTES = 8 * 2**20
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, unique path under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tonewatch-"))
-        root = context.getCheckpointDir()
+        root = _single_machine_folder()
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a work table, so that later steps survive lost executors."""
-    path = work_folder(rows.sparkSession, label)
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once into a work table, so that later steps survive lost executors.
+
+    The table stays, as the caller may read it at any time. See :class:`Scratch` for the others.
+    """
+    return _write_and_read(rows, work_folder(rows.sparkSession, label))
+
+
+class Scratch:
+    """The intermediate tables of one job, in a new folder that is removed when the block ends.
+
+    Whatever has to outlive the block must be saved or materialized inside it.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = work_folder(spark, label)
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove(self._folder)
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        path = f"{self._folder}/{label}-{uuid.uuid4().hex}"
+        table = _write_and_read(rows, path)
+        self._paths[table] = path
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that :meth:`store` returned, ahead of the end of the block."""
+        self._remove(self._paths.pop(table))
+
+    def _remove(self, path: str) -> None:
+        file_system, location = _locate(self._spark, path)
+        file_system.delete(location, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -69,6 +103,16 @@ def move_into_place(spark: SparkSession, finished: str, target: str) -> bool:
     return True
 
 
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="tonewatch-")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
