@@ -8,8 +8,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.llm import licenses, line_dedup, mixing, piece_encoding
+from tonewatch.llm import (
+    licenses,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    piece_encoding,
+    shingle_join,
+    vector_dedup,
+    vector_search,
+)
 from tonewatch.llm.piece_model import PieceModel
+from tonewatch.llm.toxicity import ToxicityModel
+from tonewatch.llm.vectors import to_integers
 from tonewatch.sources.tables import location
 
 SOURCE_WEIGHTS = mixing.repeating_weights(1, 2, 3)
@@ -19,6 +30,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(location(data_dir, name))
 
 
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of embeddings with equal labels and a cosine of at least 0.98, and which to keep."""
+    return vector_dedup.embedding_classes(read(spark, data_dir, "embeddings"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, in which the sources
     weigh 1, 2, 3 in turn and nothing is repeated more than three times."""
@@ -31,6 +47,19 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product in 256ths."""
+    vectors = read(spark, data_dir, "embeddings")
+    vectors = vectors.select("vec_id", to_integers(F.col("embedding"), 256).alias("embedding"))
+    return vector_search.top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a subword model learned from six sevenths of them."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text", (_fold(7) == 2).alias("held_out"))
+    return lm_scoring.score_texts(documents, PieceModel.load(), ~F.col("held_out"), keep=["doc_id", "held_out"])
+
+
 def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document declares, and the most restrictive kind among them."""
     return licenses.scan_licenses(read(spark, data_dir, "documents"))
@@ -49,5 +78,17 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labels of four fifths of them."""
+    documents, held_out = read(spark, data_dir, "documents"), _fold(5) == 0
+    model = ToxicityModel.fit(documents, read(spark, data_dir, "labels").where(~held_out))
+    return model.score(documents.select("doc_id", "text", held_out.alias("held_out")), keep=["doc_id", "held_out"])
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share at least 85% of their four-word shingles."""
+    return shingle_join.jaccard_classes(read(spark, data_dir, "documents"), 4, 0.85)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
