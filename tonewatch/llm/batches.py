@@ -28,6 +28,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def packed(rows: DataFrame, *names: str) -> DataFrame:
+    """The named columns, beside a struct ``row`` of all columns in which no name can clash."""
+    return rows.select(F.struct(*map(column, rows.columns)).alias("row"), *map(column, names))
+
+
 def carried(keep: Sequence[str], added: Sequence[str]) -> list[str]:
     """The columns of ``keep`` that no added column replaces."""
     return [name for name in keep if name.lower() not in {new.lower() for new in added}]

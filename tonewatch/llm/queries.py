@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.llm import (
+    capture_index,
     licenses,
     line_dedup,
     lm_scoring,
@@ -17,11 +18,13 @@ from tonewatch.llm import (
     shingle_join,
     vector_dedup,
     vector_search,
+    warc,
 )
 from tonewatch.llm.piece_model import PieceModel
 from tonewatch.llm.toxicity import ToxicityModel
 from tonewatch.llm.vectors import to_integers
 from tonewatch.sources.tables import location
+from tonewatch.storage import work_folder
 
 SOURCE_WEIGHTS = mixing.repeating_weights(1, 2, 3)
 
@@ -90,5 +93,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return shingle_join.jaccard_classes(read(spark, data_dir, "documents"), 4, 0.85)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives, and read those back as capture histories in URL order."""
+    folder = work_folder(spark, "archives")
+    warc.write_archives(read(spark, data_dir, "pages"), folder)
+    about_payload = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return capture_index.capture_histories(spark, folder).select(*about_payload, "url_key", "position", "capture_number")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
