@@ -2,8 +2,8 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the data folder. All but
 the last return the columns that they were given. They share the operators' treatment of odd rows:
-a null text is the empty one, ids may be null or repeated, further columns are carried along whatever
-their names, and no rows give no rows.
+a null text is the empty one, ids may be null or repeated, further columns are carried along
+whatever their names, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     cleaned = line_dedup.drop_repeated_lines(packed(docs, "text"), keep=["row"])
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
-    return cleaned.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+    return cleaned.select(
+        *(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns)
+    )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +52,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The mix has about as many words as its input, and holds no row more than three times. Texts
     without words are left out, and null is a source of its own.
     """
-    mixed = mixing.mix_sources(packed(docs, "doc_id", "source", "text"), SOURCE_WEIGHTS, keep=["row"])
+    mixed = mixing.mix_sources(
+        packed(docs, "doc_id", "source", "text"), SOURCE_WEIGHTS, keep=["row"]
+    )
     return mixing.whole_copies(mixed).select("row.*")
 
 
@@ -58,7 +62,9 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """``doc_id``, ``source``, ``n_tokens`` and the SentencePiece ``ids`` of every row, and whether
     they decode to the very text again. A null or empty text has only the end id."""
     rows = docs.select("doc_id", "source", "text", F.xxhash64(text_of("text")).alias("text_hash"))
-    encoded = piece_encoding.encode(rows, PieceModel.load(), keep=["doc_id", "source", "text_hash"], round_trip=True)
+    encoded = piece_encoding.encode(
+        rows, PieceModel.load(), keep=["doc_id", "source", "text_hash"], round_trip=True
+    )
     return encoded.select(
         "doc_id",
         "source",

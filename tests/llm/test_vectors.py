@@ -1,0 +1,118 @@
+import math
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tests.llm.corpus import components, in_order
+from tonewatch.llm.vector_dedup import CollisionPlan, embedding_classes
+from tonewatch.llm.vector_search import ApproximationFile, VectorIndex, top_inner_products
+from tonewatch.llm.vectors import to_integers
+from tonewatch.session import local_rows
+
+EMBEDDINGS = "vec_id long, embedding array<double>, label int"
+UNUSABLE = [None, [], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
+
+
+def embeddings(spark, rows):
+    clashing = ("id", "node", "vector", "group", "block", "length", "key", "score", "rank")
+    return local_rows(spark, rows, EMBEDDINGS).withColumns({name: F.lit("x") for name in clashing})
+
+
+def at_cosine(vectors, cosine, draw):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = draw.standard_normal(units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * units + math.sqrt(1 - cosine**2) * aside
+
+
+def test_classes_equal_those_of_comparing_all_pairs(spark):
+    draw = np.random.default_rng(0)
+    loners, centre = (
+        draw.standard_normal((150, 16)),
+        np.repeat(draw.standard_normal((1, 16)), 90, 0),
+    )
+    chain = [[math.cos(step / 6), math.sin(step / 6)] for step in range(8)]
+    usable = [
+        *np.vstack(
+            [loners, at_cosine(loners[:40], 0.99, draw), at_cosine(loners[40:80], 0.9799, draw)]
+        ).tolist(),
+        *at_cosine(centre, 0.989, draw).tolist(),
+        *chain,
+        *[(loners[100] * scale).tolist() for scale in (1, 1, 1e150, 1e-150)],
+    ]
+    rows = [(len(usable) - n, vector, 1) for n, vector in enumerate(usable)]
+    rows += [rows[0], (None, usable[1], 1), (900, usable[2], 2)]
+    units = [np.array(vector) / np.linalg.norm(vector) for _, vector, _ in rows]
+    links = [
+        (i, j)
+        for i, a in enumerate(units)
+        for j, b in enumerate(units[:i])
+        if (len(a), rows[i][2]) == (len(b), rows[j][2]) and a @ b >= 0.98
+    ]
+    odd = [*((vector, 1) for vector in [*UNUSABLE, [0.0, 0.0]]), (usable[0], None)]
+    rows += [(1_000 + n, *row) for n, row in enumerate(odd * 2)]
+    ids = [row[0] for row in rows]
+    degrees = np.bincount(np.ravel(links), minlength=len(rows)).tolist()
+    expected = [
+        (i, n, c, i == c) for i, n, c in zip(ids, degrees, components(ids, links), strict=True)
+    ]
+
+    found = embedding_classes(embeddings(spark, rows), recall=0.999999, vectors_per_tile=40)
+    assert in_order(found.collect()) == in_order(expected)
+
+
+def test_recall_of_pairs_right_at_the_threshold(spark):
+    draw = np.random.default_rng(1)
+    first = draw.standard_normal((1_500, 64))
+    vectors = np.vstack([first, at_cosine(first, 0.98001, draw)]).tolist()
+    rows = embeddings(spark, [(n, vector, None) for n, vector in enumerate(vectors)])
+    found = embedding_classes(rows, label_col=None, vectors_per_tile=300).collect()
+    assert all(row.component_id in (row.vec_id, row.vec_id - 1_500) for row in found)
+    assert sum(row.n_links for row in found) >= 0.995 * 3_000
+
+
+def test_a_higher_recall_needs_fewer_collisions_and_a_wider_margin():
+    loose, strict = (CollisionPlan.calibrate(0.98, recall, 32, 0) for recall in (0.9, 0.9999))
+    assert 20 < strict.collisions < loose.collisions <= 32 and strict.cut_margin > loose.cut_margin
+
+
+def test_search_equals_scoring_every_row(spark):
+    draw = np.random.default_rng(2)
+    vectors = [*draw.uniform(-1, 1, (200, 8)).tolist(), *[[0.9] * 8] * 30, [0.0] * 8, [5e5] * 8]
+    rows = [(-3 * n, v, 0) for n, v in enumerate([*vectors, [1.0, 2.0], [-0.001, 4.0], [1.0]])]
+    rows.append(rows[1])
+    odd = [(None, vectors[0], 0), *((n + 1, v, 0) for n, v in enumerate([*UNUSABLE, [1e300] * 8]))]
+    table = embeddings(spark, rows + odd).withColumn(
+        "embedding", to_integers(F.col("embedding"), 256)
+    )
+
+    integers = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector, _ in rows]
+    expected = []
+    for own, query in integers[:-1]:
+        scores = [
+            (-np.dot(query, v).item(), i) for i, v in integers if i != own and len(v) == len(query)
+        ]
+        expected += [
+            (own, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:5], 1)
+        ]
+    queries = table.select("vec_id", "embedding").distinct()
+    found = VectorIndex.build(table, shard_components=400).search(queries, block_components=600)
+    assert in_order(found.collect()) == in_order(expected)
+
+
+def test_few_exact_vectors_are_read():
+    vectors = np.random.default_rng(3).integers(-100, 100, (5_000, 64))
+    file = ApproximationFile.build(np.arange(5_000), vectors)
+    found = file.search(np.arange(20), vectors[:20], 5)
+    scores = vectors[:20] @ vectors.T - 10**9 * np.eye(20, 5_000, dtype=int)
+    assert found[2].tolist() == np.sort(scores)[:, :-6:-1].ravel().tolist()
+    assert file.exact_reads < 0.05 * 20 * 5_000
+
+
+@pytest.mark.parametrize(
+    "operator", [embedding_classes, lambda rows: top_inner_products(rows, rows)]
+)
+def test_no_vectors(spark, operator):
+    assert operator(embeddings(spark, [])).collect() == []

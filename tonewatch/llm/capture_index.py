@@ -1,8 +1,9 @@
 """An index of WARC archives in the order of URL key and time, built by an external merge.
 
-Each archive gives one locally sorted run. Sampled splitters cut the key space into ranges of bounded
-size, every run is cut at those splitters, and one task per range merges its pieces with a loser tree.
-Splitters fall anywhere, even within the history of one URL, so a much captured URL is no hot spot.
+Each archive gives one locally sorted run. Sampled splitters cut the key space into ranges of
+bounded size, every run is cut at those splitters, and one task per range merges its pieces with a
+loser tree. Splitters fall anywhere, even within the history of one URL, so a much captured URL is
+no hot spot.
 """
 
 from bisect import bisect_left, bisect_right
@@ -26,7 +27,9 @@ MAX_RANGES = 100_000
 SAMPLES_PER_RANGE = 10
 
 
-def capture_histories(spark: SparkSession, path: str, captures_per_range: int = CAPTURES_PER_RANGE) -> DataFrame:
+def capture_histories(
+    spark: SparkSession, path: str, captures_per_range: int = CAPTURES_PER_RANGE
+) -> DataFrame:
     """A row per response or revisit in the archives under ``path``, without its payload.
 
     ``position`` counts from 0 in the order of ``url_key``, ``captured_at`` and ``page_id``, with a
@@ -45,7 +48,9 @@ def capture_histories(spark: SparkSession, path: str, captures_per_range: int =
             for group in groups:
                 yield _merge(group, *starts.value[group["range"][0].as_py()])
 
-        merged = map_groups(pieces, "range", merge_ranges, f"position long, capture_number long, {CAPTURE}")
+        merged = map_groups(
+            pieces, "range", merge_ranges, f"position long, capture_number long, {CAPTURE}"
+        )
         return materialize(merged, "capture-histories")
 
 
@@ -66,7 +71,10 @@ def _sorted_runs(files: DataFrame) -> DataFrame:
     def sort(batches: Batches) -> Iterator[list]:
         for name, content in archives_in(batches):
             run = sorted((_sort_key(capture), capture) for capture, _ in captures_in(name, content))
-            yield [[key for key, _ in run]], [[dict(zip(names, capture, strict=True)) for _, capture in run]]
+            yield (
+                [[key for key, _ in run]],
+                [[dict(zip(names, capture, strict=True)) for _, capture in run]],
+            )
 
     return map_batches(files, sort, f"keys array<string>, captures array<struct<{CAPTURE}>>")
 
@@ -98,13 +106,23 @@ def _cut_runs(runs: DataFrame, splitters: list[str]) -> DataFrame:
                     else 0
                     for start, stop in pairwise(bounds.tolist())
                 ]
-                yield range_of[bounds[:-1]], continued, to_lists(bounds, keys.values), to_lists(bounds, captures.values)
+                yield (
+                    range_of[bounds[:-1]],
+                    continued,
+                    to_lists(bounds, keys.values),
+                    to_lists(bounds, captures.values),
+                )
 
-    return map_batches(runs, cut, f"range long, continued long, keys array<string>, captures array<struct<{CAPTURE}>>")
+    return map_batches(
+        runs,
+        cut,
+        f"range long, continued long, keys array<string>, captures array<struct<{CAPTURE}>>",
+    )
 
 
 def _range_starts(totals: list[tuple], splitters: list[str]) -> dict[int, tuple[int, str, int]]:
-    """For each range: its first position, the URL at which it starts, and that URL's earlier captures."""
+    """For each range: its first position, the URL at which it starts, and that URL's earlier
+    captures."""
     starts, position, earlier = {}, 0, Counter()
     for number, captures, continued in totals:
         url_key = _url_key(splitters[number - 1]) if number else ""
@@ -125,5 +143,7 @@ def _merge(pieces: pa.Table, first_position: int, first_url_key: str, earlier: i
 
     url_keys = captures.field("url_key").to_numpy(zero_copy_only=False)
     bounds, places = run_bounds(url_keys), np.arange(len(order))
-    numbers = places - np.repeat(bounds[:-1], np.diff(bounds)) + 1 + earlier * (url_keys == first_url_key)
+    numbers = places - np.repeat(bounds[:-1], np.diff(bounds)) + 1 + earlier * (
+        url_keys == first_url_key
+    )
     return [first_position + places, numbers, *captures.flatten()]

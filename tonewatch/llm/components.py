@@ -10,9 +10,9 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node but the roots.
 
     ``edges`` has the integer columns ``node`` and ``root``, in either order of size. Large-star and
-    small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) alternate
-    until the graph is a forest of stars, which takes a logarithmic number of rounds. Neighbours are
-    only ever aggregated to their minimum, so a node may have any number of them.
+    small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014)
+    alternate until the graph is a forest of stars, which takes a logarithmic number of rounds.
+    Neighbours are only ever aggregated to their minimum, so a node may have any number of them.
     """
     oriented = edges.where(F.col("node") != F.col("root")).select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
@@ -31,7 +31,9 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return edges.join(lowest, "root", "left").select(
+        "node", F.coalesce("lowest", "root").alias("root")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -22,9 +22,9 @@ _MASKS = (1 << 8 * _WIDTHS) - 1
 class FuzzyLexicon:
     """The intersection of the terms' Levenshtein automata with their trie.
 
-    A state is a set of trie nodes, each with the fewest edits that lead to it. States are built when
-    a word first needs them and then cost one table lookup, for all words of a batch at once. An
-    edit inserts, deletes or replaces a character. Stems are matched without edits.
+    A state is a set of trie nodes, each with the fewest edits that lead to it. States are built
+    when a word first needs them and then cost one table lookup, for all words of a batch at once.
+    An edit inserts, deletes or replaces a character. Stems are matched without edits.
     """
 
     def __init__(self, terms: Sequence[str]):

@@ -43,7 +43,9 @@ class Lattice:
 
     def __init__(self, words: pa.Array, trie: PieceTrie):
         # The extra byte at the end gives each word's last node a place.
-        offsets, data = from_strings(pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", ""))
+        offsets, data = from_strings(
+            pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
+        )
         self._word_of = owners(offsets)
         self._firsts, self._lasts = offsets[:-1], offsets[1:] - 1
         limits = self._lasts[self._word_of]

@@ -134,5 +134,7 @@ def _sequence_pattern(sentences: str) -> str:
     between any two. A reservation of rights just before belongs to the notice."""
     gap = f"(?:<(?:{OTHER}|{UNKNOWN})>){{0,2}}"
     first, *rest = sentences.split()
-    steps = (f"(?:{gap}<{name[:-1]}>)?" if name.endswith("?") else f"{gap}<{name}>" for name in rest)
+    steps = (
+        f"(?:{gap}<{name[:-1]}>)?" if name.endswith("?") else f"{gap}<{name}>" for name in rest
+    )
     return f"(?:<rights_reserved>)?<{first}>{''.join(steps)}"

@@ -53,8 +53,9 @@ def drop_repeated_lines(
     """The ``keep`` columns with ``text``, ``n_lines`` and ``n_dropped``, one row per input row.
 
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends
-    and with A-Z in lower case. A key of at least ``min_length`` characters that is found in at least
-    ``min_documents`` rows loses all its lines everywhere; ``text`` is the other lines, unchanged.
+    and with A-Z in lower case. A key of at least ``min_length`` characters that is found in at
+    least ``min_documents`` rows loses all its lines everywhere; ``text`` is the other lines,
+    unchanged.
 
     A null or empty text is one empty line and comes out empty, as does a text that loses every
     line. A repeated row counts as a further document, but a line repeated within a text does not.
@@ -128,7 +129,9 @@ class LineIndex:
             return self._probe_in_place(documents, text_col, keep)
         return self._probe_at_shards(documents, text_col, keep)
 
-    def _probe_in_place(self, documents: DataFrame, text_col: str, keep: Sequence[str]) -> DataFrame:
+    def _probe_in_place(
+        self, documents: DataFrame, text_col: str, keep: Sequence[str]
+    ) -> DataFrame:
         shards, min_length = self.shards, self.min_length
         stored = {shard: tuple(map(bytes, parts)) for shard, *parts in self.table.collect()}
         shared = documents.sparkSession.sparkContext.broadcast(stored)
@@ -150,7 +153,9 @@ class LineIndex:
 
         return map_rows(documents, [text_of(text_col)], start, CLEANED, keep)
 
-    def _probe_at_shards(self, documents: DataFrame, text_col: str, keep: Sequence[str]) -> DataFrame:
+    def _probe_at_shards(
+        self, documents: DataFrame, text_col: str, keep: Sequence[str]
+    ) -> DataFrame:
         min_length, parts = self.min_length, self.table.columns[1:]
 
         def ask(batches: Batches) -> Iterator[tuple]:
@@ -211,7 +216,9 @@ class LineIndex:
             .agg(F.collect_list("line").alias("hits"))
         )
         inputs = [F.col("text"), F.col("hits")]
-        cleaned = map_rows(numbered.join(hits, "row", "left"), inputs, lambda: clean, CLEANED, places)
+        cleaned = map_rows(
+            numbered.join(hits, "row", "left"), inputs, lambda: clean, CLEANED, places
+        )
         return cleaned.toDF(*kept, *cleaned.columns[len(kept) :])
 
 

@@ -84,7 +84,9 @@ def score_texts(
 
         weights = prior_weights(model)
         for _ in range(em_steps if ends else 0):
-            uses = _expected_counts(learned, trie, weights) + PRIOR_PIECES * np.exp(prior_weights(model))
+            uses = _expected_counts(learned, trie, weights) + PRIOR_PIECES * np.exp(
+                prior_weights(model)
+            )
             uses[model.end_id] += ends
             weights = _normalized_logs(uses)
 
@@ -115,7 +117,9 @@ def score_texts(
                 (F.col("known") + F.col("rare_known") + int(ends > 0)).alias("n_known"),
                 F.lit(tokens).cast("long").alias("train_tokens"),
                 (base - n_tokens * math.log10(tokens + types + 1)).alias("base_score"),
-                (F.col("score") + F.col("rare_score") + weights[model.end_id] / math.log(10)).alias("score"),
+                (
+                    F.col("score") + F.col("rare_score") + weights[model.end_id] / math.log(10)
+                ).alias("score"),
             )
         )
         return materialize(result, "lm-scores")
@@ -125,7 +129,8 @@ def prior_weights(model: PieceModel) -> np.ndarray:
     """The natural log probability of each piece, from the vocabulary alone.
 
     A unigram model's scores are such logs already. Those of a BPE model only rank its pieces, and
-    are turned into probabilities by Zipf's law. Bytes and the end weigh as much as the rarest piece.
+    are turned into probabilities by Zipf's law. Bytes and the end weigh as much as the rarest
+    piece.
     """
     normal, weights = model.kinds == NORMAL, np.zeros(len(model.kinds))
     scores = model.scores[normal]
@@ -152,7 +157,10 @@ def _count_words(texts: DataFrame) -> DataFrame:
         for part in slices(batches, "text"):
             words = split_words(pc.ascii_lower(part["text"]))
             learns = part["learns"].to_numpy(zero_copy_only=False)[owners(words.offsets)]
-            seen, learned = (np.bincount(c, minlength=len(words.distinct)) for c in (words.codes, words.codes[learns]))
+            seen, learned = (
+                np.bincount(c, minlength=len(words.distinct))
+                for c in (words.codes, words.codes[learns])
+            )
             tables.append(pa.table({"word": words.distinct, "seen": seen, "learned": learned}))
             if len(tables) == SLICES_PER_COUNT:
                 yield merged(tables)
@@ -160,7 +168,9 @@ def _count_words(texts: DataFrame) -> DataFrame:
         if tables:
             yield merged(tables)
 
-    counts = map_batches(texts.select("text", "learns"), count, "word string, seen long, learned long")
+    counts = map_batches(
+        texts.select("text", "learns"), count, "word string, seen long, learned long"
+    )
     # Tasks have already added up their own counts, so these go straight to the shuffle.
     by_word = counts.repartition("word").groupBy("word")
     return by_word.agg(F.sum("seen").alias("seen"), F.sum("learned").alias("learned"))
@@ -192,7 +202,9 @@ def _add_common_words(texts: DataFrame, common: pa.Table, keep: Sequence[str]) -
     # A last row of zeros stands for every word that is not common.
     values = np.column_stack([learned > 0, np.log10(learned + 1), common["score"].to_numpy()])
     values = np.vstack([values, np.zeros(3)])
-    shared = texts.sparkSession.sparkContext.broadcast((common["word"].combine_chunks(), values.T.copy()))
+    shared = texts.sparkSession.sparkContext.broadcast(
+        (common["word"].combine_chunks(), values.T.copy())
+    )
 
     def add(text: pa.Array) -> tuple:
         (vocabulary, by_word), words = shared.value, split_words(pc.ascii_lower(text))
@@ -203,7 +215,9 @@ def _add_common_words(texts: DataFrame, common: pa.Table, keep: Sequence[str]) -
         entries, rows = entries[words.codes], owners(words.offsets)
         known, base, score = (np.bincount(rows, value[entries], len(text)) for value in by_word)
         is_rare = entries == len(vocabulary)
-        rare = to_lists(offsets_of(is_rare)[words.offsets], words.distinct.take(words.codes[is_rare]))
+        rare = to_lists(
+            offsets_of(is_rare)[words.offsets], words.distinct.take(words.codes[is_rare])
+        )
         return np.diff(words.offsets), known.astype(np.int64), base, score, rare
 
     schema = "n_words long, known long, base double, score double, rare array<string>"

@@ -76,7 +76,9 @@ def mix_sources(
             yield group["number"].to_numpy(), group["shard"].to_numpy(), words, quotas
 
     shards = sharded.groupBy("number", "blocks", "shard").agg(F.sum("size").alias("words"))
-    quotas = map_groups(shards, "number", shard_quotas, "number long, shard long, words long, quota long")
+    quotas = map_groups(
+        shards, "number", shard_quotas, "number long, shard long, words long, quota long"
+    )
 
     in_order = Window.partitionBy("number", "shard").orderBy("lot", "size")
     before = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
@@ -107,7 +109,9 @@ def capped_targets(weights: np.ndarray, total: float, limits: np.ndarray) -> np.
     """Share ``total`` by weight; what exceeds a limit is shared again among the others."""
     targets, is_open = np.zeros(len(weights)), weights > 0
     while is_open.any():
-        targets[is_open] = (total - targets[~is_open].sum()) * weights[is_open] / weights[is_open].sum()
+        targets[is_open] = (
+            (total - targets[~is_open].sum()) * weights[is_open] / weights[is_open].sum()
+        )
         above = targets > limits
         if not above.any():
             break
@@ -142,7 +146,9 @@ def _plan_sources(
     sized: DataFrame, weights: Weights, total_share: float, max_repeats: int, block_words: int
 ) -> list[tuple]:
     """For each source: its name, number, size, target, blocks and shards."""
-    totals = sized.groupBy("source").agg(F.sum("size"), F.count("*")).limit(MAX_SOURCES + 1).collect()
+    totals = (
+        sized.groupBy("source").agg(F.sum("size"), F.count("*")).limit(MAX_SOURCES + 1).collect()
+    )
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"There are more than {MAX_SOURCES:,} sources; group them first")
     totals.sort(key=lambda row: (row[0] is None, row[0]))

@@ -47,7 +47,7 @@ def encode(
     """
 
     def start():
-        encoder, decoder = _Encoder(model, add_end), _Decoder(model)
+        encoder, decoder = Encoder(model, add_end), Decoder(model)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             encoded = encoder.encode(texts)
@@ -73,18 +73,20 @@ def decode(
     )
 
     def start():
-        decoder = _Decoder(model)
+        decoder = Decoder(model)
         return lambda lists: [decoder.decode(lists)]
 
     return map_rows(rows, [ids], start, "decoded string", keep)
 
 
-class _Encoder:
+class Encoder:
     """Normalises with alignment, segments each different word once, and projects pieces back."""
 
     def __init__(self, model: PieceModel, add_end: bool):
         self._normalizer = Normalizer(model)
-        self._segmenter = SentencePieceProcessor(model_proto=model.with_normalizer(b"", False, False))
+        self._segmenter = SentencePieceProcessor(
+            model_proto=model.with_normalizer(b"", False, False)
+        )
         self._widths = np.array([len(surface) for surface in model.surfaces], np.int32)
         self._end_id = model.end_id if add_end else None
         normal = (model.surfaces[i] for i in np.flatnonzero(model.kinds == NORMAL))
@@ -122,7 +124,7 @@ class _Encoder:
         return pa.array(pieces, pa.list_(pa.int32())).take(words.indices).flatten().to_numpy()
 
 
-class _Decoder:
+class Decoder:
     def __init__(self, model: PieceModel):
         self._model = model
         self._surfaces = pa.array(model.surfaces, pa.binary())

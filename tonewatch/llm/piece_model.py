@@ -39,7 +39,9 @@ class PieceModel:
     @classmethod
     def load(cls, path: str | None = None) -> Self:
         """Read a model file, by default ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``."""
-        return cls.parse(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
+        return cls.parse(
+            Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+        )
 
     @classmethod
     def parse(cls, serialized: bytes) -> Self:

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tonewatch.llm.batches import ranges
+from tonewatch.llm.batches import offsets_of, ranges
 from tonewatch.llm.piece_model import SPACE_MARK, PieceModel
 
 SPACE = ord(" ")
@@ -38,7 +38,10 @@ class CharacterMap:
         self._terminators = np.flatnonzero(self._targets == 0)
 
     def apply(self, offsets: np.ndarray, data: np.ndarray, origin: np.ndarray):
-        """Replace, from left to right, the longest source string that starts at each character."""
+        """Replace, from left to right, the longest source string that starts at each character.
+
+        Gives the new bytes, their origins, and where source strings were deleted outright.
+        """
         starts, lengths, targets = self._longest_matches(offsets, data)
         chosen, covered = np.ones(len(starts), bool), -1
         stops = starts + lengths
@@ -54,8 +57,8 @@ class CharacterMap:
         stays[ranges(starts, lengths)] = False
         sources = np.repeat(starts, widths)
         places = np.repeat(starts - (np.cumsum(lengths) - lengths), widths)
-        replacements = self._targets[ranges(targets, widths)]
-        return np.insert(data[stays], places, replacements), np.insert(origin[stays], places, sources)
+        data = np.insert(data[stays], places, self._targets[ranges(targets, widths)])
+        return data, np.insert(origin[stays], places, sources), starts[widths == 0]
 
     def _longest_matches(self, offsets: np.ndarray, data: np.ndarray):
         """Walk the trie from all characters at once, a byte per step."""
@@ -88,24 +91,27 @@ class Normalizer:
         """Normalise valid UTF-8 texts. The space mark comes out as a plain space."""
         origin = np.arange(len(data), dtype=np.int32)
         origin[data & 0xC0 == 0x80] = 0
-        origin = np.maximum.accumulate(origin)
+        origin, deleted = np.maximum.accumulate(origin), origin[:0]
         if self._map:
-            data, origin = self._map.apply(source_offsets, data, origin)
+            data, origin, deleted = self._map.apply(source_offsets, data, origin)
         if self._squeezes:
             data, origin = _without_repeated_spaces(source_offsets, data, origin)
         data, origin = _marks_as_spaces(data, origin)
 
         first, ends = source_offsets[:-1], source_offsets[1:]
-        has_text = ends > first
         if self._squeezes:
             data, origin, ends = _without_trailing_spaces(source_offsets, data, origin)
         offsets = np.searchsorted(origin, source_offsets)
+        has_text = np.diff(offsets if self._squeezes else source_offsets) > 0
         if self._squeezes:
-            has_text, first = np.diff(offsets) > 0, np.append(origin, 0)[offsets[:-1]]
+            # The prefix starts after the leading spaces, and so covers what was deleted there.
+            first_deleted = np.append(deleted, source_offsets[-1])[np.searchsorted(deleted, first)]
+            first = np.minimum(np.append(origin, 0)[offsets[:-1]], first_deleted)
         if self._adds_prefix:
             places = offsets[:-1][has_text]
-            data, origin = np.insert(data, places, SPACE), np.insert(origin, places, first[has_text])
-            offsets = offsets + np.concatenate([[0], np.cumsum(has_text)])
+            data = np.insert(data, places, SPACE)
+            origin = np.insert(origin, places, first[has_text])
+            offsets = offsets + offsets_of(has_text)
         return Aligned(offsets, data, origin, ends)
 
 

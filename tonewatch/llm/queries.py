@@ -47,7 +47,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
     cleaned = line_dedup.drop_repeated_lines(read(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +61,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a subword model learned from six sevenths of them."""
-    documents = read(spark, data_dir, "documents").select("doc_id", "text", (_fold(7) == 2).alias("held_out"))
-    return lm_scoring.score_texts(documents, PieceModel.load(), ~F.col("held_out"), keep=["doc_id", "held_out"])
+    documents = read(spark, data_dir, "documents").select(
+        "doc_id", "text", (_fold(7) == 2).alias("held_out")
+    )
+    return lm_scoring.score_texts(
+        documents, PieceModel.load(), ~F.col("held_out"), keep=["doc_id", "held_out"]
+    )
 
 
 def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +75,8 @@ def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document as SentencePiece ids and as decoded from them, and the bytes that they cover."""
+    """Each document as SentencePiece ids and as decoded from them, and the bytes that they
+    cover."""
     documents = read(spark, data_dir, "documents")
     encoded = piece_encoding.encode(documents, PieceModel.load(), round_trip=True)
     return encoded.select(
@@ -85,7 +92,9 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, learned from the labels of four fifths of them."""
     documents, held_out = read(spark, data_dir, "documents"), _fold(5) == 0
     model = ToxicityModel.fit(documents, read(spark, data_dir, "labels").where(~held_out))
-    return model.score(documents.select("doc_id", "text", held_out.alias("held_out")), keep=["doc_id", "held_out"])
+    return model.score(
+        documents.select("doc_id", "text", held_out.alias("held_out")), keep=["doc_id", "held_out"]
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +107,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "archives")
     warc.write_archives(read(spark, data_dir, "pages"), folder)
     about_payload = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-    return capture_index.capture_histories(spark, folder).select(*about_payload, "url_key", "position", "capture_number")
+    return capture_index.capture_histories(spark, folder).select(
+        *about_payload, "url_key", "position", "capture_number"
+    )
 
 
 def _fold(folds: int) -> Column:

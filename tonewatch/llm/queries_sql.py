@@ -28,7 +28,8 @@ scored AS (
     FROM vectors q JOIN vectors c ON len(q.v) = len(c.v) AND q.vec_id <> c.vec_id
     WHERE q.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored QUALIFY rank <= 5
 """
@@ -50,7 +51,8 @@ shingles AS (
     QUALIFY row_number() OVER text <= greatest(n - 3, 1)
 ),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(shingle) AS n
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ),
 overlaps_of AS (
     SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS shared

@@ -50,7 +50,8 @@ MAX_FREQUENT_NGRAMS = 500_000
 POSTINGS_PER_BUCKET = 250_000
 TEXTS_PER_TILE = 1_000
 NGRAMS_PER_TILE = 500_000
-# A prefix is longer than it must be by one part in this many, which lets chance overlaps be ignored.
+# A prefix is longer than it must be by one part in this many, which lets chance overlaps be
+# ignored.
 SPARE_PART = 20
 # The entries of a matrix, or the pairs of entries, that one step of a product works on.
 STEP_ENTRIES = 2**21
@@ -87,7 +88,9 @@ def jaccard_classes(
     with Scratch(documents.sparkSession, "jaccard") as scratch:
         rows = scratch.store(_survey(texts, rule), "survey")
         nodes = rows.where(F.col("size") > 0).groupBy("node", "size", "needed")
-        nodes = scratch.store(nodes.agg(F.count("*").alias("copies"), F.min("id").alias("first_id")), "nodes")
+        nodes = scratch.store(
+            nodes.agg(F.count("*").alias("copies"), F.min("id").alias("first_id")), "nodes"
+        )
         total = nodes.agg(F.sum("size")).first()[0] or 0
         buckets = rule.prefix(total) // POSTINGS_PER_BUCKET + 1
 
@@ -99,9 +102,14 @@ def jaccard_classes(
             .groupBy("node", "copies", "first_id")
             .agg(F.collect_list(F.struct("block", "tiles")).alias("blocks"))
         )
-        found = tiles.link_tiles(_with_sets(texts, scratch.store(candidates, "candidates"), rule), rule.links)
+        found = tiles.link_tiles(
+            _with_sets(texts, scratch.store(candidates, "candidates"), rule), rule.links
+        )
         result = tiles.classes(rows.select("id", "node", "size"), nodes, found, scratch).select(
-            F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links"
+            F.col("id").alias("doc_id"),
+            F.col("size").alias("n_shingles"),
+            "component_id",
+            "n_links"
         )
         return materialize(result, "jaccard-classes")
 
@@ -113,7 +121,8 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row of each class of :func:`jaccard_classes`, that with the smallest id, with all columns.
+    """One row of each class of :func:`jaccard_classes`, that with the smallest id, with all
+    columns.
 
     Texts without words link with nothing, so they all stay. Ids need not be unique or given: of the
     rows that share one id and one class a single one stays, and null sorts last.
@@ -133,7 +142,9 @@ def drop_near_duplicates(
     order = F.struct(F.col("id").isNull(), "id", "key")
     firsts = marked.where(F.col("component_id").isNotNull()).groupBy("component_id")
     alone = marked.where(F.col("component_id").isNull()).select("row")
-    return alone.union(firsts.agg(F.min_by("row", order).alias("row")).select("row")).select("row.*")
+    return alone.union(
+        firsts.agg(F.min_by("row", order).alias("row")).select("row")
+    ).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -172,7 +183,10 @@ class _Rule:
             ngrams = scramble(ngrams) + padded[place : place - width]
         ngrams = scramble(ngrams).view(np.int64)
         counts = np.maximum(lengths - width + 1, lengths > 0)
-        return [_distinct(ngrams[a : a + n]) for a, n in zip(firsts.tolist(), counts.tolist(), strict=True)]
+        return [
+            _distinct(ngrams[a : a + n])
+            for a, n in zip(firsts.tolist(), counts.tolist(), strict=True)
+        ]
 
     def links(self, left: pa.Table, right: pa.Table) -> np.ndarray:
         """Pairs that share an earlier block are that block's to report."""
@@ -246,7 +260,8 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _survey(texts: DataFrame, rule: _Rule) -> DataFrame:
-    """Each row's size, and the n-grams that several texts of its slice hold, on one of their rows."""
+    """Each row's size, and the n-grams that several texts of its slice hold, on one of their
+    rows."""
 
     def survey(text: pa.Array, node: pa.Array) -> tuple:
         sets, nodes = rule.sets(text), node.to_numpy()
@@ -264,7 +279,9 @@ def _survey(texts: DataFrame, rule: _Rule) -> DataFrame:
     return map_rows(texts, [F.col("text"), F.col("node")], lambda: survey, schema, ["id", "node"])
 
 
-def _frequent_ngrams(rows: DataFrame, scratch: Scratch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _frequent_ngrams(
+    rows: DataFrame, scratch: Scratch
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted hashes of the n-grams seen most, how often each was seen, and its block."""
     counts = (
         rows.select("node", F.inline(F.arrays_zip("ngram", "texts")))
@@ -298,12 +315,18 @@ def _shared_columns(texts: DataFrame, rule: _Rule, frequent: tuple, buckets: int
             node_of = nodes[owners(offsets)]
 
             # Negative buckets hold blocks rather than n-grams. Any task can count those.
-            bucket = np.concatenate([ngrams[rare] % buckets, np.full(len(usual), -1 - (nodes[0] & 0xFFFFFF))])
+            bucket = np.concatenate(
+                [ngrams[rare] % buckets, np.full(len(usual), -1 - (nodes[0] & 0xFFFFFF))]
+            )
             keys = np.concatenate([ngrams[rare], blocks[entries[usual]]])
             order = np.argsort(bucket, kind="stable")
             bounds = run_bounds(bucket[order])
             holders = node_of[np.concatenate([rare, hits[usual]])]
-            yield bucket[order[bounds[:-1]]], to_lists(bounds, keys[order]), to_lists(bounds, holders[order])
+            yield (
+                bucket[order[bounds[:-1]]],
+                to_lists(bounds, keys[order]),
+                to_lists(bounds, holders[order]),
+            )
 
     def name_columns(groups: Iterable[pa.Table]) -> Iterator[tuple]:
         for group in groups:
@@ -314,16 +337,23 @@ def _shared_columns(texts: DataFrame, rule: _Rule, frequent: tuple, buckets: int
                 lowest, highest = (f.reduceat(nodes, bounds[:-1]) for f in (np.minimum, np.maximum))
                 is_shared = np.repeat(lowest < highest, np.diff(bounds))
                 keys, nodes = np.repeat(lowest, np.diff(bounds))[is_shared], nodes[is_shared]
-            pairs = pa.table({"node": nodes, "block": keys}).group_by(["node", "block"], use_threads=False)
-            yield [values.combine_chunks() for values in pairs.aggregate([([], "count_all")]).columns]
-
-    postings = map_batches(texts.drop("id"), post, "bucket long, keys array<long>, nodes array<long>")
+            pairs = pa.table({"node": nodes, "block": keys}).group_by(
+                ["node", "block"], use_threads=False
+            )
+            yield [
+                values.combine_chunks() for values in pairs.aggregate([([], "count_all")]).columns
+            ]
+
+    postings = map_batches(
+        texts.drop("id"), post, "bucket long, keys array<long>, nodes array<long>"
+    )
     return map_groups(postings, "bucket", name_columns, "node long, block long, columns long")
 
 
 def _prefixes(offsets: np.ndarray, hits: np.ndarray, counts: np.ndarray, rule: _Rule):
-    """Which n-grams of some sets are in their prefixes, when those at ``hits`` are frequent and come
-    last by their ``counts``. Gives positions in the sets for the rest, and in ``hits`` for those."""
+    """Which n-grams of some sets are in their prefixes, when those at ``hits`` are frequent and
+    come last by their ``counts``. Gives positions in the sets for the rest, and in ``hits`` for
+    those."""
     wanted = np.array([rule.prefix(size) for size in np.diff(offsets).tolist()])
     hit_offsets = np.searchsorted(hits, offsets)
     rare_offsets = offsets - hit_offsets
@@ -336,12 +366,19 @@ def _prefixes(offsets: np.ndarray, hits: np.ndarray, counts: np.ndarray, rule: _
 def _block_members(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     """Partners share ``needed`` columns. If each gives up fewer than half, they still meet."""
     of_node = Window.partitionBy("node")
-    lightest_first = of_node.orderBy("columns", F.desc("block")).rowsBetween(Window.unboundedPreceding, 0)
+    lightest_first = of_node.orderBy("columns", F.desc("block")).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     return (
         shared.groupBy("node", "block")
         .agg(F.sum("columns").alias("columns"))
         .join(nodes, "node")
-        .withColumns({"total": F.sum("columns").over(of_node), "lighter": F.sum("columns").over(lightest_first)})
+        .withColumns(
+            {
+                "total": F.sum("columns").over(of_node),
+                "lighter": F.sum("columns").over(lightest_first),
+            }
+        )
         .where((F.col("total") >= F.col("needed")) & (2 * F.col("lighter") >= F.col("needed")))
         .select("node", "block", "size", "copies", "first_id")
     )
@@ -361,6 +398,8 @@ def _with_sets(texts: DataFrame, candidates: DataFrame, rule: _Rule) -> DataFram
         .dropDuplicates(["node"])
         .join(candidates.drop("first_id"), "node")
     )
-    sets = map_rows(once, [F.col("text")], lambda: ngrams, "ngrams array<long>", ["node", "copies", "blocks"])
+    sets = map_rows(
+        once, [F.col("text")], lambda: ngrams, "ngrams array<long>", ["node", "copies", "blocks"]
+    )
     earlier = F.filter("blocks.block", lambda other: other < F.col("block"))
     return sets.select("*", F.inline("blocks")).withColumn("earlier", earlier).drop("blocks")

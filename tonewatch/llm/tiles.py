@@ -44,7 +44,9 @@ def link_tiles(members: DataFrame, compare: Compare) -> DataFrame:
     tasks = (
         members.withColumn("tile", tile)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumn("task", F.xxhash64("block", F.least("tile", "other"), F.greatest("tile", "other")))
+        .withColumn(
+            "task", F.xxhash64("block", F.least("tile", "other"), F.greatest("tile", "other"))
+        )
     )
 
     def link(groups: Iterable[pa.Table]) -> Iterator[np.ndarray]:
@@ -85,7 +87,10 @@ def classes(rows: DataFrame, nodes: DataFrame, found: DataFrame, scratch: Scratc
     firsts = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = linked.join(firsts, "root").select("node", "n_links", "component_id")
     return rows.join(labels, "node", "left").withColumns(
-        {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "id")}
+        {
+            "n_links": F.coalesce("n_links", F.lit(0)),
+            "component_id": F.coalesce("component_id", "id"),
+        }
     )
 
 
@@ -101,7 +106,9 @@ def _link_two_tiles(group: pa.Table, compare: Compare) -> np.ndarray:
         linked = compare(group.take(left), group.take(right))
     first, second = np.nonzero(linked)
     first, second = left[first], right[second]
-    links = np.bincount(first, copies[second], len(nodes)) + np.bincount(second, copies[first], len(nodes))
+    links = np.bincount(first, copies[second], len(nodes)) + np.bincount(
+        second, copies[first], len(nodes)
+    )
 
     order = np.argsort(nodes)
     rank = np.argsort(order)

@@ -15,7 +15,8 @@ INSULTS = (
     "asshole bastard bitch clown cretin dickhead disgusting dumbass fucker fucking idiot imbecile "
     "loser moron pathetic scum scumbag shithead stupid trash worthless"
 ).split()
-# Words that say that what follows is reported or only mentioned, in English, German, French, Spanish.
+# Words that say that what follows is reported or only mentioned, in English, German, French,
+# Spanish.
 REPORTING = (
     "called calling calls insult quote quoted said says slur term word words wrote "
     "nannte sagte wort appelé dit mot dijo llamó palabra"
@@ -32,7 +33,8 @@ WEIGHT_PER_EDIT, QUOTED_WEIGHT, REPORTED_WEIGHT, ADDRESSED_WEIGHT = 0.6, 0.15, 0
 
 _FOLDED_BYTES = np.frombuffer(
     bytes.maketrans(
-        (",;:/|()[]{}<>" + "".join(LOOKALIKES)).encode(), (" " * 13 + "".join(LOOKALIKES.values())).encode()
+        (",;:/|()[]{}<>" + "".join(LOOKALIKES)).encode(),
+        (" " * 13 + "".join(LOOKALIKES.values())).encode()
     ),
     np.uint8,
 )
@@ -76,13 +78,18 @@ class TermFinder:
         misspelled = np.flatnonzero((terms >= 0) & (edits > 0))
         terms[misspelled[_mask(pc.is_in(tokens.words.take(misspelled), self._innocent))]] = -1
         positions = np.flatnonzero((terms >= 0)[tokens.codes])
-        rows, codes = np.searchsorted(tokens.offsets, positions, "right") - 1, tokens.codes[positions]
+        rows, codes = (
+            np.searchsorted(tokens.offsets, positions, "right") - 1,
+            tokens.codes[positions],
+        )
 
         context = _Context(tokens, rows, positions)
         is_quoted, is_reported = context.is_quoted(), context.has_cue(REPORTING, after=0)
         is_addressed = context.has_cue(ADDRESSING, after=CUE_WINDOW)
         stance = np.select(
-            [is_quoted, is_reported, is_addressed], [QUOTED_WEIGHT, REPORTED_WEIGHT, ADDRESSED_WEIGHT], 1.0
+            [is_quoted, is_reported, is_addressed],
+            [QUOTED_WEIGHT, REPORTED_WEIGHT, ADDRESSED_WEIGHT],
+            1.0
         )
         weights = stance * WEIGHT_PER_EDIT ** edits[codes]
         return Hits(rows, positions, terms[codes], weights, is_quoted | is_reported)
@@ -96,8 +103,12 @@ def evidence(tokens: Tokens, hits: Hits) -> np.ndarray:
     passage_ends = np.minimum(hits.positions + PASSAGE_WORDS, tokens.offsets[hits.rows + 1])
     running = np.concatenate([[0], np.cumsum(hits.weights)])
     worst = np.zeros(len(lengths))
-    np.maximum.at(worst, hits.rows, running[np.searchsorted(hits.positions, passage_ends)] - running[:-1])
-    return np.log1p(np.column_stack([total, 100 * total / np.maximum(lengths, PASSAGE_WORDS), worst]))
+    np.maximum.at(
+        worst, hits.rows, running[np.searchsorted(hits.positions, passage_ends)] - running[:-1]
+    )
+    return np.log1p(
+        np.column_stack([total, 100 * total / np.maximum(lengths, PASSAGE_WORDS), worst])
+    )
 
 
 class _Context:
@@ -112,7 +123,8 @@ class _Context:
         return self._around(is_cue, np.arange(-CUE_WINDOW, after + 1)).any(axis=1)
 
     def is_quoted(self) -> np.ndarray:
-        """A quotation opens at or shortly before the hit, and first closes at or shortly after it."""
+        """A quotation opens at or shortly before the hit, and first closes at or shortly after
+        it."""
         written, steps = self._tokens.written, np.arange(QUOTE_WINDOW + 1)
         opens = _changes(written, pc.utf8_ltrim(written, OPENING_QUOTES))
         ends = pc.utf8_rtrim(written, ".!?")

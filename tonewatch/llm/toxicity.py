@@ -1,7 +1,7 @@
 """Scoring texts for toxicity with a lexicon that tolerates misspellings and knows quotations.
 
-The lexicon starts from common insults. Labelled texts add the words and stems, in any language, that
-best explain their toxic ones, and calibrate how hits turn into a probability.
+The lexicon starts from common insults. Labelled texts add the words and stems, in any language,
+that best explain their toxic ones, and calibrate how hits turn into a probability.
 """
 
 from collections.abc import Iterator, Sequence
@@ -73,13 +73,17 @@ class ToxicityModel:
         repeated, as toxic if most of its labels say so. Without any example the defaults stand.
         """
         drawn = (
-            labels.select(column(id_col).alias("id"), column(label_col).cast("double").alias("toxic"))
+            labels.select(
+                column(id_col).alias("id"), column(label_col).cast("double").alias("toxic")
+            )
             .where(F.col("id").isNotNull() & F.col("toxic").isin(0, 1))
             .orderBy(F.xxhash64("id"), "id", "toxic")
             .limit(max_examples)
         )
         examples = (
-            documents.select(column(id_col).alias("id"), F.make_valid_utf8(text_of(text_col)).alias("text"))
+            documents.select(
+                column(id_col).alias("id"), F.make_valid_utf8(text_of(text_col)).alias("text")
+            )
             .join(F.broadcast(drawn), "id")
             .groupBy(F.xxhash64("text").alias("example"))
             .agg(F.first("text").alias("text"), (F.avg("toxic") > 0.5).alias("toxic"))
@@ -118,7 +122,12 @@ class ToxicityModel:
                 used = np.unique(np.column_stack([hits.rows, hits.terms])[~hits.is_quoted], axis=0)
                 offsets = offsets_of(np.bincount(used[:, 0], minlength=len(texts)))
                 quoted = np.bincount(hits.rows[hits.is_quoted], minlength=len(texts))
-                return score, (score >= 0.5).astype(np.int32), to_lists(offsets, names.take(used[:, 1])), quoted
+                return (
+                    score,
+                    (score >= 0.5).astype(np.int32),
+                    to_lists(offsets, names.take(used[:, 1])),
+                    quoted,
+                )
 
             return judge
 
@@ -126,7 +135,9 @@ class ToxicityModel:
 
     def drop_toxic(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
         """The rows that :meth:`score` does not predict to be toxic, with all their columns."""
-        rows = documents.select(F.struct(*map(column, documents.columns)).alias("row"), text_of(text_col).alias("text"))
+        rows = documents.select(
+            F.struct(*map(column, documents.columns)).alias("row"), text_of(text_col).alias("text")
+        )
         return self.score(rows, keep=["row"]).where(F.col("predicted") == 0).select("row.*")
 
     def _calibrate(self, examples: DataFrame) -> tuple[float, ...]:
@@ -145,7 +156,9 @@ class ToxicityModel:
         for _ in range(100):
             chances = _sigmoid(inputs @ weights)
             slope = inputs.T @ (chances - labels) + PRIOR_STRENGTH * (weights - prior)
-            curvature = (inputs.T * chances * (1 - chances)) @ inputs + PRIOR_STRENGTH * np.eye(len(prior))
+            curvature = (
+                (inputs.T * chances * (1 - chances)) @ inputs + PRIOR_STRENGTH * np.eye(len(prior))
+            )
             step = np.linalg.solve(curvature, slope)
             weights -= step / max(1.0, np.abs(step).max())
             # More hits may never make a text look cleaner.
@@ -162,7 +175,8 @@ def _explained(shares: np.ndarray) -> np.ndarray:
 
 
 def _possible_terms(tokens: Tokens) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The words and stems of some texts; and row, term and share of the text for each that occurs."""
+    """The words and stems of some texts; and row, term and share of the text for each that
+    occurs."""
     words, lengths = tokens.words, pc.utf8_length(tokens.words).to_numpy()
     is_word = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & (lengths <= MAX_TERM_LENGTH)
     forms = [pc.if_else(is_word & (lengths > 2), words, None)]
@@ -174,7 +188,12 @@ def _possible_terms(tokens: Tokens) -> tuple[pa.Array, np.ndarray, np.ndarray, n
     cells = (owners(tokens.offsets) * len(encoded.dictionary) + terms)[terms >= 0]
     cells, counts = np.unique(cells, return_counts=True)
     rows, terms = np.divmod(cells, max(len(encoded.dictionary), 1))
-    return encoded.dictionary, rows, terms, counts / np.maximum(np.diff(tokens.offsets), PASSAGE_WORDS)[rows]
+    return (
+        encoded.dictionary,
+        rows,
+        terms,
+        counts / np.maximum(np.diff(tokens.offsets), PASSAGE_WORDS)[rows],
+    )
 
 
 def _term_statistics(examples: DataFrame) -> DataFrame:
@@ -188,8 +207,12 @@ def _term_statistics(examples: DataFrame) -> DataFrame:
             yield [names, *(np.bincount(terms, values, len(names)) for values in parts)]
 
     sums = ("toxic_texts", "clean_texts", "toxic_mass", "clean_mass")
-    tallies = map_batches(examples, tally, "term string, " + ", ".join(f"{name} double" for name in sums))
-    return tallies.repartition("term").groupBy("term").agg(*(F.sum(name).alias(name) for name in sums))
+    tallies = map_batches(
+        examples, tally, "term string, " + ", ".join(f"{name} double" for name in sums)
+    )
+    return (
+        tallies.repartition("term").groupBy("term").agg(*(F.sum(name).alias(name) for name in sums))
+    )
 
 
 def _choose_terms(examples: DataFrame, statistics: DataFrame) -> tuple[str, ...]:
@@ -214,7 +237,9 @@ def _choose_terms(examples: DataFrame, statistics: DataFrame) -> tuple[str, ...]
             found = part.select(["example", "toxic"]).take(rows[terms >= 0])
             yield *found.columns, terms[terms >= 0], shares[terms >= 0]
 
-    table = map_batches(examples, occurrences, "example long, toxic boolean, term int, share double").toArrow()
+    table = map_batches(
+        examples, occurrences, "example long, toxic boolean, term int, share double"
+    ).toArrow()
     table = table.sort_by([("example", "ascending"), ("term", "ascending")])
     texts, toxic, terms, shares = (values.to_numpy() for values in table.columns)
     texts = np.unique(texts, return_inverse=True)[1]
@@ -253,6 +278,13 @@ def _innocent_words(statistics: DataFrame, terms: Sequence[str]) -> tuple[str, .
             found, edits = lexicon.match(batch["term"])
             yield batch.filter((found >= 0) & (edits > 0)).columns
 
-    words = statistics.where(~F.col("term").endswith(STEM) & (F.col("clean_texts") > F.col("toxic_texts")))
-    found = map_batches(words.select("term", "clean_texts"), near_misses, "term string, texts double")
-    return tuple(row.term for row in found.orderBy(F.desc("texts"), "term").limit(MAX_INNOCENT_WORDS).collect())
+    words = statistics.where(
+        ~F.col("term").endswith(STEM) & (F.col("clean_texts") > F.col("toxic_texts"))
+    )
+    found = map_batches(
+        words.select("term", "clean_texts"), near_misses, "term string, texts double"
+    )
+    return tuple(
+        row.term
+        for row in found.orderBy(F.desc("texts"), "term").limit(MAX_INNOCENT_WORDS).collect()
+    )

@@ -6,8 +6,9 @@ one lies in the other's window (Huang et al., "Query-Aware Locality-Sensitive Ha
 pairs with enough collisions have their cosine computed, and that count is set from the binomial law
 so that a pair right at the threshold is still found with the wanted probability.
 
-To spread the work, further projections halve a large group again and again. A vector near a cut goes
-to both sides, so every pair that collides on those projections meets in the cell of its midpoint.
+To spread the work, further projections halve a large group again and again. A vector near a cut
+goes to both sides, so every pair that collides on those projections meets in the cell of its
+midpoint.
 """
 
 import math
@@ -69,7 +70,9 @@ def embedding_classes(
     with Scratch(vectors.sparkSession, "vector-dedup") as scratch:
         nodes = rows.where(F.col("node").isNotNull()).groupBy("node", "group")
         nodes = nodes.agg(
-            F.count("*").alias("copies"), F.min("id").alias("first_id"), F.first("vector").alias("vector")
+            F.count("*").alias("copies"),
+            F.min("id").alias("first_id"),
+            F.first("vector").alias("vector")
         )
         nodes = scratch.store(nodes, "nodes")
         cells = scratch.store(_deal_into_cells(nodes, plan, vectors_per_tile), "cells")
@@ -145,7 +148,9 @@ class CollisionPlan:
             is_here = (a_heights[first, cut] + b_heights[second, cut] > 0) == (side == "1")
             first, second = first[is_here], second[is_here]
 
-        (rows, row_of), (columns, column_of) = (np.unique(i, return_inverse=True) for i in (first, second))
+        (rows, row_of), (columns, column_of) = (
+            np.unique(i, return_inverse=True) for i in (first, second)
+        )
         linked = np.zeros((len(a), len(b)), bool)
         linked[first, second] = (a[rows] @ b[columns].T)[row_of, column_of] >= self.threshold
         return linked
@@ -175,7 +180,9 @@ def _deal_into_cells(nodes: DataFrame, plan: CollisionPlan, vectors_per_tile: in
     cuts = F.ceil(F.log(1 / kept_per_cut, F.count("*") / vectors_per_tile))
     # Where a cut would copy most vectors to both sides, tiles alone divide the work better.
     most_cuts = MAX_CUTS if 2 * kept_per_cut**2 < 1 else 0
-    groups = nodes.groupBy("group").agg(F.least(F.greatest(cuts, F.lit(0)), F.lit(most_cuts)).alias("cuts"))
+    groups = nodes.groupBy("group").agg(
+        F.least(F.greatest(cuts, F.lit(0)), F.lit(most_cuts)).alias("cuts")
+    )
     rows = nodes.join(groups, "group").select("group", "node", "copies", "vector", "cuts")
 
     def deal(batches: Batches) -> Iterator[list]:
@@ -191,5 +198,7 @@ def _deal_into_cells(nodes: DataFrame, plan: CollisionPlan, vectors_per_tile: in
                     yield [*alike.take(members[piece]).columns[:-1], cells[piece]]
 
     vector_type = rows.schema["vector"].dataType.simpleString()
-    dealt = map_batches(rows, deal, f"group long, node long, copies long, vector {vector_type}, cell long")
+    dealt = map_batches(
+        rows, deal, f"group long, node long, copies long, vector {vector_type}, cell long"
+    )
     return dealt.withColumn("block", F.xxhash64("group", "cell")).drop("group")

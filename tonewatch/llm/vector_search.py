@@ -104,7 +104,9 @@ class VectorIndex:
 
         found = map_batches(meetings, search, "query_id long, vec_id long, score long")
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+        ranked = found.select(
+            "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
+        )
         return ranked.where(F.col("rank") <= k)
 
 
@@ -121,7 +123,9 @@ class ApproximationFile:
         quantiles = np.linspace(0, len(vectors) - 1, 2**CELL_BITS + 1).astype(int)
         edges = np.sort(vectors, axis=0)[quantiles]
         codes = sum((vectors >= edge).view(np.uint8) for edge in edges[1:-1])
-        return cls(ids, edges, codes, vectors.astype(np.min_scalar_type(-np.abs(vectors).max() - 1)))
+        return cls(
+            ids, edges, codes, vectors.astype(np.min_scalar_type(-np.abs(vectors).max() - 1))
+        )
 
     def serialize(self) -> tuple:
         bits = np.unpackbits(self.codes[..., None], axis=-1, count=CELL_BITS, bitorder="little")
@@ -129,7 +133,9 @@ class ApproximationFile:
         return *(part.tobytes() for part in parts), self.exact.dtype.name
 
     @classmethod
-    def deserialize(cls, ids: bytes, edges: bytes, codes: bytes, exact: bytes, exact_type: str) -> Self:
+    def deserialize(
+        cls, ids: bytes, edges: bytes, codes: bytes, exact: bytes, exact_type: str
+    ) -> Self:
         ids = np.frombuffer(ids, np.int64)
         exact = np.frombuffer(exact, exact_type).reshape(len(ids), -1)
         bits = np.unpackbits(np.frombuffer(codes, np.uint8), count=exact.size * CELL_BITS)
@@ -146,7 +152,9 @@ class ApproximationFile:
         for start in range(0, len(queries), step):
             some = slice(start, start + step)
             estimates, errors = queries[some] @ centres.T, np.abs(queries[some]) @ radii.T
-            for own, query, estimate, error in zip(query_ids[some], queries[some], estimates, errors, strict=True):
+            for own, query, estimate, error in zip(
+                query_ids[some], queries[some], estimates, errors, strict=True
+            ):
                 rows, scores = self._refine(own, query, estimate - error, estimate + error, k)
                 found.append([np.full(len(rows), own), self.ids[rows], scores])
         return np.hstack(found)
@@ -171,9 +179,13 @@ def _deal(rows: DataFrame, id_col: str, vector_col: str, components: int) -> Dat
     """The usable rows, those of each length dealt evenly into ``parts`` of bounded size."""
     vector = column(vector_col).cast("array<long>")
     squared = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(column(id_col).isNotNull() & (F.size(vector) > 0) & (squared < MAX_SQUARED_LENGTH))
+    usable = rows.where(
+        column(id_col).isNotNull() & (F.size(vector) > 0) & (squared < MAX_SQUARED_LENGTH)
+    )
     usable = usable.select(
-        column(id_col).cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("length")
+        column(id_col).cast("long").alias("id"),
+        vector.alias("vector"),
+        F.size(vector).alias("length")
     )
     counts = usable.groupBy("length").agg(F.ceil(F.sum("length") / components).alias("parts"))
     # Lengths are few: n different ones take n * (n + 1) / 2 components.

@@ -11,6 +11,7 @@ def is_finite(vector: Column) -> Column:
 
 
 def to_integers(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component, or null if the vector is not finite."""
-    doubles = vector.cast("array<double>")
-    return F.when(is_finite(doubles), F.transform(doubles, lambda x: F.floor(x * scale)))
+    """``floor(scale * x)`` of each component, or null if one is not finite or no long."""
+    scaled = F.transform(vector.cast("array<double>"), lambda x: x * scale)
+    fits = F.forall(scaled, lambda x: F.abs(x) < 2.0**63)
+    return F.when(fits, F.transform(scaled, lambda x: F.floor(x)))

@@ -35,14 +35,14 @@ def write_archives(
     """Write a record per row into a new folder of gzip-compressed WARC files.
 
     The payload is the HTML in UTF-8. Among equal payloads of at least ``min_revisit_bytes``, the
-    page with the largest id is the ``response`` and the others are ``revisit`` records that point to
-    it. The files go through Spark's own writer, so they reach any file system and a retried task
+    page with the largest id is the ``response`` and the others are ``revisit`` records that point
+    to it. The files go through Spark's own writer, so they reach any file system and a retried task
     leaves no trace; that writer names them ``part-*.txt``.
 
-    Null HTML is the empty payload, a null or empty URL is ``about:blank``, and a null or absent time
-    is the start of 1970. A null id is left out of its record and ranks lowest. Every repeated row
-    gets a record, of the same kind as its twin. Pages may have any length, and an empty table gives
-    a folder without records.
+    Null HTML is the empty payload, a null or empty URL is ``about:blank``, and a null or absent
+    time is the start of 1970. A null id is left out of its record and ranks lowest. Every repeated
+    row gets a record, of the same kind as its twin. Pages may have any length, and an empty table
+    gives a folder without records.
     """
     time = F.coalesce(column(time_col), F.lit(UNKNOWN_TIME)) if time_col else F.lit(UNKNOWN_TIME)
     capture = F.struct(
@@ -51,13 +51,19 @@ def write_archives(
         F.unix_micros(time).alias("micros"),
     )
     payload = text_of(html_col).cast("binary")
-    rows = pages.select(capture.alias("capture"), payload.alias("payload"), F.unhex(F.sha1(payload)).alias("digest"))
+    rows = pages.select(
+        capture.alias("capture"), payload.alias("payload"), F.unhex(F.sha1(payload)).alias("digest")
+    )
 
     def archives(batches: Batches) -> Iterator[list]:
         archive = bytearray()
         for part in slices(batches, "payload"):
-            for own, body, original in zip(*(values.to_pylist() for values in part.columns), strict=True):
-                record = warc_format.page_record(own := _capture(own), body, original and _capture(original))
+            for own, body, original in zip(
+                *(values.to_pylist() for values in part.columns), strict=True
+            ):
+                record = warc_format.page_record(
+                    own := _capture(own), body, original and _capture(original)
+                )
                 archive += record if archive else warc_format.info_record(own.date, record) + record
                 if len(archive) >= archive_bytes:
                     yield [[_without_last_zero(archive)]]
@@ -109,15 +115,22 @@ def captures_in(name: str, content: memoryview) -> Iterator[tuple[tuple, bytes |
         fields = record.fields
         if fields["warc-type"] in (warc_format.RESPONSE, warc_format.REVISIT):
             payload, size, digest = warc_format.payload_of(record)
-            url, ids = fields["warc-target-uri"], (warc_format.PAGE_ID, warc_format.REFERS_TO_PAGE_ID)
-            page_id, refers_to = (int(fields[key]) if key in fields else None for key in map(str.lower, ids))
+            url, ids = (
+                fields["warc-target-uri"],
+                (warc_format.PAGE_ID, warc_format.REFERS_TO_PAGE_ID),
+            )
+            page_id, refers_to = (
+                int(fields[key]) if key in fields else None for key in map(str.lower, ids)
+            )
             about = warc_format.url_key(url), fields["warc-date"], page_id, url, fields["warc-type"]
             yield (*about, size, digest, refers_to, name, record.offset, record.length), payload
 
 
 def _capture(row: dict) -> Capture:
     time = UNKNOWN_TIME + timedelta(microseconds=row["micros"])
-    return Capture(row["id"], row["url"], time.isoformat(timespec="microseconds").replace("+00:00", "Z"))
+    return Capture(
+        row["id"], row["url"], time.isoformat(timespec="microseconds").replace("+00:00", "Z")
+    )
 
 
 def _without_last_zero(archive: bytearray) -> bytes:

@@ -18,7 +18,9 @@ PAGE_ID, REFERS_TO_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
 
 _GZIP, _LEVEL, _READ_BYTES = 31, 1, 2**13
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
-_URL_PARTS = re.compile(r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)(:\d*)?([^?#]*)\??([^#]*)")
+_URL_PARTS = re.compile(
+    r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)(:\d*)?([^?#]*)\??([^#]*)"
+)
 
 
 class Capture(NamedTuple):
@@ -34,7 +36,8 @@ class Capture(NamedTuple):
         return quote(self.url, _URL_PUNCTUATION) if self.url else NO_URL
 
     def record_id(self, digest: bytes) -> str:
-        """Follows from the capture alone, so a revisit can name a record that another task writes."""
+        """Follows from the capture alone, so a revisit can name a record that another task
+        writes."""
         name = f"{self.page_id} {self.date} {self.target} {digest.hex()}"
         return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
 
@@ -79,7 +82,9 @@ def page_record(capture: Capture, payload: bytes, original: Capture | None) -> b
             "WARC-Refers-To-Date": original.date,
             REFERS_TO_PAGE_ID: original.page_id,
         }
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    head = (
+        f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    )
     return _record(fields, head.encode() + (b"" if original else payload))
 
 
@@ -131,7 +136,9 @@ def url_key(target: str) -> str:
 
 def _record(fields: Mapping[str, object], block: bytes) -> bytes:
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return compress(f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+    return compress(
+        f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    )
 
 
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
