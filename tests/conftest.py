@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
 from tests.support import data_dir
 from tonewatch.models.release import Release
+from tonewatch.storage import work_folder
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +48,14 @@ def any_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def work_tables(spark):
+    """Lists the work tables that have been made, and not removed, since the test began."""
+    root = Path(work_folder(spark, "probe")).parent
+    before = set(root.iterdir())
+    return lambda: sorted(path.name for path in set(root.iterdir()) - before)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""

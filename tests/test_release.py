@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_dir, rows_of
 from tonewatch import app
+from tonewatch.jobs.importing import SparkMlModels
 from tonewatch.models.classifiers import ForestModel, LogisticModel, classify
 from tonewatch.models.release import MissingModelError, Release
 from tonewatch.plans.inputs import phrase_examples
@@ -93,6 +94,18 @@ def test_models_saved_by_spark_ml_score_the_same_after_import(spark, release, tm
     )
     assert_same_rows(rows_of(scored), rows_of(expected))
 
+    saved = SparkMlModels(*arguments[1::2])
+    assert saved.class_changes(Release.load(spark, str(tmp_path / "models")), examples) == {
+        "logreg": 0, "forest": 0
+    }
+    with pytest.raises(MissingModelError, match="Word2VecModel"):
+        replace(saved, word2vec=str(tmp_path / "none")).to_release(spark, release.cleaner)
+    with pytest.raises(ValueError, match="not a LogisticRegressionModel"):
+        replace(saved, logreg=saved.forest).to_release(spark, release.cleaner)
+    release.embedding.vectors.write.mode("overwrite").parquet(f"{saved.word2vec}/data")
+    with pytest.raises(ValueError, match="gives 50 features, but the regression takes 8"):
+        saved.to_release(spark, release.cleaner)
+
 
 def test_the_newest_complete_release_is_loaded_and_older_ones_stay(spark, release, tmp_path):
     table = release.classifiers["logreg"].table

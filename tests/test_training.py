@@ -1,5 +1,5 @@
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, data_dir, rows_of, weighted_f1
+from tonewatch.functions.labels import probability_columns
 from tonewatch.jobs import retraining, training
 from tonewatch.models import tuning
-from tonewatch.models.classifiers import classify
+from tonewatch.models.classifiers import CLASSIFIERS, classify
+from tonewatch.models.embedding import Embedding
 from tonewatch.models.release import Release
+from tonewatch.operators.evaluation import f1_difference_interval
 from tonewatch.plans import corpus as corpus_plans
 from tonewatch.plans import training as plans
 from tonewatch.plans.inputs import phrase_examples
@@ -152,8 +155,9 @@ def test_a_grid_search_marks_its_first_best_setting(spark, query, settings):
     [
         ("logreg", {"regParam": (0.3,), "maxIter": (1, 60, 100)}),
         ("forest", {"maxDepth": (1, 3, 8), "numTrees": (1, 4)}),
+        ("forest", tuning.GRIDS["forest"]),
     ],
-    ids=["logreg", "forest"],
+    ids=["logreg", "forest", "default_forests"],
 )
 def test_tuning_scores_are_those_of_fitting_every_setting_on_each_fold(spark, release, model, grid):
     features = training_set(release, phrase_examples(spark, data_dir("sf0.001")))
@@ -170,18 +174,104 @@ def test_tuning_scores_are_those_of_fitting_every_setting_on_each_fold(spark, re
         assert mean_f1 == pytest.approx(np.mean(scores))
 
 
-def test_a_forest_cut_to_a_depth_is_the_forest_fitted_to_that_depth(spark, release):
-    features = training_set(release, phrase_examples(spark, SAMPLE))
-    deep, shallow = (
-        tuning.fit("forest", features, {"numTrees": 10, "maxDepth": depth}) for depth in (10, 5)
-    )
+def test_the_forest_does_not_depend_on_cores_or_partitions(spark, release, configure, monkeypatch):
+    monkeypatch.setitem(tuning.MIN_ROWS_PER_TASK, "forest", 400)
+    forests = []
+    for cores in (2, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", str(cores))
+        features = training_set(release, phrase_examples(spark, SAMPLE).repartition(cores))
+        forests.append(tuning.fit("forest", features, {"numTrees": 5}))
+    assert forests[0] == forests[1]
+
+
+@pytest.mark.parametrize(
+    ("query", "model"),
+    [
+        (plans.logreg_fit, "logreg"),
+        (plans.forest_fit, "forest"),
+        (plans.logreg_grid_search, "logreg"),
+        (plans.forest_grid_search, "forest"),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_a_fitted_classifier_replaces_the_saved_one(
+    spark, release, tmp_path, work_tables, query, model
+):
+    folder, models = data_dir("sf0.001"), str(tmp_path)
+    release.classifiers[model].save(spark, models)
+    result = query(spark, folder, models=models)
+    assert work_tables() == []
+
+    examples = phrase_examples(spark, folder)
+    settings = {"logreg": plans.CONVERGED_LOGREG, "forest": tuning.UNTUNED["forest"]}[model]
+    if "is_best" in result.columns:
+        settings = dict(zip(tuning.GRIDS[model], result.where("is_best").first(), strict=False))
+    elif model == "forest":
+        examples = examples.where(~training.corpus.is_held_out("item_id"))
+    features = training_set(release, examples)
     vectors = np.array([row.vector for row in features.table.collect()])
-    np.testing.assert_allclose(deep.cut(depth=5).predictor()(vectors), shallow.predictor()(vectors))
-    assert deep.cut(trees=5).table == deep.table.slice(0, 5)
+    saved, refitted = CLASSIFIERS[model].load(spark, models), tuning.fit(model, features, settings)
+    np.testing.assert_allclose(saved.predictor()(vectors), refitted.predictor()(vectors), atol=1e-9)
+
+
+def test_a_fitted_embedding_replaces_the_saved_one(spark, release, tmp_path):
+    release.embedding.save(str(tmp_path))
+    fitted = plans.word2vec_fit(spark, data_dir("sf0.001"), models=str(tmp_path))
+    assert rows_of(Embedding.load(spark, str(tmp_path)).vectors) == rows_of(fitted.drop("count"))
+
+
+def test_training_takes_and_records_its_settings(spark, tmp_path, work_tables):
+    rows = plans.train_with_settings(spark, SAMPLE, models=str(tmp_path)).collect()
+    assert work_tables() == []
+    release = Release.load(spark, str(tmp_path))
+    recorded = {"classes": 3, "train_share": 0.8, "seed": 7, "vector_size": 32, "min_count": 3}
+    assert release.settings == recorded
+
+    cleaned = release.cleaner.clean(phrase_examples(spark, SAMPLE))
+    terms = {row.text: row.terms for row in cleaned.collect()}
+    counts = Counter(term for row in rows if not row.held_out for term in terms[row.text])
+    for row in rows:
+        assert row.known_terms == sum(counts[term] >= 3 for term in terms[row.text])
+        assert len(row.vector) == 32 and any(row.vector) == (row.known_terms > 0)
+    assert 0.16 < np.mean([row.held_out for row in rows]) < 0.24
+    assert min(held_out_f1(rows, "logreg_class"), held_out_f1(rows, "forest_class")) > 0.6
+
+
+@pytest.mark.parametrize("classes", [2, 5])
+def test_retraining_keeps_the_number_of_classes(spark, release, tmp_path, classes):
+    def corpus_of(prefix):
+        rows = [
+            (n, f"{prefix}{n % classes}a {prefix}{n % classes}b " * 9, float(n % classes))
+            for n in range(200)
+        ]
+        return spark.createDataFrame(rows, "item_id bigint, text string, label double")
+
+    settings = training.TrainingSettings(classes=classes, vector_size=16)
+    old, new = corpus_of("old"), corpus_of("new").withColumnRenamed("item_id", "message_id")
+    first = training.fit_untuned(
+        old, release.cleaner, tuning.UNTUNED, settings
+    ).publish(str(tmp_path))
+    days = F.when(F.col("message_id") < 100, F.lit(at())).otherwise(F.lit(at(days=9)))
+    messages = new.withColumn("received_at", days).drop("label")
+    trial = retraining.retrain(
+        first, old.drop("label"), old.drop("text"), messages, new.drop("text"), str(tmp_path)
+    )
+
+    assert trial.promoted and trial.predictions.count() == 100 and trial.new_f1 == pytest.approx(1)
+    newest = Release.load(spark, str(tmp_path))
+    assert (newest.number, newest.classes, newest.embedding.size) == (2, classes, 16)
+    scored = newest.score(new, probabilities=True)
+    for model in newest.classifiers:
+        shares = scored.select(*probability_columns(model, newest.classes)).first()
+        assert len(shares) == classes and sum(shares) == pytest.approx(1)
+    interval = f1_difference_interval(trial.predictions, "new", "old", classes=classes).first()
+    assert interval.messages == 100 and interval.low > 0
 
 
-def test_restored_models_score_exactly_as_the_fitted_ones(spark):
-    rows = plans.model_save_load(spark, SAMPLE).collect()
+def test_restored_models_score_exactly_as_the_fitted_ones(spark, tmp_path):
+    rows = plans.model_save_load(spark, SAMPLE, models=str(tmp_path)).collect()
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["release=1", "release=2"]
     assert len(rows) == phrase_examples(spark, SAMPLE).count()
     assert all(row.same_vector for row in rows)
     for model in ("logreg", "forest"):

@@ -1,19 +1,26 @@
 """The modes that publish a release."""
 
-import logging
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.app.options import MODELS_HELP, add_mode
-from tonewatch.jobs import retraining, training
+from tonewatch.jobs import importing, retraining, training
 from tonewatch.models.release import Release
 from tonewatch.operators import corpus
 from tonewatch.operators.cleaning import Cleaner
 from tonewatch.sources import tables
 from tonewatch.sources.corpus_files import read_corpus_lines, read_delimited
+from tonewatch.storage import Scratch
 
-logger = logging.getLogger(__name__)
+# The settings of training that the command line offers, and what each one is.
+SETTINGS = {
+    "classes": "labels run from 0 to this less one",
+    "train_share": "share of the ids that are not held out",
+    "seed": "governs the split, the embedding, the folds and the forest",
+    "vector_size": "numbers per word",
+    "min_count": "occurrences that a term needs to get a vector",
+}
 
 
 def add_modes(modes) -> None:
@@ -27,7 +34,11 @@ def add_modes(modes) -> None:
     for part, default in {"id": "item_id", "text": "text", "label": "label"}.items():
         mode.add_argument(f"--{part}-col", default=default, help="for --delimited and --parquet")
     mode.add_argument("--models", required=True, help=MODELS_HELP)
-    mode.add_argument("--classes", type=int, default=3, help="labels run from 0 to this less one")
+    for name, meaning in SETTINGS.items():
+        default = getattr(training.TrainingSettings, name)
+        mode.add_argument(
+            f"--{name.replace('_', '-')}", type=type(default), default=default, help=meaning
+        )
     mode.add_argument("--any-script", action="store_true", help="keep non-ASCII words, fold case")
 
     mode = add_mode(modes, "retrain", retrain)
@@ -37,28 +48,36 @@ def add_modes(modes) -> None:
     mode = add_mode(modes, "import", import_models)
     for name in ("word2vec", "logreg", "forest"):
         mode.add_argument(f"--{name}", required=True, help="folder of the saved Spark ML model")
+    mode.add_argument(
+        "--tables", help="data folder on whose messages to compare old and new classes"
+    )
     mode.add_argument("--models", required=True, help=MODELS_HELP)
 
 
 def train(spark: SparkSession, arguments: Namespace) -> None:
     """Fit, tune, publish and evaluate an embedding and both classifiers."""
+    columns = arguments.id_col, arguments.text_col, arguments.label_col
     settings = training.TrainingSettings(
-        arguments.id_col, arguments.text_col, arguments.label_col, arguments.classes
+        *columns, **{name: getattr(arguments, name) for name in SETTINGS}
     )
-    if arguments.corpus:
-        lines = read_corpus_lines(spark, arguments.corpus)
-        examples = training.load_corpus(lines, f"{arguments.models}/quarantine", settings.classes)
-    else:
-        texts, labels = _texts_and_labels(spark, arguments)
-        examples = corpus.join_labels(
-            texts.select(settings.id_col, settings.text_col),
-            corpus.valid_labels(labels, settings.label_col, settings.classes),
-            settings.id_col,
-        )
     cleaner = Cleaner.load(spark, arguments.tables) if arguments.tables else Cleaner.english()
     if arguments.any_script:
         cleaner = cleaner.for_any_script()
-    training.train(examples, cleaner, arguments.models, settings)
+    with Scratch(spark, "corpus") as scratch:
+        if arguments.corpus:
+            lines, quarantine = (
+                read_corpus_lines(spark, arguments.corpus),
+                f"{arguments.models}/quarantine",
+            )
+            examples = training.load_corpus(lines, quarantine, settings.classes, scratch.store)
+        else:
+            texts, labels = _texts_and_labels(spark, arguments)
+            examples = corpus.join_labels(
+                texts.select(settings.id_col, settings.text_col),
+                corpus.valid_labels(labels, settings.label_col, settings.classes),
+                settings.id_col,
+            )
+        training.train(examples, cleaner, arguments.models, settings)
 
 
 def retrain(spark: SparkSession, arguments: Namespace) -> None:
@@ -70,9 +89,9 @@ def retrain(spark: SparkSession, arguments: Namespace) -> None:
 
 def import_models(spark: SparkSession, arguments: Namespace) -> None:
     """Publish three models that were saved by Spark ML as a release."""
-    folders = (arguments.word2vec, arguments.logreg, arguments.forest)
-    release = Release.from_spark_ml(spark, Cleaner.english(), *folders).publish(arguments.models)
-    logger.info("Published release %d in %s", release.number, arguments.models)
+    folders = importing.SparkMlModels(arguments.word2vec, arguments.logreg, arguments.forest)
+    texts = tables.read(spark, arguments.tables, "messages") if arguments.tables else None
+    importing.import_release(spark, folders, Cleaner.english(), arguments.models, texts)
 
 
 def _texts_and_labels(spark: SparkSession, arguments: Namespace) -> list[DataFrame]:

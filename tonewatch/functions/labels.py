@@ -22,10 +22,10 @@ def sentiment_counts(prediction: str) -> list[Column]:
     ]
 
 
-def probability_columns(model: str) -> list[Column]:
-    """``p0``, ``p1`` and ``p2`` from a model's array of probabilities."""
+def probability_columns(model: str, classes: int) -> list[Column]:
+    """``p0``, ``p1`` and so on from a model's array of probabilities."""
     shares = F.col(f"{model}_probabilities")
-    return [shares[label].alias(f"p{label}") for label in range(len(SENTIMENTS))]
+    return [shares[label].alias(f"p{label}") for label in range(classes)]
 
 
 def lot(row_id: Column | str, seed: int = SEED) -> Column:

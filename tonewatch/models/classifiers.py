@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.sources import tables
-from tonewatch.storage import work_folder
+from tonewatch.storage import Scratch
 
 # A classifier is sent to every task. Its size follows from its settings, not from the data.
 MAX_CLASSES = 10_000
@@ -60,6 +60,10 @@ class LogisticModel:
     def weights(self) -> np.ndarray:
         return np.array(self.table["weights"].to_pylist())
 
+    @property
+    def classes(self) -> int:
+        return self.table.num_rows
+
     def predictor(self) -> Predictor:
         weights, intercepts = self.weights, self.table["intercept"].to_numpy()
 
@@ -95,8 +99,14 @@ class ForestModel:
     @classmethod
     def from_spark_ml(cls, spark: SparkSession, model: RandomForestClassificationModel) -> Self:
         """Convert by way of the model's saved form, the only one in which Python sees its nodes."""
-        path = work_folder(spark, "forest")
-        model.write().session(spark).save(path)
+        with Scratch(spark, "forest") as scratch:
+            path = scratch.path("model")
+            model.write().session(spark).save(path)
+            return cls.from_saved_nodes(spark.read.parquet(f"{path}/data"))
+
+    @classmethod
+    def from_saved_nodes(cls, nodes: DataFrame) -> Self:
+        """Convert the ``data`` table of a forest that Spark ML has saved."""
         node = F.struct(
             F.col("split.featureIndex").alias("feature"),
             F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
@@ -105,8 +115,7 @@ class ForestModel:
             F.col("impurityStats").alias("counts"),
         )
         trees = (
-            spark.read.parquet(f"{path}/data")
-            .select(F.col("treeID").cast("bigint").alias("tree_id"), "nodeData.*")
+            nodes.select(F.col("treeID").cast("bigint").alias("tree_id"), "nodeData.*")
             .groupBy("tree_id")
             .agg(F.sort_array(F.collect_list(F.struct("id", node.alias("node")))).alias("nodes"))
         )
@@ -115,16 +124,9 @@ class ForestModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         tables.replace_small(spark, self.table, folder, self.TABLE)
 
-    def cut(self, trees: int | None = None, depth: int | None = None) -> Self:
-        """The first ``trees`` trees, each ending at ``depth``: a forest of those smaller settings.
-
-        Trees are grown independently of each other, and from the top without looking ahead.
-        """
-        rows = self.table.slice(0, trees).to_pylist()
-        if depth is not None:
-            for row in rows:
-                _end_at(row["nodes"], 0, depth)
-        return type(self)(pa.Table.from_pylist(rows, self.table.schema))
+    @property
+    def classes(self) -> int:
+        return max(len(node["counts"]) for node in self.table["nodes"][0])
 
     def predictor(self) -> Predictor:
         trees = [_tree_arrays(nodes.values) for nodes in self.table["nodes"]]
@@ -175,19 +177,6 @@ def classify(
     return rows.select(*kept, predict("vector").alias("_outputs")).select(*kept, "_outputs.*")
 
 
-def _end_at(nodes: list[dict], position: int, depth: int) -> int | None:
-    """Turn the nodes ``depth`` steps below this one into leaves. As in fitting, two leaves of the
-    same class are merged. Returns this node's class if it is a leaf afterwards."""
-    node = nodes[position]
-    if node["feature"] >= 0 and depth > 0:
-        left = _end_at(nodes, node["left_node"], depth - 1)
-        right = _end_at(nodes, node["right_node"], depth - 1)
-        if left is None or left != right:
-            return None
-    node["feature"] = -1
-    return int(np.argmax(node["counts"]))
-
-
 def _tree_arrays(nodes: pa.StructArray) -> tuple[np.ndarray, ...]:
     """A tree's features, thresholds, pairs of right and left child, and class shares.
 

@@ -9,14 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.operators.vocabulary import term_counts
 from tonewatch.sources import tables
-from tonewatch.storage import materialize
 
 VECTOR_SIZE = 50
-# What a Python worker may be asked to hold, counting the words and their vectors.
+# What a Python worker may be asked to hold, counting the words, their index and their vectors.
 MAX_BROADCAST_BYTES = 128 * 2**20
-# An embedding beyond that size still broadcasts up to this many of the words a job meets most.
+INDEX_BYTES_PER_WORD = 120
+# An embedding beyond that size still broadcasts up to this many of its most common words.
 MAX_COMMON_WORDS = 50_000
 
 
@@ -25,92 +24,110 @@ class Embedding:
     by the number of all its terms, so unknown terms shrink it; without known terms it is zero.
 
     The table's size is measured here. If it is small enough it is broadcast once and texts are
-    embedded where they lie, with no shuffle. Otherwise rare words are looked up by a join.
+    embedded where they lie, with no shuffle. Otherwise its common words are broadcast once and the
+    others looked up by a join. Both ways take the same inputs, write nothing and agree in result.
     """
 
     TABLE = "word_vectors"
 
     def __init__(self, vectors: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self.vectors = vectors.select("word", "vector")
-        size, total_bytes = self.vectors.agg(
-            F.max(F.size("vector")), F.sum(F.octet_length("word") + 4 * F.size("vector"))
-        ).first()
+        count = F.col("count") if "count" in vectors.columns else F.lit(None).cast("bigint")
+        self._counted = vectors.select("word", "vector", count.alias("count"))
+        self.vectors = self._counted.drop("count")
+        word_bytes = F.octet_length("word") + INDEX_BYTES_PER_WORD + 4 * F.size("vector")
+        size, total_bytes = self.vectors.agg(F.max(F.size("vector")), F.sum(word_bytes)).first()
         self.size = size or VECTOR_SIZE
-        is_small = (total_bytes or 0) <= max_broadcast_bytes
-        self._look_up = _broadcast_lookup(self.vectors, self.size) if is_small else None
+        self._is_small = (total_bytes or 0) <= max_broadcast_bytes
+        # Where an embedding comes without its counts, short words are the likeliest to be common.
+        commonest = self._counted.orderBy(F.desc("count"), F.length("word"), "word")
+        local = (self.vectors if self._is_small else commonest.limit(MAX_COMMON_WORDS)).toArrow()
+        self._look_up = _broadcast_lookup(vectors.sparkSession, local, self.size)
+        if not self._is_small:
+            self._common = F.broadcast(vectors.sparkSession.createDataFrame(local.select(["word"])))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(tables.read(spark, folder, cls.TABLE))
+        reader = spark.read.schema(f"{tables.SCHEMAS[cls.TABLE]}, count bigint")
+        return cls(reader.parquet(tables.location(folder, cls.TABLE)))
 
     def save(self, folder: str) -> None:
-        tables.replace(self.vectors, folder, self.TABLE)
+        tables.replace(self._counted, folder, self.TABLE)
 
     @property
     def words(self) -> DataFrame:
         """The vocabulary, to join with; marked for broadcast if it was found small enough."""
         words = self.vectors.select("word")
-        return words if self._look_up is None else F.broadcast(words)
+        return F.broadcast(words) if self._is_small else words
 
     def embed(self, rows: DataFrame) -> DataFrame:
-        """Add ``known_terms`` and ``vector`` (doubles, never null) to rows that have ``terms``."""
-        if self._look_up is None:
-            return self._embed_by_join(rows)
-        return rows.withColumns(self._look_up("terms"))
+        """Add ``known_terms`` and ``vector`` (doubles, never null) to rows that have ``terms``.
+
+        A stream is embedded batch by batch, as the streaming jobs do. It is refused here at every
+        size, so that a job cannot start failing on the day that its vocabulary grows.
+        """
+        if rows.isStreaming:
+            raise ValueError("Embed a stream batch by batch, with ScoringJob or in foreachBatch")
+        if self._is_small:
+            return rows.withColumns(self._look_up("terms"))
+        return self._embed_by_join(rows)
 
     def _embed_by_join(self, rows: DataFrame) -> DataFrame:
-        """Look common words up locally and shuffle only the rest.
+        """Look common words up locally and shuffle only the rest, once for each different text.
 
-        Common words, known or not, make up most of any text and would skew a join. No word that is
-        left has more than one in ``MAX_COMMON_WORDS`` of the terms.
+        Common words make up most of any text and would skew a join. Adaptive execution splits what
+        skew is left, from a frequent word that the embedding lacks or a text with many copies.
         """
-        # Row numbers are arbitrary, so they are written down before two branches rely on them.
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "texts")
-        total = numbered.agg(F.sum(F.size("terms"))).first()[0] or 0
-        is_common = F.col("count") > total / MAX_COMMON_WORDS
-        common = materialize(term_counts(numbered).where(is_common).select("word"), "common-words")
-        common = F.broadcast(common)
-
         rare_sums = (
-            numbered.select("_row", F.explode("terms").alias("word"))
-            .join(common, "word", "left_anti")
+            rows.select("terms")
+            .distinct()
+            .select(F.xxhash64("terms").alias("_text"), F.explode("terms").alias("word"))
+            .join(self._common, "word", "left_anti")
             .join(self.vectors, "word")
-            .groupBy("_row")
+            .groupBy("_text")
             .agg(
                 F.count("*").cast("int").alias("_rare_terms"),
                 F.array(*(F.sum(F.col("vector")[i]) for i in range(self.size))).alias("_rare_sum"),
             )
         )
-        common_vectors = self.vectors.join(common, "word", "left_semi")
-        local = _broadcast_lookup(common_vectors, self.size)("terms")
+        local = self._look_up("terms")
         rare_part = F.zip_with(
             local["vector"], "_rare_sum", lambda part, rare: part + rare / F.size("terms")
         )
-        return numbered.join(rare_sums, "_row", "left").select(
-            *rows.columns,
-            (local["known_terms"] + F.coalesce("_rare_terms", F.lit(0))).alias("known_terms"),
-            F.coalesce(rare_part, local["vector"]).alias("vector"),
+        return (
+            rows.join(rare_sums, F.xxhash64("terms") == F.col("_text"), "left")
+            .withColumns(
+                {
+                    "known_terms": local["known_terms"] + F.coalesce("_rare_terms", F.lit(0)),
+                    "vector": F.coalesce(rare_part, local["vector"]),
+                }
+            )
+            .drop("_text", "_rare_terms", "_rare_sum")
         )
 
 
-def _broadcast_lookup(vectors: DataFrame, size: int) -> Callable[[str], dict[str, Column]]:
+def _broadcast_lookup(
+    spark: SparkSession, table: pa.Table, size: int
+) -> Callable[[str], dict[str, Column]]:
     """Broadcast a table known to be small; the result maps a terms column to the two new columns.
 
-    Built-in functions have no hashed lookup in a large constant, so this runs on Arrow batches. The
-    functions are nested so that they are shipped whole and workers need not import this package.
+    Built-in functions have no hashed lookup in a large constant, so this runs on Arrow batches. A
+    worker builds the index when it first reads the broadcast, and keeps it. The functions are
+    nested so that they are shipped whole and workers need not import this package.
     """
-    table = vectors.toArrow()
     matrix = pc.list_flatten(table["vector"]).to_numpy().reshape(table.num_rows, size)
-    shared = vectors.sparkSession.sparkContext.broadcast(
-        (table["word"].combine_chunks(), np.ascontiguousarray(matrix.T))
-    )
+    index = {word: position for position, word in enumerate(table["word"].to_pylist())}
+    shared = spark.sparkContext.broadcast((index, np.ascontiguousarray(matrix.T)))
 
     def matches(terms):
         """For every known term of the batch: which text it is in and which word it is."""
-        found = pc.index_in(terms.flatten(), value_set=shared.value[0]).fill_null(-1).to_numpy()
+        encoded, position_of = terms.flatten().dictionary_encode("encode"), shared.value[0].get
+        positions = np.array(
+            [position_of(word, -1) for word in encoded.dictionary.to_pylist()], np.intp
+        )
+        found = positions[encoded.indices.to_numpy()]
         lengths = terms.value_lengths().fill_null(0).to_numpy()
         texts = np.repeat(np.arange(len(terms)), lengths)
-        return texts[found >= 0], found[found >= 0].astype(np.intp), lengths
+        return texts[found >= 0], found[found >= 0], lengths
 
     @F.arrow_udf("int")
     def known_terms(terms: pa.Array) -> pa.Array:

@@ -3,24 +3,17 @@
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
-from pyspark.ml.feature import Word2VecModel
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch import storage
-from tonewatch.models.classifiers import (
-    CLASSIFIERS,
-    Classifier,
-    ForestModel,
-    LogisticModel,
-    classify,
-)
+from tonewatch.functions.labels import SENTIMENTS
+from tonewatch.models.classifiers import CLASSIFIERS, Classifier, classify
 from tonewatch.models.embedding import Embedding
-from tonewatch.models.skipgram import vectors_of
 from tonewatch.operators.cleaning import Cleaner
 from tonewatch.operators.logs import MODELS
 from tonewatch.session import run_together
@@ -38,18 +31,25 @@ class Release:
     :meth:`publish` keeps releases as ``release=1``, ``release=2`` and so on under one path, and
     :meth:`load` takes the newest. A release appears in a single rename, so no scorer can pair a new
     embedding with an old classifier, and the earlier ones stay there to go back to.
+    ``settings`` holds the row of that table, if the release was trained here.
     """
 
     cleaner: Cleaner
     embedding: Embedding
     classifiers: Mapping[str, Classifier]
     number: int | None = None
+    settings: Mapping[str, float] = field(default_factory=dict)
+
+    @property
+    def classes(self) -> int:
+        """How many classes it tells apart. Every later step takes that number from here."""
+        counts = (classifier.classes for classifier in self.classifiers.values())
+        return next(counts, self.settings.get("classes", len(SENTIMENTS)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, models: Sequence[str] = MODELS) -> Self:
         """Load the newest release under ``path``, or the one whose tables lie directly in it."""
-        newest = storage.last_number(spark, path, "release")
-        folder = path if newest is None else f"{path}/release={newest}"
+        folder = release_folder(spark, path)
         numbered = re.search(r"\brelease=(\d+)/?$", folder)
         needed = ["stop_words", Embedding.TABLE, *(CLASSIFIERS[name].TABLE for name in models)]
         missing = [
@@ -58,24 +58,15 @@ class Release:
         if missing:
             raise MissingModelError(f"No saved {', '.join(missing)} in {folder}; train first")
         parts = (Cleaner, Embedding, *(CLASSIFIERS[name] for name in models))
-        cleaner, embedding, *classifiers = run_together(
-            spark, *(partial(part.load, spark, folder) for part in parts)
+        settings, cleaner, embedding, *classifiers = run_together(
+            spark,
+            partial(_load_settings, spark, folder),
+            *(partial(part.load, spark, folder) for part in parts),
         )
         number = int(numbered[1]) if numbered else None
-        return cls(cleaner, embedding, dict(zip(models, classifiers, strict=True)), number)
-
-    @classmethod
-    def from_spark_ml(
-        cls, spark: SparkSession, cleaner: Cleaner, word2vec: str, logreg: str, forest: str
-    ) -> Self:
-        """Take over three models that were saved by Spark ML itself, given their folders."""
-        fitted_logreg = LogisticRegressionModel.load(logreg)
-        fitted_forest = RandomForestClassificationModel.load(forest)
-        classifiers = {
-            "logreg": LogisticModel.from_spark_ml(fitted_logreg),
-            "forest": ForestModel.from_spark_ml(spark, fitted_forest),
-        }
-        return cls(cleaner, Embedding(vectors_of(Word2VecModel.load(word2vec))), classifiers)
+        return cls(
+            cleaner, embedding, dict(zip(models, classifiers, strict=True)), number, settings
+        )
 
     def publish(self, path: str, scores: DataFrame | None = None) -> Self:
         """Save this as the newest release under ``path``, and return it with its number.
@@ -89,6 +80,9 @@ class Release:
             partial(self.embedding.save, pending),
             *(partial(classifier.save, spark, pending) for classifier in self.classifiers.values()),
         ]
+        if self.settings:
+            row = pa.Table.from_pylist([dict(self.settings)])
+            writes.append(partial(tables.replace_small, spark, row, pending, "settings"))
         if scores is not None:
             writes.append(partial(tables.replace, scores, pending, "scores"))
         run_together(spark, *writes)
@@ -111,3 +105,15 @@ class Release:
         """Add ``<model>_class`` for each classifier, and ``<model>_probabilities`` on request."""
         vectors = self.embed(rows, text_col).select(*rows.columns, "vector")
         return classify(vectors, self.classifiers, probabilities=probabilities)
+
+
+def release_folder(spark: SparkSession, path: str) -> str:
+    """The newest release under ``path``, or ``path`` itself if none was published there."""
+    newest = storage.last_number(spark, path, "release")
+    return path if newest is None else f"{path}/release={newest}"
+
+
+def _load_settings(spark: SparkSession, folder: str) -> dict[str, float]:
+    if not storage.exists(spark, tables.location(folder, "settings")):
+        return {}
+    return tables.read_small(spark, folder, "settings", 1).to_pylist()[0]

@@ -25,18 +25,23 @@ def valid_labels(
     return labels.where(F.col(label_col).isin(*range(classes)))
 
 
-def examples(texts: DataFrame, labels: DataFrame, id_col: str = "item_id") -> DataFrame:
+def examples(
+    texts: DataFrame, labels: DataFrame, id_col: str = "item_id", classes: int = len(SENTIMENTS)
+) -> DataFrame:
     """The pairings that a classifier can learn from."""
-    return join_labels(texts, valid_labels(labels), id_col)
+    return join_labels(texts, valid_labels(labels, classes=classes), id_col)
 
 
-def counted_examples(texts: DataFrame, labels: DataFrame, id_col: str = "item_id") -> DataFrame:
+def counted_examples(
+    texts: DataFrame, labels: DataFrame, id_col: str = "item_id", classes: int = len(SENTIMENTS)
+) -> DataFrame:
     """:func:`examples` with an id's equal labels folded into ``copies``.
 
     Statistics should start here: an id repeated on both sides then costs the sum of its rows and
     not their product.
     """
-    counted = valid_labels(labels).groupBy(id_col, "label").agg(F.count("*").alias("copies"))
+    valid = valid_labels(labels, classes=classes)
+    counted = valid.groupBy(id_col, "label").agg(F.count("*").alias("copies"))
     return join_labels(texts, counted, id_col)
 
 

@@ -5,6 +5,8 @@ names the column that says how many each one stands for.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -101,17 +103,18 @@ def f1_difference_interval(
     confidence: float = 0.95,
     resamples: int = RESAMPLES,
     seed: int = SEED,
+    classes: int = len(SENTIMENTS),
 ) -> DataFrame:
     """Both models' weighted F1 on the same rows, and a paired bootstrap interval from ``low`` to
     ``high`` for the first less the second. No row if there is no input.
 
     F1 depends only on how many rows have each combination of label and two classes. Spark counts
-    those 27 combinations, and redrawing the counts from a multinomial distribution is exactly the
+    those combinations, and redrawing the counts from a multinomial distribution is exactly the
     same as resampling the rows, at a cost that does not grow with them.
     """
     axes = ["label", f"{first}_class", f"{second}_class"]
-    usable = rows.where(is_class(axes[0]) & is_class(axes[1]) & is_class(axes[2]))
-    counts = np.zeros((len(SENTIMENTS),) * 3, dtype=np.int64)
+    usable = rows.where(reduce(and_, (is_class(axis, classes) for axis in axes)))
+    counts = np.zeros((classes,) * 3, dtype=np.int64)
     for *cell, count in usable.groupBy(*axes).count().collect():
         counts[tuple(map(int, cell))] = count
 

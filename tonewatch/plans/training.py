@@ -1,4 +1,7 @@
-"""Fitting models. Each query saves what it fits in a new work folder."""
+"""Fitting models. Each query saves what it fits in the folder ``models``, in place of what was
+there before. By default that is a new work folder, which is logged."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,55 +20,71 @@ from tonewatch.operators.ordering import spread
 from tonewatch.plans.inputs import phrase_examples, phrase_tables
 from tonewatch.session import local_rows
 from tonewatch.sources import tables
-from tonewatch.storage import materialize, work_folder
+from tonewatch.storage import Scratch, work_folder
 from tonewatch.streaming.scoring import ScoringJob
 
+logger = logging.getLogger(__name__)
+
 # Iterate until the loss has stopped moving, rather than for a fixed time.
 CONVERGED_LOGREG = {"regParam": 0.01, "maxIter": 1000, "tol": 1e-10}
 
 
-def word2vec_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def word2vec_fit(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Learn and save a vector for each term that occurs at least five times in the phrases."""
     terms = Cleaner.load(spark, data_dir).terms().alias("terms")
-    vectors = SkipGram().fit(tables.read(spark, data_dir, "phrases").select(terms))
-    tables.replace(vectors.drop("count"), work_folder(spark, "models"), Embedding.TABLE)
+    with Scratch(spark, "word2vec") as scratch:
+        sentences = scratch.store(
+            spread(tables.read(spark, data_dir, "phrases")).select(terms), "sentences"
+        )
+        vectors = SkipGram().fit(sentences)
+    tables.replace(vectors, _destination(spark, models), Embedding.TABLE)
     return vectors
 
 
-def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def logreg_fit(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Fit and save a logistic regression on the saved embedding; return its probabilities."""
     examples, embedding = _cleaned_examples(spark, data_dir)
-    features = tuning.TrainingSet.build(examples, embedding)
-    classifier = tuning.fit("logreg", features, CONVERGED_LOGREG)
-    classifier.save(spark, work_folder(spark, "models"))
+    with Scratch(spark, "logreg") as scratch:
+        features = tuning.TrainingSet.build(examples, embedding, store=scratch.store)
+        classifier = tuning.fit("logreg", features, CONVERGED_LOGREG)
+    classifier.save(spark, _destination(spark, models))
     scored = classify(embedding.embed(examples), {"logreg": classifier}, probabilities=True)
-    return scored.select("item_id", "label", *probability_columns("logreg"))
+    return scored.select("item_id", "label", *probability_columns("logreg", classifier.classes))
 
 
-def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_fit(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Fit and save a random forest on nine tenths of the ids; return every example's class."""
     examples, embedding = _cleaned_examples(spark, data_dir)
     examples = examples.withColumn("held_out", corpus.is_held_out("item_id"))
-    features = tuning.TrainingSet.build(examples.where(~F.col("held_out")), embedding)
-    classifier = tuning.fit("forest", features, tuning.UNTUNED["forest"])
-    classifier.save(spark, work_folder(spark, "models"))
+    with Scratch(spark, "forest") as scratch:
+        features = tuning.TrainingSet.build(
+            examples.where(~F.col("held_out")), embedding, store=scratch.store
+        )
+        classifier = tuning.fit("forest", features, tuning.UNTUNED["forest"])
+    classifier.save(spark, _destination(spark, models))
     scored = classify(embedding.embed(examples), {"forest": classifier})
     return scored.select("item_id", "label", "held_out", F.col("forest_class").alias("prediction"))
 
 
-def logreg_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def logreg_grid_search(
+    spark: SparkSession, data_dir: str, *, models: str | None = None
+) -> DataFrame:
     """Cross-validate the logistic regression's penalty and iteration limit; save the best."""
-    return _grid_search(spark, data_dir, "logreg", "reg_param double, max_iter int")
+    return _grid_search(spark, data_dir, models, "logreg", "reg_param double, max_iter int")
 
 
-def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_grid_search(
+    spark: SparkSession, data_dir: str, *, models: str | None = None
+) -> DataFrame:
     """Cross-validate the random forest's size and depth; save the best."""
-    return _grid_search(spark, data_dir, "forest", "num_trees int, max_depth int")
+    return _grid_search(spark, data_dir, models, "forest", "num_trees int, max_depth int")
 
 
-def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit three models, save and restore them, and show each example's classes before and after."""
-    examples, path = phrase_examples(spark, data_dir), work_folder(spark, "models")
+def model_save_load(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
+    """Fit three models, save them over the data folder's own, restore them, and show each example's
+    classes before and after."""
+    examples, path = phrase_examples(spark, data_dir), _destination(spark, models)
+    Release.load(spark, data_dir).publish(path)
     fitted = training.fit_untuned(examples, Cleaner.load(spark, data_dir), tuning.UNTUNED)
     fitted.publish(path)
     for moment, release in {"before": fitted, "after": Release.load(spark, path)}.items():
@@ -78,25 +97,47 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.select("item_id", "label", *classes, same_vector)
 
 
-def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_models(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """The whole training job on the delivered files; returns both classes for every example."""
-    folder = work_folder(spark, "models")
+    folder = _destination(spark, models)
     lines = tables.read(spark, data_dir, "corpus_lines")
     examples = training.load_corpus(lines, f"{folder}/quarantine")
     return training.train(examples, Cleaner.load(spark, data_dir), folder).predictions
 
 
-def train_document_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_with_settings(
+    spark: SparkSession, data_dir: str, *, models: str | None = None
+) -> DataFrame:
+    """Train with another split, seed, vector size and minimum count, and score every example with
+    the saved release. A rerun gives the same rows."""
+    settings = training.TrainingSettings(train_share=0.8, seed=7, vector_size=32, min_count=3)
+    examples, cleaner = phrase_examples(spark, data_dir), Cleaner.load(spark, data_dir)
+    release = training.train(examples, cleaner, _destination(spark, models), settings).release
+    held_out = corpus.is_held_out("item_id", settings.train_share, settings.seed)
+    embedded = release.embed(
+        examples.select("item_id", "text", "label", held_out.alias("held_out"))
+    )
+    scored = classify(
+        embedded.drop("terms").withColumn("features", F.col("vector")), release.classifiers
+    )
+    return scored.withColumnRenamed("features", "vector")
+
+
+def train_document_classifier(
+    spark: SparkSession, data_dir: str, *, models: str | None = None
+) -> DataFrame:
     """The same job on another corpus: long documents, each of good quality or not."""
     settings = training.TrainingSettings(id_col="doc_id", label_col="quality", classes=2)
     documents, labels = (tables.read(spark, data_dir, name) for name in ("documents", "labels"))
     labels = corpus.valid_labels(labels, settings.label_col, settings.classes)
     examples = corpus.join_labels(spread(documents), labels, settings.id_col)
     cleaner = Cleaner.load(spark, data_dir)
-    return training.train(examples, cleaner, work_folder(spark, "models"), settings).predictions
+    return training.train(examples, cleaner, _destination(spark, models), settings).predictions
 
 
-def retrain_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_with_reviews(
+    spark: SparkSession, data_dir: str, *, models: str | None = None
+) -> DataFrame:
     """Retrain with the labelled messages, compare with the saved models on the last week's, and
     publish the new models if they do better."""
     trial = retraining.retrain(
@@ -104,14 +145,14 @@ def retrain_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         *phrase_tables(spark, data_dir),
         tables.read(spark, data_dir, "messages"),
         tables.read(spark, data_dir, "message_labels"),
-        work_folder(spark, "models"),
+        _destination(spark, models),
     )
     return trial.predictions.withColumn("promoted", F.lit(trial.promoted))
 
 
-def train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_then_score(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Run the application twice, to train and then to score the message stream; return its logs."""
-    models, output = work_folder(spark, "models"), work_folder(spark, "logs")
+    models, output = _destination(spark, models), work_folder(spark, "logs")
     app.run(spark, "train", "--tables", data_dir, "--models", models)
     app.run(spark, "score", "--tables", data_dir, "--models", models, "--output", output, "--drain")
     logs = ScoringJob.under(spark, output).read()
@@ -122,11 +163,23 @@ def _cleaned_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Em
     release = Release.load(spark, data_dir, models=[])
     terms = release.cleaner.terms().alias("terms")
     examples = phrase_examples(spark, data_dir).select("item_id", "label", terms)
-    return materialize(examples, "examples"), release.embedding
+    return examples, release.embedding
+
 
+def _destination(spark: SparkSession, models: str | None) -> str:
+    folder = models or work_folder(spark, "models")
+    logger.info("Saving in %s", folder)
+    return folder
 
-def _grid_search(spark: SparkSession, data_dir: str, model: str, settings_schema: str) -> DataFrame:
-    tuned = tuning.tune(model, tuning.TrainingSet.build(*_cleaned_examples(spark, data_dir)))
-    tuned.classifier.save(spark, work_folder(spark, "models"))
+
+def _grid_search(
+    spark: SparkSession, data_dir: str, models: str | None, model: str, settings_schema: str
+) -> DataFrame:
+    with Scratch(spark, "grid-search") as scratch:
+        features = tuning.TrainingSet.build(
+            *_cleaned_examples(spark, data_dir), store=scratch.store
+        )
+        tuned = tuning.tune(model, features)
+    tuned.classifier.save(spark, _destination(spark, models))
     rows = [(*settings.values(), f1, settings == tuned.best) for settings, f1 in tuned.scores]
     return local_rows(spark, rows, f"{settings_schema}, mean_f1 double, is_best boolean")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tonewatch.functions import fields
 from tonewatch.functions.labels import SENTIMENTS, is_class
 from tonewatch.sources.lines import read_lines
-from tonewatch.storage import materialize
+from tonewatch.storage import Store, materialize
 
 # The delivery format: how the names of the two kinds of file end, and what separates their fields.
 PHRASE_FILE = "dictionary.txt"
@@ -73,12 +73,14 @@ def parse_corpus_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def sort_delivery(lines: DataFrame, classes: int = len(SENTIMENTS)) -> Delivery:
+def sort_delivery(
+    lines: DataFrame, classes: int = len(SENTIMENTS), store: Store = materialize
+) -> Delivery:
     """Parse the lines once and sort them. A rejected line keeps its place and gets a ``reason``."""
     reason = F.when(~F.col("ok"), "malformed").when(
         F.col("label").isNotNull() & ~is_class("label", classes), "invalid_label"
     )
-    parsed = materialize(
+    parsed = store(
         parse_corpus_lines(lines)
         .withColumn("reason", reason)
         .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))),

@@ -12,8 +12,8 @@ Prediction logs
     the unparsed lines of older CSV logs, which have no message ids.
 Saved models
     ``stop_words``, ``word_vectors``, ``logreg_weights``, ``forest_trees`` and, optionally,
-    ``cleaning`` make up a :class:`~tonewatch.models.release.Release`. Training adds ``scores``, the
-    weighted F1 of every setting that it tried.
+    ``cleaning`` make up a :class:`~tonewatch.models.release.Release`. Training adds its
+    ``settings``, and ``scores``, the weighted F1 of everything that it tried.
 """
 
 import pyarrow as pa
@@ -42,6 +42,7 @@ SCHEMAS = {
     "word_vectors": "word string, vector array<float>",
     "logreg_weights": "label bigint, intercept double, weights array<double>",
     "forest_trees": f"tree_id bigint, nodes array<struct<{_NODE}>>",
+    "settings": "classes int, train_share double, seed bigint, vector_size int, min_count int",
     "scores": "model string, settings string, tuning_f1 double, held_out_f1 double",
 }
 

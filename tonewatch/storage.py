@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from functools import cache
 from typing import Self
 
@@ -12,6 +13,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Small row groups let many tasks share a work table that few tasks have written.
 ROW_GROUP_BYTES = 8 * 2**20
 
+# Computes rows once into a labelled work table: :func:`materialize` or :meth:`Scratch.store`.
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, unique path under ``spark.checkpoint.dir``, which every executor can reach.
@@ -52,8 +56,11 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._remove(self._folder)
 
+    def path(self, label: str) -> str:
+        return f"{self._folder}/{label}-{uuid.uuid4().hex}"
+
     def store(self, rows: DataFrame, label: str) -> DataFrame:
-        path = f"{self._folder}/{label}-{uuid.uuid4().hex}"
+        path = self.path(label)
         table = _write_and_read(rows, path)
         self._paths[table] = path
         return table
