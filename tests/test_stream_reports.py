@@ -11,9 +11,11 @@ from tonewatch.plans import logs_sql, streams_sql, words_sql
 from tonewatch.plans.inputs import prediction_logs
 from tonewatch.sources import tables
 from tonewatch.streaming.job import UNTIL_DRAINED
+from tonewatch.streaming.keyed_table import KeyedTable
 from tonewatch.streaming.log_join import LogJoin
 from tonewatch.streaming.monitors import DailyF1, HourlySentiment, TrendingWords
 from tonewatch.streaming.reports import LiveReport, ReportRefresh, RunningWordCounts
+from tonewatch.streaming.sources import table_stream
 
 
 @pytest.fixture
@@ -70,7 +72,22 @@ def test_running_word_counts(run_roughly, awkward_dir, messages):
 
 
 def test_daily_f1(spark, run_roughly, awkward_dir, release):
-    job = run_roughly(DailyF1, tables.read(spark, awkward_dir, "message_labels"), release)
+    job = run_roughly(DailyF1, table_stream(spark, awkward_dir, "message_labels"), release)
+    assert_matches_sql(job.read(), awkward_dir, streams_sql.DAILY_F1)
+
+
+def test_a_label_that_comes_after_its_message_still_counts(spark, tmp_path, awkward_dir, release):
+    labels = Arrivals(spark, tmp_path / "labels", tables.SCHEMAS["message_labels"])
+    messages, job = (
+        table_stream(spark, awkward_dir, "messages"),
+        DailyF1(spark, str(tmp_path / "job")),
+    )
+    counted = []
+    for part in scattered(tables.read(spark, awkward_dir, "message_labels"), 2):
+        labels.add(part)
+        job.start(messages, labels.stream(), release, UNTIL_DRAINED).awaitTermination()
+        counted.append(job.read().agg(F.sum("messages")).first()[0])
+    assert 0 < counted[0] < counted[1]
     assert_matches_sql(job.read(), awkward_dir, streams_sql.DAILY_F1)
 
 
@@ -102,6 +119,7 @@ def test_a_word_climbs_into_the_leaders_and_a_horizon_lets_old_state_go(spark, t
         query = job.start(arrivals.stream(), release.cleaner, UNTIL_DRAINED, "1 day", limit=1)
         query.awaitTermination()
     assert rows_of(job.read()) == [(at(minutes=-30), 1, "rising", 3), (at(), 1, "rising", 3)]
+    assert rows_of(job.late()) == deliveries[-1]
 
 
 def test_the_refreshed_report_is_the_batch_report_after_every_pass(
@@ -123,6 +141,19 @@ def test_the_refreshed_report_is_the_batch_report_after_every_pass(
     assert_matches_sql(job.word_counts(), awkward_dir, logs_sql.COMPARISON_WORD_COUNTS)
 
 
+def test_a_replayed_old_message_reads_no_stored_rows(spark, tmp_path, log_arrivals, monkeypatch):
+    job = ReportRefresh(spark, str(tmp_path / "job"))
+    for arrivals in log_arrivals.values():
+        arrivals.add([(number, at(), "same words", 0.0) for number in range(50)])
+    drain_logs(job, log_arrivals)
+    log_arrivals["logreg"].add([(1, at(days=3), "same words", 2.0)])
+    with monkeypatch.context() as patch:
+        patch.delattr(KeyedTable, "_load")
+        drain_logs(job, log_arrivals)
+    assert rows_of(job.comparison().where("logreg_class > 0")) == [(1, "same words", 2.0, 0.0)]
+    assert rows_of(job.word_counts()) == [("same", 50), ("words", 50)]
+
+
 def test_a_replaced_text_takes_its_words_back(spark, tmp_path, log_arrivals):
     job = ReportRefresh(spark, str(tmp_path / "job"))
     log_arrivals["forest"].add([(1, at(), None, 0.0)])
@@ -167,3 +198,5 @@ def test_a_row_is_forgotten_after_its_wait_unless_logs_have_no_order(
     removed = {state.operatorName: state.numRowsRemoved for state in progress.stateOperators}
     assert removed["symmetricHashJoin"] == (1 if max_disorder else 0)
     assert rows_of(job.read().select("message_id")) == ([(2,)] if max_disorder else [(1,), (2,)])
+    if max_disorder:
+        assert rows_of(job.late().select("model", "message_id")) == [("forest", 1)]

@@ -1,14 +1,20 @@
 """What all streaming jobs share: a folder, a checkpoint, triggers and state settings."""
 
+import json
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonewatch import storage
+from tonewatch.sources import csv_files
+
+logger = logging.getLogger(__name__)
 
 Trigger = Mapping[str, str | bool]
 
@@ -16,6 +22,8 @@ CONTINUOUSLY: Trigger = {"processingTime": "0 seconds"}
 EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
 # Work off what has arrived, in as many batches as that takes, and then stop.
 UNTIL_DRAINED: Trigger = {"availableNow": True}
+# Spark's readers pass over names that begin with an underscore.
+PENDING = "_pending"
 
 _STATE_DEFAULTS = {
     # State grows with the stream, so it is kept on disk and only its changes are checkpointed.
@@ -54,6 +62,10 @@ class StreamJob:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def late(self) -> DataFrame:
+        """The rows that came after the watermark had passed them, if the job was given a bound."""
+        return self.spark.read.parquet(self.path("late")).drop("batch")
+
     def _start(self, writer: DataStreamWriter, trigger: Trigger) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
         settings, context = dict(_STATE_DEFAULTS), self.spark.sparkContext
@@ -72,6 +84,54 @@ class StreamJob:
     ) -> StreamingQuery:
         return self._start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), trigger)
 
+    def _start_keeping_late_rows(
+        self,
+        stream: DataFrame,
+        arrivals: DataFrame,
+        clock: str,
+        handle: Callable[[DataFrame, int], None],
+        trigger: Trigger,
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        """Run a stream whose watermark follows the ``clock`` column of ``arrivals``.
+
+        Spark drops late rows unseen, so the arrivals also go round the stateful steps, and those
+        behind the watermark are stored and counted.
+        """
+        bypass = arrivals.select(F.struct("*").alias("_arrival"))
+
+        def split(batch: DataFrame, number: int) -> None:
+            with cached(batch):
+                late = batch.select("_arrival.*").where(F.col(clock) <= self._watermark(number))
+                append_batch(late, self.path("late"), number)
+                if count := late.count():
+                    logger.warning("Set %d late rows aside in %s", count, self.path("late"))
+                handle(batch.where(F.col("_arrival").isNull()).drop("_arrival"), number)
+
+        both = stream.unionByName(bypass, allowMissingColumns=True)
+        return self._start_batches(both, split, trigger, output_mode)
+
+    def _watermark(self, number: int) -> Column:
+        """The time up to which rows of this batch are late: the watermark that the checkpoint
+        records for the batch before it."""
+        if number == 0:
+            return F.timestamp_millis(F.lit(0))
+        entry = self.spark.read.text(self.path(f"checkpoint/offsets/{number - 1}"), wholetext=True)
+        metadata = json.loads(entry.first().value.splitlines()[1])
+        return F.timestamp_millis(F.lit(metadata["batchWatermarkMs"]))
+
+
+def append_batch(rows: DataFrame, path: str, number: int, file_format: str = "parquet") -> None:
+    """Add a batch to ``path`` as the folder ``batch=<number>``, unless an earlier try has done so.
+
+    The files are written out of sight and then renamed, so readers see all of a batch or none. A
+    retry still computes the rows, because stateful steps upstream have to see them again.
+    """
+    options = csv_files.WRITE_OPTIONS if file_format == "csv" else {}
+    pending = f"{path}/{PENDING}"
+    rows.write.format(file_format).options(**options).mode("overwrite").save(pending)
+    storage.move_into_place(rows.sparkSession, pending, f"{path}/batch={number}")
+
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:

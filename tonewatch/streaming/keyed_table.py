@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonewatch import storage
-from tonewatch.streaming.sinks import append_batch
+from tonewatch.streaming.job import append_batch
 
 
 @dataclass(frozen=True)

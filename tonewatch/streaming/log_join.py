@@ -6,19 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonewatch.operators.logs import MODELS
+from tonewatch import storage
+from tonewatch.operators.logs import MODELS, stack_models
 from tonewatch.operators.messages import thin_out_copies
-from tonewatch.streaming.job import CONTINUOUSLY, StreamJob, Trigger
+from tonewatch.streaming.job import EVERY_TEN_SECONDS, StreamJob, Trigger, append_batch
 
 
 class LogJoin(StreamJob):
     """Appends a row whenever both models have logged a message within ``max_wait_hours`` of each
     other. Exact repeats count once; a message replayed in a later batch forms further pairs.
 
-    A live log is written in the order of its ``logged_at``, give or take ``max_disorder``. That
-    lets a watermark bound the state: a row is forgotten once the slower of the two logs has passed
-    the end of its wait, so it does not matter how far one log runs ahead of the other. For logs
-    that are replayed in no particular order, pass None; then no row is ever late or forgotten.
+    By default rows may arrive in any order, and none is ever forgotten. If each log is known to be
+    written in the order of its ``logged_at``, give or take ``max_disorder``, a watermark can bound
+    the state: a row is forgotten once the slower log has passed the end of its wait. Rows that
+    break that promise form no pairs; they are counted and kept in :meth:`late`.
     """
 
     SCHEMA = (
@@ -29,9 +30,9 @@ class LogJoin(StreamJob):
     def start(
         self,
         logs: Mapping[str, DataFrame],
-        trigger: Trigger = CONTINUOUSLY,
+        trigger: Trigger = EVERY_TEN_SECONDS,
         max_wait_hours: int = 24,
-        max_disorder: str | None = "1 hour",
+        max_disorder: str | None = None,
     ) -> StreamingQuery:
         logreg, forest = (_distinct_entries(logs[model], model, max_disorder) for model in MODELS)
         wait = F.expr(f"INTERVAL {int(max_wait_hours)} HOURS")
@@ -48,21 +49,32 @@ class LogJoin(StreamJob):
             "logreg_class",
             "forest_class",
         )
-        writer = pairs.writeStream.format("parquet").option("path", self.path("pairs"))
-        return self._start(writer, trigger)
+        storage.make_folder(self.spark, self.path("pairs"))
+
+        def append(batch: DataFrame, number: int) -> None:
+            append_batch(batch, self.path("pairs"), number)
+
+        if max_disorder is None:
+            return self._start_batches(pairs, append, trigger)
+        columns = "message_id", "logged_at", "prediction", _clock().alias("clock")
+        arrivals = stack_models({model: logs[model].select(*columns) for model in MODELS})
+        return self._start_keeping_late_rows(pairs, arrivals, "clock", append, trigger)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(self.path("pairs"))
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path("pairs")).drop("batch")
 
 
-def _distinct_entries(log: DataFrame, model: str, max_disorder: str | None) -> DataFrame:
+def _clock() -> Column:
     # A watermark starts in 1970 and would take any earlier time for late, so it follows a clock
     # that never shows one.
-    clock = F.greatest("logged_at", F.timestamp_seconds(F.lit(1)))
+    return F.greatest("logged_at", F.timestamp_seconds(F.lit(1)))
+
+
+def _distinct_entries(log: DataFrame, model: str, max_disorder: str | None) -> DataFrame:
     entries = thin_out_copies(log, ["message_id", "logged_at"]).select(
         F.col("message_id").alias(f"{model}_id"),
         F.col("logged_at").alias(f"{model}_at"),
-        clock.alias(f"{model}_clock"),
+        _clock().alias(f"{model}_clock"),
         F.col("prediction").alias(f"{model}_class"),
     )
     if max_disorder is not None:

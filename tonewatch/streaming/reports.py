@@ -2,19 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch import storage
 from tonewatch.functions.text import or_empty, words
 from tonewatch.models.release import Release
-from tonewatch.operators.messages import in_id_range
 from tonewatch.operators.ordering import spread
 from tonewatch.sources.csv_files import read_csv
-from tonewatch.streaming.job import EVERY_TEN_SECONDS, StreamJob, Trigger, cached
+from tonewatch.streaming.job import EVERY_TEN_SECONDS, StreamJob, Trigger, append_batch, cached
 from tonewatch.streaming.keyed_table import KeyedTable
-from tonewatch.streaming.sinks import append_batch
+from tonewatch.streaming.pairing import cached_pairs, pair_by_id
 from tonewatch.streaming.sources import id_and_text, stamp_processing_time, with_message_id
 
 
@@ -87,82 +86,63 @@ class RunningWordCounts(StreamJob):
 class ReportRefresh(StreamJob):
     """Follows the two models' growing logs and keeps their comparison and its word counts current.
 
-    The latest row of each log is stored per message, so rows may come in any order and a message
-    waits for its second log for as long as it takes, on disk rather than in streaming state.
+    Spark's state holds each message's latest row of either log, so rows may come in any order and a
+    message waits for its second log for as long as it takes. A batch upserts only the messages that
+    it touches. It reads no stored row, except to take back the words of a text that was replaced.
     """
 
     def start(
         self, logs: Mapping[str, DataFrame], trigger: Trigger = EVERY_TEN_SECONDS
     ) -> StreamingQuery:
         """Follow the streams ``logs["logreg"]`` and ``logs["forest"]``."""
+        text = or_empty("text").alias("text")
         logreg = logs["logreg"].select(
-            "message_id",
-            F.col("logged_at").alias("logreg_at"),
-            or_empty("text").alias("text"),
-            F.col("prediction").alias("logreg_class"),
+            "message_id", F.struct("logged_at", "prediction", text).alias("logreg")
         )
         forest = logs["forest"].select(
-            "message_id",
-            F.col("logged_at").alias("forest_at"),
-            F.col("prediction").alias("forest_class"),
+            "message_id", F.struct("logged_at", "prediction").alias("forest")
         )
-        arrivals = logreg.unionByName(forest, allowMissingColumns=True)
-        return self._start_batches(arrivals, self._refresh, trigger)
+        digest = F.when(F.col("logreg").isNotNull(), F.xxhash64("logreg.text"))
+        paired = pair_by_id(
+            logreg,
+            forest,
+            F.max("logreg").alias("logreg"),
+            F.max("forest").alias("forest"),
+            (F.min(digest) != F.max(digest)).alias("had_other_text"),
+        )
+        return self._start_batches(paired, self._refresh, trigger, "update")
 
     def comparison(self) -> DataFrame:
-        paired = self._latest.read().where(_is_paired())
-        return paired.select("message_id", "text", "logreg_class", "forest_class")
+        return self._comparison.read()
 
     def word_counts(self) -> DataFrame:
         return self._counts.read().where(F.col("count") > 0)
 
-    def _refresh(self, arrivals: DataFrame, number: int) -> None:
-        stored = (
-            self._latest.read(number - 1, matching=arrivals.select("message_id"))
-            .where(in_id_range(arrivals))
-            .withColumn("counted_text", F.when(_is_paired(), F.col("text")))
-        )
-        updated = (
-            arrivals.unionByName(stored, allowMissingColumns=True)
-            .groupBy("message_id")
-            .agg(
-                F.max("logreg_at").alias("logreg_at"),
-                F.max_by("text", "logreg_at").alias("text"),
-                F.max_by("logreg_class", "logreg_at").alias("logreg_class"),
-                F.max("forest_at").alias("forest_at"),
-                F.max_by("forest_class", "forest_at").alias("forest_class"),
-                F.max("counted_text").alias("counted_text"),
+    def _refresh(self, batch: DataFrame, number: int) -> None:
+        with cached_pairs(batch) as touched:
+            rows = touched.select(
+                "*",
+                "logreg.text",
+                F.col("logreg.prediction").alias("logreg_class"),
+                F.col("forest.prediction").alias("forest_class"),
             )
-        )
-        with cached(updated):
-            self._latest.merge(updated, number)
-            self._counts.merge(_count_changes(updated), number)
+            signed = rows.where(F.col("is_new") | F.col("had_other_text")).select(
+                "text", F.lit(1).alias("sign")
+            )
+            revised = rows.where(~F.col("is_new") & F.col("had_other_text")).select("message_id")
+            if not revised.isEmpty():
+                counted = self._comparison.read(number - 1, matching=revised)
+                signed = signed.union(counted.select("text", F.lit(-1)))
+            changes = signed.select("sign", F.explode(words("text")).alias("word")).groupBy("word")
+            self._counts.merge(changes.agg(F.sum("sign").alias("count")), number)
+            self._comparison.merge(rows, number)
 
     @property
-    def _latest(self) -> KeyedTable:
-        schema = (
-            "message_id bigint, logreg_at timestamp, text string, logreg_class double,"
-            " forest_at timestamp, forest_class double"
-        )
-        return KeyedTable(self.spark, self.path("messages"), schema, ["message_id"])
+    def _comparison(self) -> KeyedTable:
+        schema = "message_id bigint, text string, logreg_class double, forest_class double"
+        return KeyedTable(self.spark, self.path("comparison"), schema, ["message_id"])
 
     @property
     def _counts(self) -> KeyedTable:
         schema = "word string, count bigint"
         return KeyedTable(self.spark, self.path("word_counts"), schema, ["word"], additive=True)
-
-
-def _is_paired() -> Column:
-    return F.col("logreg_at").isNotNull() & F.col("forest_at").isNotNull()
-
-
-def _count_changes(updated: DataFrame) -> DataFrame:
-    """Add the words of each newly paired text, and take back those of the text it replaces."""
-    changed = updated.where(_is_paired() & ~F.col("text").eqNullSafe(F.col("counted_text")))
-    signed = changed.select(F.stack(F.lit(2), "text", F.lit(1), "counted_text", F.lit(-1)))
-    return (
-        signed.toDF("text", "sign")
-        .select("sign", F.explode(words("text")).alias("word"))
-        .groupBy("word")
-        .agg(F.sum("sign").alias("count"))
-    )

@@ -13,8 +13,7 @@ from tonewatch.operators.messages import once_each
 from tonewatch.operators.ordering import spread
 from tonewatch.sources import csv_files
 from tonewatch.sources.prediction_logs import PredictionLog
-from tonewatch.streaming.job import CONTINUOUSLY, StreamJob, Trigger
-from tonewatch.streaming.sinks import PENDING
+from tonewatch.streaming.job import EVERY_TEN_SECONDS, PENDING, StreamJob, Trigger, cached
 from tonewatch.streaming.sources import id_and_text, stamp_processing_time, with_message_id
 
 
@@ -30,7 +29,7 @@ class ScoringJob(StreamJob):
         self,
         messages: DataFrame,
         release: Release,
-        trigger: Trigger = CONTINUOUSLY,
+        trigger: Trigger = EVERY_TEN_SECONDS,
         *,
         drop_redeliveries: bool = False,
     ) -> StreamingQuery:
@@ -54,6 +53,9 @@ class ScoringJob(StreamJob):
                 # An earlier try wrote this batch for all logs, and they must all get that version.
                 # The rows are read all the same, because state upstream has to see them again.
                 batch.write.format("noop").mode("overwrite").save()
+            elif drop_redeliveries:
+                with cached(batch):
+                    self._write_pending(batch, release)
             else:
                 self._write_pending(with_message_id(batch, number), release)
             for model, place in places.items():

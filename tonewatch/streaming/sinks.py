@@ -6,10 +6,7 @@ from pyspark.sql.types import LongType, StructType
 
 from tonewatch import storage
 from tonewatch.sources import csv_files
-from tonewatch.streaming.job import CONTINUOUSLY, StreamJob, Trigger
-
-# Spark's readers pass over names that begin with an underscore.
-PENDING = "_pending"
+from tonewatch.streaming.job import CONTINUOUSLY, StreamJob, Trigger, append_batch
 
 
 class CsvSink(StreamJob):
@@ -36,15 +33,3 @@ class BatchArchive(StreamJob):
     def read(self, schema: StructType) -> DataFrame:
         numbered = StructType(list(schema)).add("batch", LongType())
         return self.spark.read.schema(numbered).parquet(self.path("rows"))
-
-
-def append_batch(rows: DataFrame, path: str, number: int, file_format: str = "parquet") -> None:
-    """Add a batch to ``path`` as the folder ``batch=<number>``, unless an earlier try has done so.
-
-    The files are written out of sight and then renamed, so readers see all of a batch or none. A
-    retry still computes the rows, because stateful steps upstream have to see them again.
-    """
-    options = csv_files.WRITE_OPTIONS if file_format == "csv" else {}
-    pending = f"{path}/{PENDING}"
-    rows.write.format(file_format).options(**options).mode("overwrite").save(pending)
-    storage.move_into_place(rows.sparkSession, pending, f"{path}/batch={number}")
