@@ -152,6 +152,39 @@ def test_a_query_is_shown_or_stored(spark, tmp_path, capsys):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "f1")), SMALL, quality_sql.LOGGED_F1)
 
 
+def test_the_products_own_models_and_logs_can_be_queried_and_completed(spark, tmp_path):
+    models, logs, arrived = tmp_path / "models", tmp_path / "logs", str(tmp_path / "arrived")
+    settings = ("--seed", 7, "--train-share", 0.8, "--vector-size", 8, "--min-count", 2)
+    messages = tables.read(spark, SMALL, "messages")
+    tables.replace(messages.where("message_id % 4 > 0"), arrived, "messages")
+    run(spark, "train", "--tables", SMALL, "--models", models, *settings)
+    run(spark, "score", "--tables", arrived, "--models", models, "--output", logs, "--drain")
+    release, streamed = Release.load(spark, str(models)), files_under(logs)
+    assert list(release.settings.values()) == [3, 0.8, 7, 8, 2]
+
+    own = ("--tables", SMALL, "--models", models, "--logs", logs)
+    for model in ("logreg", "forest", "logreg"):
+        run(spark, "backfill", model, *own)
+    assert streamed.items() < files_under(logs).items()
+    assert sorted(path.name for path in (logs / "start=1" / "logreg").iterdir()) == [
+        "batch=-1", "batch=0"
+    ]
+
+    run(spark, "query", "weighted_f1", *own, "--output", tmp_path / "f1")
+    labels = tables.read(spark, SMALL, "message_labels").where("label IN (0, 1, 2)")
+    judged = release.score(messages.distinct()).join(labels, "message_id").collect()
+    assert rows_of(spark.read.parquet(str(tmp_path / "f1"))) == [
+        (
+            model,
+            len(judged),
+            pytest.approx(weighted_f1([(r.label, r[f"{model}_class"]) for r in judged])),
+        )
+        for model in ("forest", "logreg")
+    ]
+    run(spark, "query", "word2vec_embed", *own, "--output", tmp_path / "vectors")
+    assert len(spark.read.parquet(str(tmp_path / "vectors")).first().vector) == 8
+
+
 def test_retraining_replaces_a_poor_release_by_a_complete_one(spark, release, tmp_path):
     poor = Embedding(release.embedding.vectors.limit(0))
     replace(release, embedding=poor).publish(str(tmp_path))

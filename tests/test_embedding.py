@@ -5,11 +5,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_dir, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, data_dir, rows_of
 from tonewatch.models import embedding as embedding_module
 from tonewatch.models.embedding import Embedding
 from tonewatch.models.skipgram import SkipGram
-from tonewatch.plans import text, training
+from tonewatch.operators.neighbours import nearest_words
+from tonewatch.plans import text, training, words, words_sql
 from tonewatch.plans.inputs import phrase_examples
 from tonewatch.sources import tables
 
@@ -32,7 +33,10 @@ def mean_cosine(first, second):
 
 
 @BOTH_WAYS
-def test_a_text_is_the_sum_of_known_vectors_over_the_count_of_all_terms(spark, max_bytes):
+def test_a_text_is_the_sum_of_known_vectors_over_the_count_of_all_terms(
+    spark, monkeypatch, max_bytes
+):
+    monkeypatch.setattr(embedding_module, "MAX_COMMON_WORDS", 2)
     vectors = spark.createDataFrame(VECTORS, tables.SCHEMAS["word_vectors"])
     rows = sentences(spark, [[], [""], ["A"], ["a", "a", "b", "?"], ["a", "a", "b", "?"]])
     assert rows_of(Embedding(vectors, max_bytes).embed(rows)) == [
@@ -71,11 +75,11 @@ def test_every_frequent_term_gets_a_vector_and_its_count(spark, any_dir):
         assert len(row.vector) == 50 and any(row.vector) and all(map(math.isfinite, row.vector))
 
 
-@pytest.mark.parametrize("max_trained_words", [500_000, 150], ids=["all_trained", "from_contexts"])
-def test_words_of_the_same_sentiment_lie_closer_together(spark, release, max_trained_words):
+@pytest.mark.parametrize("words_per_shard", [200_000, 700], ids=["few_shards", "many_shards"])
+def test_words_of_the_same_sentiment_lie_closer_together(spark, release, words_per_shard):
     folder = data_dir("sf0.1")
     corpus = tables.read(spark, folder, "phrases").select(release.cleaner.terms().alias("terms"))
-    vectors = by_word(SkipGram(max_trained_words=max_trained_words).fit(corpus))
+    vectors = by_word(SkipGram(words_per_shard=words_per_shard).fit(corpus))
     usage = (
         phrase_examples(spark, folder)
         .select("label", F.explode(release.cleaner.terms()).alias("word"))
@@ -92,11 +96,49 @@ def test_words_of_the_same_sentiment_lie_closer_together(spark, release, max_tra
     assert within > mean_cosine(negative, positive) + 0.05
 
 
-@pytest.mark.parametrize("max_trained_words", [0, 2])
-def test_terms_beyond_the_trained_vocabulary_are_not_left_out(spark, max_trained_words):
-    corpus = sentences(spark, [["x", "y"] * 20] * 5 + [["x", "beside"], ["alone"]] * 5 + [["once"]])
-    vectors = by_word(SkipGram(max_trained_words=max_trained_words).fit(corpus))
-    assert set(vectors) == {"x", "y", "beside", "alone"}
-    assert all(vector.any() for vector in vectors.values())
-    if max_trained_words:
-        np.testing.assert_allclose(vectors["beside"], vectors["x"] / 2, atol=0.011)
+def test_rare_and_tied_terms_are_trained_like_any_other(spark):
+    topics = [[f"{topic}{number}" for number in range(8)] for topic in "abc"]
+    rare = [[f"rare_{topic[0]}_{n}", *topic[n : n + 4]] for topic in topics for n in range(4)]
+    corpus = sentences(spark, topics * 40 + (rare + [["alone"]]) * 5 + [["once"]])
+    vectors = by_word(SkipGram(epochs=6).fit(corpus))
+
+    assert set(vectors) == {term for terms in topics + rare for term in terms} | {"alone"}
+    assert vectors["alone"].any()
+    for word, *context in rare:
+        closeness = [mean_cosine([vectors[word]], [vectors[term] for term in t]) for t in topics]
+        assert context[0] in topics[np.argmax(closeness)]
+
+
+def test_the_seed_alone_decides_the_vectors(spark, release, configure, work_tables):
+    phrases = tables.read(spark, data_dir("sf0.001"), "phrases")
+    corpus = phrases.select(release.cleaner.terms().alias("terms"))
+    first = rows_of(SkipGram().fit(corpus))
+    assert len(work_tables()) == 1
+    configure("spark.sql.shuffle.partitions", "3")
+    assert rows_of(SkipGram().fit(corpus.repartition(5))) == first
+    assert rows_of(SkipGram(seed=1).fit(corpus)) != first
+
+
+@BOTH_WAYS
+def test_any_size_takes_the_same_inputs_and_writes_nothing(spark, work_tables, tmp_path, max_bytes):
+    embedding = Embedding(spark.createDataFrame(VECTORS, tables.SCHEMAS["word_vectors"]), max_bytes)
+    with pytest.raises(ValueError, match="batch by batch"):
+        embedding.embed(spark.readStream.schema("terms array<string>").parquet(str(tmp_path)))
+    assert embedding.embed(sentences(spark, [["a"]])).first().vector == [1.0, 0.0]
+    assert work_tables() == []
+
+
+@pytest.mark.parametrize("words_per_block", [2, 100])
+def test_nearest_words_break_ties_by_spelling(spark, words_per_block):
+    rows = [*VECTORS, ("A", [2.0, 0.0]), ("c", [3.0, 0.0]), ("zero", [0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, tables.SCHEMAS["word_vectors"])
+    nearest = rows_of(nearest_words(vectors, 2, words_per_block))
+    expected = ["A,c,", ",A,", "b,A,", "a,c,", "A,a,", ""]
+    assert [
+        "".join(f"{row[2]}," for row in nearest if row[0] == word) for word, _ in rows
+    ] == expected
+
+
+def test_the_saved_embeddings_nearest_words_match_their_statement(spark):
+    folder = data_dir("sf0.001")
+    assert_matches_sql(words.similar_words(spark, folder), folder, words_sql.NEAREST_WORDS)

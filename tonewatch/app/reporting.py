@@ -11,13 +11,13 @@ from tonewatch.models.release import Release
 from tonewatch.operators.logs import MODELS
 from tonewatch.operators.words import top_words
 from tonewatch.plans import corpus, logs, quality, scoring, text, words
-from tonewatch.sources import tables
+from tonewatch.plans.inputs import DataFolder, stored_logs
 from tonewatch.sources.log_files import read_log_lines
 from tonewatch.sources.prediction_logs import PredictionLog
 from tonewatch.streaming.log_join import LogJoin
 from tonewatch.streaming.monitors import DailyF1, HourlySentiment, TrendingWords
 from tonewatch.streaming.reports import LiveReport, ReportRefresh, RunningWordCounts
-from tonewatch.streaming.scoring import ScoringJob
+from tonewatch.streaming.sources import table_stream
 
 MONITORS = {
     "report": LiveReport,
@@ -46,6 +46,9 @@ def add_modes(modes) -> None:
     _add_log_source(mode)
     options.add_stream_options(mode)
     mode.add_argument("--pairs", action="store_true", help="append pairs logged within a day")
+    mode.add_argument(
+        "--max-disorder", help='for --pairs: as in "1 hour"; later rows are set aside'
+    )
 
     mode = options.add_mode(modes, "compact", compact)
     _add_log_source(mode)
@@ -61,6 +64,10 @@ def add_modes(modes) -> None:
     mode = options.add_mode(modes, "query", query)
     mode.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     mode.add_argument("--tables", required=True, help="data folder to query")
+    mode.add_argument(
+        "--models", help=f"{options.MODELS_HELP}, instead of the data folder's models"
+    )
+    mode.add_argument("--logs", help="the output folder of the score mode, instead of its logs")
     mode.add_argument("--output", help="new Parquet table for the result; else some rows are shown")
 
 
@@ -83,8 +90,7 @@ def follow(spark: SparkSession, arguments: Namespace) -> None:
     name, job_type = ("pairs", LogJoin) if arguments.pairs else ("comparison", ReportRefresh)
     job = job_type.under(spark, f"{arguments.output}/{name}", fresh=arguments.fresh)
     streams = {model: log.stream(spark) for model, log in _logs(spark, arguments).items()}
-    # Unlike a scorer's own log, the files of a table are in no order of time.
-    order = {"max_disorder": None} if arguments.pairs and arguments.tables else {}
+    order = {"max_disorder": arguments.max_disorder} if arguments.pairs else {}
     job.start(streams, **order, **options.pace(arguments)).awaitTermination()
 
 
@@ -109,7 +115,7 @@ def watch(spark: SparkSession, arguments: Namespace) -> None:
         case "sentiment":
             inputs = {"release": release, "horizon": arguments.horizon}
         case "f1":
-            labels = tables.read(spark, arguments.tables, "message_labels")
+            labels = table_stream(spark, arguments.tables, "message_labels")
             inputs = {"release": release, "labels": labels}
     job = MONITORS[monitor].under(spark, f"{arguments.output}/{monitor}", fresh=arguments.fresh)
     messages = options.message_stream(spark, arguments)
@@ -118,7 +124,9 @@ def watch(spark: SparkSession, arguments: Namespace) -> None:
 
 def query(spark: SparkSession, arguments: Namespace) -> None:
     """Run one of the ready-made queries over a data folder."""
-    result = QUERIES[arguments.name](spark, arguments.tables)
+    result = QUERIES[arguments.name](
+        spark, DataFolder(arguments.tables, arguments.models, arguments.logs)
+    )
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -133,7 +141,4 @@ def _add_log_source(mode):
 
 
 def _logs(spark: SparkSession, arguments: Namespace) -> dict[str, PredictionLog]:
-    if arguments.tables:
-        return {model: PredictionLog.in_tables(arguments.tables, model) for model in MODELS}
-    job = ScoringJob.under(spark, arguments.logs)
-    return {model: job.log(model) for model in MODELS}
+    return stored_logs(spark, DataFolder(arguments.tables or "", logs=arguments.logs))

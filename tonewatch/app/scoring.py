@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tonewatch.app import options
-from tonewatch.jobs import archive
+from tonewatch.jobs import archive, log_review
 from tonewatch.models.release import Release
 from tonewatch.operators.logs import MODELS
 from tonewatch.sources import tables
@@ -33,7 +33,11 @@ def add_modes(modes) -> None:
     mode.add_argument("model", choices=MODELS, help="whose log to complete")
     mode.add_argument("--tables", required=True, help="data folder with the messages and the log")
     mode.add_argument("--models", required=True, help=options.MODELS_HELP)
-    mode.add_argument("--output", required=True, help="the completed copy, which is added to")
+    target = mode.add_mutually_exclusive_group(required=True)
+    target.add_argument("--logs", help="the output folder of the score mode, completed in place")
+    target.add_argument(
+        "--output", help="a completed copy of the data folder's log, which is added to"
+    )
 
 
 def score(spark: SparkSession, arguments: Namespace) -> None:
@@ -57,11 +61,11 @@ def score_archive(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, arguments: Namespace) -> None:
-    """Complete a copy of a model's log with classes for the messages that it missed."""
-    archive.backfill_log(
-        tables.read(spark, arguments.tables, f"{arguments.model}_log"),
-        tables.read(spark, arguments.tables, "messages"),
-        Release.load(spark, arguments.models, [arguments.model]),
-        arguments.model,
-        arguments.output,
-    )
+    """Complete a model's log with classes for the messages that it missed."""
+    messages = tables.read(spark, arguments.tables, "messages")
+    release = Release.load(spark, arguments.models, [arguments.model])
+    if arguments.logs:
+        log_review.backfill(ScoringJob.under(spark, arguments.logs), messages, release)
+    else:
+        log = tables.read(spark, arguments.tables, f"{arguments.model}_log")
+        archive.backfill_log(log, messages, release, arguments.model, arguments.output)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.jobs.training import load_corpus
 from tonewatch.operators import corpus
-from tonewatch.operators.cleaning import Cleaner
-from tonewatch.plans.inputs import phrase_examples, phrase_tables
+from tonewatch.plans.inputs import phrase_examples, phrase_tables, saved_cleaner
 from tonewatch.sources import tables
 from tonewatch.sources.corpus_files import parse_corpus_lines, sort_delivery
 from tonewatch.storage import work_folder
@@ -47,4 +46,4 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's size and share, and how much of its text is left after cleaning."""
     counted = corpus.counted_examples(*phrase_tables(spark, data_dir))
-    return corpus.class_profile(counted, Cleaner.load(spark, data_dir))
+    return corpus.class_profile(counted, saved_cleaner(spark, data_dir))

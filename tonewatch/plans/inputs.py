@@ -1,14 +1,57 @@
 """Inputs that several queries share."""
 
+from collections.abc import Sequence
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tonewatch.functions.labels import SENTIMENTS
+from tonewatch.models.release import Release, release_folder
 from tonewatch.operators import corpus
+from tonewatch.operators.cleaning import Cleaner
 from tonewatch.operators.logs import MODELS
 from tonewatch.sources import tables
+from tonewatch.sources.prediction_logs import PredictionLog
+from tonewatch.streaming.scoring import ScoringJob
+
+
+class DataFolder(str):
+    """The path of a data folder whose saved models or prediction logs lie elsewhere.
+
+    ``models`` is a folder that releases are published in, and ``logs`` the output of a scoring job.
+    Any query takes this in place of a plain path.
+    """
+
+    models: str | None
+    logs: str | None
+
+    def __new__(cls, path: str, models: str | None = None, logs: str | None = None) -> Self:
+        folder = super().__new__(cls, path)
+        folder.models, folder.logs = models, logs
+        return folder
+
+
+def saved_release(spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS) -> Release:
+    return Release.load(spark, getattr(data_dir, "models", None) or data_dir, models)
+
+
+def saved_cleaner(spark: SparkSession, data_dir: str) -> Cleaner:
+    return Cleaner.load(spark, release_folder(spark, getattr(data_dir, "models", None) or data_dir))
+
+
+def stored_logs(spark: SparkSession, data_dir: str) -> dict[str, PredictionLog]:
+    if output := getattr(data_dir, "logs", None):
+        job = ScoringJob.under(spark, output)
+        return {model: job.log(model) for model in MODELS}
+    return {model: PredictionLog.in_tables(data_dir, model) for model in MODELS}
 
 
 def prediction_logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {model: tables.read(spark, data_dir, f"{model}_log") for model in MODELS}
+    columns = "message_id", "logged_at", "text", "prediction"
+    return {
+        model: log.read(spark).select(*columns)
+        for model, log in stored_logs(spark, data_dir).items()
+    }
 
 
 def phrase_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -17,3 +60,10 @@ def phrase_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 def phrase_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.examples(*phrase_tables(spark, data_dir))
+
+
+def class_count(spark: SparkSession, data_dir: str) -> int:
+    """The classes of the release that the caller has named, by default the three sentiments."""
+    if getattr(data_dir, "models", None):
+        return saved_release(spark, data_dir, ["logreg"]).classes
+    return len(SENTIMENTS)

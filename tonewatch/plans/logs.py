@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tonewatch.jobs import archive, reports
 from tonewatch.operators import agreement, log_health
-from tonewatch.operators.logs import MODELS, latest_rows, side_by_side
+from tonewatch.operators.logs import latest_rows, side_by_side
 from tonewatch.operators.messages import topic_sentiment
 from tonewatch.operators.ordering import top_rows
-from tonewatch.plans.inputs import prediction_logs
+from tonewatch.plans.inputs import prediction_logs, stored_logs
 from tonewatch.session import local_rows
 from tonewatch.sources import tables
 from tonewatch.sources.log_files import count_skipped, parse_log_lines
-from tonewatch.sources.prediction_logs import PredictionLog
 from tonewatch.storage import work_folder
 
 logger = logging.getLogger(__name__)
@@ -64,7 +63,7 @@ def disputed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's sentiment per day as the logistic regression logged it, with a weekly trend."""
-    predictions = latest_rows(tables.read(spark, data_dir, "logreg_log"))
+    predictions = latest_rows(prediction_logs(spark, data_dir)["logreg"])
     return topic_sentiment(predictions, tables.read(spark, data_dir, "messages"))
 
 
@@ -97,7 +96,7 @@ def compact_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_and_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the comparison and its word counts as CSV; return the counts, none without logs."""
-    logs = {model: PredictionLog.in_tables(data_dir, model) for model in MODELS}
+    logs = stored_logs(spark, data_dir)
     report = reports.report_on_logs(spark, logs, work_folder(spark, "report"))
     return report.word_counts if report else local_rows(spark, [], "word string, count bigint")
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.times import utc_day
-from tonewatch.models.release import Release
 from tonewatch.operators import corpus, diagnostics, evaluation
 from tonewatch.operators.logs import (
     MODELS,
@@ -15,7 +14,7 @@ from tonewatch.operators.logs import (
 )
 from tonewatch.operators.messages import once_each
 from tonewatch.operators.ordering import spread
-from tonewatch.plans.inputs import phrase_tables, prediction_logs
+from tonewatch.plans.inputs import class_count, phrase_tables, prediction_logs, saved_release
 from tonewatch.sources import tables
 
 
@@ -47,15 +46,18 @@ def f1_difference_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether one logged model really beats the other: a 95% interval for the difference in F1."""
     comparison = side_by_side(prediction_logs(spark, data_dir))
     labels = tables.read(spark, data_dir, "message_labels")
-    labelled = corpus.examples(comparison, labels, "message_id")
-    return evaluation.f1_difference_interval(labelled, *MODELS)
+    classes = class_count(spark, data_dir)
+    labelled = corpus.examples(comparison, labels, "message_id", classes)
+    return evaluation.f1_difference_interval(labelled, *MODELS, classes=classes)
 
 
 def project_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus scored by both saved models, narrowed to what an evaluation needs."""
     phrases, labels = phrase_tables(spark, data_dir)
-    scored = Release.load(spark, data_dir).score(spread(phrases)).drop("text")
-    return row_per_model(corpus.examples(scored, labels), MODELS, "item_id", "label")
+    release = saved_release(spark, data_dir)
+    scored = release.score(spread(phrases)).drop("text")
+    examples = corpus.examples(scored, labels, classes=release.classes)
+    return row_per_model(examples, MODELS, "item_id", "label")
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,24 +74,27 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty examples that the saved logistic regression gets wrong with most confidence. Many
     of them are mistaken labels."""
     phrases, labels = phrase_tables(spark, data_dir)
-    scored = Release.load(spark, data_dir, ["logreg"]).score(spread(phrases), probabilities=True)
+    release = saved_release(spark, data_dir, ["logreg"])
+    scored = release.score(spread(phrases), probabilities=True)
     predictions = confidence_per_model(scored, ["logreg"], "item_id")
-    return evaluation.worst_errors(corpus.counted_examples(predictions, labels), "item_id")
+    examples = corpus.counted_examples(predictions, labels, classes=release.classes)
+    return evaluation.worst_errors(examples, "item_id")
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each saved classifier is right on labelled messages, by how sure it is."""
     messages = once_each(tables.read(spark, data_dir, "messages"))
     labels = tables.read(spark, data_dir, "message_labels")
-    labelled = corpus.examples(messages, labels, "message_id")
-    scored = Release.load(spark, data_dir).score(labelled, probabilities=True)
+    release = saved_release(spark, data_dir)
+    labelled = corpus.examples(messages, labels, "message_id", release.classes)
+    scored = release.score(labelled, probabilities=True)
     return diagnostics.calibration(confidence_per_model(scored, MODELS, "label"), by=["model"])
 
 
 def influential_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty terms that push the archive's messages most towards each class of the saved
     logistic regression."""
-    release = Release.load(spark, data_dir, ["logreg"])
+    release = saved_release(spark, data_dir, ["logreg"])
     cleaned = release.cleaner.clean(once_each(tables.read(spark, data_dir, "messages")))
     weights = release.classifiers["logreg"].weights
     return diagnostics.influential_terms(cleaned, release.embedding.vectors, weights)
@@ -97,7 +102,7 @@ def influential_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how far the messages' vectors lie from the phrases', and how they move."""
-    release = Release.load(spark, data_dir, models=[])
+    release = saved_release(spark, data_dir, models=[])
     messages = once_each(tables.read(spark, data_dir, "messages"))
     return diagnostics.daily_drift(
         release.embed(messages).withColumn("day", utc_day("received_at")),
@@ -109,11 +114,13 @@ def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = latest_by_model(prediction_logs(spark, data_dir))
     labels = tables.read(spark, data_dir, "message_labels")
-    return corpus.examples(predictions, labels, "message_id")
+    return corpus.examples(predictions, labels, "message_id", class_count(spark, data_dir))
 
 
 def _corpus_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     # Scoring comes before the join, so that classes are shuffled instead of texts.
     phrases, labels = phrase_tables(spark, data_dir)
-    scored = Release.load(spark, data_dir).score(spread(phrases)).drop("text")
-    return row_per_model(corpus.counted_examples(scored, labels), MODELS, "label", "copies")
+    release = saved_release(spark, data_dir)
+    scored = release.score(spread(phrases)).drop("text")
+    examples = corpus.counted_examples(scored, labels, classes=release.classes)
+    return row_per_model(examples, MODELS, "label", "copies")

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from tonewatch.functions.labels import probability_columns
 from tonewatch.functions.times import utc_day
 from tonewatch.jobs import archive
-from tonewatch.models.release import Release
 from tonewatch.operators import agreement, messages
 from tonewatch.operators.logs import latest_rows
+from tonewatch.plans.inputs import prediction_logs, saved_release
 from tonewatch.sources import tables
 from tonewatch.storage import work_folder
 
 
 def word2vec_embed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's feature ``vector``, with how many ``terms`` it has and how many are known."""
-    release = Release.load(spark, data_dir, models=[])
+    release = saved_release(spark, data_dir, models=[])
     embedded = release.embed(messages.once_each(tables.read(spark, data_dir, "messages")))
     return embedded.select("message_id", F.size("terms").alias("terms"), "known_terms", "vector")
 
@@ -33,15 +33,15 @@ def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of the messages around each hashtag, by the saved logistic regression."""
     tagged = tables.read(spark, data_dir, "messages").where(F.col("text").contains("#"))
-    scored = Release.load(spark, data_dir, ["logreg"]).score(messages.once_each(tagged))
+    scored = saved_release(spark, data_dir, ["logreg"]).score(messages.once_each(tagged))
     return messages.hashtag_sentiment(scored, "logreg_class")
 
 
 def rescore_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the classes in the forest's log would change under the saved forest."""
-    logged = latest_rows(tables.read(spark, data_dir, "forest_log"))
+    logged = latest_rows(prediction_logs(spark, data_dir)["forest"])
     classes = (
-        Release.load(spark, data_dir, ["forest"])
+        saved_release(spark, data_dir, ["forest"])
         .score(logged)
         .withColumnsRenamed({"prediction": "old_class", "forest_class": "new_class"})
     )
@@ -51,7 +51,7 @@ def rescore_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both models' classes for the whole archive by day, then refresh the latest day, the one
     that may have grown in the meantime."""
-    release, path = Release.load(spark, data_dir), work_folder(spark, "scores")
+    release, path = saved_release(spark, data_dir), work_folder(spark, "scores")
     archived = tables.read(spark, data_dir, "messages")
     stored = archive.store_scores(archived, release, path)
     latest_day = archived.agg(utc_day(F.max("received_at"))).first()[0]
@@ -61,9 +61,9 @@ def score_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic regression's log, completed with scores for the messages that it missed."""
     return archive.backfill_log(
-        tables.read(spark, data_dir, "logreg_log"),
+        prediction_logs(spark, data_dir)["logreg"],
         tables.read(spark, data_dir, "messages"),
-        Release.load(spark, data_dir, ["logreg"]),
+        saved_release(spark, data_dir, ["logreg"]),
         "logreg",
         work_folder(spark, "backfilled"),
     )
@@ -71,6 +71,7 @@ def backfill_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predict(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     distinct = messages.once_each(tables.read(spark, data_dir, "messages"))
-    scored = Release.load(spark, data_dir, [model]).score(distinct, probabilities=True)
+    release = saved_release(spark, data_dir, [model])
+    scored = release.score(distinct, probabilities=True)
     prediction = F.col(f"{model}_class").alias("prediction")
-    return scored.select("message_id", prediction, *probability_columns(model))
+    return scored.select("message_id", prediction, *probability_columns(model, release.classes))

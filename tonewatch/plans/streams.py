@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonewatch.models.release import Release
-from tonewatch.operators.cleaning import Cleaner
-from tonewatch.sources import tables
+from tonewatch.plans.inputs import saved_cleaner, saved_release
 from tonewatch.storage import work_folder
 from tonewatch.streaming.job import UNTIL_DRAINED
 from tonewatch.streaming.monitors import DailyF1, HourlySentiment, TrendingWords
@@ -35,7 +33,7 @@ def stream_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stream while keeping the comparison and word counts current; return the counts."""
     job = LiveReport(spark, work_folder(spark, "live-report"))
     messages = table_stream(spark, data_dir, "messages")
-    job.start(messages, Release.load(spark, data_dir), UNTIL_DRAINED).awaitTermination()
+    job.start(messages, saved_release(spark, data_dir), UNTIL_DRAINED).awaitTermination()
     return job.word_counts()
 
 
@@ -43,8 +41,8 @@ def stream_daily_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both saved classifiers' weighted F1 on the stream's labelled messages, day by day."""
     job = DailyF1(spark, work_folder(spark, "daily-f1"))
     messages = table_stream(spark, data_dir, "messages")
-    labels = tables.read(spark, data_dir, "message_labels")
-    job.start(messages, labels, Release.load(spark, data_dir), UNTIL_DRAINED).awaitTermination()
+    labels = table_stream(spark, data_dir, "message_labels")
+    job.start(messages, labels, saved_release(spark, data_dir), UNTIL_DRAINED).awaitTermination()
     return job.read()
 
 
@@ -52,7 +50,7 @@ def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of each sentiment per topic and hour of sending."""
     job = HourlySentiment(spark, work_folder(spark, "hourly-sentiment"))
     messages = table_stream(spark, data_dir, "messages")
-    release = Release.load(spark, data_dir, ["logreg"])
+    release = saved_release(spark, data_dir, ["logreg"])
     job.start(messages, release, trigger=UNTIL_DRAINED).awaitTermination()
     return job.read()
 
@@ -61,7 +59,7 @@ def stream_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent content words of every sliding hour."""
     job = TrendingWords(spark, work_folder(spark, "trending"))
     messages = table_stream(spark, data_dir, "messages")
-    job.start(messages, Cleaner.load(spark, data_dir), UNTIL_DRAINED).awaitTermination()
+    job.start(messages, saved_cleaner(spark, data_dir), UNTIL_DRAINED).awaitTermination()
     return job.read()
 
 
@@ -71,7 +69,7 @@ def _score(
     job = ScoringJob(spark, work_folder(spark, "scoring"))
     job.start(
         table_stream(spark, data_dir, "messages"),
-        Release.load(spark, data_dir, models),
+        saved_release(spark, data_dir, models),
         UNTIL_DRAINED,
         drop_redeliveries=drop_redeliveries,
     ).awaitTermination()

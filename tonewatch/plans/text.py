@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions import text
-from tonewatch.operators.cleaning import Cleaner
+from tonewatch.plans.inputs import prediction_logs, saved_cleaner
 from tonewatch.sources import tables
 
 
@@ -22,7 +22,7 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's tokens less the stop words, and how many were ``removed``."""
-    stop_words = Cleaner.load(spark, data_dir).stop_words
+    stop_words = saved_cleaner(spark, data_dir).stop_words
     return (
         tokenize(spark, data_dir)
         .withColumn("terms", text.drop_stop_words("tokens", stop_words))
@@ -32,18 +32,18 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every phrase with the ``tokens`` and ``terms`` that training and scoring make of it."""
-    return Cleaner.load(spark, data_dir).clean(tables.read(spark, data_dir, "phrases"))
+    return saved_cleaner(spark, data_dir).clean(tables.read(spark, data_dir, "phrases"))
 
 
 def preprocess_text_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's terms under the cleaning for any script, which also keeps negations."""
-    cleaner = Cleaner.load(spark, data_dir).for_any_script()
+    cleaner = saved_cleaner(spark, data_dir).for_any_script()
     messages = tables.read(spark, data_dir, "messages")
     return messages.select("message_id", cleaner.terms().alias("terms"))
 
 
 def explode_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each piece of each logged text, with its ``position`` from 0."""
-    log = tables.read(spark, data_dir, "logreg_log")
+    log = prediction_logs(spark, data_dir)["logreg"]
     pieces = F.posexplode(text.pieces("text")).alias("position", "word")
     return log.select("message_id", "logged_at", pieces)

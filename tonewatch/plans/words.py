@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.models.embedding import Embedding
-from tonewatch.models.release import Release
 from tonewatch.operators import vocabulary, words
-from tonewatch.operators.cleaning import Cleaner
 from tonewatch.operators.logs import latest_by_model
 from tonewatch.operators.messages import once_each
-from tonewatch.plans.inputs import prediction_logs
+from tonewatch.operators.neighbours import nearest_words
+from tonewatch.plans.inputs import prediction_logs, saved_cleaner, saved_release
 from tonewatch.sources import tables
 
 
@@ -25,7 +24,7 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """For both logged models, the ten most frequent content words of each predicted class."""
     predictions = latest_by_model(prediction_logs(spark, data_dir))
-    return words.top_words_by_class(predictions, Cleaner.load(spark, data_dir))
+    return words.top_words_by_class(predictions, saved_cleaner(spark, data_dir))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +41,18 @@ def vocabulary_by_min_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large an embedding of all phrases and messages would be under each minimum count."""
     messages = once_each(tables.read(spark, data_dir, "messages"))
     texts = tables.read(spark, data_dir, "phrases").select("text").union(messages.select("text"))
-    counts = vocabulary.term_counts(texts, Cleaner.load(spark, data_dir).terms())
+    counts = vocabulary.term_counts(texts, saved_cleaner(spark, data_dir).terms())
     return vocabulary.vocabulary_sizes(counts)
 
 
+def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's ten nearest in the saved embedding by cosine, to see what it has learned."""
+    return nearest_words(saved_release(spark, data_dir, models=[]).embedding.vectors)
+
+
 def embedding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how much of the incoming text the saved embedding does not know."""
-    release = Release.load(spark, data_dir, models=[])
+    release = saved_release(spark, data_dir, models=[])
     messages = tables.read(spark, data_dir, "messages")
     return vocabulary.daily_coverage(messages, release.cleaner, release.embedding.words)
 
@@ -57,6 +61,6 @@ def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most widespread terms of the archive that the saved embedding lacks."""
     return vocabulary.unknown_terms(
         tables.read(spark, data_dir, "messages"),
-        Cleaner.load(spark, data_dir),
+        saved_cleaner(spark, data_dir),
         tables.read(spark, data_dir, Embedding.TABLE),
     )

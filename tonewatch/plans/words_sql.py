@@ -28,6 +28,29 @@ QUALIFY rank <= 10"""
 
 _ALL_TEXTS = f"(SELECT text FROM phrases UNION ALL SELECT text FROM {MESSAGES_ONCE})"
 
+NEAREST_WORDS = """
+WITH usable AS (
+    SELECT word, vector::DOUBLE[] AS v FROM word_vectors
+    WHERE len(list_filter(vector, lambda x: x <> 0)) > 0
+),
+units AS (
+    SELECT word, list_transform(v, lambda x: x / length)::DOUBLE[50] AS v
+    FROM (SELECT *, sqrt(list_dot_product(v, v)) AS length FROM usable)
+),
+nearest AS (
+    SELECT word,
+        min_by({'neighbour': neighbour, 'cosine': cosine}, (-round(cosine, 9), neighbour), 10)
+            AS found
+    FROM (
+        SELECT a.word, b.word AS neighbour, array_dot_product(a.v, b.v) AS cosine
+        FROM units a JOIN units b ON a.word <> b.word
+    )
+    GROUP BY word
+)
+SELECT word, generate_subscripts(found, 1)::INT AS rank, unnest(found, recursive := true)
+FROM nearest
+"""
+
 VOCABULARY_SIZES = f"""
 WITH counts AS (
     SELECT count(*) AS n FROM (SELECT unnest(terms) AS term FROM {with_terms(_ALL_TEXTS)})
