@@ -28,9 +28,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
-def packed(rows: DataFrame, *names: str) -> DataFrame:
-    """The named columns, beside a struct ``row`` of all columns in which no name can clash."""
-    return rows.select(F.struct(*map(column, rows.columns)).alias("row"), *map(column, names))
+def packed(rows: DataFrame, **beside: Column) -> DataFrame:
+    """A struct ``row`` of all columns, in which no name can clash, and the given columns beside
+    it."""
+    row = F.struct(*map(column, rows.columns)).alias("row")
+    return rows.select(row, *(value.alias(name) for name, value in beside.items()))
 
 
 def carried(keep: Sequence[str], added: Sequence[str]) -> list[str]:

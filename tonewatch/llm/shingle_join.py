@@ -34,6 +34,7 @@ from tonewatch.llm.batches import (
     map_rows,
     offsets_of,
     owners,
+    packed,
     ranges,
     run_bounds,
     scramble,
@@ -127,24 +128,19 @@ def drop_near_duplicates(
     Texts without words link with nothing, so they all stay. Ids need not be unique or given: of the
     rows that share one id and one class a single one stays, and null sorts last.
     """
-    identity = F.xxhash64(column(id_col), text_of(text_col))
+    text = text_of(text_col)
     # Among equal ids the text decides, so a row is known by the hash of both.
-    rows = documents.select(
-        F.struct(*map(column, documents.columns)).alias("row"),
-        identity.alias("key"),
-        column(id_col).alias("id"),
-        text_of(text_col).alias("text"),
-    )
+    rows = packed(documents, key=F.xxhash64(column(id_col), text), id=column(id_col), text=text)
     found = jaccard_classes(rows, ngram_words, threshold, "key", "text")
     linked = found.where(F.col("n_links") > 0).select(F.col("doc_id").alias("key"), "component_id")
     linked = materialize(linked.distinct(), "linked-documents")
     marked = rows.drop("text").join(broadcast_if_few(linked), "key", "left")
     order = F.struct(F.col("id").isNull(), "id", "key")
-    firsts = marked.where(F.col("component_id").isNotNull()).groupBy("component_id")
-    alone = marked.where(F.col("component_id").isNull()).select("row")
-    return alone.union(
-        firsts.agg(F.min_by("row", order).alias("row")).select("row")
-    ).select("row.*")
+    is_alone = F.col("component_id").isNull()
+    firsts = (
+        marked.where(~is_alone).groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    )
+    return marked.where(is_alone).select("row").union(firsts.select("row")).select("row.*")
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,7 @@ from tonewatch.llm.batches import (
     map_rows,
     offsets_of,
     owners,
+    packed,
     slices,
     text_of,
     to_lists,
@@ -69,8 +70,9 @@ class ToxicityModel:
     ) -> Self:
         """Learn from the texts of at most ``max_examples`` labelled ids, drawn by their hash.
 
-        Labels other than 0 and 1 and null ids are ignored. A text counts once however often it is
-        repeated, as toxic if most of its labels say so. Without any example the defaults stand.
+        Labels other than 0 and 1 and null ids are ignored, and an id with several texts gives the
+        first in sort order. A text counts once however many ids have it, as toxic if most of its
+        labels say so. Without any example the defaults stand.
         """
         drawn = (
             labels.select(
@@ -80,19 +82,20 @@ class ToxicityModel:
             .orderBy(F.xxhash64("id"), "id", "toxic")
             .limit(max_examples)
         )
-        examples = (
-            documents.select(
-                column(id_col).alias("id"), F.make_valid_utf8(text_of(text_col)).alias("text")
-            )
+        labelled = (
+            documents.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
             .join(F.broadcast(drawn), "id")
-            .groupBy(F.xxhash64("text").alias("example"))
-            .agg(F.first("text").alias("text"), (F.avg("toxic") > 0.5).alias("toxic"))
-            .orderBy("example")
-            .limit(max_examples)
-            .repartition("example")
+            .groupBy("id")
+            .agg(F.make_valid_utf8(F.min("text")).alias("text"), F.avg("toxic").alias("toxic"))
         )
         with Scratch(documents.sparkSession, "toxicity") as scratch:
-            examples = scratch.store(examples, "examples")
+            labelled = scratch.store(labelled, "labelled")
+            firsts = labelled.groupBy(F.xxhash64("text").alias("example")).agg(
+                F.min("id").alias("id"), (F.avg("toxic") > 0.5).alias("toxic")
+            )
+            examples = labelled.drop("toxic").join(
+                F.broadcast(scratch.store(firsts, "firsts")), "id"
+            )
             statistics = scratch.store(_term_statistics(examples), "term-statistics")
             terms = _choose_terms(examples, statistics)
             model = cls(terms, _innocent_words(statistics, terms))
@@ -135,9 +138,7 @@ class ToxicityModel:
 
     def drop_toxic(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
         """The rows that :meth:`score` does not predict to be toxic, with all their columns."""
-        rows = documents.select(
-            F.struct(*map(column, documents.columns)).alias("row"), text_of(text_col).alias("text")
-        )
+        rows = packed(documents, text=text_of(text_col))
         return self.score(rows, keep=["row"]).where(F.col("predicted") == 0).select("row.*")
 
     def _calibrate(self, examples: DataFrame) -> tuple[float, ...]:
@@ -203,7 +204,8 @@ def _term_statistics(examples: DataFrame) -> DataFrame:
         for part in slices(batches, "text"):
             names, rows, terms, shares = _possible_terms(tokenize(part["text"]))
             toxic = part["toxic"].to_numpy(zero_copy_only=False)[rows]
-            parts = toxic, ~toxic, _explained(shares) * toxic, _explained(shares) * ~toxic
+            explained = _explained(shares)
+            parts = toxic, ~toxic, explained * toxic, explained * ~toxic
             yield [names, *(np.bincount(terms, values, len(names)) for values in parts)]
 
     sums = ("toxic_texts", "clean_texts", "toxic_mass", "clean_mass")
