@@ -31,7 +31,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Every row stays. A null text becomes the empty one, as does a text that loses all its lines.
     """
-    cleaned = line_dedup.drop_repeated_lines(packed(docs, "text"), keep=["row"])
+    cleaned = line_dedup.drop_repeated_lines(packed(docs, text=F.col("text")), keep=["row"])
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return cleaned.select(
         *(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns)
@@ -52,10 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The mix has about as many words as its input, and holds no row more than three times. Texts
     without words are left out, and null is a source of its own.
     """
-    mixed = mixing.mix_sources(
-        packed(docs, "doc_id", "source", "text"), SOURCE_WEIGHTS, keep=["row"]
-    )
-    return mixing.whole_copies(mixed).select("row.*")
+    return mixing.draw_documents(docs, SOURCE_WEIGHTS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -61,8 +61,9 @@ def test_each_source_gets_its_target_and_reruns_agree(spark):
 
 def test_whole_copies_of_named_sources(spark):
     docs = documents(spark, [(1, prose(1, 32), "a"), (2, prose(2, 32), "b"), (3, None, "a")])
-    copies = mixing.whole_copies(mixing.mix_sources(docs, {"a": 1}))
-    assert [(row.doc_id, row.taken) for row in copies.collect()] == [(1, 32), (1, 32)]
+    first = docs.where("doc_id = 1").first()
+    assert mixing.draw_documents(docs, {"a": 1}).collect() == [first] * 2
+    assert mixing.draw_documents(docs.union(docs), {"a": 1}).collect() == [first] * 4
 
 
 def test_no_documents_and_bad_weights(spark):

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewatch.llm.batches import carried, column, map_groups, text_of
+from tonewatch.llm.batches import carried, column, map_groups, packed, text_of
+from tonewatch.llm.bounded import broadcast_if_few
 from tonewatch.session import local_rows
 from tonewatch.storage import materialize
 
@@ -94,10 +95,36 @@ def mix_sources(
     )
 
 
-def whole_copies(mixed: DataFrame) -> DataFrame:
-    """Each row of a mix as often as it is taken, a part of a copy rounded to the nearest whole."""
-    copies = F.expr("(2 * taken + size) div greatest(2 * size, 1)").cast("int")
-    return mixed.withColumn("taken", F.explode(F.array_repeat("size", copies)))
+def draw_documents(
+    documents: DataFrame,
+    weights: Weights,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+    text_col: str = "text",
+    **options: float,
+) -> DataFrame:
+    """The rows of a mix with all their columns, each as often as :func:`mix_sources` takes it.
+
+    Texts stay whole, so a part of a copy is rounded to the nearest whole one. Rows that agree in
+    id, source and text share their copies evenly. Only hashes and sizes are stored on the way.
+    """
+    identity = F.xxhash64(column(id_col), column(source_col), text_of(text_col))
+    parts = column(source_col).alias("source"), column(text_col).alias("text")
+    mixed = mix_sources(
+        documents.select(identity.alias("key"), *parts),
+        weights,
+        id_col="key",
+        keep=["key"],
+        **options,
+    )
+    copies = (
+        mixed.groupBy("key")
+        .agg(F.expr("(2 * sum(taken) + sum(size)) div greatest(2 * sum(size), 1)").alias("copies"))
+        .where(F.col("copies") > 0)
+    )
+    copies = broadcast_if_few(materialize(copies, "copies"))
+    drawn = packed(documents, key=identity).join(copies, "key")
+    return drawn.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def repeating_weights(*pattern: float) -> Weights:
