@@ -121,8 +121,7 @@ def _cut_runs(runs: DataFrame, splitters: list[str]) -> DataFrame:
 
 
 def _range_starts(totals: list[tuple], splitters: list[str]) -> dict[int, tuple[int, str, int]]:
-    """For each range: its first position, the URL at which it starts, and that URL's earlier
-    captures."""
+    """For each range: its first position, the URL it starts at, and that URL's earlier captures."""
     starts, position, earlier = {}, 0, Counter()
     for number, captures, continued in totals:
         url_key = _url_key(splitters[number - 1]) if number else ""
@@ -143,7 +142,6 @@ def _merge(pieces: pa.Table, first_position: int, first_url_key: str, earlier: i
 
     url_keys = captures.field("url_key").to_numpy(zero_copy_only=False)
     bounds, places = run_bounds(url_keys), np.arange(len(order))
-    numbers = places - np.repeat(bounds[:-1], np.diff(bounds)) + 1 + earlier * (
-        url_keys == first_url_key
-    )
+    numbers = places - np.repeat(bounds[:-1], np.diff(bounds)) + 1
+    numbers[url_keys == first_url_key] += earlier
     return [first_position + places, numbers, *captures.flatten()]

@@ -60,7 +60,7 @@ SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice shall be included",
     "isc_named": f"{_GRANTED} isc",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any",
     "bsd_3_named": f"{_GRANTED} (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
     "bsd_2_named": f"{_GRANTED} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
@@ -74,7 +74,7 @@ SENTENCES = {
     "gpl_3_grant": f"{_GNU} gpl{_FSF} 3(?:.0)?",
     "gpl_2_grant": f"{_GNU} gpl{_FSF} 2(?:.0)?",
     "any_later_version": f"[al]?gpl{_FSF} [23](?:.[01])?(?:\\+|(?: of the license)? {_LATER})",
-    "mpl_grant": f"(?:{_GRANTED}|subject to the terms of the) (?:mozilla public license|mpl) 2(?:.0)?",
+    "mpl_grant": f"(?:{_GRANTED}|subject to the terms of the) (?:mozilla public license|mpl) 2.0",
     "epl_grant": f"{_GRANTED} (?:eclipse public license|epl) 2(?:.0)?",
     "cc_by_nc_nd": f"{_GRANTED} cc by nc nd 4.0",
     "cc_by_nc_sa": f"{_GRANTED} cc by nc sa 4.0",
@@ -84,7 +84,7 @@ SENTENCES = {
     "cc_by_sa_3": f"{_GRANTED} cc by sa 3.0",
     "cc_by": f"{_GRANTED} cc by 4.0",
     "cc_zero": f"{_GRANTED} (?:cc )?(?:cc0|zero)",
-    "unlicense": f"free and unencumbered software released into the public domain|{_GRANTED} unlicense",
+    "unlicense": f"unencumbered software released into the public domain|{_GRANTED} unlicense",
     "public_domain": "(?<!not )(?:dedicated to|placed in(?:to)?|is in) the public domain",
     "no_warranty": "is provided as is without warranty|as is and any express or implied warranties",
 }

@@ -83,10 +83,9 @@ def score_texts(
         tokens, types = tokens + ends, types + (ends > 0)
 
         weights = prior_weights(model)
+        prior_uses = PRIOR_PIECES * np.exp(weights)
         for _ in range(em_steps if ends else 0):
-            uses = _expected_counts(learned, trie, weights) + PRIOR_PIECES * np.exp(
-                prior_weights(model)
-            )
+            uses = _expected_counts(learned, trie, weights) + prior_uses
             uses[model.end_id] += ends
             weights = _normalized_logs(uses)
 
@@ -107,6 +106,7 @@ def score_texts(
         )
         n_tokens = F.col("n_words") + 1
         base = F.col("base") + F.col("rare_base") + math.log10(ends + 1)
+        score = F.col("score") + F.col("rare_score") + weights[model.end_id] / math.log(10)
         result = (
             partial.drop("rare")
             .join(rest, "row", "left")
@@ -117,9 +117,7 @@ def score_texts(
                 (F.col("known") + F.col("rare_known") + int(ends > 0)).alias("n_known"),
                 F.lit(tokens).cast("long").alias("train_tokens"),
                 (base - n_tokens * math.log10(tokens + types + 1)).alias("base_score"),
-                (
-                    F.col("score") + F.col("rare_score") + weights[model.end_id] / math.log(10)
-                ).alias("score"),
+                score.alias("score"),
             )
         )
         return materialize(result, "lm-scores")
@@ -157,10 +155,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
         for part in slices(batches, "text"):
             words = split_words(pc.ascii_lower(part["text"]))
             learns = part["learns"].to_numpy(zero_copy_only=False)[owners(words.offsets)]
-            seen, learned = (
-                np.bincount(c, minlength=len(words.distinct))
-                for c in (words.codes, words.codes[learns])
-            )
+            seen = np.bincount(words.codes, minlength=len(words.distinct))
+            learned = np.bincount(words.codes[learns], minlength=len(words.distinct))
             tables.append(pa.table({"word": words.distinct, "seen": seen, "learned": learned}))
             if len(tables) == SLICES_PER_COUNT:
                 yield merged(tables)

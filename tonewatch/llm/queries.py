@@ -75,8 +75,7 @@ def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document as SentencePiece ids and as decoded from them, and the bytes that they
-    cover."""
+    """Each document as SentencePiece ids and as decoded from them, and the bytes they cover."""
     documents = read(spark, data_dir, "documents")
     encoded = piece_encoding.encode(documents, PieceModel.load(), round_trip=True)
     return encoded.select(

@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,9 +52,12 @@ MAX_FREQUENT_NGRAMS = 500_000
 POSTINGS_PER_BUCKET = 250_000
 TEXTS_PER_TILE = 1_000
 NGRAMS_PER_TILE = 500_000
-# A prefix is longer than it must be by one part in this many, which lets chance overlaps be
-# ignored.
+# A prefix is longer than it must be by one part in so many, so chance overlaps can be ignored.
 SPARE_PART = 20
+# A bitmap over these low bits spares most n-grams the search among the frequent ones.
+LOW_BITS = 2**24 - 1
+# A column is multiplied densely if its pairs fill one in so many cells of the product.
+FULL_COLUMN = 256
 # The entries of a matrix, or the pairs of entries, that one step of a product works on.
 STEP_ENTRIES = 2**21
 
@@ -88,10 +92,8 @@ def jaccard_classes(
     )
     with Scratch(documents.sparkSession, "jaccard") as scratch:
         rows = scratch.store(_survey(texts, rule), "survey")
-        nodes = rows.where(F.col("size") > 0).groupBy("node", "size", "needed")
-        nodes = scratch.store(
-            nodes.agg(F.count("*").alias("copies"), F.min("id").alias("first_id")), "nodes"
-        )
+        nodes = tiles.count_copies(rows.where(F.col("size") > 0), "size", "needed")
+        nodes = scratch.store(nodes, "nodes")
         total = nodes.agg(F.sum("size")).first()[0] or 0
         buckets = rule.prefix(total) // POSTINGS_PER_BUCKET + 1
 
@@ -103,14 +105,13 @@ def jaccard_classes(
             .groupBy("node", "copies", "first_id")
             .agg(F.collect_list(F.struct("block", "tiles")).alias("blocks"))
         )
-        found = tiles.link_tiles(
-            _with_sets(texts, scratch.store(candidates, "candidates"), rule), rule.links
-        )
+        candidates = scratch.store(candidates, "candidates")
+        found = tiles.link_tiles(_with_sets(texts, candidates, rule), rule.links)
         result = tiles.classes(rows.select("id", "node", "size"), nodes, found, scratch).select(
             F.col("id").alias("doc_id"),
             F.col("size").alias("n_shingles"),
             "component_id",
-            "n_links"
+            "n_links",
         )
         return materialize(result, "jaccard-classes")
 
@@ -122,8 +123,7 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row of each class of :func:`jaccard_classes`, that with the smallest id, with all
-    columns.
+    """The row with the smallest id of each class of :func:`jaccard_classes`, with all columns.
 
     Texts without words link with nothing, so they all stay. Ids need not be unique or given: of the
     rows that share one id and one class a single one stays, and null sorts last.
@@ -208,7 +208,7 @@ def overlap_counts(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray,
     in_a = np.flatnonzero(b.keys[at] == a.keys)
     in_b = at[in_a]
     pairs = a.lengths[in_a] * b.lengths[in_b]
-    is_full = pairs * 256 >= counts.size
+    is_full = pairs * FULL_COLUMN >= counts.size
 
     full, width = np.flatnonzero(is_full), max(1, STEP_ENTRIES // max(shape))
     for start in range(0, len(full), width):
@@ -256,8 +256,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _survey(texts: DataFrame, rule: _Rule) -> DataFrame:
-    """Each row's size, and the n-grams that several texts of its slice hold, on one of their
-    rows."""
+    """Each row's size. N-grams that several texts of a slice hold are listed on one such row."""
 
     def survey(text: pa.Array, node: pa.Array) -> tuple:
         sets, nodes = rule.sets(text), node.to_numpy()
@@ -275,20 +274,25 @@ def _survey(texts: DataFrame, rule: _Rule) -> DataFrame:
     return map_rows(texts, [F.col("text"), F.col("node")], lambda: survey, schema, ["id", "node"])
 
 
-def _frequent_ngrams(
-    rows: DataFrame, scratch: Scratch
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class _Frequent(NamedTuple):
     """The sorted hashes of the n-grams seen most, how often each was seen, and its block."""
+
+    ngrams: np.ndarray
+    counts: np.ndarray
+    blocks: np.ndarray
+
+
+def _frequent_ngrams(rows: DataFrame, scratch: Scratch) -> _Frequent:
     counts = (
         rows.select("node", F.inline(F.arrays_zip("ngram", "texts")))
         .groupBy("ngram")
         .agg(F.sum("texts").alias("texts"), F.min("node").alias("block"))
     )
     frequent = most_frequent(scratch.store(counts, "repeated"), "texts", MAX_FREQUENT_NGRAMS)
-    return tuple(values.to_numpy() for values in frequent.sort_by("ngram").columns)
+    return _Frequent(*(values.to_numpy() for values in frequent.sort_by("ngram").columns))
 
 
-def _shared_columns(texts: DataFrame, rule: _Rule, frequent: tuple, buckets: int) -> DataFrame:
+def _shared_columns(texts: DataFrame, rule: _Rule, frequent: _Frequent, buckets: int) -> DataFrame:
     """``node``, ``block`` and ``columns``: how many of a prefix's shared n-grams lead to a block.
 
     The block of a frequent n-gram is already known, so none is gathered in one place. The others
@@ -298,22 +302,21 @@ def _shared_columns(texts: DataFrame, rule: _Rule, frequent: tuple, buckets: int
 
     def post(batches: Batches) -> Iterator[tuple]:
         common, counts, blocks = shared.value
-        may_be_common = np.zeros(2**24, bool)
-        may_be_common[common & 0xFFFFFF] = True
+        may_be_common = np.zeros(LOW_BITS + 1, bool)
+        may_be_common[common & LOW_BITS] = True
         for part in slices(batches, "text"):
             nodes, firsts = np.unique(part["node"].to_numpy(), return_index=True)
             sets = rule.sets(part["text"].take(firsts))
             offsets, ngrams = offsets_of([len(s) for s in sets]), np.concatenate(sets)
-            hits = np.flatnonzero(may_be_common[ngrams & 0xFFFFFF])
+            hits = np.flatnonzero(may_be_common[ngrams & LOW_BITS])
             entries = np.minimum(np.searchsorted(common, ngrams[hits]), len(common) - 1)
             hits, entries = (values[common[entries] == ngrams[hits]] for values in (hits, entries))
             rare, usual = _prefixes(offsets, hits, counts[entries], rule)
             node_of = nodes[owners(offsets)]
 
             # Negative buckets hold blocks rather than n-grams. Any task can count those.
-            bucket = np.concatenate(
-                [ngrams[rare] % buckets, np.full(len(usual), -1 - (nodes[0] & 0xFFFFFF))]
-            )
+            anywhere = np.full(len(usual), -1 - (nodes[0] & LOW_BITS))
+            bucket = np.concatenate([ngrams[rare] % buckets, anywhere])
             keys = np.concatenate([ngrams[rare], blocks[entries[usual]]])
             order = np.argsort(bucket, kind="stable")
             bounds = run_bounds(bucket[order])
@@ -333,23 +336,21 @@ def _shared_columns(texts: DataFrame, rule: _Rule, frequent: tuple, buckets: int
                 lowest, highest = (f.reduceat(nodes, bounds[:-1]) for f in (np.minimum, np.maximum))
                 is_shared = np.repeat(lowest < highest, np.diff(bounds))
                 keys, nodes = np.repeat(lowest, np.diff(bounds))[is_shared], nodes[is_shared]
-            pairs = pa.table({"node": nodes, "block": keys}).group_by(
-                ["node", "block"], use_threads=False
-            )
-            yield [
-                values.combine_chunks() for values in pairs.aggregate([([], "count_all")]).columns
-            ]
+            pairs = pa.table({"node": nodes, "block": keys})
+            counted = pairs.group_by(["node", "block"], use_threads=False)
+            columns = counted.aggregate([([], "count_all")]).columns
+            yield [values.combine_chunks() for values in columns]
 
-    postings = map_batches(
-        texts.drop("id"), post, "bucket long, keys array<long>, nodes array<long>"
-    )
+    packing = "bucket long, keys array<long>, nodes array<long>"
+    postings = map_batches(texts.drop("id"), post, packing)
     return map_groups(postings, "bucket", name_columns, "node long, block long, columns long")
 
 
 def _prefixes(offsets: np.ndarray, hits: np.ndarray, counts: np.ndarray, rule: _Rule):
-    """Which n-grams of some sets are in their prefixes, when those at ``hits`` are frequent and
-    come last by their ``counts``. Gives positions in the sets for the rest, and in ``hits`` for
-    those."""
+    """The prefixes of some sets whose n-grams at ``hits`` are frequent, and so come last by count.
+
+    Gives the positions of the rare n-grams in the sets, and those of the frequent ones in ``hits``.
+    """
     wanted = np.array([rule.prefix(size) for size in np.diff(offsets).tolist()])
     hit_offsets = np.searchsorted(hits, offsets)
     rare_offsets = offsets - hit_offsets

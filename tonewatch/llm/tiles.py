@@ -63,11 +63,17 @@ def link_tiles(members: DataFrame, compare: Compare) -> DataFrame:
     return map_groups(tasks, "task", link, "node long, links long, root long")
 
 
+def count_copies(rows: DataFrame, *by: str, **figures: Column) -> DataFrame:
+    """Fold rows of ``id`` and ``node`` into their nodes, with ``copies`` and ``first_id``."""
+    figures = {"copies": F.count("*"), "first_id": F.min("id"), **figures}
+    return rows.groupBy("node", *by).agg(*(value.alias(name) for name, value in figures.items()))
+
+
 def classes(rows: DataFrame, nodes: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to rows of ``id`` and ``node``.
 
-    ``nodes`` has ``node``, ``copies`` and ``first_id`` for all that can link, and ``found`` is the
-    result of :func:`link_tiles`. The copies of a node are linked with each other.
+    ``nodes`` is the result of :func:`count_copies` for all rows that can link, and ``found`` that
+    of :func:`link_tiles`. The copies of a node are linked with each other.
     """
     found = scratch.store(found, "links")
     roots = component_roots(found.select("node", "root"), scratch)
@@ -106,9 +112,8 @@ def _link_two_tiles(group: pa.Table, compare: Compare) -> np.ndarray:
         linked = compare(group.take(left), group.take(right))
     first, second = np.nonzero(linked)
     first, second = left[first], right[second]
-    links = np.bincount(first, copies[second], len(nodes)) + np.bincount(
-        second, copies[first], len(nodes)
-    )
+    links = np.bincount(first, copies[second], len(nodes))
+    links += np.bincount(second, copies[first], len(nodes))
 
     order = np.argsort(nodes)
     rank = np.argsort(order)

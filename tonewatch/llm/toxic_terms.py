@@ -15,8 +15,7 @@ INSULTS = (
     "asshole bastard bitch clown cretin dickhead disgusting dumbass fucker fucking idiot imbecile "
     "loser moron pathetic scum scumbag shithead stupid trash worthless"
 ).split()
-# Words that say that what follows is reported or only mentioned, in English, German, French,
-# Spanish.
+# Words for reporting or mentioning what follows, in English, German, French and Spanish.
 REPORTING = (
     "called calling calls insult quote quoted said says slur term word words wrote "
     "nannte sagte wort appelé dit mot dijo llamó palabra"
@@ -31,13 +30,9 @@ PUNCTUATION = ".!?*#%&-_…¡¿" + OPENING_QUOTES + CLOSING_QUOTES
 QUOTE_WINDOW, CUE_WINDOW, PASSAGE_WORDS = 12, 4, 50
 WEIGHT_PER_EDIT, QUOTED_WEIGHT, REPORTED_WEIGHT, ADDRESSED_WEIGHT = 0.6, 0.15, 0.4, 2.0
 
-_FOLDED_BYTES = np.frombuffer(
-    bytes.maketrans(
-        (",;:/|()[]{}<>" + "".join(LOOKALIKES)).encode(),
-        (" " * 13 + "".join(LOOKALIKES.values())).encode()
-    ),
-    np.uint8,
-)
+# Look-alikes become letters, and signs that join two words become spaces.
+_FOLDS = LOOKALIKES | dict.fromkeys(",;:/|()[]{}<>", " ")
+_FOLDED_BYTES = np.array([ord(_FOLDS.get(chr(byte), chr(byte))) for byte in range(256)], np.uint8)
 
 
 class Tokens(NamedTuple):
@@ -78,10 +73,8 @@ class TermFinder:
         misspelled = np.flatnonzero((terms >= 0) & (edits > 0))
         terms[misspelled[_mask(pc.is_in(tokens.words.take(misspelled), self._innocent))]] = -1
         positions = np.flatnonzero((terms >= 0)[tokens.codes])
-        rows, codes = (
-            np.searchsorted(tokens.offsets, positions, "right") - 1,
-            tokens.codes[positions],
-        )
+        rows = np.searchsorted(tokens.offsets, positions, "right") - 1
+        codes = tokens.codes[positions]
 
         context = _Context(tokens, rows, positions)
         is_quoted, is_reported = context.is_quoted(), context.has_cue(REPORTING, after=0)
@@ -89,7 +82,7 @@ class TermFinder:
         stance = np.select(
             [is_quoted, is_reported, is_addressed],
             [QUOTED_WEIGHT, REPORTED_WEIGHT, ADDRESSED_WEIGHT],
-            1.0
+            1.0,
         )
         weights = stance * WEIGHT_PER_EDIT ** edits[codes]
         return Hits(rows, positions, terms[codes], weights, is_quoted | is_reported)
@@ -123,8 +116,7 @@ class _Context:
         return self._around(is_cue, np.arange(-CUE_WINDOW, after + 1)).any(axis=1)
 
     def is_quoted(self) -> np.ndarray:
-        """A quotation opens at or shortly before the hit, and first closes at or shortly after
-        it."""
+        """Whether a quotation opens shortly before the hit and stays open until shortly after."""
         written, steps = self._tokens.written, np.arange(QUOTE_WINDOW + 1)
         opens = _changes(written, pc.utf8_ltrim(written, OPENING_QUOTES))
         ends = pc.utf8_rtrim(written, ".!?")

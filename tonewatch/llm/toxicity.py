@@ -125,12 +125,8 @@ class ToxicityModel:
                 used = np.unique(np.column_stack([hits.rows, hits.terms])[~hits.is_quoted], axis=0)
                 offsets = offsets_of(np.bincount(used[:, 0], minlength=len(texts)))
                 quoted = np.bincount(hits.rows[hits.is_quoted], minlength=len(texts))
-                return (
-                    score,
-                    (score >= 0.5).astype(np.int32),
-                    to_lists(offsets, names.take(used[:, 1])),
-                    quoted,
-                )
+                found = to_lists(offsets, names.take(used[:, 1]))
+                return score, (score >= 0.5).astype(np.int32), found, quoted
 
             return judge
 
@@ -176,8 +172,7 @@ def _explained(shares: np.ndarray) -> np.ndarray:
 
 
 def _possible_terms(tokens: Tokens) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The words and stems of some texts; and row, term and share of the text for each that
-    occurs."""
+    """The words and stems of some texts, and the row, term and share of each occurring one."""
     words, lengths = tokens.words, pc.utf8_length(tokens.words).to_numpy()
     is_word = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & (lengths <= MAX_TERM_LENGTH)
     forms = [pc.if_else(is_word & (lengths > 2), words, None)]
@@ -189,12 +184,8 @@ def _possible_terms(tokens: Tokens) -> tuple[pa.Array, np.ndarray, np.ndarray, n
     cells = (owners(tokens.offsets) * len(encoded.dictionary) + terms)[terms >= 0]
     cells, counts = np.unique(cells, return_counts=True)
     rows, terms = np.divmod(cells, max(len(encoded.dictionary), 1))
-    return (
-        encoded.dictionary,
-        rows,
-        terms,
-        counts / np.maximum(np.diff(tokens.offsets), PASSAGE_WORDS)[rows],
-    )
+    text_lengths = np.maximum(np.diff(tokens.offsets), PASSAGE_WORDS)
+    return encoded.dictionary, rows, terms, counts / text_lengths[rows]
 
 
 def _term_statistics(examples: DataFrame) -> DataFrame:
@@ -286,7 +277,5 @@ def _innocent_words(statistics: DataFrame, terms: Sequence[str]) -> tuple[str, .
     found = map_batches(
         words.select("term", "clean_texts"), near_misses, "term string, texts double"
     )
-    return tuple(
-        row.term
-        for row in found.orderBy(F.desc("texts"), "term").limit(MAX_INNOCENT_WORDS).collect()
-    )
+    commonest = found.orderBy(F.desc("texts"), "term").limit(MAX_INNOCENT_WORDS)
+    return tuple(row.term for row in commonest.collect())

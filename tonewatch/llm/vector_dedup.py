@@ -68,17 +68,13 @@ def embedding_classes(
         column(vector_col).alias("vector"),
     )
     with Scratch(vectors.sparkSession, "vector-dedup") as scratch:
-        nodes = rows.where(F.col("node").isNotNull()).groupBy("node", "group")
-        nodes = nodes.agg(
-            F.count("*").alias("copies"),
-            F.min("id").alias("first_id"),
-            F.first("vector").alias("vector")
-        )
+        linkable = rows.where(F.col("node").isNotNull())
+        nodes = tiles.count_copies(linkable, "group", vector=F.first("vector"))
         nodes = scratch.store(nodes, "nodes")
         cells = scratch.store(_deal_into_cells(nodes, plan, vectors_per_tile), "cells")
         members = tiles.with_tile_counts(cells, F.lit(1 / vectors_per_tile))
         found = tiles.link_tiles(members, plan.links)
-        result = tiles.classes(rows.select("id", "node"), nodes.drop("vector"), found, scratch).select(
+        result = tiles.classes(rows.select("id", "node"), nodes, found, scratch).select(
             F.col("id").alias("vec_id"),
             "n_links",
             "component_id",

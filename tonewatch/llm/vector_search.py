@@ -91,7 +91,6 @@ class VectorIndex:
             blocks.join(shard_counts, "length")
             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
             .join(self.table.drop("shards"), ["length", "shard"])
-            .repartition("length", "shard", "block")
             .select("queries", "ids", "edges", "codes", "exact", "exact_type")
         )
 
@@ -185,7 +184,7 @@ def _deal(rows: DataFrame, id_col: str, vector_col: str, components: int) -> Dat
     usable = usable.select(
         column(id_col).cast("long").alias("id"),
         vector.alias("vector"),
-        F.size(vector).alias("length")
+        F.size(vector).alias("length"),
     )
     counts = usable.groupBy("length").agg(F.ceil(F.sum("length") / components).alias("parts"))
     # Lengths are few: n different ones take n * (n + 1) / 2 components.

@@ -18,7 +18,8 @@ MIN_REVISIT_BYTES = 1_000
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 CAPTURE = (
     "url_key string, captured_at string, page_id long, url string, record_type string,"
-    " payload_bytes long, payload_digest string, refers_to long, archive string, offset long, length long"
+    " payload_bytes long, payload_digest string, refers_to long,"
+    " archive string, offset long, length long"
 )
 
 
@@ -58,13 +59,12 @@ def write_archives(
     def archives(batches: Batches) -> Iterator[list]:
         archive = bytearray()
         for part in slices(batches, "payload"):
-            for own, body, original in zip(
-                *(values.to_pylist() for values in part.columns), strict=True
-            ):
-                record = warc_format.page_record(
-                    own := _capture(own), body, original and _capture(original)
-                )
-                archive += record if archive else warc_format.info_record(own.date, record) + record
+            for own, body, original in zip(*part.to_pydict().values(), strict=True):
+                own, original = _capture(own), original and _capture(original)
+                record = warc_format.page_record(own, body, original)
+                if not archive:
+                    archive += warc_format.info_record(own.date, record)
+                archive += record
                 if len(archive) >= archive_bytes:
                     yield [[_without_last_zero(archive)]]
                     archive = bytearray()
@@ -79,9 +79,9 @@ def write_archives(
             .where(F.col("copies") > 1)
         )
         originals = scratch.store(originals.drop("copies"), "originals")
-        marked = rows.join(broadcast_if_few(originals, "original.url"), "digest", "left").select(
-            "capture", "payload", F.when(F.col("original") != F.col("capture"), F.col("original"))
-        )
+        refers_to = F.when(F.col("original") != F.col("capture"), F.col("original"))
+        joined = rows.join(broadcast_if_few(originals, "original.url"), "digest", "left")
+        marked = joined.select("capture", "payload", refers_to.alias("original"))
         files = map_batches(marked, archives, "value binary").select(F.col("value").cast("string"))
         files.write.options(lineSep="\0", maxRecordsPerFile=1, compression="none").text(path)
 
@@ -115,22 +115,17 @@ def captures_in(name: str, content: memoryview) -> Iterator[tuple[tuple, bytes |
         fields = record.fields
         if fields["warc-type"] in (warc_format.RESPONSE, warc_format.REVISIT):
             payload, size, digest = warc_format.payload_of(record)
-            url, ids = (
-                fields["warc-target-uri"],
-                (warc_format.PAGE_ID, warc_format.REFERS_TO_PAGE_ID),
-            )
-            page_id, refers_to = (
-                int(fields[key]) if key in fields else None for key in map(str.lower, ids)
-            )
+            url = fields["warc-target-uri"]
+            page_id = record.number(warc_format.PAGE_ID)
+            refers_to = record.number(warc_format.REFERS_TO_PAGE_ID)
             about = warc_format.url_key(url), fields["warc-date"], page_id, url, fields["warc-type"]
             yield (*about, size, digest, refers_to, name, record.offset, record.length), payload
 
 
 def _capture(row: dict) -> Capture:
     time = UNKNOWN_TIME + timedelta(microseconds=row["micros"])
-    return Capture(
-        row["id"], row["url"], time.isoformat(timespec="microseconds").replace("+00:00", "Z")
-    )
+    date = time.isoformat(timespec="microseconds").replace("+00:00", "Z")
+    return Capture(row["id"], row["url"], date)
 
 
 def _without_last_zero(archive: bytearray) -> bytes:

@@ -43,13 +43,17 @@ class Capture(NamedTuple):
 
 
 class Record(NamedTuple):
-    """A record as read: where its compressed bytes lie, its fields, and its block."""
+    """A record as read: where its compressed bytes lie, its fields in lower case, its block."""
 
     offset: int
     length: int
     fields: Mapping[str, str]
     block: bytes
 
+    def number(self, field: str) -> int | None:
+        value = self.fields.get(field.lower())
+        return None if value is None else int(value)
+
 
 def info_record(date: str, first_record: bytes) -> bytes:
     record_id = uuid.uuid5(uuid.NAMESPACE_URL, hashlib.sha1(first_record).hexdigest())
@@ -83,7 +87,9 @@ def page_record(capture: Capture, payload: bytes, original: Capture | None) -> b
             REFERS_TO_PAGE_ID: original.page_id,
         }
     head = (
-        f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+        "HTTP/1.1 200 OK\r\n"
+        "Content-Type: text/html; charset=utf-8\r\n"
+        f"Content-Length: {len(payload)}\r\n\r\n"
     )
     return _record(fields, head.encode() + (b"" if original else payload))
 
