@@ -42,9 +42,7 @@ MAX_CANDIDATES, MAX_TERMS, MAX_INNOCENT_WORDS = 2_000, 500, 50_000
 STEM_LENGTHS = range(4, 9)
 MAX_TERM_LENGTH = 40
 # Terms that make up this share of a text's words leave 1/e of it unexplained.
-TELLING_SHARE = 0.01
-# Explaining a clean text costs this many times what explaining a toxic one gains.
-CLEAN_COST = 2.0
+TELLING_SHARE = 0.02
 # The intercept and the weights of the evidence without any labels, and how firmly they are held.
 PRIOR_WEIGHTS, PRIOR_STRENGTH = (-4.0, 1.0, 2.0, 1.0), 0.2
 SCORED = "score double, predicted int, terms array<string>, n_quoted long"
@@ -214,7 +212,7 @@ def _choose_terms(examples: DataFrame, statistics: DataFrame) -> tuple[str, ...]
     Words that only keep company with real terms gain little once those are in. Known insults are in
     from the start, unless the labels show them to be harmless here.
     """
-    gain = F.round(F.col("toxic_mass") - CLEAN_COST * F.col("clean_mass"), 6)
+    gain = F.round(F.col("toxic_mass") - F.col("clean_mass"), 6)
     is_insult = F.col("term").isin(INSULTS)
     promising = statistics.where(is_insult | ((F.col("toxic_texts") >= 2) & (gain > 0.5)))
     best = promising.orderBy(F.desc(is_insult), F.desc(gain), "term").limit(MAX_CANDIDATES)
@@ -236,7 +234,7 @@ def _choose_terms(examples: DataFrame, statistics: DataFrame) -> tuple[str, ...]
     table = table.sort_by([("example", "ascending"), ("term", "ascending")])
     texts, toxic, terms, shares = (values.to_numpy() for values in table.columns)
     texts = np.unique(texts, return_inverse=True)[1]
-    worth, unexplained = np.where(toxic, 1, -CLEAN_COST) * _explained(shares), np.ones(len(texts))
+    worth, unexplained = np.where(toxic, 1, -1) * _explained(shares), np.ones(len(texts))
     is_open = np.ones(len(names), bool)
 
     def take(term: str) -> None:
