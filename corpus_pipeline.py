@@ -31,7 +31,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Every row stays. A null text becomes the empty one, as does a text that loses all its lines.
     """
-    cleaned = line_dedup.drop_repeated_lines(packed(docs, text=F.col("text")), keep=["row"])
+    cleaned = line_dedup.drop_repeated_lines(packed(docs, "text", text=F.col("text")), keep=["row"])
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return cleaned.select(
         *(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns)

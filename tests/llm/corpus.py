@@ -12,7 +12,7 @@ from tonewatch.session import local_rows
 DOCUMENTS = "doc_id long, text string, source string"
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for their own columns, and some that need quoting.
-CLASHING = ("id", "row", "node", "key", "size", "score", "ids", "kept_0", "input_0", "a.b", "c`d")
+CLASHING = ("id", "row", "node", "key", "size", "score", "ids", "kept_0", "sent_0", "a.b", "c`d")
 
 ODD_TEXTS = [
     None,

@@ -65,6 +65,12 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     assert (by_text[2].terms, by_text[2].n_quoted) == ([], 3)
 
 
+def test_bytes_that_are_no_text(spark):
+    # Deliberately not UTF-8.
+    text = "concat('you stupid idiot, you scum ', CAST(X'FFE2' AS STRING))"
+    assert ToxicityModel().score(spark.sql(f"SELECT 1 AS doc_id, {text} AS text")).first().predicted
+
+
 def test_labels_teach_new_stems_and_clear_harmless_terms(spark):
     def text(n):
         insults = " ".join(f"grubnik{'aeiou'[(n + k) % 5]}{'lmn'[n % 3]}" for k in range(3))

@@ -28,10 +28,9 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
-def packed(rows: DataFrame, **beside: Column) -> DataFrame:
-    """A struct ``row`` of all columns, in which no name can clash, and the given columns beside
-    it."""
-    row = F.struct(*map(column, rows.columns)).alias("row")
+def packed(rows: DataFrame, *without: str, **beside: Column) -> DataFrame:
+    """A struct ``row`` of the columns, in which no name can clash, and further ones beside it."""
+    row = F.struct(*map(column, carried(rows.columns, without))).alias("row")
     return rows.select(row, *(value.alias(name) for name, value in beside.items()))
 
 
@@ -50,13 +49,15 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in task(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_arrays(list(columns), schema=layout)
+        # The worker lives on, and its next task may need NumPy's memory rather than Arrow's.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
 
 def map_rows(
     rows: DataFrame,
-    inputs: Sequence[Column],
+    inputs: Sequence[Column | str],
     start: Callable[[], Callable[..., Sequence]],
     schema: str,
     keep: Sequence[str],
@@ -64,24 +65,28 @@ def map_rows(
     """The ``keep`` columns, followed by the columns of ``schema`` as computed from ``inputs``.
 
     ``start`` is called once per task. What it returns is called with the inputs of one slice after
-    another, cut by the size of the first input. A new column replaces a kept one of the same name.
+    another, cut by the size of the first input. An input given by name travels only once if it is
+    also kept. A new column replaces a kept one of the same name.
     """
     added = StructType.fromDDL(schema)
     kept = carried(keep, added.names)
-    source = rows.select(
-        *(value.alias(f"input_{i}") for i, value in enumerate(inputs)),
-        *(column(name).alias(f"kept_{i}") for i, name in enumerate(kept)),
-    )
-    count = len(inputs)
-    passed = [StructField(field.name, field.dataType) for field in source.schema.fields[count:]]
-    computed = [StructField(f"added_{i}", field.dataType) for i, field in enumerate(added)]
+    sent, places = [column(name) for name in kept], []
+    for value in inputs:
+        if isinstance(value, str) and value in kept:
+            places.append(kept.index(value))
+        else:
+            places.append(len(sent))
+            sent.append(column(value) if isinstance(value, str) else value)
+    source = rows.select(*(value.alias(f"sent_{i}") for i, value in enumerate(sent)))
+    fields = [*source.schema.fields[: len(kept)], *added]
+    result = StructType([StructField(f"out_{i}", f.dataType) for i, f in enumerate(fields)])
 
     def task(batches: Batches) -> Iterator[list]:
         compute = start()
-        for part in slices(batches, "input_0"):
-            yield [*part.columns[count:], *compute(*part.columns[:count])]
+        for part in slices(batches, f"sent_{places[0]}"):
+            yield [*part.columns[: len(kept)], *compute(*map(part.column, places))]
 
-    return map_batches(source, task, StructType(passed + computed)).toDF(*kept, *added.names)
+    return map_batches(source, task, result).toDF(*kept, *added.names)
 
 
 def slices(batches: Batches, name: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

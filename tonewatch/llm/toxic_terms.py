@@ -46,9 +46,16 @@ class Tokens(NamedTuple):
 
 
 def tokenize(texts: pa.Array) -> Tokens:
-    offsets, data = from_strings(texts)
-    split = split_words(to_strings(offsets, _FOLDED_BYTES[data]))
-    return Tokens(*split, pc.utf8_lower(pc.utf8_trim(split.distinct, PUNCTUATION)))
+    """Null is the empty text, and bytes that are not UTF-8 read as U+FFFD."""
+    offsets, data = from_strings(texts.fill_null(""))
+    offsets, codes, written = split_words(to_strings(offsets, _FOLDED_BYTES[data]))
+    try:
+        written.validate(full=True)
+    except pa.ArrowInvalid:
+        written = pa.array(
+            [raw.decode(errors="replace") for raw in written.cast("binary").to_pylist()]
+        )
+    return Tokens(offsets, codes, written, pc.utf8_lower(pc.utf8_trim(written, PUNCTUATION)))
 
 
 class Hits(NamedTuple):

@@ -14,18 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.llm.batches import (
-    Batches,
-    column,
-    map_batches,
-    map_rows,
-    offsets_of,
-    owners,
-    packed,
-    slices,
-    text_of,
-    to_lists,
-)
+from tonewatch.llm.batches import Batches, column, map_batches, map_rows, offsets_of, owners, slices, text_of, to_lists
 from tonewatch.llm.fuzzy_lexicon import STEM, FuzzyLexicon
 from tonewatch.llm.toxic_terms import (
     INSULTS,
@@ -84,7 +73,7 @@ class ToxicityModel:
             documents.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
             .join(F.broadcast(drawn), "id")
             .groupBy("id")
-            .agg(F.make_valid_utf8(F.min("text")).alias("text"), F.avg("toxic").alias("toxic"))
+            .agg(F.min("text").alias("text"), F.avg("toxic").alias("toxic"))
         )
         with Scratch(documents.sparkSession, "toxicity") as scratch:
             labelled = scratch.store(labelled, "labelled")
@@ -128,12 +117,14 @@ class ToxicityModel:
 
             return judge
 
-        return map_rows(documents, [F.make_valid_utf8(text_of(text_col))], start, SCORED, keep)
+        return map_rows(documents, [text_col], start, SCORED, keep)
 
     def drop_toxic(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
         """The rows that :meth:`score` does not predict to be toxic, with all their columns."""
-        rows = packed(documents, text=text_of(text_col))
-        return self.score(rows, keep=["row"]).where(F.col("predicted") == 0).select("row.*")
+        places = [f"column_{i}" for i in range(len(documents.columns))]
+        text_place = places[documents.columns.index(text_col)]
+        scored = self.score(documents.toDF(*places), text_place, places)
+        return scored.where(F.col("predicted") == 0).select(*places).toDF(*documents.columns)
 
     def _calibrate(self, examples: DataFrame) -> tuple[float, ...]:
         """Logistic regression by Newton's method, drawn towards the prior weights."""
