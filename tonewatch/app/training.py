@@ -65,10 +65,8 @@ def train(spark: SparkSession, arguments: Namespace) -> None:
         cleaner = cleaner.for_any_script()
     with Scratch(spark, "corpus") as scratch:
         if arguments.corpus:
-            lines, quarantine = (
-                read_corpus_lines(spark, arguments.corpus),
-                f"{arguments.models}/quarantine",
-            )
+            lines = read_corpus_lines(spark, arguments.corpus)
+            quarantine = f"{arguments.models}/quarantine"
             examples = training.load_corpus(lines, quarantine, settings.classes, scratch.store)
         else:
             texts, labels = _texts_and_labels(spark, arguments)

@@ -33,9 +33,8 @@ class SparkMlModels:
         _metadata(spark, self.word2vec, Word2VecModel)
         _metadata(spark, self.logreg, LogisticRegressionModel)
         forest = _metadata(spark, self.forest, RandomForestClassificationModel)
-        vectors = spark.read.schema(tables.SCHEMAS[Embedding.TABLE]).parquet(
-            f"{self.word2vec}/data"
-        )
+        reader = spark.read.schema(tables.SCHEMAS[Embedding.TABLE])
+        vectors = reader.parquet(f"{self.word2vec}/data")
         embedding, logreg = Embedding(vectors), LogisticRegressionModel.load(self.logreg)
         if not embedding.size == logreg.numFeatures == forest["numFeatures"]:
             raise ValueError(
@@ -44,7 +43,8 @@ class SparkMlModels:
             )
         if logreg.numClasses != forest["numClasses"]:
             raise ValueError(
-                f"The regression has {logreg.numClasses} classes, but the forest {forest['numClasses']}"
+                f"The regression has {logreg.numClasses} classes,"
+                f" but the forest {forest['numClasses']}"
             )
         classifiers = {
             "logreg": LogisticModel.from_spark_ml(logreg),
@@ -79,7 +79,7 @@ def import_release(
     models: SparkMlModels,
     cleaner: Cleaner,
     models_path: str,
-    texts: DataFrame | None = None
+    texts: DataFrame | None = None,
 ) -> Release:
     """Publish the models as the newest release under ``models_path``, and load it from there.
 
@@ -88,13 +88,10 @@ def import_release(
     number = models.to_release(spark, cleaner).publish(models_path).number
     logger.info("Published release %d in %s", number, models_path)
     release = Release.load(spark, f"{models_path}/release={number}")
-    for name, count in (models.class_changes(release, texts) if texts is not None else {}).items():
-        logger.log(
-            logging.WARNING if count else logging.INFO,
-            "%d texts get another class from %s",
-            count,
-            name,
-        )
+    if texts is not None:
+        for name, count in models.class_changes(release, texts).items():
+            level = logging.WARNING if count else logging.INFO
+            logger.log(level, "%d texts get another class from the imported %s", count, name)
     return release
 
 

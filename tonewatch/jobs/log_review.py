@@ -31,11 +31,9 @@ def backfill(job: ScoringJob, messages: DataFrame, release: Release) -> None:
         log = job.log(model)
         storage.make_folder(spark, log.path)
         logged = log.read(spark).select("message_id").distinct()
-        missing = once_each(messages.select("message_id", "text")).join(
-            logged, "message_id", "left_anti"
-        )
+        missing = once_each(messages).join(logged, "message_id", "left_anti")
         with storage.Scratch(spark, "backfill") as scratch:
-            missing = scratch.store(missing, "missing")
+            missing = scratch.store(missing.select("message_id", "text"), "missing")
             if missing.isEmpty():
                 continue
             rows = release.only(model).score(missing).select(
@@ -43,7 +41,7 @@ def backfill(job: ScoringJob, messages: DataFrame, release: Release) -> None:
                 "message_id",
                 "text",
                 f"{model}_class",
-                F.lit(release.number).cast("int")
+                F.lit(release.number).cast("int"),
             )
             pending = job.path(f"{PENDING}-backfill-{model}")
             csv_files.export_csv(rows, pending)
@@ -65,9 +63,8 @@ def review(job: ScoringJob, messages: DataFrame, labels: DataFrame, release: Rel
 
     for audit in log_health.audit_logs(read_logs()).collect():
         logger.info("Audit: %s", audit.asDict())
-    for model, gaps in log_health.log_gaps(
-        messages, read_logs()
-    ).groupBy("model").count().collect():
+    gaps_by_model = log_health.log_gaps(messages, read_logs()).groupBy("model").count()
+    for model, gaps in gaps_by_model.collect():
         logger.warning("The log of %s has %d gaps", model, gaps)
     backfill(job, messages, release)
 

@@ -70,8 +70,9 @@ def backfill_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predict(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    distinct = messages.once_each(tables.read(spark, data_dir, "messages"))
+    # Redeliveries are few, so it is cheaper to score them and fold numbers than to shuffle texts.
     release = saved_release(spark, data_dir, [model])
-    scored = release.score(distinct, probabilities=True)
+    scored = release.score(tables.read(spark, data_dir, "messages"), probabilities=True)
     prediction = F.col(f"{model}_class").alias("prediction")
-    return scored.select("message_id", prediction, *probability_columns(model, release.classes))
+    shares = probability_columns(model, release.classes)
+    return messages.once_each(scored.select("message_id", prediction, *shares))
