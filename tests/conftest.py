@@ -1,12 +1,10 @@
-from pathlib import Path
-
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
 from tests.support import data_dir
 from tonewatch.models.release import Release
-from tonewatch.storage import work_folder
+from tonewatch.storage import CHECKPOINT_DIR
 
 
 @pytest.fixture(scope="session")
@@ -49,11 +47,12 @@ def any_dir(request):
 
 
 @pytest.fixture
-def work_tables(spark):
+def work_tables(configure, tmp_path_factory):
     """Lists the work tables that have been made, and not removed, since the test began."""
-    root = Path(work_folder(spark, "probe")).parent
-    before = set(root.iterdir())
-    return lambda: sorted(path.name for path in set(root.iterdir()) - before)
+    root = tmp_path_factory.mktemp("work")
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configure(CHECKPOINT_DIR, str(root))
+    return lambda: sorted(path.name for path in root.iterdir())
 
 
 @pytest.fixture
