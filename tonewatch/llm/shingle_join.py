@@ -91,7 +91,7 @@ def jaccard_classes(
         column(id_col).cast("long").alias("id"), F.xxhash64(text).alias("node"), text.alias("text")
     )
     with Scratch(documents.sparkSession, "jaccard") as scratch:
-        rows = scratch.store(_survey(texts, rule), "survey")
+        rows = scratch.store(_measure(texts, rule), "sizes")
         nodes = tiles.count_copies(rows.where(F.col("size") > 0), "size", "needed")
         nodes = scratch.store(nodes, "nodes")
         total = nodes.agg(F.sum("size")).first()[0] or 0
@@ -255,10 +255,10 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[is_new]
 
 
-def _survey(texts: DataFrame, rule: _Rule) -> DataFrame:
+def _measure(texts: DataFrame, rule: _Rule) -> DataFrame:
     """Each row's size. N-grams that several texts of a slice hold are listed on one such row."""
 
-    def survey(text: pa.Array, node: pa.Array) -> tuple:
+    def measure(text: pa.Array, node: pa.Array) -> tuple:
         sets, nodes = rule.sets(text), node.to_numpy()
         sizes = np.array([len(ngrams) for ngrams in sets])
         firsts = np.unique(nodes, return_index=True)[1]
@@ -271,7 +271,7 @@ def _survey(texts: DataFrame, rule: _Rule) -> DataFrame:
         return sizes, rule.needed(sizes), *lists
 
     schema = "size long, needed long, ngram array<long>, texts array<long>"
-    return map_rows(texts, [F.col("text"), F.col("node")], lambda: survey, schema, ["id", "node"])
+    return map_rows(texts, [F.col("text"), F.col("node")], lambda: measure, schema, ["id", "node"])
 
 
 class _Frequent(NamedTuple):

@@ -14,7 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.llm.batches import Batches, column, map_batches, map_rows, offsets_of, owners, slices, text_of, to_lists
+from tonewatch.llm.batches import (
+    Batches,
+    column,
+    map_batches,
+    map_rows,
+    offsets_of,
+    owners,
+    slices,
+    text_of,
+    to_lists,
+)
 from tonewatch.llm.fuzzy_lexicon import STEM, FuzzyLexicon
 from tonewatch.llm.toxic_terms import (
     INSULTS,
