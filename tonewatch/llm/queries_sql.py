@@ -72,18 +72,38 @@ SELECT doc_id, n AS n_shingles,
 FROM sizes
 """
 
-ARCHIVED_PAGES = """
+# For URLs that need no percent-encoding. All captures have one time, so ids order a history.
+ARCHIVED_PAGES = r"""
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
-        sha1(coalesce(html, '')) AS payload_digest
+        sha1(coalesce(html, '')) AS payload_digest,
+        regexp_extract(
+            lower(coalesce(nullif(url, ''), 'about:blank')),
+            '^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?([^:/?#]*)(:\d*)?([^?#]*)\??([^#]*)',
+            ['host', 'port', 'path', 'query']
+        ) AS parts
     FROM pages
 ),
 owned AS (
     SELECT *, CASE WHEN payload_bytes >= 1000
-        THEN nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+        THEN nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to,
+        split(trim(regexp_replace(parts.host, '^www\d*\.', ''), '.'), '.') AS labels
     FROM payloads
+),
+keyed AS (
+    SELECT *, concat(
+        array_to_string(list_reverse(labels), ','),
+        CASE WHEN parts.port NOT IN (':', ':80', ':443') THEN parts.port END,
+        ')',
+        coalesce(nullif(parts.path, ''), '/'),
+        '?' || nullif(array_to_string(list_sort(split(parts.query, '&')), '&'), '')
+    ) AS url_key
+    FROM owned
 )
 SELECT page_id, payload_bytes, payload_digest,
-    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
-FROM owned
+    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to,
+    url_key,
+    row_number() OVER (ORDER BY url_key, page_id) - 1 AS position,
+    row_number() OVER (PARTITION BY url_key ORDER BY page_id) AS capture_number
+FROM keyed
 """
