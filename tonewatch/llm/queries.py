@@ -20,6 +20,7 @@ from tonewatch.llm import (
     vector_search,
     warc,
 )
+from tonewatch.llm.infilling import FillInMiddle
 from tonewatch.llm.piece_model import PieceModel
 from tonewatch.llm.toxicity import ToxicityModel
 from tonewatch.llm.vectors import to_integers
@@ -111,5 +112,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of the documents rearranged for fill-in-the-middle training, and all restored again."""
+    infilling = FillInMiddle()
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    rearranged = infilling.transform(read(spark, data_dir, "documents"))
+    return rearranged.withColumns(digests).drop("output")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

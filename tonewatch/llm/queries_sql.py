@@ -107,3 +107,30 @@ SELECT page_id, payload_bytes, payload_digest,
     row_number() OVER (PARTITION BY url_key ORDER BY page_id) AS capture_number
 FROM keyed
 """
+
+REARRANGED_TEXTS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units,
+        len(units) AS n, sha256('42:' || doc_id) AS digest,
+        list_transform([1, 9, 17, 25], lambda i: ('0x' || substr(digest, i, 8))::BIGINT) AS h
+    FROM documents
+),
+cut AS (
+    SELECT *, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+            WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form,
+        array_to_string(units[1:cuts[1]], '') AS head,
+        array_to_string(units[cuts[1] + 1:cuts[2]], '') AS middle,
+        array_to_string(units[cuts[2] + 1:n], '') AS tail
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(head)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'plain' THEN whole
+        WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+        ELSE concat('<S>', tail, '<P>', head, '<M>', middle) END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
