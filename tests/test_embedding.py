@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, data_dir, rows_of
 from tonewatch.models import embedding as embedding_module
 from tonewatch.models.embedding import Embedding
-from tonewatch.models.skipgram import SkipGram, _pack_cells
+from tonewatch.models.skipgram import SkipGram
 from tonewatch.operators.neighbours import nearest_words
 from tonewatch.plans import text, training, words, words_sql
 from tonewatch.plans.inputs import phrase_examples
@@ -109,16 +109,6 @@ def test_rare_and_tied_terms_are_trained_like_any_other(spark):
         assert context[0] in topics[np.argmax(closeness)]
 
 
-def test_pairs_are_packed_whole_into_short_rows(spark, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
-    pairs = spark.range(2_000).selectExpr("-id AS low", "id + 1 AS high", "id % 5 + 1 AS count")
-    rows = _pack_cells(pairs, shards=2, chunks=1).collect()
-    assert max(len(row.ids) for row in rows) <= 100
-    packed = [pair for row in rows for pair in zip(row.ids, row.contexts, row.counts, strict=True)]
-    forth = [(-i, i + 1, i % 5 + 1) for i in range(2_000)]
-    assert sorted(packed) == sorted(forth + [(b, a, count) for a, b, count in forth])
-
-
 def test_the_seed_alone_decides_the_vectors(spark, release, configure, work_tables):
     phrases = tables.read(spark, data_dir("sf0.001"), "phrases")
     corpus = phrases.select(release.cleaner.terms().alias("terms"))
@@ -126,6 +116,7 @@ def test_the_seed_alone_decides_the_vectors(spark, release, configure, work_tabl
     assert len(work_tables()) == 1
     configure("spark.sql.shuffle.partitions", "3")
     assert rows_of(SkipGram().fit(corpus.repartition(5))) == first
+    assert rows_of(SkipGram(filter_bytes=8).fit(corpus)) == first
     assert rows_of(SkipGram(seed=1).fit(corpus)) != first
 
 

@@ -13,6 +13,7 @@ from tonewatch.models import tuning
 from tonewatch.models.classifiers import CLASSIFIERS, classify
 from tonewatch.models.embedding import Embedding
 from tonewatch.models.release import Release
+from tonewatch.models.skipgram import SkipGram
 from tonewatch.operators.evaluation import f1_difference_interval
 from tonewatch.plans import corpus as corpus_plans
 from tonewatch.plans import training as plans
@@ -226,7 +227,8 @@ def test_training_takes_and_records_its_settings(spark, tmp_path, work_tables):
     assert work_tables() == []
     release = Release.load(spark, str(tmp_path))
     recorded = {"classes": 3, "train_share": 0.8, "seed": 7, "vector_size": 32, "min_count": 3}
-    assert release.settings == recorded
+    assert release.settings == {**recorded, "shards": 4}
+    assert training.TrainingSettings.of(release).skip_gram == SkipGram(32, 3, seed=7, shards=4)
 
     cleaned = release.cleaner.clean(phrase_examples(spark, SAMPLE))
     terms = {row.text: row.terms for row in cleaned.collect()}

@@ -20,6 +20,7 @@ SETTINGS = {
     "seed": "governs the split, the embedding, the folds and the forest",
     "vector_size": "numbers per word",
     "min_count": "occurrences that a term needs to get a vector",
+    "shards": "least number of tasks that train the embedding side by side",
 }
 
 

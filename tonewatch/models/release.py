@@ -116,4 +116,5 @@ def release_folder(spark: SparkSession, path: str) -> str:
 def _load_settings(spark: SparkSession, folder: str) -> dict[str, float]:
     if not storage.exists(spark, tables.location(folder, "settings")):
         return {}
-    return tables.read_small(spark, folder, "settings", 1).to_pylist()[0]
+    (row,) = tables.read_small(spark, folder, "settings", 1).to_pylist()
+    return {name: value for name, value in row.items() if value is not None}

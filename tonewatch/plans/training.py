@@ -31,14 +31,15 @@ CONVERGED_LOGREG = {"regParam": 0.01, "maxIter": 1000, "tol": 1e-10}
 
 def word2vec_fit(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:
     """Learn and save a vector for each term that occurs at least five times in the phrases."""
-    terms = Cleaner.load(spark, data_dir).terms().alias("terms")
+    terms, folder = Cleaner.load(spark, data_dir).terms(), _destination(spark, models)
+
+    def save(vectors: DataFrame, _label: str) -> DataFrame:
+        tables.replace(vectors, folder, Embedding.TABLE)
+        return spark.read.schema(vectors.schema).parquet(tables.location(folder, Embedding.TABLE))
+
     with Scratch(spark, "word2vec") as scratch:
-        sentences = scratch.store(
-            spread(tables.read(spark, data_dir, "phrases")).select(terms), "sentences"
-        )
-        vectors = SkipGram().fit(sentences)
-    tables.replace(vectors, _destination(spark, models), Embedding.TABLE)
-    return vectors
+        sentences = spread(tables.read(spark, data_dir, "phrases")).select(terms.alias("terms"))
+        return SkipGram().fit(scratch.store(sentences, "sentences"), save)
 
 
 def logreg_fit(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:

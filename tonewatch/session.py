@@ -1,10 +1,11 @@
 """Session settings, and small conveniences around a session."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,16 @@ def run_together(spark: SparkSession, *tasks: Callable, at_once: int | None = No
         return [future.result() for future in futures]
 
 
+@contextmanager
+def shared(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Broadcast a value of bounded size until the end of the block."""
+    broadcast = spark.sparkContext.broadcast(value)
+    try:
+        yield broadcast
+    finally:
+        broadcast.destroy()
+
+
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a constant in the plan. Made from a list, they would start Python workers."""
     struct = StructType.fromDDL(schema)

@@ -42,7 +42,9 @@ SCHEMAS = {
     "word_vectors": "word string, vector array<float>",
     "logreg_weights": "label bigint, intercept double, weights array<double>",
     "forest_trees": f"tree_id bigint, nodes array<struct<{_NODE}>>",
-    "settings": "classes int, train_share double, seed bigint, vector_size int, min_count int",
+    "settings": (
+        "classes int, train_share double, seed bigint, vector_size int, min_count int, shards int"
+    ),
     "scores": "model string, settings string, tuning_f1 double, held_out_f1 double",
 }
 
