@@ -31,7 +31,8 @@ from tonewatch.llm.integer_vectors import (
     by_length,
     finite_vectors,
 )
-from tonewatch.llm.waves import WAVE_BYTES, in_long_tasks, in_waves, shared
+from tonewatch.llm.waves import WAVE_BYTES, in_long_tasks, in_waves
+from tonewatch.session import shared
 from tonewatch.storage import Scratch
 
 TRIPLETS = (
