@@ -2,11 +2,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, data_dir, rows_of
-from tonewatch.models import embedding as embedding_module
+from tonewatch.models import vector_buckets
 from tonewatch.models.embedding import Embedding
 from tonewatch.models.skipgram import SkipGram
 from tonewatch.operators.neighbours import nearest_words
@@ -15,7 +16,7 @@ from tonewatch.plans.inputs import phrase_examples
 from tonewatch.sources import tables
 
 VECTORS = [("a", [1.0, 0.0]), ("b", [0.0, 4.0]), ("", [-2.0, 2.0])]
-BOTH_WAYS = pytest.mark.parametrize("max_bytes", [1000, 0], ids=["broadcast", "join"])
+BOTH_WAYS = pytest.mark.parametrize("max_bytes", [1000, 300, 0], ids=["broadcast", "both", "join"])
 
 
 def sentences(spark, values):
@@ -33,10 +34,7 @@ def mean_cosine(first, second):
 
 
 @BOTH_WAYS
-def test_a_text_is_the_sum_of_known_vectors_over_the_count_of_all_terms(
-    spark, monkeypatch, max_bytes
-):
-    monkeypatch.setattr(embedding_module, "MAX_COMMON_WORDS", 2)
+def test_a_text_is_the_sum_of_known_vectors_over_the_count_of_all_terms(spark, max_bytes):
     vectors = spark.createDataFrame(VECTORS, tables.SCHEMAS["word_vectors"])
     rows = sentences(spark, [[], [""], ["A"], ["a", "a", "b", "?"], ["a", "a", "b", "?"]])
     assert rows_of(Embedding(vectors, max_bytes).embed(rows)) == [
@@ -48,14 +46,39 @@ def test_a_text_is_the_sum_of_known_vectors_over_the_count_of_all_terms(
     ]
 
 
-def test_an_embedding_too_large_to_broadcast_gives_the_same_vectors(
-    spark, any_dir, release, monkeypatch
-):
-    monkeypatch.setattr(embedding_module, "MAX_COMMON_WORDS", 40)
+def test_an_embedding_too_large_to_broadcast_gives_the_same_vectors(spark, any_dir, release):
     messages = tables.read(spark, any_dir, "messages")
     rows = messages.select("message_id", release.cleaner.terms().alias("terms"))
-    joined = Embedding(release.embedding.vectors, max_broadcast_bytes=0).embed(rows)
-    assert_same_rows(rows_of(joined), rows_of(release.embedding.embed(rows)))
+    large = Embedding(release.embedding.vectors, max_broadcast_bytes=26_000)
+    expected = rows_of(release.embedding.embed(rows))
+    assert_same_rows(rows_of(large.embed(rows)), expected)
+    assert_same_rows(rows_of(large.for_micro_batches().embed(rows)), expected)
+
+
+def test_a_micro_batch_opens_only_the_buckets_of_its_rare_words(
+    spark, tmp_path, monkeypatch, work_tables
+):
+    monkeypatch.setattr(vector_buckets, "WORDS_PER_BUCKET", 50)
+    vectors = spark.range(1_000).selectExpr(
+        "concat('w', id) AS word", "array(float(id), 1F) AS vector", "1000 - id AS count"
+    )
+    Embedding(vectors, max_broadcast_bytes=10_000).save(str(tmp_path))
+    embedding = Embedding.load(spark, str(tmp_path), max_broadcast_bytes=10_000)
+    assert rows_of(embedding.vectors) == rows_of(vectors.drop("count"))
+
+    files = list(tmp_path.glob("word_vectors.parquet/buckets=20/bucket=*/part-*"))
+    needless = [f for f in files if not {"w700", "w900"} & set(pq.read_table(f)[0].to_pylist())]
+    assert len(files) == 20 and len(needless) >= 18
+    for file in needless:
+        # Damaged on purpose, so that opening it fails.
+        file.write_bytes(b"?" * file.stat().st_size)
+    common, unknown = [f"w{n}" for n in range(30)], [f"unknown{n}" for n in range(67)]
+    batch = sentences(spark, [["w700", "w900", "w900", *common, *unknown]])
+    found = embedding.for_micro_batches().embed(batch).first()
+    assert (found.known_terms, found.vector) == (33, pytest.approx([29.35, 0.33]))
+    assert work_tables() == []
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        embedding.embed(batch).collect()
 
 
 def test_a_corpus_without_frequent_terms_gives_an_empty_embedding(spark):

@@ -56,7 +56,7 @@ def test_only_pairs_of_known_words_are_shuffled_and_all_are_counted(spark, confi
 
     corpus = local_rows(spark, [(text,) for text in [*texts, None]], "terms array<string>")
     counter = PairCounter(window=3, shards=3, chunks=2)
-    with shared(spark, WordFilter.build(vocabulary, len(KNOWN))) as known:
+    with shared(spark, WordFilter.build(vocabulary, len(KNOWN)).blocks) as known:
         shuffled = counter.tallies(corpus.repartition(3), known).collect()
         cells = counter.cells(corpus.repartition(3), known).collect()
 

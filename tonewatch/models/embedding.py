@@ -1,6 +1,6 @@
 """Turning a text's terms into one vector with a table of word vectors."""
 
-from collections.abc import Callable
+import copy
 from typing import Self
 
 import numpy as np
@@ -9,14 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewatch.models.vector_buckets import bucket_count, buckets_holding, write_buckets
+from tonewatch.models.word_filter import WordFilter
 from tonewatch.sources import tables
+from tonewatch.storage import work_folder
 
 VECTOR_SIZE = 50
 # What a Python worker may be asked to hold, counting the words, their index and their vectors.
 MAX_BROADCAST_BYTES = 128 * 2**20
 INDEX_BYTES_PER_WORD = 120
-# An embedding beyond that size still broadcasts up to this many of its most common words.
-MAX_COMMON_WORDS = 50_000
 
 
 class Embedding:
@@ -24,8 +25,9 @@ class Embedding:
     by the number of all its terms, so unknown terms shrink it; without known terms it is zero.
 
     The table's size is measured here. If it is small enough it is broadcast once and texts are
-    embedded where they lie, with no shuffle. Otherwise its common words are broadcast once and the
-    others looked up by a join. Both ways take the same inputs, write nothing and agree in result.
+    embedded where they lie, with no shuffle. Otherwise its common words and a filter of its
+    vocabulary are broadcast once, and only its rare words are looked up by a join. Both ways take
+    the same inputs, write nothing and agree in result.
     """
 
     TABLE = "word_vectors"
@@ -33,31 +35,57 @@ class Embedding:
     def __init__(self, vectors: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         count = F.col("count") if "count" in vectors.columns else F.lit(None).cast("bigint")
         self._counted = vectors.select("word", "vector", count.alias("count"))
-        self.vectors = self._counted.drop("count")
+        self._stored, self.vectors = vectors, self._counted.drop("count")
         word_bytes = F.octet_length("word") + INDEX_BYTES_PER_WORD + 4 * F.size("vector")
-        size, total_bytes = self.vectors.agg(F.max(F.size("vector")), F.sum(word_bytes)).first()
+        self._words, size, total_bytes, self._buckets = vectors.agg(
+            F.count("*"), F.max(F.size("vector")), F.sum(word_bytes), bucket_count(vectors)
+        ).first()
         self.size = size or VECTOR_SIZE
-        self._is_small = (total_bytes or 0) <= max_broadcast_bytes
-        # Where an embedding comes without its counts, short words are the likeliest to be common.
-        commonest = self._counted.orderBy(F.desc("count"), F.length("word"), "word")
-        local = (self.vectors if self._is_small else commonest.limit(MAX_COMMON_WORDS)).toArrow()
-        self._look_up = _broadcast_lookup(vectors.sparkSession, local, self.size)
-        if not self._is_small:
-            self._common = F.broadcast(vectors.sparkSession.createDataFrame(local.select(["word"])))
+        self.is_broadcast = (total_bytes or 0) <= max_broadcast_bytes
+        self._picks_buckets = False
+        local, vocabulary = self.vectors, None
+        if not self.is_broadcast:
+            # Where an embedding has no counts, short words are the likeliest to be common.
+            commonest = self._counted.orderBy(F.desc("count"), F.length("word"), "word")
+            local = commonest.limit(self._words * max_broadcast_bytes // (2 * total_bytes))
+            vocabulary = WordFilter.build(self.vectors, self._words)
+        self._local = _LocalWords(vectors.sparkSession, local.toArrow(), self.size, vocabulary)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        reader = spark.read.schema(f"{tables.SCHEMAS[cls.TABLE]}, count bigint")
-        return cls(reader.parquet(tables.location(folder, cls.TABLE)))
+    def load(
+        cls, spark: SparkSession, folder: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ) -> Self:
+        return cls(_read(spark, tables.location(folder, cls.TABLE)), max_broadcast_bytes)
 
     def save(self, folder: str) -> None:
-        tables.replace(self._counted, folder, self.TABLE)
+        """Replace the folder's embedding. One too large to broadcast is bucketed by word."""
+        if self.is_broadcast:
+            tables.replace(self._counted, folder, self.TABLE)
+        else:
+            write_buckets(self._counted, self._words, tables.location(folder, self.TABLE))
+
+    def for_micro_batches(self) -> Self:
+        """The same embedding for a long run of small batches, each of which reads only the buckets
+        of its own rare words. Finding those takes one more pass over the batch.
+
+        A large embedding that was not saved in buckets is first copied to a work table that is.
+        """
+        if self.is_broadcast:
+            return self
+        picking, spark = copy.copy(self), self.vectors.sparkSession
+        picking._picks_buckets = True
+        if self._buckets is None:
+            path = work_folder(spark, "vector-buckets")
+            write_buckets(self._counted, self._words, path)
+            picking._stored = _read(spark, path)
+            (picking._buckets,) = picking._stored.agg(bucket_count(picking._stored)).first()
+        return picking
 
     @property
     def words(self) -> DataFrame:
         """The vocabulary, to join with; marked for broadcast if it was found small enough."""
         words = self.vectors.select("word")
-        return F.broadcast(words) if self._is_small else words
+        return F.broadcast(words) if self.is_broadcast else words
 
     def embed(self, rows: DataFrame) -> DataFrame:
         """Add ``known_terms`` and ``vector`` (doubles, never null) to rows that have ``terms``.
@@ -67,78 +95,98 @@ class Embedding:
         """
         if rows.isStreaming:
             raise ValueError("Embed a stream batch by batch, with ScoringJob or in foreachBatch")
-        if self._is_small:
-            return rows.withColumns(self._look_up("terms"))
-        return self._embed_by_join(rows)
+        known, vector = self._local.known_terms("terms"), self._local.mean_vector("terms")
+        if self.is_broadcast:
+            return rows.withColumns({"known_terms": known, "vector": vector})
+        completed = F.zip_with(vector, "_rare_sum", lambda own, rare: own + rare / F.size("terms"))
+        return (
+            rows.join(self._rare_sums(rows), F.xxhash64("terms") == F.col("_text"), "left")
+            .withColumns(
+                {
+                    "known_terms": known + F.coalesce("_rare_terms", F.lit(0)),
+                    "vector": F.coalesce(completed, vector),
+                }
+            )
+            .drop("_text", "_rare_terms", "_rare_sum")
+        )
 
-    def _embed_by_join(self, rows: DataFrame) -> DataFrame:
-        """Look common words up locally and shuffle only the rest, once for each different text.
+    def vector_of(self, terms: Column) -> Column:
+        """A text's vector as an expression, which a stream can use too, if ``is_broadcast``."""
+        if not self.is_broadcast:
+            raise ValueError("This embedding is too large to be looked up without a join")
+        return self._local.mean_vector(terms)
 
-        Common words make up most of any text and would skew a join. Adaptive execution splits what
-        skew is left, from a frequent word that the embedding lacks or a text with many copies.
+    def _rare_sums(self, rows: DataFrame) -> DataFrame:
+        """For each different text with rare words, their number and the sum of their vectors.
+
+        Common words make up most of any text and would skew the join, and unknown ones would find
+        nothing. Neither is shuffled.
         """
-        rare_sums = (
-            rows.select("terms")
-            .distinct()
-            .select(F.xxhash64("terms").alias("_text"), F.explode("terms").alias("word"))
-            .join(self._common, "word", "left_anti")
-            .join(self.vectors, "word")
+        hashes = F.transform("terms", lambda term: F.xxhash64(term))
+        places = F.posexplode(self._local.rare_terms("terms", hashes)).alias("place", "word")
+        rare, vectors = rows.select(F.xxhash64("terms").alias("_text"), places), self._stored
+        if self._picks_buckets:
+            vectors = buckets_holding(vectors, self._buckets, rare)
+        return (
+            rare.distinct()
+            .join(vectors.select("word", "vector"), "word")
             .groupBy("_text")
             .agg(
                 F.count("*").cast("int").alias("_rare_terms"),
                 F.array(*(F.sum(F.col("vector")[i]) for i in range(self.size))).alias("_rare_sum"),
             )
         )
-        local = self._look_up("terms")
-        rare_part = F.zip_with(
-            local["vector"], "_rare_sum", lambda part, rare: part + rare / F.size("terms")
-        )
-        return (
-            rows.join(rare_sums, F.xxhash64("terms") == F.col("_text"), "left")
-            .withColumns(
-                {
-                    "known_terms": local["known_terms"] + F.coalesce("_rare_terms", F.lit(0)),
-                    "vector": F.coalesce(rare_part, local["vector"]),
-                }
-            )
-            .drop("_text", "_rare_terms", "_rare_sum")
-        )
 
 
-def _broadcast_lookup(
-    spark: SparkSession, table: pa.Table, size: int
-) -> Callable[[str], dict[str, Column]]:
-    """Broadcast a table known to be small; the result maps a terms column to the two new columns.
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{tables.SCHEMAS[Embedding.TABLE]}, count bigint").parquet(path)
+
+
+class _LocalWords:
+    """Functions of a terms column over a broadcast table of words that is known to be small.
 
-    Built-in functions have no hashed lookup in a large constant, so this runs on Arrow batches. A
+    Built-in functions have no hashed lookup in a large constant, so these run on Arrow batches. A
     worker builds the index when it first reads the broadcast, and keeps it. The functions are
     nested so that they are shipped whole and workers need not import this package.
     """
-    matrix = pc.list_flatten(table["vector"]).to_numpy().reshape(table.num_rows, size)
-    index = {word: position for position, word in enumerate(table["word"].to_pylist())}
-    shared = spark.sparkContext.broadcast((index, np.ascontiguousarray(matrix.T)))
-
-    def matches(terms):
-        """For every known term of the batch: which text it is in and which word it is."""
-        encoded, position_of = terms.flatten().dictionary_encode("encode"), shared.value[0].get
-        positions = np.array(
-            [position_of(word, -1) for word in encoded.dictionary.to_pylist()], np.intp
-        )
-        found = positions[encoded.indices.to_numpy()]
-        lengths = terms.value_lengths().fill_null(0).to_numpy()
-        texts = np.repeat(np.arange(len(terms)), lengths)
-        return texts[found >= 0], found[found >= 0], lengths
-
-    @F.arrow_udf("int")
-    def known_terms(terms: pa.Array) -> pa.Array:
-        return pa.array(np.bincount(matches(terms)[0], minlength=len(terms)), pa.int32())
-
-    @F.arrow_udf("array<double>")
-    def mean_vector(terms: pa.Array) -> pa.Array:
-        texts, words, lengths = matches(terms)
-        # One dimension at a time, so that memory stays proportional to the batch on long texts.
-        sums = [np.bincount(texts, column[words], len(terms)) for column in shared.value[1]]
-        means = (np.array(sums) / np.maximum(lengths, 1)).T.ravel()
-        return pa.ListArray.from_arrays(np.arange(len(terms) + 1, dtype=np.int32) * size, means)
-
-    return lambda terms: {"known_terms": known_terms(terms), "vector": mean_vector(terms)}
+
+    def __init__(
+        self, spark: SparkSession, table: pa.Table, size: int, vocabulary: WordFilter | None
+    ):
+        matrix = pc.list_flatten(table["vector"]).to_numpy().reshape(table.num_rows, size)
+        index = {word: position for position, word in enumerate(table["word"].to_pylist())}
+        shared = spark.sparkContext.broadcast((index, np.ascontiguousarray(matrix.T)))
+        blocks = spark.sparkContext.broadcast(vocabulary.blocks) if vocabulary else None
+
+        def look_up(terms):
+            """For every term of the batch: which text it is in, and which word it is or -1."""
+            encoded, position_of = terms.flatten().dictionary_encode("encode"), shared.value[0].get
+            positions = np.array(
+                [position_of(word, -1) for word in encoded.dictionary.to_pylist()], np.intp
+            )
+            lengths = terms.value_lengths().fill_null(0).to_numpy()
+            texts = np.repeat(np.arange(len(terms)), lengths)
+            return texts, positions[encoded.indices.to_numpy()], lengths
+
+        @F.arrow_udf("int")
+        def known_terms(terms: pa.Array) -> pa.Array:
+            texts, words, _ = look_up(terms)
+            return pa.array(np.bincount(texts[words >= 0], minlength=len(terms)), pa.int32())
+
+        @F.arrow_udf("array<double>")
+        def mean_vector(terms: pa.Array) -> pa.Array:
+            texts, words, lengths = look_up(terms)
+            texts, words = texts[words >= 0], words[words >= 0]
+            # One dimension at a time, so that memory stays proportional to the batch on long texts.
+            sums = [np.bincount(texts, column[words], len(terms)) for column in shared.value[1]]
+            means = (np.array(sums) / np.maximum(lengths, 1)).T.ravel()
+            return pa.ListArray.from_arrays(np.arange(len(terms) + 1, dtype=np.int32) * size, means)
+
+        @F.arrow_udf("array<string>")
+        def rare_terms(terms: pa.Array, hashes: pa.Array) -> pa.Array:
+            texts, words, _ = look_up(terms)
+            is_rare = (words < 0) & WordFilter(blocks.value).may_hold(hashes.flatten().to_numpy())
+            offsets = np.searchsorted(texts[is_rare], np.arange(len(terms) + 1)).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, terms.flatten().filter(is_rare))
+
+        self.known_terms, self.mean_vector, self.rare_terms = known_terms, mean_vector, rare_terms

@@ -95,6 +95,10 @@ class Release:
         """The same release with just one of its classifiers."""
         return replace(self, classifiers={model: self.classifiers[model]})
 
+    def for_micro_batches(self) -> Self:
+        """The same release for a streaming job; see :meth:`Embedding.for_micro_batches`."""
+        return replace(self, embedding=self.embedding.for_micro_batches())
+
     def embed(self, rows: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``terms``, ``known_terms`` and ``vector``."""
         return self.embedding.embed(rows.withColumn("terms", self.cleaner.terms(text_col)))
