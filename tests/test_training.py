@@ -1,6 +1,8 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -19,6 +21,7 @@ from tonewatch.plans import corpus as corpus_plans
 from tonewatch.plans import training as plans
 from tonewatch.plans.inputs import phrase_examples
 from tonewatch.sources import tables
+from tonewatch.storage import Scratch
 
 SAMPLE = data_dir("sf0.01")
 # Invented words, so that the saved models know none of them. One phrase per class.
@@ -168,13 +171,32 @@ def test_tuning_scores_are_those_of_fitting_every_setting_on_each_fold(spark, re
     for settings, mean_f1 in tuned.scores:
         scores = []
         for fold in range(2):
-            in_fold = F.col("lot") % 2 == fold
-            fitted = tuning.fit(model, features.where(~in_fold), settings)
-            judged = classify(features.table.where(in_fold), {"m": fitted})
+            fitted = tuning.fit(model, features.without(fold), settings)
+            judged = classify(features.table.where(F.col("lot") % 2 == fold), {"m": fitted})
             scores.append(weighted_f1(rows_of(judged.select("label", "m_class"))))
         assert mean_f1 == pytest.approx(np.mean(scores))
 
 
+def test_each_fold_is_stored_as_fits_read_it_and_removed_afterwards(spark, release, monkeypatch):
+    monkeypatch.setitem(tuning.MIN_ROWS_PER_TASK, "forest", 30)
+    examples = release.cleaner.clean(phrase_examples(spark, data_dir("sf0.001")))
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier = set(checkpoints.iterdir())
+    with Scratch(spark, "folds") as scratch:
+        features = tuning.TrainingSet.build(examples, release.embedding, pin=scratch.pin, folds=3)
+        assert len(set(checkpoints.iterdir()) - earlier) == 3
+        assert sum(features.sizes) == examples.count()
+        for number, fold in enumerate(features.folds):
+            lots = fold.groupBy(F.col("lot") % 3).count()
+            assert rows_of(lots) == [(number, features.sizes[number])]
+        for model, tasks in {"logreg": 1, "forest": 4}.items():
+            rows = features.without(1).for_spark_ml(model)
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert not any(step in plan for step in ("Exchange", "Sort", "Filter"))
+            assert rows.rdd.getNumPartitions() == tasks
+    assert set(checkpoints.iterdir()) == earlier
+
+
 def test_the_forest_does_not_depend_on_cores_or_partitions(spark, release, configure, monkeypatch):
     monkeypatch.setitem(tuning.MIN_ROWS_PER_TASK, "forest", 400)
     forests = []

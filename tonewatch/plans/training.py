@@ -46,7 +46,7 @@ def logreg_fit(spark: SparkSession, data_dir: str, *, models: str | None = None)
     """Fit and save a logistic regression on the saved embedding; return its probabilities."""
     examples, embedding = _cleaned_examples(spark, data_dir)
     with Scratch(spark, "logreg") as scratch:
-        features = tuning.TrainingSet.build(examples, embedding, store=scratch.store)
+        features = tuning.TrainingSet.build(examples, embedding, pin=scratch.pin)
         classifier = tuning.fit("logreg", features, CONVERGED_LOGREG)
     classifier.save(spark, _destination(spark, models))
     scored = classify(embedding.embed(examples), {"logreg": classifier}, probabilities=True)
@@ -59,7 +59,7 @@ def forest_fit(spark: SparkSession, data_dir: str, *, models: str | None = None)
     examples = examples.withColumn("held_out", corpus.is_held_out("item_id"))
     with Scratch(spark, "forest") as scratch:
         features = tuning.TrainingSet.build(
-            examples.where(~F.col("held_out")), embedding, store=scratch.store
+            examples.where(~F.col("held_out")), embedding, pin=scratch.pin
         )
         classifier = tuning.fit("forest", features, tuning.UNTUNED["forest"])
     classifier.save(spark, _destination(spark, models))
@@ -177,9 +177,7 @@ def _grid_search(
     spark: SparkSession, data_dir: str, models: str | None, model: str, settings_schema: str
 ) -> DataFrame:
     with Scratch(spark, "grid-search") as scratch:
-        features = tuning.TrainingSet.build(
-            *_cleaned_examples(spark, data_dir), store=scratch.store
-        )
+        features = tuning.TrainingSet.build(*_cleaned_examples(spark, data_dir), pin=scratch.pin)
         tuned = tuning.tune(model, features)
     tuned.classifier.save(spark, _destination(spark, models))
     rows = [(*settings.values(), f1, settings == tuned.best) for settings, f1 in tuned.scores]

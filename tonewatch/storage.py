@@ -22,13 +22,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
     Only a session on a single machine may leave that setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        root = _single_machine_folder()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -39,6 +33,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, work_folder(rows.sparkSession, label))
 
 
+def pin(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for rows whose partitions and order matter. A checkpoint keeps both,
+    whereas the files of a table are split and packed anew by every reader."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 class Scratch:
     """The intermediate tables of one job, in a new folder that is removed when the block ends.
 
@@ -49,12 +52,14 @@ class Scratch:
         self._spark = spark
         self._folder = work_folder(spark, label)
         self._paths: dict[DataFrame, str] = {}
+        self._checkpoints: list[str] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        self._remove(self._folder)
+        for path in (self._folder, *self._checkpoints):
+            self._remove(path)
 
     def path(self, label: str) -> str:
         return f"{self._folder}/{label}-{uuid.uuid4().hex}"
@@ -65,6 +70,12 @@ class Scratch:
         self._paths[table] = path
         return table
 
+    def pin(self, rows: DataFrame) -> DataFrame:
+        pinned = pin(rows)
+        written = pinned._jdf.queryExecution().logical().rdd().getCheckpointFile()
+        self._checkpoints.append(written.get())
+        return pinned
+
     def release(self, table: DataFrame) -> None:
         """Remove a table that :meth:`store` returned, ahead of the end of the block."""
         self._remove(self._paths.pop(table))
@@ -110,6 +121,16 @@ def move_into_place(spark: SparkSession, finished: str, target: str) -> bool:
     return True
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+        root = _single_machine_folder()
+    return root.rstrip("/")
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="tonewatch-")
