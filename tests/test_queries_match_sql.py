@@ -71,6 +71,7 @@ STATEMENTS = {
     scoring.rescore_log: scoring_sql.CLASS_CHANGES,
     scoring.score_archive: scoring_sql.ARCHIVE_CLASSES,
     scoring.backfill_log: scoring_sql.COMPLETED_LOG,
+    scoring.export_model_folders: scoring_sql.PROBABILITIES_PER_MODEL,
     streams.stream_score: streams_sql.LOGREG_LOG,
     streams.stream_score_once: streams_sql.FOREST_LOG_ONCE_EACH,
     streams.stream_report: streams_sql.DISPUTED_WORD_COUNTS,

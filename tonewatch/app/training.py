@@ -1,11 +1,11 @@
-"""The modes that publish a release."""
+"""The modes that publish a release, or hand one on."""
 
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.app.options import MODELS_HELP, add_mode
-from tonewatch.jobs import importing, retraining, training
+from tonewatch.jobs import exporting, importing, retraining, training
 from tonewatch.models.release import Release
 from tonewatch.operators import corpus
 from tonewatch.operators.cleaning import Cleaner
@@ -54,6 +54,11 @@ def add_modes(modes) -> None:
     )
     mode.add_argument("--models", required=True, help=MODELS_HELP)
 
+    mode = add_mode(modes, "export", export_models)
+    mode.add_argument("--models", required=True, help=MODELS_HELP)
+    mode.add_argument("--output", required=True, help="folder whose three models are replaced")
+    mode.add_argument("--tables", help="data folder on whose messages to compare the classes")
+
 
 def train(spark: SparkSession, arguments: Namespace) -> None:
     """Fit, tune, publish and evaluate an embedding and both classifiers."""
@@ -93,6 +98,13 @@ def import_models(spark: SparkSession, arguments: Namespace) -> None:
     importing.import_release(spark, folders, Cleaner.english(), arguments.models, texts)
 
 
+def export_models(spark: SparkSession, arguments: Namespace) -> None:
+    """Write the newest release as three models that Spark ML loads."""
+    folders = importing.SparkMlModels.under(arguments.output)
+    texts = tables.read(spark, arguments.tables, "messages") if arguments.tables else None
+    exporting.export_release(Release.load(spark, arguments.models), folders, texts)
+
+
 def _texts_and_labels(spark: SparkSession, arguments: Namespace) -> list[DataFrame]:
     if arguments.delimited:
         return [read_delimited(spark, path) for path in arguments.delimited]

@@ -3,39 +3,50 @@
 import json
 import logging
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.ml.feature import Word2VecModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch import storage
-from tonewatch.models.classifiers import ForestModel, LogisticModel
-from tonewatch.models.embedding import Embedding
+from tonewatch.models.classifiers import MAX_CLASSES, MAX_NODES, ForestModel, LogisticModel
+from tonewatch.models.embedding import MAX_BROADCAST_BYTES, Embedding
 from tonewatch.models.release import MissingModelError, Release
 from tonewatch.operators.cleaning import Cleaner
 from tonewatch.sources import tables
 
 logger = logging.getLogger(__name__)
 
+# In a join with the embedding, so many of the commonest words are split into parts of this size.
+MAX_SALTED_WORDS, USES_PER_TASK = 100_000, 1_000_000
+
 
 @dataclass(frozen=True)
 class SparkMlModels:
     """The folders of a ``Word2VecModel``, a ``LogisticRegressionModel`` and a
-    ``RandomForestClassificationModel``. They are only ever read."""
+    ``RandomForestClassificationModel``. They are only ever read here.
+
+    Spark ML loads a model whole into one process, so each is measured first. A classifier that is
+    too large is refused. An embedding beyond ``max_embedding_bytes`` stays a table and is joined.
+    """
 
     word2vec: str
     logreg: str
     forest: str
+    max_embedding_bytes: int = MAX_BROADCAST_BYTES
+
+    @classmethod
+    def under(cls, path: str) -> Self:
+        """The three folders under the names that existing scorers load."""
+        return cls(f"{path}/Word2Vector", f"{path}/Logistic_Regression", f"{path}/Random_Forest")
 
     def to_release(self, spark: SparkSession, cleaner: Cleaner) -> Release:
         """The same models as an unpublished release. The embedding's rows stay where they are."""
-        _metadata(spark, self.word2vec, Word2VecModel)
-        _metadata(spark, self.logreg, LogisticRegressionModel)
-        forest = _metadata(spark, self.forest, RandomForestClassificationModel)
-        reader = spark.read.schema(tables.SCHEMAS[Embedding.TABLE])
-        vectors = reader.parquet(f"{self.word2vec}/data")
-        embedding, logreg = Embedding(vectors), LogisticRegressionModel.load(self.logreg)
+        embedding, forest = self._embedding(spark), self._check_classifiers(spark)
+        logreg = LogisticRegressionModel.load(self.logreg)
         if not embedding.size == logreg.numFeatures == forest["numFeatures"]:
             raise ValueError(
                 f"The embedding gives {embedding.size} features, but the regression takes"
@@ -53,25 +64,75 @@ class SparkMlModels:
         return Release(cleaner, embedding, classifiers)
 
     def class_changes(self, release: Release, rows: DataFrame) -> dict[str, int]:
-        """Per classifier, how many texts the release gives another class than Spark ML does."""
-        rows = release.score(rows.select("text")).withColumn("terms", release.cleaner.terms())
-        rows = (
-            Word2VecModel.load(self.word2vec)
-            .setInputCol("terms")
-            .setOutputCol("features")
-            .transform(rows)
-        )
+        """Log and return, per classifier, how many rows' texts get another class from these models
+        in Spark ML than from the release. Each different text is scored once."""
+        spark = rows.sparkSession
+        self._check_classifiers(spark)
         originals = {
             "logreg": LogisticRegressionModel.load(self.logreg),
             "forest": RandomForestClassificationModel.load(self.forest),
         }
-        for name, model in originals.items():
-            model.setFeaturesCol("features").setPredictionCol(name)
-            rows = model.setProbabilityCol("").setRawPredictionCol("").transform(rows)
-        changed = (
-            F.count_if(F.col(name) != F.col(f"{name}_class")).alias(name) for name in originals
+        texts = rows.groupBy("text").agg(F.count("*").alias("copies"))
+        scored = release.score(texts).withColumn("terms", release.cleaner.terms()).drop("text")
+        with storage.Scratch(spark, "class-changes") as scratch:
+            both = self._with_features(scratch.store(scored, "scored"))
+            for name, model in originals.items():
+                model.setFeaturesCol("features").setPredictionCol(name)
+                both = model.setProbabilityCol("").setRawPredictionCol("").transform(both)
+            changed = (
+                F.sum(F.when(F.col(name) != F.col(f"{name}_class"), F.col("copies"))).alias(name)
+                for name in originals
+            )
+            changes = both.agg(*changed).fillna(0).first().asDict()
+        for name, count in changes.items():
+            level = logging.WARNING if count else logging.INFO
+            logger.log(level, "The release and the saved %s differ on %d texts", name, count)
+        return changes
+
+    def _with_features(self, rows: DataFrame) -> DataFrame:
+        """Add the mean vector of the ``terms``, without the lookup that a release uses."""
+        embedding = self._embedding(rows.sparkSession)
+        if embedding.is_broadcast:
+            model = Word2VecModel.load(self.word2vec)
+            return model.setInputCol("terms").setOutputCol("features").transform(rows)
+        # A common word's texts are dealt to several tasks, and each is sent a copy of its vector.
+        text = F.xxhash64("terms").alias("text")
+        uses = rows.select(text, F.explode("terms").alias("word"))
+        salts = uses.groupBy("word").agg(F.ceil(F.count("*") / USES_PER_TASK).alias("salts"))
+        salts = salts.orderBy(F.desc("salts"), "word").limit(MAX_SALTED_WORDS)
+        uses, vectors = (
+            side.join(F.broadcast(salts), "word", "left").fillna(1, "salts")
+            for side in (uses, embedding.vectors)
+        )
+        copies = vectors.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+        dimensions = range(embedding.size)
+        sums = (
+            uses.withColumn("salt", F.pmod("text", "salts"))
+            .join(copies, ["word", "salt"])
+            .groupBy("text")
+            .agg(F.array(*(F.sum(F.col("vector")[i]) for i in dimensions)).alias("sum"))
         )
-        return rows.agg(*changed).first().asDict()
+        mean = F.transform("sum", lambda total: total / F.size("terms"))
+        features = array_to_vector(F.coalesce(mean, F.array_repeat(F.lit(0.0), embedding.size)))
+        return rows.select("*", text).join(sums, "text", "left").withColumn("features", features)
+
+    def _embedding(self, spark: SparkSession) -> Embedding:
+        _metadata(spark, self.word2vec, Word2VecModel)
+        reader = spark.read.schema(tables.SCHEMAS[Embedding.TABLE])
+        return Embedding(reader.parquet(f"{self.word2vec}/data"), self.max_embedding_bytes)
+
+    def _check_classifiers(self, spark: SparkSession) -> dict:
+        """The forest's metadata, once both classifiers are found to be there and small enough."""
+        _metadata(spark, self.logreg, LogisticRegressionModel)
+        forest = _metadata(spark, self.forest, RandomForestClassificationModel)
+        (classes,) = spark.read.schema("numClasses int").parquet(f"{self.logreg}/data").first()
+        nodes = spark.read.schema("treeID int").parquet(f"{self.forest}/data").count()
+        if max(classes, forest["numClasses"]) > MAX_CLASSES or nodes > MAX_NODES:
+            raise ValueError(
+                f"Classifiers may have {MAX_CLASSES:,} classes and {MAX_NODES:,} nodes at most,"
+                f" but these have {max(classes, forest['numClasses']):,} and {nodes:,}"
+            )
+        return forest
 
 
 def import_release(
@@ -89,9 +150,7 @@ def import_release(
     logger.info("Published release %d in %s", number, models_path)
     release = Release.load(spark, f"{models_path}/release={number}")
     if texts is not None:
-        for name, count in models.class_changes(release, texts).items():
-            level = logging.WARNING if count else logging.INFO
-            logger.log(level, "%d texts get another class from the imported %s", count, name)
+        models.class_changes(release, texts)
     return release
 
 

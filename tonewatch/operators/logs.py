@@ -42,6 +42,20 @@ def confidence_per_model(scored: DataFrame, models: Sequence[str], *keep: str) -
     return scored.select(*keep, F.inline(F.array(*outputs)))
 
 
+def probabilities_per_model(scored: DataFrame, models: Sequence[str], *keep: str) -> DataFrame:
+    """:func:`row_per_model` with the ``probabilities`` of all classes."""
+    outputs = (
+        F.struct(
+            F.lit(model).alias("model"),
+            *keep,
+            F.col(f"{model}_class").alias("prediction"),
+            F.col(f"{model}_probabilities").alias("probabilities"),
+        )
+        for model in models
+    )
+    return scored.select(F.inline(F.array(*outputs)))
+
+
 def latest_rows(log: DataFrame) -> DataFrame:
     """Each message's latest row, and in ``source_rows`` how many it had.
 

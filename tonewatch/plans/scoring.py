@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tonewatch.functions.labels import probability_columns
 from tonewatch.functions.times import utc_day
 from tonewatch.jobs import archive
+from tonewatch.jobs.exporting import export_release
+from tonewatch.jobs.importing import SparkMlModels
 from tonewatch.operators import agreement, messages
-from tonewatch.operators.logs import latest_rows
+from tonewatch.operators.logs import MODELS, latest_rows, probabilities_per_model
 from tonewatch.plans.inputs import prediction_logs, saved_release
 from tonewatch.sources import tables
 from tonewatch.storage import work_folder
@@ -69,6 +71,19 @@ def backfill_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_model_folders(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
+    """Export the saved models under ``target`` as Spark ML saves them, log how many messages change
+    their class, and classify every message from those folders alone."""
+    release = saved_release(spark, data_dir)
+    folders = SparkMlModels.under(target or work_folder(spark, "exported"))
+    texts = messages.once_each(tables.read(spark, data_dir, "messages"))
+    export_release(release, folders, texts)
+    scored = folders.to_release(spark, release.cleaner).score(texts, probabilities=True)
+    return probabilities_per_model(scored, MODELS, "message_id")
+
+
 def _predict(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     # Redeliveries are few, so it is cheaper to score them and fold numbers than to shuffle texts.
     release = saved_release(spark, data_dir, [model])

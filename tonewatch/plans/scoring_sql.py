@@ -38,3 +38,9 @@ SELECT message_id, prediction, 'logged' AS origin FROM {latest("logreg_log")}
 UNION ALL
 SELECT message_id, logreg_class, 'backfilled'
 FROM {_SCORED} ANTI JOIN logreg_log USING (message_id)"""
+
+PROBABILITIES_PER_MODEL = f"""
+SELECT unnest(['logreg', 'forest']) AS model, message_id,
+       unnest([logreg_class, forest_class]) AS prediction,
+       unnest([logreg_p, forest_p]) AS probabilities
+FROM {scored(MESSAGES_ONCE)}"""
