@@ -1,5 +1,6 @@
 """Feeding a stream by hand, and making a job lose its last commit."""
 
+import re
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,3 +38,12 @@ def lose_last_commit(job_folder: Path) -> None:
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
+
+
+def replay_last_batch_at(job_folder: Path, milliseconds: int) -> None:
+    """Have the last batch run again, as if the clock had shown another time when it began."""
+    lose_last_commit(job_folder)
+    offsets = job_folder / "checkpoint" / "offsets"
+    last = max((p for p in offsets.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', str(milliseconds), last.read_text()))
+    (offsets / f".{last.name}.crc").unlink(missing_ok=True)

@@ -3,7 +3,9 @@ from collections import Counter
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import files_under, rows_of
+from tonewatch.session import local_rows
+from tonewatch.streaming.batch_folders import BatchFolders, Span
 from tonewatch.streaming.keyed_table import KeyedTable
 
 SCHEMA = "key string, value bigint"
@@ -11,26 +13,50 @@ SCHEMA = "key string, value bigint"
 
 @pytest.mark.parametrize("additive", [False, True])
 def test_the_table_is_right_after_every_batch_and_every_retry(spark, tmp_path, additive):
-    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], additive, fan_in=3)
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], additive)
     assert table.read().isEmpty()
     chance, expected, history = random.Random(2), Counter(), []
     for batch in range(11):
         keys = chance.sample([None, *"abcdef"], batch % 4)
         changes = {key: chance.randrange(1, 100) for key in keys}
-        for _ in range(2 if batch % 3 == 2 else 1):
+        table.merge(spark.createDataFrame(list(changes.items()), SCHEMA), batch)
+        if batch % 3 == 2:
+            table.compact()
+            assert table.folders.expire() == []
+            assert dict(rows_of(table.read(as_of=batch - 1))) == expected
             table.merge(spark.createDataFrame(list(changes.items()), SCHEMA), batch)
         expected = expected + Counter(changes) if additive else Counter({**expected, **changes})
         history.append(expected)
         assert dict(rows_of(table.read())) == expected
 
-    assert table.live_batches() == [10, 9, 8]
+    kept = sorted(path.name for path in tmp_path.glob("table/batch=*"))
+    assert kept == ["batch=0_4", "batch=10", "batch=5_7", "batch=8", "batch=9"]
     assert dict(rows_of(table.read(as_of=4))) == history[4]
+    with pytest.raises(ValueError, match="as of batch 3"):
+        table.read(as_of=3)
     known = min(key for key in expected if key)
     wanted = spark.createDataFrame([(known,), (known,), ("z",)], ["key"])
     assert rows_of(table.read(matching=wanted)) == [(known, expected[known])]
 
 
+def test_a_batch_neither_reads_nor_rewrites_earlier_ones(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], additive=True)
+    with monkeypatch.context() as patch:
+        patch.delattr(KeyedTable, "_load")
+        for batch in range(17):
+            earlier = files_under(tmp_path)
+            table.merge(local_rows(spark, [("a", 1)], SCHEMA), batch)
+            assert earlier.items() < files_under(tmp_path).items()
+    assert rows_of(table.read()) == [("a", 17)]
+
+
 def test_a_read_needs_few_folders_however_many_batches_there_were(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    assert len(table.live_batches(as_of=1_000_000)) <= 5 * 15
-    assert table.live_batches(as_of=16**4 - 1) == [16**4 - 1]
+    folders, live, rewritten, turns = BatchFolders(spark, str(tmp_path)), [], 0, 10_000
+    for turn in range(turns):
+        live += [Span(batch, batch, False) for batch in range(60 * turn, 60 * turn + 60)]
+        due = folders.due(live)
+        live[-len(due) :] = [Span(due[0].first, due[-1].last, True)]
+        rewritten += live[-1].batches
+        assert len(live) <= 14 and folders.due(live) == []
+    assert sum(span.batches for span in live) == 60 * turns
+    assert rewritten < 9 * 60 * turns

@@ -36,7 +36,7 @@ def messages(spark):
 
 @pytest.fixture
 def tiny_release(spark, release):
-    """Two dimensions and four classes. Children come before parents, and one node is unreachable."""
+    """Two dimensions and four classes. Children precede parents, and a node is unreachable."""
 
     def split(feature, left, right):
         return {**leaf(), "feature": feature, "left_node": left, "right_node": right}
@@ -63,7 +63,8 @@ def assert_spark_ml_scores_alike(release, folders, rows):
         "forest": RandomForestClassificationModel.load(folders.forest),
     }
     for name, model in loaded.items():
-        found = model.transform(features).select("text", "prediction", vector_to_array("probability"))
+        shares = vector_to_array("probability")
+        found = model.transform(features).select("text", "prediction", shares)
         expected = scored.select("text", f"{name}_class", f"{name}_probabilities")
         assert_same_rows(rows_of(found), rows_of(expected))
 

@@ -1,10 +1,13 @@
 """Live reports and monitors: results must not depend on batches, order, stops or crashes."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.arrivals import Arrivals, lose_last_commit, scattered
+from tests.arrivals import Arrivals, lose_last_commit, replay_last_batch_at, scattered
 from tests.support import assert_matches_sql, at, rows_of
+from tonewatch.models.embedding import Embedding
 from tonewatch.operators.logs import MODELS, side_by_side
 from tonewatch.operators.words import word_counts
 from tonewatch.plans import logs_sql, streams_sql, words_sql
@@ -12,11 +15,13 @@ from tonewatch.plans.inputs import prediction_logs
 from tonewatch.sources import tables
 from tonewatch.streaming.job import UNTIL_DRAINED
 from tonewatch.streaming.keyed_table import KeyedTable
-from tonewatch.streaming.log_join import LogJoin
+from tonewatch.streaming.log_join import SALTS, LogJoin
 from tonewatch.streaming.monitors import DailyF1, HourlySentiment, TrendingWords
 from tonewatch.streaming.reports import LiveReport, ReportRefresh, RunningWordCounts
 from tonewatch.streaming.sources import table_stream
 
+FAR_FUTURE = 5 * 10**12
+
 
 @pytest.fixture
 def messages(spark, awkward_dir):
@@ -91,6 +96,37 @@ def test_a_label_that_comes_after_its_message_still_counts(spark, tmp_path, awkw
     assert_matches_sql(job.read(), awkward_dir, streams_sql.DAILY_F1)
 
 
+def test_the_state_of_daily_f1_holds_no_text_and_ignores_the_clock(spark, tmp_path, release):
+    messages = Arrivals(spark, tmp_path / "messages", tables.SCHEMAS["messages"])
+    labels = Arrivals(spark, tmp_path / "labels", tables.SCHEMAS["message_labels"])
+    job = DailyF1(spark, str(tmp_path / "job"))
+    labels.add([(1, 2.0)])
+    for _ in range(2):
+        messages.add([(number, None, None, at(), "a great film") for number in (1, 2)])
+        job.start(messages.stream(), labels.stream(), release, UNTIL_DRAINED).awaitTermination()
+        assert rows_of(job.read().select("messages")) == [(1,), (1,)]
+        stores = spark.read.format("statestore").option("path", job.path("checkpoint"))
+        counted, waiting = (stores.option("operatorId", number).load() for number in range(2))
+        assert rows_of(counted.select("key.*")) == [(1, True)] and waiting.count() == 2
+        assert "string" not in waiting.schema.simpleString()
+        replay_last_batch_at(tmp_path / "job", FAR_FUTURE)
+
+
+def test_daily_f1_resumes_with_an_embedding_of_any_size(
+    spark, tmp_path, awkward_dir, messages, release
+):
+    large = replace(release, embedding=Embedding(release.embedding.vectors, 26_000))
+    arrivals = Arrivals(spark, tmp_path / "arrivals", tables.SCHEMAS["messages"])
+    labels = table_stream(spark, awkward_dir, "message_labels")
+    job = DailyF1(spark, str(tmp_path / "job"))
+    for part, current in zip(scattered(messages, 3), (large, release, large), strict=True):
+        job.compact()
+        job.expire()
+        arrivals.add(part)
+        job.start(arrivals.stream(), labels, current, UNTIL_DRAINED).awaitTermination()
+    assert_matches_sql(job.read(), awkward_dir, streams_sql.DAILY_F1)
+
+
 def test_hourly_sentiment_accounts_for_every_message(run_roughly, awkward_dir, messages, release):
     job = run_roughly(HourlySentiment, release)
     assert_matches_sql(job.read(), awkward_dir, streams_sql.HOURLY_SENTIMENT)
@@ -141,11 +177,14 @@ def test_the_refreshed_report_is_the_batch_report_after_every_pass(
     assert_matches_sql(job.word_counts(), awkward_dir, logs_sql.COMPARISON_WORD_COUNTS)
 
 
-def test_a_replayed_old_message_reads_no_stored_rows(spark, tmp_path, log_arrivals, monkeypatch):
+def test_a_replay_reads_no_stored_rows_and_counts_once_though_the_clock_went_back(
+    spark, tmp_path, log_arrivals, monkeypatch
+):
     job = ReportRefresh(spark, str(tmp_path / "job"))
     for arrivals in log_arrivals.values():
         arrivals.add([(number, at(), "same words", 0.0) for number in range(50)])
     drain_logs(job, log_arrivals)
+    replay_last_batch_at(tmp_path / "job", FAR_FUTURE)
     log_arrivals["logreg"].add([(1, at(days=3), "same words", 2.0)])
     with monkeypatch.context() as patch:
         patch.delattr(KeyedTable, "_load")
@@ -182,6 +221,28 @@ def test_logs_pair_within_a_day_however_far_one_runs_ahead(spark, tmp_path, log_
     ]
 
 
+@pytest.mark.parametrize(("minutes_apart", "salts"), [(1, 4), (480, SALTS)], ids=["burst", "weeks"])
+def test_a_much_replayed_id_spreads_over_tasks_and_gives_the_same_pairs(
+    spark, tmp_path, log_arrivals, minutes_apart, salts
+):
+    job = LogJoin(spark, str(tmp_path / "job"))
+    rows = [log_row(7, minutes=minutes_apart * number) for number in range(120)]
+    for turn in range(2):
+        for side, arrivals in enumerate(log_arrivals.values()):
+            arrivals.add(rows[(turn + side) % 2 :: 2] + rows[:5])
+        drain_logs(job, log_arrivals, salts=salts)
+
+    times = [row[1] for row in rows]
+    expected = [(a, b) for a in times for b in times if abs(a - b) <= at(days=1) - at()]
+    assert rows_of(job.read().select("logreg_at", "forest_at")) == expected
+    for side in ("left", "right"):
+        state = spark.read.format("statestore").load(job.path("checkpoint"), joinSide=side)
+        sizes = [size for _, size in state.groupBy("partition_id").count().collect()]
+        assert len(sizes) >= 4 and max(sizes) < 0.4 * sum(sizes)
+    with pytest.raises(ValueError, match=f"started with salts={salts}"):
+        drain_logs(job, log_arrivals, salts=salts + 1)
+
+
 @pytest.mark.parametrize("max_disorder", ["1 hour", None])
 def test_a_row_is_forgotten_after_its_wait_unless_logs_have_no_order(
     spark, tmp_path, log_arrivals, max_disorder
@@ -196,7 +257,14 @@ def test_a_row_is_forgotten_after_its_wait_unless_logs_have_no_order(
     drain_logs(job, log_arrivals, max_disorder=max_disorder)
 
     removed = {state.operatorName: state.numRowsRemoved for state in progress.stateOperators}
-    assert removed["symmetricHashJoin"] == (1 if max_disorder else 0)
+    assert removed["symmetricHashJoin"] == (SALTS if max_disorder else 0)
     assert rows_of(job.read().select("message_id")) == ([(2,)] if max_disorder else [(1,), (2,)])
     if max_disorder:
         assert rows_of(job.late().select("model", "message_id")) == [("forest", 1)]
+
+
+def test_an_offset_log_of_another_version_is_refused(spark, tmp_path):
+    (offsets := tmp_path / "checkpoint" / "offsets").mkdir(parents=True)
+    (offsets / "0").write_text('v9\n{"batchWatermarkMs": 5}\n')
+    with pytest.raises(RuntimeError, match="version v9"):
+        LogJoin(spark, str(tmp_path))._watermark(1)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.streaming import sources
-from tonewatch.streaming.job import UNTIL_DRAINED, Trigger
+from tonewatch.streaming.job import UNTIL_DRAINED, UPKEEP_SECONDS, StreamJob
 
 MODELS_HELP = "folder that releases are published in"
 
@@ -38,8 +38,13 @@ def add_stream_options(mode: ArgumentParser) -> None:
     mode.add_argument("--output", required=True, help="folder for the results and the checkpoint")
     mode.add_argument("--fresh", action="store_true", help="start over instead of resuming")
     mode.add_argument("--drain", action="store_true", help="stop when no input is left")
+    mode.add_argument(
+        "--upkeep", type=float, default=UPKEEP_SECONDS, help="seconds between merges of the outputs"
+    )
 
 
-def pace(arguments: Namespace) -> dict[str, Trigger]:
-    """The ``trigger`` to start a streaming job with, unless its own default applies."""
-    return {"trigger": UNTIL_DRAINED} if arguments.drain else {}
+def run_job(job: StreamJob, arguments: Namespace, *inputs, **settings) -> None:
+    """Start a streaming job, and keep its outputs compact until it ends."""
+    if arguments.drain:
+        settings["trigger"] = UNTIL_DRAINED
+    job.await_with_upkeep(job.start(*inputs, **settings), arguments.upkeep)

@@ -7,14 +7,16 @@ from pyspark.sql import SparkSession
 
 from tonewatch.app import options
 from tonewatch.jobs import archive, reports
+from tonewatch.jobs.class_reports import store_class_reports
 from tonewatch.models.release import Release
 from tonewatch.operators.logs import MODELS
 from tonewatch.operators.words import top_words
 from tonewatch.plans import corpus, logs, quality, scoring, text, words
-from tonewatch.plans.inputs import DataFolder, stored_logs
+from tonewatch.plans.inputs import DataFolder, class_count, prediction_logs, stored_logs
+from tonewatch.sources import tables
 from tonewatch.sources.log_files import read_log_lines
 from tonewatch.sources.prediction_logs import PredictionLog
-from tonewatch.streaming.log_join import LogJoin
+from tonewatch.streaming.log_join import SALTS, LogJoin
 from tonewatch.streaming.monitors import DailyF1, HourlySentiment, TrendingWords
 from tonewatch.streaming.reports import LiveReport, ReportRefresh, RunningWordCounts
 from tonewatch.streaming.sources import table_stream
@@ -42,6 +44,12 @@ def add_modes(modes) -> None:
     mode.add_argument("--output", required=True, help="folder whose two exports are replaced")
     mode.add_argument("--single-file", action="store_true", help="write one file per export")
 
+    mode = options.add_mode(modes, "sentiment", sentiment)
+    mode.add_argument("--tables", required=True, help="data folder with the messages")
+    mode.add_argument("--logs", required=True, help="the output folder of the score mode")
+    mode.add_argument("--models", required=True, help=options.MODELS_HELP)
+    mode.add_argument("--output", required=True, help="table whose four reports are replaced")
+
     mode = options.add_mode(modes, "follow", follow)
     _add_log_source(mode)
     options.add_stream_options(mode)
@@ -49,6 +57,9 @@ def add_modes(modes) -> None:
     mode.add_argument(
         "--max-disorder", help='for --pairs: as in "1 hour"; later rows are set aside'
     )
+    mode.add_argument(
+        "--salts", type=int, default=SALTS, help="for --pairs: an id spreads over this squared"
+    )
 
     mode = options.add_mode(modes, "compact", compact)
     _add_log_source(mode)
@@ -85,13 +96,20 @@ def report(spark: SparkSession, arguments: Namespace) -> None:
         top_words(result.word_counts).show(truncate=False)
 
 
+def sentiment(spark: SparkSession, arguments: Namespace) -> None:
+    """Count each class's logged messages: in all, by topic and day or hour, and by hashtag."""
+    folder = DataFolder(arguments.tables, arguments.models, arguments.logs)
+    logged, messages = prediction_logs(spark, folder), tables.read(spark, folder, "messages")
+    store_class_reports(logged, messages, class_count(spark, folder), arguments.output)
+
+
 def follow(spark: SparkSession, arguments: Namespace) -> None:
     """Keep the comparison and its word counts current while the logs grow."""
     name, job_type = ("pairs", LogJoin) if arguments.pairs else ("comparison", ReportRefresh)
     job = job_type.under(spark, f"{arguments.output}/{name}", fresh=arguments.fresh)
     streams = {model: log.stream(spark) for model, log in _logs(spark, arguments).items()}
-    order = {"max_disorder": arguments.max_disorder} if arguments.pairs else {}
-    job.start(streams, **order, **options.pace(arguments)).awaitTermination()
+    settings = {"max_disorder": arguments.max_disorder, "salts": arguments.salts}
+    options.run_job(job, arguments, streams, **(settings if arguments.pairs else {}))
 
 
 def compact(spark: SparkSession, arguments: Namespace) -> None:
@@ -119,7 +137,7 @@ def watch(spark: SparkSession, arguments: Namespace) -> None:
             inputs = {"release": release, "labels": labels}
     job = MONITORS[monitor].under(spark, f"{arguments.output}/{monitor}", fresh=arguments.fresh)
     messages = options.message_stream(spark, arguments)
-    job.start(messages, **inputs, **options.pace(arguments)).awaitTermination()
+    options.run_job(job, arguments, messages, **inputs)
 
 
 def query(spark: SparkSession, arguments: Namespace) -> None:

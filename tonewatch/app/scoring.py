@@ -23,6 +23,9 @@ def add_modes(modes) -> None:
     options.add_stream_options(mode)
     mode.add_argument("--once-each", action="store_true", help="log each message id only once")
 
+    mode = options.add_mode(modes, "maintain", maintain)
+    mode.add_argument("--logs", required=True, help="the output folder of the score mode")
+
     mode = options.add_mode(modes, "archive", score_archive)
     mode.add_argument("--tables", required=True, help="data folder with the messages")
     mode.add_argument("--models", required=True, help=options.MODELS_HELP)
@@ -45,12 +48,16 @@ def score(spark: SparkSession, arguments: Namespace) -> None:
     release = Release.load(spark, arguments.models)
     job = ScoringJob.under(spark, arguments.output, fresh=arguments.fresh)
     logger.info("Scoring with the models in %s into %s", arguments.models, job.folder)
-    job.start(
-        options.message_stream(spark, arguments),
-        release,
-        drop_redeliveries=arguments.once_each,
-        **options.pace(arguments),
-    ).awaitTermination()
+    messages = options.message_stream(spark, arguments)
+    options.run_job(job, arguments, messages, release, drop_redeliveries=arguments.once_each)
+
+
+def maintain(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge the small files of a scorer's logs in place, and print the folders that may go."""
+    job = ScoringJob.under(spark, arguments.logs)
+    job.maintain()
+    for folder in job.expire():
+        print(folder)
 
 
 def score_archive(spark: SparkSession, arguments: Namespace) -> None:

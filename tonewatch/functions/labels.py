@@ -1,5 +1,7 @@
 """Classes, and the repeatable lottery that puts labelled rows into splits and folds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,11 +17,18 @@ def is_class(label: Column | str, classes: int = len(SENTIMENTS)) -> Column:
     return F.coalesce(label.isin(*range(classes)), F.lit(False))
 
 
-def sentiment_counts(prediction: str) -> list[Column]:
-    """One aggregate per sentiment, named after it, that counts the rows of that class."""
-    return [
-        F.count_if(F.col(prediction) == label).alias(name) for label, name in enumerate(SENTIMENTS)
-    ]
+def class_names(classes: int) -> Sequence[str]:
+    """The three sentiments, or ``class_0``, ``class_1`` and so on for any other number."""
+    return SENTIMENTS if classes == len(SENTIMENTS) else [f"class_{n}" for n in range(classes)]
+
+
+def class_counts(prediction: str, classes: int = len(SENTIMENTS)) -> list[Column]:
+    """One aggregate per class, named after it, that counts its rows. A row of any other class fails
+    the query rather than vanish from it."""
+    refusal = F.format_string(f"Class %s is not one of the {classes} to count", prediction)
+    checked = F.when(is_class(prediction, classes), F.col(prediction))
+    checked = checked.otherwise(F.raise_error(refusal))
+    return [F.count_if(checked == n).alias(name) for n, name in enumerate(class_names(classes))]
 
 
 def probability_columns(model: str, classes: int) -> list[Column]:

@@ -1,20 +1,17 @@
 """Auditing, completing and evaluating the CSV logs that a scoring job has written."""
 
-import itertools
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch import storage
-from tonewatch.functions.labels import sentiment_counts
+from tonewatch.functions.labels import class_counts
 from tonewatch.models.release import Release
 from tonewatch.operators import corpus, evaluation, log_health
 from tonewatch.operators.logs import latest_by_model, stack_models
 from tonewatch.operators.messages import once_each
 from tonewatch.session import local_rows
-from tonewatch.sources import csv_files
-from tonewatch.streaming.job import PENDING
 from tonewatch.streaming.scoring import ScoringJob
 
 logger = logging.getLogger(__name__)
@@ -43,18 +40,16 @@ def backfill(job: ScoringJob, messages: DataFrame, release: Release) -> None:
                 f"{model}_class",
                 F.lit(release.number).cast("int"),
             )
-            pending = job.path(f"{PENDING}-backfill-{model}")
-            csv_files.export_csv(rows, pending)
-        places = (f"{log.path}/batch=-{number}" for number in itertools.count(1))
-        next(place for place in places if storage.move_into_place(spark, pending, place))
+            table = log.table(spark)
+            table.append(rows, min([0, *(span.first for span in table.folders.live())]) - 1)
 
 
 def review(job: ScoringJob, messages: DataFrame, labels: DataFrame, release: Release) -> DataFrame:
     """Log the audit and the gaps of the job's logs, backfill them, and sum them up as read back.
 
     A row per model: its ``streamed_rows`` and ``streamed_messages``, the rows ``backfilled``, the
-    messages of each sentiment, and how many are ``reviewed`` by a label, with their weighted
-    ``f1``.
+    messages of each of the release's classes, and how many are ``reviewed`` by a label, with their
+    weighted ``f1``.
     """
     spark, models = job.spark, list(release.classifiers)
 
@@ -80,6 +75,7 @@ def review(job: ScoringJob, messages: DataFrame, labels: DataFrame, release: Rel
         "model", F.col("examples").alias("reviewed"), "f1"
     )
     summary = local_rows(spark, [(model,) for model in models], "model string")
-    for figures in (origins, latest.groupBy("model").agg(*sentiment_counts("prediction")), quality):
+    classes = latest.groupBy("model").agg(*class_counts("prediction", release.classes))
+    for figures in (origins, classes, quality):
         summary = summary.join(figures, "model", "left")
     return summary.fillna(0, summary.columns[1:-1])

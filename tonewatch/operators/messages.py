@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewatch.functions.labels import SENTIMENTS, sentiment_counts
+from tonewatch.functions.labels import SENTIMENTS, class_counts, class_names
 from tonewatch.functions.text import hashtags
-from tonewatch.functions.times import utc_day
+from tonewatch.functions.times import DAY, seconds_between, utc_day
 
 TREND_DAYS = 7
 
@@ -43,27 +43,37 @@ def thin_out_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.where(is_first.asNondeterministic()(F.struct(*keys)))
 
 
-def topic_sentiment(predictions: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per ``topic`` and day of arrival: messages of each sentiment, ``net`` (positive less negative
-    as a share of all) and ``net_7d``, the same over that day and the six before it."""
+def has_usable_time(max_drift_seconds: int = DAY) -> Column:
+    """Whether a message has a ``sent_at`` that is close enough to its ``received_at`` to trust."""
+    drift = F.abs(seconds_between("sent_at", "received_at"))
+    return F.coalesce(drift <= max_drift_seconds, F.lit(False))
+
+
+def topic_sentiment(
+    predictions: DataFrame, messages: DataFrame, classes: int = len(SENTIMENTS)
+) -> DataFrame:
+    """Per ``topic`` and day of arrival: messages of each class, ``net`` (the upper half of the
+    classes less the lower, as a share of all) and ``net_7d``, the same over the week up to then."""
     daily = (
         predictions.select("message_id", "prediction")
         .join(once_each(messages), "message_id")
         .groupBy("topic", utc_day("received_at").alias("day"))
-        .agg(*sentiment_counts("prediction"))
+        .agg(*class_counts("prediction", classes))
     )
-    balance = F.col("positive") - F.col("negative")
-    total = sum(F.col(name) for name in SENTIMENTS)
+    counts = [F.col(name) for name in class_names(classes)]
+    balance, total = sum(counts[(classes + 1) // 2 :]) - sum(counts[: classes // 2]), sum(counts)
     trend = Window.partitionBy("topic").orderBy(F.unix_date("day")).rangeBetween(1 - TREND_DAYS, 0)
     return daily.withColumns(
         {"net": balance / total, "net_7d": F.sum(balance).over(trend) / F.sum(total).over(trend)}
     )
 
 
-def hashtag_sentiment(scored: DataFrame, class_col: str) -> DataFrame:
-    """Per ``hashtag``, the scored ``messages`` that hold it and how many have each sentiment."""
+def hashtag_sentiment(
+    scored: DataFrame, class_col: str, classes: int = len(SENTIMENTS)
+) -> DataFrame:
+    """Per ``hashtag``, the scored ``messages`` that hold it and how many have each class."""
     return (
         scored.select(class_col, F.explode(hashtags("text")).alias("hashtag"))
         .groupBy("hashtag")
-        .agg(F.count("*").alias("messages"), *sentiment_counts(class_col))
+        .agg(F.count("*").alias("messages"), *class_counts(class_col, classes))
     )

@@ -10,7 +10,7 @@ from tonewatch.operators import agreement, log_health
 from tonewatch.operators.logs import latest_rows, side_by_side
 from tonewatch.operators.messages import topic_sentiment
 from tonewatch.operators.ordering import top_rows
-from tonewatch.plans.inputs import prediction_logs, stored_logs
+from tonewatch.plans.inputs import class_count, prediction_logs, stored_logs
 from tonewatch.session import local_rows
 from tonewatch.sources import tables
 from tonewatch.sources.log_files import count_skipped, parse_log_lines
@@ -64,7 +64,8 @@ def disputed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's sentiment per day as the logistic regression logged it, with a weekly trend."""
     predictions = latest_rows(prediction_logs(spark, data_dir)["logreg"])
-    return topic_sentiment(predictions, tables.read(spark, data_dir, "messages"))
+    messages = tables.read(spark, data_dir, "messages")
+    return topic_sentiment(predictions, messages, class_count(spark, data_dir))
 
 
 def audit_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,9 @@ def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of the messages around each hashtag, by the saved logistic regression."""
     tagged = tables.read(spark, data_dir, "messages").where(F.col("text").contains("#"))
-    scored = saved_release(spark, data_dir, ["logreg"]).score(messages.once_each(tagged))
-    return messages.hashtag_sentiment(scored, "logreg_class")
+    release = saved_release(spark, data_dir, ["logreg"])
+    scored = release.score(messages.once_each(tagged))
+    return messages.hashtag_sentiment(scored, "logreg_class", release.classes)
 
 
 def rescore_log(spark: SparkSession, data_dir: str) -> DataFrame:

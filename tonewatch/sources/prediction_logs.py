@@ -6,14 +6,12 @@ from typing import Literal, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch import storage
-from tonewatch.sources import csv_files, tables
-from tonewatch.streaming.sources import file_stream, parquet_stream
+from tonewatch.sources import tables
+from tonewatch.streaming.append_table import AppendTable
+from tonewatch.streaming.sources import parquet_stream
 
-# The columns of the scoring job's CSV files, in order, and then the name of each file's folder.
-CSV_SCHEMA = (
-    "logged_at timestamp, message_id bigint, text string, prediction double, release int,"
-    " batch bigint"
-)
+# The columns of the scoring job's CSV files, in order.
+CSV_SCHEMA = "logged_at timestamp, message_id bigint, text string, prediction double, release int"
 
 
 @dataclass(frozen=True)
@@ -30,13 +28,23 @@ class PredictionLog:
     def exists(self, spark: SparkSession) -> bool:
         return storage.exists(spark, self.path)
 
+    def table(self, spark: SparkSession) -> AppendTable:
+        """A CSV log as something to append to and to compact."""
+        return AppendTable(spark, self.path, CSV_SCHEMA, "csv")
+
     def read(self, spark: SparkSession) -> DataFrame:
+        self._require(spark)
         if self.format == "csv":
-            return csv_files.read_csv(spark, self.path, CSV_SCHEMA)
+            return self.table(spark).read()
         return spark.read.schema(tables.LOG_SCHEMA).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """Every row at least once. The jobs that follow a log count an exact repeat only once."""
+        self._require(spark)
         if self.format == "csv":
-            options = csv_files.READ_OPTIONS
-            return file_stream(spark, self.path, CSV_SCHEMA, "csv", **options).fillna("")
+            return self.table(spark).stream()
         return parquet_stream(spark, self.path, tables.LOG_SCHEMA)
+
+    def _require(self, spark: SparkSession) -> None:
+        if not self.exists(spark):
+            raise FileNotFoundError(f"There is no prediction log at {self.path}")

@@ -16,6 +16,9 @@ ROW_GROUP_BYTES = 8 * 2**20
 # Computes rows once into a labelled work table: :func:`materialize` or :meth:`Scratch.store`.
 Store = Callable[[DataFrame, str], DataFrame]
 
+# What this process has put in place. Beside its scratch folders, that is all it may remove.
+_placed_in_this_run: set[str] = set()
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, unique path under ``spark.checkpoint.dir``, which every executor can reach.
@@ -45,12 +48,13 @@ def pin(rows: DataFrame) -> DataFrame:
 class Scratch:
     """The intermediate tables of one job, in a new folder that is removed when the block ends.
 
-    Whatever has to outlive the block must be saved or materialized inside it.
+    Whatever has to outlive the block must be saved or materialized inside it. The folder is made
+    in the shared work folder, or in a ``parent`` into which a result is to be renamed.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
         self._spark = spark
-        self._folder = work_folder(spark, label)
+        self._folder = f"{parent or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
         self._paths: dict[DataFrame, str] = {}
         self._checkpoints: list[str] = []
 
@@ -95,16 +99,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def last_number(spark: SparkSession, path: str, name: str) -> int | None:
-    """The highest ``n`` among a folder's ``name=n`` subfolders, if it exists and has any."""
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def values_of(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The numeric values of a folder's ``name=value`` subfolders, or none if it does not exist."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return None
+        return []
     # Printed in the JVM, so that a long listing costs one call rather than several per entry.
     apache = spark.sparkContext._jvm.org.apache
     entries = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
     listing = apache.commons.lang3.ArrayUtils.toString(entries)
-    return max(map(int, re.findall(rf"/{name}=(\d+)[,}}]", listing)), default=None)
+    return re.findall(rf"/{name}=([-\d_]+)[,}}]", listing)
+
+
+def last_number(spark: SparkSession, path: str, name: str) -> int | None:
+    """The highest ``n`` among a folder's ``name=n`` subfolders, if it exists and has any."""
+    return max(map(int, filter(str.isdigit, values_of(spark, path, name))), default=None)
 
 
 def move_into_place(spark: SparkSession, finished: str, target: str) -> bool:
@@ -118,6 +133,17 @@ def move_into_place(spark: SparkSession, finished: str, target: str) -> bool:
     file_system.mkdirs(destination.getParent())
     if not file_system.rename(_locate(spark, finished)[1], destination):
         raise OSError(f"Could not move {finished} to {target}")
+    _placed_in_this_run.add(target)
+    return True
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this very process has moved it into place, and say whether it had."""
+    if path not in _placed_in_this_run:
+        return False
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    _placed_in_this_run.discard(path)
     return True
 
 

@@ -1,10 +1,11 @@
-"""What all streaming jobs share: a folder, a checkpoint, triggers and state settings."""
+"""What all streaming jobs share: a folder, a checkpoint, triggers, state settings and upkeep."""
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonewatch import storage
-from tonewatch.sources import csv_files
+from tonewatch.streaming.append_table import AppendTable
+from tonewatch.streaming.batch_folders import BatchFolders
+from tonewatch.streaming.keyed_table import KeyedTable
 
 logger = logging.getLogger(__name__)
 
@@ -22,8 +25,9 @@ CONTINUOUSLY: Trigger = {"processingTime": "0 seconds"}
 EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
 # Work off what has arrived, in as many batches as that takes, and then stop.
 UNTIL_DRAINED: Trigger = {"availableNow": True}
-# Spark's readers pass over names that begin with an underscore.
-PENDING = "_pending"
+UPKEEP_SECONDS = 600
+# The format of the checkpoint's offset log, in which a job looks up its watermark.
+OFFSET_LOG_VERSION = "v1"
 
 _STATE_DEFAULTS = {
     # State grows with the stream, so it is kept on disk and only its changes are checkpointed.
@@ -48,6 +52,7 @@ class StreamJob:
 
     spark: SparkSession
     folder: str
+    _batch_lock: threading.Lock = field(default_factory=threading.Lock, compare=False, repr=False)
 
     @classmethod
     def under(cls, spark: SparkSession, output: str, *, fresh: bool = False) -> Self:
@@ -66,6 +71,45 @@ class StreamJob:
         """The rows that came after the watermark had passed them, if the job was given a bound."""
         return self.spark.read.parquet(self.path("late")).drop("batch")
 
+    def compact(self) -> None:
+        """Merge the batches that the outputs have gained, while the job runs or after it."""
+        for table in self._outputs:
+            table.compact()
+
+    def expire(self) -> list[str]:
+        """Remove the folders that this run wrote and :meth:`compact` has since replaced.
+
+        Returns the replaced folders of earlier runs, which their owner is free to delete.
+        """
+        with self._batch_lock:
+            return [folder for table in self._outputs for folder in table.folders.expire()]
+
+    def await_with_upkeep(self, query: StreamingQuery, seconds: float = UPKEEP_SECONDS) -> None:
+        """Wait for the job's query to end, and meanwhile compact the outputs every so often.
+
+        A replaced folder stays until the next turn, so other readers have that long to finish.
+        """
+        while not query.awaitTermination(seconds):
+            self.expire()
+            self.compact()
+
+    @property
+    def _outputs(self) -> Sequence[AppendTable | KeyedTable]:
+        return ()
+
+    def _fix_settings(self, **settings: int) -> None:
+        """Record at the first start what the state or outputs depend on, and refuse a change."""
+        for name, value in settings.items():
+            if self._setting(name) not in (None, value):
+                raise ValueError(
+                    f"{self.folder} was started with {name}={self._setting(name)} and cannot be"
+                    f" resumed with {value}; start afresh instead"
+                )
+            storage.make_folder(self.spark, self.path(f"settings/{name}={value}"))
+
+    def _setting(self, name: str) -> int | None:
+        return storage.last_number(self.spark, self.path("settings"), name)
+
     def _start(self, writer: DataStreamWriter, trigger: Trigger) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
         settings, context = dict(_STATE_DEFAULTS), self.spark.sparkContext
@@ -82,7 +126,13 @@ class StreamJob:
         trigger: Trigger,
         output_mode: str = "append",
     ) -> StreamingQuery:
-        return self._start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), trigger)
+        def undisturbed(batch: DataFrame, number: int) -> None:
+            # A batch may be reading folders that have just been replaced, so expiry waits for it.
+            with self._batch_lock:
+                handle(batch, number)
+
+        writer = stream.writeStream.outputMode(output_mode)
+        return self._start(writer.foreachBatch(undisturbed), trigger)
 
     def _start_keeping_late_rows(
         self,
@@ -99,13 +149,14 @@ class StreamJob:
         behind the watermark are stored and counted.
         """
         bypass = arrivals.select(F.struct("*").alias("_arrival"))
+        kept = BatchFolders(self.spark, self.path("late"))
 
         def split(batch: DataFrame, number: int) -> None:
             with cached(batch):
                 late = batch.select("_arrival.*").where(F.col(clock) <= self._watermark(number))
-                append_batch(late, self.path("late"), number)
+                kept.append(late.write.format("parquet"), number)
                 if count := late.count():
-                    logger.warning("Set %d late rows aside in %s", count, self.path("late"))
+                    logger.warning("Set %d late rows aside in %s", count, kept.path)
                 handle(batch.where(F.col("_arrival").isNull()).drop("_arrival"), number)
 
         both = stream.unionByName(bypass, allowMissingColumns=True)
@@ -117,20 +168,10 @@ class StreamJob:
         if number == 0:
             return F.timestamp_millis(F.lit(0))
         entry = self.spark.read.text(self.path(f"checkpoint/offsets/{number - 1}"), wholetext=True)
-        metadata = json.loads(entry.first().value.splitlines()[1])
-        return F.timestamp_millis(F.lit(metadata["batchWatermarkMs"]))
-
-
-def append_batch(rows: DataFrame, path: str, number: int, file_format: str = "parquet") -> None:
-    """Add a batch to ``path`` as the folder ``batch=<number>``, unless an earlier try has done so.
-
-    The files are written out of sight and then renamed, so readers see all of a batch or none. A
-    retry still computes the rows, because stateful steps upstream have to see them again.
-    """
-    options = csv_files.WRITE_OPTIONS if file_format == "csv" else {}
-    pending = f"{path}/{PENDING}"
-    rows.write.format(file_format).options(**options).mode("overwrite").save(pending)
-    storage.move_into_place(rows.sparkSession, pending, f"{path}/batch={number}")
+        version, metadata, *_ = entry.first().value.splitlines()
+        if version != OFFSET_LOG_VERSION:
+            raise RuntimeError(f"Cannot tell late rows from an offset log of version {version}")
+        return F.timestamp_millis(F.lit(json.loads(metadata)["batchWatermarkMs"]))
 
 
 @contextmanager

@@ -1,14 +1,13 @@
 """A Parquet table with one row per key that a stream keeps current."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonewatch import storage
-from tonewatch.streaming.job import append_batch
+from tonewatch.streaming.batch_folders import BatchFolders, Span
 
 
 @dataclass(frozen=True)
@@ -18,9 +17,7 @@ class KeyedTable:
 
     Parquet cannot be updated in place, and rewriting the table for every batch would cost more and
     more. So a batch stores only its changes, and reading folds them by key. To keep reads short,
-    every ``fan_in``-th batch stores the fold of the last ``fan_in`` batches instead, every
-    ``fan_in²``-th that of the last ``fan_in²``, and so on. Stored folders never change, which makes
-    retries harmless and lets others read while the stream runs.
+    :meth:`compact` stores that fold, on its own time: no batch ever rewrites history.
     """
 
     spark: SparkSession
@@ -28,58 +25,45 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     additive: bool = False
-    fan_in: int = 16
+
+    @property
+    def folders(self) -> BatchFolders:
+        return BatchFolders(self.spark, self.path)
 
     def merge(self, changes: DataFrame, batch: int) -> None:
         """Merge the changes of this batch, at most one row per key. Every batch must call this, in
         order, even with no changes."""
-        changes = changes.select(*self._columns)
-        absorbed = list(self._parts(batch - 1, down_to=batch - self._span(batch) + 1))
-        if absorbed:
-            versions = self._load(absorbed).unionByName(changes.withColumn("batch", F.lit(batch)))
-            # Sorted by key, the files' statistics let a lookup skip most of them.
-            changes = self._fold(versions).sortWithinPartitions(*self.keys)
-        append_batch(changes, self.path, batch)
+        self.folders.append(changes.select(*self._columns).write.format("parquet"), batch)
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table after batch ``as_of``, by default the last one merged.
+        """The table after batch ``as_of``, by default the last one merged. The one before the last
+        can always be asked for, and earlier ones until their folders have expired.
 
         With ``matching``, only the rows that agree with one of its rows in all its columns. They
         are picked out before the fold, so the rest of the table is not shuffled.
         """
-        parts = self.live_batches(as_of)
-        versions = self._load(parts)
+        spans = self.folders.live(as_of)
+        if as_of is not None and sum(span.batches for span in spans) <= as_of:
+            raise ValueError(f"{self.path} does not hold the table as of batch {as_of}")
+        versions = self._load(spans)
         if matching is not None:
             versions = versions.join(matching.distinct(), matching.columns, "left_semi")
-        return self._fold(versions) if len(parts) > 1 else versions.select(*self._columns)
+        return self._fold(versions) if len(spans) > 1 else versions.select(*self._columns)
 
-    def live_batches(self, as_of: int | None = None) -> list[int]:
-        """The numbers of the ``batch=`` folders that a read needs. Other folders below the batch
-        before the last are history, which a retention policy may expire."""
-        last = storage.last_number(self.spark, self.path, "batch") if as_of is None else as_of
-        return [] if last is None else list(self._parts(last))
+    def compact(self) -> None:
+        """Fold the batches since the last call into one folder. The newest is left out, because a
+        retry of it reads the table as it was before."""
+        if due := self.folders.due(self.folders.live()[:-1]):
+            # Sorted by key, the files' statistics let a lookup skip most of them.
+            folded = self._fold(self._load(due)).sortWithinPartitions(*self.keys)
+            self.folders.merge(due, folded.write.parquet)
 
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _span(self, batch: int) -> int:
-        """How many batches, ending with this one, its folder covers."""
-        span = 1
-        while (batch + 1) % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        return span
-
-    def _parts(self, last: int, down_to: int = 0) -> Iterator[int]:
-        while last >= down_to:
-            yield last
-            last -= self._span(last)
-
-    def _load(self, parts: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint")
-        if parts:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={part}" for part in parts))
+    def _load(self, spans: list[Span]) -> DataFrame:
+        return self.folders.load(self.spark.read.format("parquet"), self.schema, spans)
 
     def _fold(self, versions: DataFrame) -> DataFrame:
         def combined(name: str):

@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonewatch import storage
+from tonewatch.functions.times import HOUR, period_number
 from tonewatch.operators.logs import MODELS, stack_models
 from tonewatch.operators.messages import thin_out_copies
-from tonewatch.streaming.job import EVERY_TEN_SECONDS, StreamJob, Trigger, append_batch
+from tonewatch.streaming.append_table import AppendTable
+from tonewatch.streaming.job import EVERY_TEN_SECONDS, StreamJob, Trigger
+
+SALTS = 2
+# A period is so many waits long. The longer it is, the fewer rows reach into a second one.
+WAITS_PER_PERIOD = 8
 
 
 class LogJoin(StreamJob):
@@ -20,6 +25,11 @@ class LogJoin(StreamJob):
     written in the order of its ``logged_at``, give or take ``max_disorder``, a watermark can bound
     the state: a row is forgotten once the slower log has passed the end of its wait. Rows that
     break that promise form no pairs; they are counted and kept in :meth:`late`.
+
+    A message that is replayed again and again must not fill one task. So the join's key is its id,
+    a period of some days, and a cell in a grid of ``salts`` by ``salts``. By the hash of its time,
+    a row of one log goes to a row of the grid and one of the other log to a column, and the two
+    meet exactly once. More salts spread an id further, and keep as many copies of every row.
     """
 
     SCHEMA = (
@@ -33,27 +43,30 @@ class LogJoin(StreamJob):
         trigger: Trigger = EVERY_TEN_SECONDS,
         max_wait_hours: int = 24,
         max_disorder: str | None = None,
+        salts: int = SALTS,
     ) -> StreamingQuery:
+        self._fix_settings(max_wait_hours=max_wait_hours, salts=salts)
         logreg, forest = (_distinct_entries(logs[model], model, max_disorder) for model in MODELS)
         wait = F.expr(f"INTERVAL {int(max_wait_hours)} HOURS")
+        period = max(1, WAITS_PER_PERIOD * max_wait_hours) * HOUR
+        reach = (period_number(F.col("logreg_at") + step, period) for step in (-wait, wait))
+        logreg = _in_cells(logreg, "logreg", F.sequence(*reach), salts, (salts, 1))
+        own_period = F.array(period_number("forest_at", period))
+        forest = _in_cells(forest, "forest", own_period, salts, (1, salts))
 
         def in_time(column: str) -> Column:
             logreg_time = F.col(f"logreg_{column}")
             return F.col(f"forest_{column}").between(logreg_time - wait, logreg_time + wait)
 
-        is_pair = (F.col("logreg_id") == F.col("forest_id")) & in_time("clock") & in_time("at")
-        pairs = logreg.join(forest, is_pair).select(
+        same_key = (F.col(f"logreg_{c}") == F.col(f"forest_{c}") for c in ("id", "period", "cell"))
+        pairs = logreg.join(forest, [*same_key, in_time("clock"), in_time("at")]).select(
             F.col("logreg_id").alias("message_id"),
             "logreg_at",
             "forest_at",
             "logreg_class",
             "forest_class",
         )
-        storage.make_folder(self.spark, self.path("pairs"))
-
-        def append(batch: DataFrame, number: int) -> None:
-            append_batch(batch, self.path("pairs"), number)
-
+        append = self._pairs.append
         if max_disorder is None:
             return self._start_batches(pairs, append, trigger)
         columns = "message_id", "logged_at", "prediction", _clock().alias("clock")
@@ -61,7 +74,26 @@ class LogJoin(StreamJob):
         return self._start_keeping_late_rows(pairs, arrivals, "clock", append, trigger)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(self.path("pairs")).drop("batch")
+        return self._pairs.read().drop("batch")
+
+    @property
+    def _outputs(self) -> list[AppendTable]:
+        return [self._pairs]
+
+    @property
+    def _pairs(self) -> AppendTable:
+        return AppendTable(self.spark, self.path("pairs"), self.SCHEMA)
+
+
+def _in_cells(
+    entries: DataFrame, model: str, periods: Column, salts: int, strides: tuple[int, int]
+) -> DataFrame:
+    """A copy of each entry for all its ``periods`` and all cells of its own line of the grid. The
+    ``strides`` lead from line to line, and from cell to cell within one."""
+    first = F.pmod(F.xxhash64(f"{model}_at"), F.lit(salts)) * strides[0]
+    cells = F.array(*(first + step * strides[1] for step in range(salts)))
+    entries = entries.withColumn(f"{model}_period", F.explode(periods))
+    return entries.withColumn(f"{model}_cell", F.explode(cells))
 
 
 def _clock() -> Column:

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonewatch import storage
 from tonewatch.functions.text import or_empty, words
 from tonewatch.models.release import Release
 from tonewatch.operators.ordering import spread
-from tonewatch.sources.csv_files import read_csv
-from tonewatch.streaming.job import EVERY_TEN_SECONDS, StreamJob, Trigger, append_batch, cached
+from tonewatch.streaming.append_table import AppendTable
+from tonewatch.streaming.job import EVERY_TEN_SECONDS, StreamJob, Trigger, cached
 from tonewatch.streaming.keyed_table import KeyedTable
-from tonewatch.streaming.pairing import cached_pairs, pair_by_id
+from tonewatch.streaming.pairing import cached_pairs, news_and_updates, pair_by_id
 from tonewatch.streaming.sources import id_and_text, stamp_processing_time, with_message_id
 
 
@@ -29,13 +28,12 @@ class LiveReport(StreamJob):
     def start(
         self, messages: DataFrame, release: Release, trigger: Trigger = EVERY_TEN_SECONDS
     ) -> StreamingQuery:
-        storage.make_folder(self.spark, self.path("comparison"))
-        classes = ["logreg_class", "forest_class"]
+        release, classes = release.for_micro_batches(), ["logreg_class", "forest_class"]
 
         def report_batch(batch: DataFrame, number: int) -> None:
             rows = with_message_id(batch, number).select("logged_at", "message_id", "text")
             with cached(release.score(spread(rows)).select(*rows.columns, *classes)) as scored:
-                append_batch(scored, self.path("comparison"), number, "csv")
+                self._comparison.append(scored, number)
                 occurrences = scored.select(*classes, F.explode(words("text")).alias("word"))
                 counts = occurrences.groupBy("word").agg(
                     F.count("*").alias("count"),
@@ -47,13 +45,21 @@ class LiveReport(StreamJob):
         return self._start_batches(stamped, report_batch, trigger)
 
     def comparison(self) -> DataFrame:
-        return read_csv(self.spark, self.path("comparison"), self.COMPARISON).drop("batch")
+        return self._comparison.read().drop("batch")
 
     def word_counts(self) -> DataFrame:
         """Each ``word``, its ``count``, and how often it stood in a ``disputed`` message, one on
         which the models differ."""
         return self._counts.read()
 
+    @property
+    def _outputs(self) -> tuple[AppendTable, KeyedTable]:
+        return self._comparison, self._counts
+
+    @property
+    def _comparison(self) -> AppendTable:
+        return AppendTable(self.spark, self.path("comparison"), self.COMPARISON, "csv")
+
     @property
     def _counts(self) -> KeyedTable:
         schema = "word string, count bigint, disputed bigint"
@@ -77,6 +83,10 @@ class RunningWordCounts(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
+    @property
+    def _outputs(self) -> list[KeyedTable]:
+        return [self._table]
+
     @property
     def _table(self) -> KeyedTable:
         schema = "word string, count bigint, last_seen timestamp"
@@ -110,7 +120,7 @@ class ReportRefresh(StreamJob):
             F.max("forest").alias("forest"),
             (F.min(digest) != F.max(digest)).alias("had_other_text"),
         )
-        return self._start_batches(paired, self._refresh, trigger, "update")
+        return self._start_batches(news_and_updates(paired), self._refresh, trigger, "update")
 
     def comparison(self) -> DataFrame:
         return self._comparison.read()
@@ -126,16 +136,21 @@ class ReportRefresh(StreamJob):
                 F.col("logreg.prediction").alias("logreg_class"),
                 F.col("forest.prediction").alias("forest_class"),
             )
-            signed = rows.where(F.col("is_new") | F.col("had_other_text")).select(
-                "text", F.lit(1).alias("sign")
-            )
-            revised = rows.where(~F.col("is_new") & F.col("had_other_text")).select("message_id")
+            # Once a text has varied, each update takes the stored one back and counts its own.
+            is_revised = F.col("is_update") & F.col("had_other_text")
+            is_counted = is_revised | (F.col("is_new") & ~F.col("had_other_text"))
+            signed = rows.where(is_counted).select("text", F.lit(1).alias("sign"))
+            revised = rows.where(is_revised).select("message_id")
             if not revised.isEmpty():
                 counted = self._comparison.read(number - 1, matching=revised)
                 signed = signed.union(counted.select("text", F.lit(-1)))
             changes = signed.select("sign", F.explode(words("text")).alias("word")).groupBy("word")
             self._counts.merge(changes.agg(F.sum("sign").alias("count")), number)
-            self._comparison.merge(rows, number)
+            self._comparison.merge(rows.where("is_update"), number)
+
+    @property
+    def _outputs(self) -> list[KeyedTable]:
+        return [self._comparison, self._counts]
 
     @property
     def _comparison(self) -> KeyedTable:

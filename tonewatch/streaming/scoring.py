@@ -1,5 +1,6 @@
 """The scoring job: classify each incoming message and append it to one CSV log per model."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,13 @@ from tonewatch.operators.messages import once_each
 from tonewatch.operators.ordering import spread
 from tonewatch.sources import csv_files
 from tonewatch.sources.prediction_logs import PredictionLog
-from tonewatch.streaming.job import EVERY_TEN_SECONDS, PENDING, StreamJob, Trigger, cached
+from tonewatch.streaming.append_table import AppendTable, Extent
+from tonewatch.streaming.batch_folders import PENDING
+from tonewatch.streaming.job import EVERY_TEN_SECONDS, StreamJob, Trigger, cached
 from tonewatch.streaming.sources import id_and_text, stamp_processing_time, with_message_id
 
+logger = logging.getLogger(__name__)
+
 
 class ScoringJob(StreamJob):
     """One query serves all models: a message is read, cleaned and embedded once, and every log gets
@@ -43,13 +48,13 @@ class ScoringJob(StreamJob):
             if "message_id" not in messages.columns:
                 raise ValueError("Redeliveries can only be told by a message_id from the source")
             messages = once_each(messages)
-        logs = {model: self.log(model).path for model in release.classifiers}
-        for path in logs.values():
-            storage.make_folder(self.spark, path)
+        release = release.for_micro_batches()
+        logs = {model: self.log(model).table(self.spark).folders for model in release.classifiers}
+        for log in logs.values():
+            storage.make_folder(self.spark, log.path)
 
         def log_batch(batch: DataFrame, number: int) -> None:
-            places = {model: f"{path}/batch={number}" for model, path in logs.items()}
-            if any(storage.exists(self.spark, place) for place in places.values()):
+            if any(log.holds(number) for log in logs.values()):
                 # An earlier try wrote this batch for all logs, and they must all get that version.
                 # The rows are read all the same, because state upstream has to see them again.
                 batch.write.format("noop").mode("overwrite").save()
@@ -58,10 +63,10 @@ class ScoringJob(StreamJob):
                     self._write_pending(batch, release)
             else:
                 self._write_pending(with_message_id(batch, number), release)
-            for model, place in places.items():
+            for model, log in logs.items():
                 written = self.path(f"{PENDING}/model={model}")
                 if storage.exists(self.spark, written):
-                    storage.move_into_place(self.spark, written, place)
+                    log.adopt(written, number)
 
         return self._start_batches(stamp_processing_time(messages, "logged_at"), log_batch, trigger)
 
@@ -72,6 +77,22 @@ class ScoringJob(StreamJob):
         """The finished batches of these models' logs in one table."""
         return stack_models({model: self.log(model).read(self.spark) for model in models})
 
+    def maintain(self) -> dict[str, tuple[Extent, Extent]]:
+        """Compact both logs now and :meth:`expire` what that replaces. Logs and returns each log's
+        rows and files before and after, for which it reads them whole."""
+        extents = {}
+        for model, log in zip(MODELS, self._outputs, strict=True):
+            before = log.extent()
+            log.compact()
+            extents[model] = before, log.extent()
+            logger.info("The log of %s held %s and now holds %s", model, *extents[model])
+        self.expire()
+        return extents
+
+    @property
+    def _outputs(self) -> list[AppendTable]:
+        return [self.log(model).table(self.spark) for model in MODELS]
+
     def _write_pending(self, batch: DataFrame, release: Release) -> None:
         scored = release.score(spread(batch))
         rows = row_per_model(scored, list(release.classifiers), "logged_at", "message_id", "text")

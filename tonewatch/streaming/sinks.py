@@ -6,7 +6,8 @@ from pyspark.sql.types import LongType, StructType
 
 from tonewatch import storage
 from tonewatch.sources import csv_files
-from tonewatch.streaming.job import CONTINUOUSLY, StreamJob, Trigger, append_batch
+from tonewatch.streaming.batch_folders import BatchFolders
+from tonewatch.streaming.job import CONTINUOUSLY, StreamJob, Trigger
 
 
 class CsvSink(StreamJob):
@@ -26,8 +27,9 @@ class BatchArchive(StreamJob):
 
     def start(self, stream: DataFrame, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
         storage.make_folder(self.spark, self.path("rows"))
+        folders = BatchFolders(self.spark, self.path("rows"))
         return self._start_batches(
-            stream, lambda batch, number: append_batch(batch, self.path("rows"), number), trigger
+            stream, lambda batch, n: folders.append(batch.write.format("parquet"), n), trigger
         )
 
     def read(self, schema: StructType) -> DataFrame:
