@@ -40,14 +40,6 @@ def link_tiles(members: DataFrame, compare: Compare) -> DataFrame:
     Further columns are passed to ``compare``. ``links`` counts the copies of a node's partners, and
     a node has a row for every pair of tiles in which it found some.
     """
-    tile = F.pmod(F.xxhash64("node", "block"), "tiles")
-    tasks = (
-        members.withColumn("tile", tile)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumn(
-            "task", F.xxhash64("block", F.least("tile", "other"), F.greatest("tile", "other"))
-        )
-    )
 
     def link(groups: Iterable[pa.Table]) -> Iterator[np.ndarray]:
         found, rows = [], 0
@@ -60,7 +52,20 @@ def link_tiles(members: DataFrame, compare: Compare) -> DataFrame:
         if rows:
             yield np.hstack(found)
 
-    return map_groups(tasks, "task", link, "node long, links long, root long")
+    return map_groups(_pair_tiles(members), "task", link, "node long, links long, root long")
+
+
+def linked_members(members: DataFrame, compare: Compare) -> DataFrame:
+    """Of rows like those of :func:`link_tiles`, the ones that have a link in their block."""
+    wanted = members.drop("tiles")
+    names = wanted.columns
+
+    def find(groups: Iterable[pa.Table]) -> Iterator[list]:
+        for group in groups:
+            linked = group.select(names).take(np.union1d(*_linked_pairs(group, compare)))
+            yield from (batch.columns for batch in linked.to_batches())
+
+    return map_groups(_pair_tiles(members), "task", find, wanted.schema.toDDL()).distinct()
 
 
 def count_copies(rows: DataFrame, *by: str, **figures: Column) -> DataFrame:
@@ -100,18 +105,33 @@ def classes(rows: DataFrame, nodes: DataFrame, found: DataFrame, scratch: Scratc
     )
 
 
-def _link_two_tiles(group: pa.Table, compare: Compare) -> np.ndarray:
+def _pair_tiles(members: DataFrame) -> DataFrame:
+    """A copy of each member for every ``task`` that compares its ``tile`` with an ``other``."""
+    return (
+        members.withColumn("tile", F.pmod(F.xxhash64("node", "block"), "tiles"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumn(
+            "task", F.xxhash64("block", F.least("tile", "other"), F.greatest("tile", "other"))
+        )
+    )
+
+
+def _linked_pairs(group: pa.Table, compare: Compare) -> tuple[np.ndarray, np.ndarray]:
     tile, other = group["tile"].to_numpy(), group["other"].to_numpy()
-    nodes, copies = group["node"].to_numpy(), group["copies"].to_numpy()
     left, right = np.flatnonzero(tile <= other), np.flatnonzero(tile >= other)
     if not len(left) or not len(right):
-        return np.zeros((3, 0), np.int64)
+        return left[:0], right[:0]
     if tile[0] == other[0]:
         linked = np.triu(compare(group, group), 1)
     else:
         linked = compare(group.take(left), group.take(right))
     first, second = np.nonzero(linked)
-    first, second = left[first], right[second]
+    return left[first], right[second]
+
+
+def _link_two_tiles(group: pa.Table, compare: Compare) -> np.ndarray:
+    nodes, copies = group["node"].to_numpy(), group["copies"].to_numpy()
+    first, second = _linked_pairs(group, compare)
     links = np.bincount(first, copies[second], len(nodes))
     links += np.bincount(second, copies[first], len(nodes))
 

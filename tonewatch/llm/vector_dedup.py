@@ -1,22 +1,13 @@
 """Near-duplicate embeddings, found by counting collisions of one-dimensional projections.
 
-Unit vectors at distance r differ by a normal variable of deviation r under a Gaussian projection.
-Each vector centres a window on itself in every sorted projection, and a pair *collides* there if
-one lies in the other's window (Huang et al., "Query-Aware Locality-Sensitive Hashing", 2015). Only
-pairs with enough collisions have their cosine computed, and that count is set from the binomial law
-so that a pair right at the threshold is still found with the wanted probability.
-
-To spread the work, further projections halve a large group again and again. A vector near a cut
-goes to both sides, so every pair that collides on those projections meets in the cell of its
-midpoint.
+A vector goes to its cells only as a byte per projection, and the collisions are counted there (see
+:mod:`~tonewatch.llm.collisions`). Whole vectors are then fetched for just those members of a cell
+that reached the count with another, and the cosine of those pairs is computed.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
-from statistics import NormalDist
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +15,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.llm import tiles
-from tonewatch.llm.batches import Batches, column, map_batches, run_bounds, slices, to_matrix
+from tonewatch.llm.batches import (
+    Batches,
+    column,
+    from_strings,
+    map_batches,
+    map_groups,
+    run_bounds,
+    slices,
+    to_matrix,
+    to_strings,
+)
+from tonewatch.llm.bounded import broadcast_if_few
+from tonewatch.llm.collisions import CollisionPlan, unit_vectors
 from tonewatch.llm.vectors import is_finite
 from tonewatch.storage import Scratch, materialize
 
 VECTORS_PER_TILE = 1_500
-# Half the width of a counting window, in deviations of a pair at the threshold.
-WINDOW_DEVIATIONS = 2.0
-MAX_CUTS = 40
+# So many vectors of a large group say how best to cut it. They affect its cost, not its recall.
+SAMPLE_SIZE = 256
 
 
 def embedding_classes(
     vectors: DataFrame,
     threshold: float = 0.98,
     recall: float = 0.999,
-    projections: int = 32,
+    projections: int = 64,
     seed: int = 42,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -71,9 +73,13 @@ def embedding_classes(
         linkable = rows.where(F.col("node").isNotNull())
         nodes = tiles.count_copies(linkable, "group", vector=F.first("vector"))
         nodes = scratch.store(nodes, "nodes")
-        cells = scratch.store(_deal_into_cells(nodes, plan, vectors_per_tile), "cells")
-        members = tiles.with_tile_counts(cells, F.lit(1 / vectors_per_tile))
-        found = tiles.link_tiles(members, plan.links)
+        cuts = scratch.store(_choose_cuts(nodes, plan, vectors_per_tile, scratch), "cuts")
+        members = scratch.store(_deal_into_cells(nodes, cuts, plan), "cells")
+        in_tiles = partial(tiles.with_tile_counts, share_of_tile=F.lit(1 / vectors_per_tile))
+        candidates = tiles.linked_members(in_tiles(members), partial(_collide, plan))
+        candidates = broadcast_if_few(scratch.store(candidates, "candidates"), "sketch")
+        fetched = scratch.store(nodes.join(candidates, "node"), "fetched")
+        found = tiles.link_tiles(in_tiles(fetched), partial(_verify, plan))
         result = tiles.classes(rows.select("id", "node"), nodes, found, scratch).select(
             F.col("id").alias("vec_id"),
             "n_links",
@@ -83,118 +89,54 @@ def embedding_classes(
         return materialize(result, "vector-classes")
 
 
-@dataclass(frozen=True)
-class CollisionPlan:
-    """The windows, and the collisions that a pair needs out of ``projections``."""
-
-    threshold: float
-    projections: int
-    seed: int
-    window: float
-    collisions: int
-    cut_margin: float
-
-    @classmethod
-    def calibrate(cls, threshold: float, recall: float, projections: int, seed: int) -> Self:
-        """Half of the allowed misses go to the count and half to the cuts."""
-        if not (0 < threshold < 1 and 0 < recall < 1):
-            raise ValueError("The threshold and the recall must lie between 0 and 1")
-        normal, distance, misses = NormalDist(), math.sqrt(2 - 2 * threshold), (1 - recall) / 2
-        collides = 2 * normal.cdf(WINDOW_DEVIATIONS) - 1
-        chances = [
-            math.comb(projections, k) * collides**k * (1 - collides) ** (projections - k)
-            for k in range(projections + 1)
-        ]
-        collisions = int(np.searchsorted(np.cumsum(chances), misses, "right"))
-
-        # A cut loses a pair only if it passes between the two, at least the margin from either.
-        def lost_per_cut(deviations: float) -> float:
-            excess = 2 * (normal.pdf(deviations) - deviations * normal.cdf(-deviations))
-            return normal.pdf(0) * distance * excess
-
-        steps = (step / 20 for step in range(200))
-        deviations = next(d for d in steps if MAX_CUTS * lost_per_cut(d) <= misses)
-        window, margin = WINDOW_DEVIATIONS * distance, deviations * distance / 2
-        return cls(threshold, projections, seed, window, collisions, margin)
-
-    def project(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where unit vectors lie on the projections that cut, and on those that count."""
-        shape = vectors.shape[1], MAX_CUTS + self.projections
-        values = vectors @ np.random.default_rng(self.seed).standard_normal(shape)
-        return values[:, :MAX_CUTS], values[:, MAX_CUTS:]
-
-    def cells(self, heights: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row with each of its cells. A cell is a one followed by a bit per cut."""
-        rows, cells = np.arange(len(heights)), np.ones(len(heights), np.int64)
-        for cut in range(cuts.max()):
-            height, done = heights[rows, cut], cuts[rows] <= cut
-            low, high = ~done & (height <= self.cut_margin), ~done & (height >= -self.cut_margin)
-            rows = np.concatenate([rows[done], rows[low], rows[high]])
-            cells = np.concatenate([cells[done], 2 * cells[low], 2 * cells[high] + 1])
-        return rows, cells
-
-    def links(self, left: pa.Table, right: pa.Table) -> np.ndarray:
-        a, b = _unit(to_matrix(left["vector"])), _unit(to_matrix(right["vector"]))
-        (a_heights, a_values), (b_heights, b_values) = self.project(a), self.project(b)
-        first, second = np.nonzero(self._collisions(a_values, b_values) >= self.collisions)
-
-        # Two vectors may share several cells, but their midpoint lies in only one.
-        cell = left["cell"][0].as_py()
-        for cut, side in enumerate(f"{cell:b}"[1:]):
-            is_here = (a_heights[first, cut] + b_heights[second, cut] > 0) == (side == "1")
-            first, second = first[is_here], second[is_here]
-
-        (rows, row_of), (columns, column_of) = (
-            np.unique(i, return_inverse=True) for i in (first, second)
-        )
-        linked = np.zeros((len(a), len(b)), bool)
-        linked[first, second] = (a[rows] @ b[columns].T)[row_of, column_of] >= self.threshold
-        return linked
-
-    def _collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """In a sorted projection a window is a range of ranks, which one unsigned test covers."""
-        counts = np.zeros((len(queries), len(others)), np.min_scalar_type(self.projections))
-        rank_type = np.min_scalar_type(len(others))
-        for centres, values in zip(queries.T, others.T, strict=True):
-            order = np.argsort(values)
-            ranks = np.argsort(order).astype(rank_type)
-            low = np.searchsorted(values[order], centres - self.window, "left").astype(rank_type)
-            high = np.searchsorted(values[order], centres + self.window, "right").astype(rank_type)
-            counts += (ranks - low[:, None] < (high - low)[:, None]).view(np.uint8)
-        return counts
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    # Scaled first, so that squares neither overflow nor vanish.
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _deal_into_cells(nodes: DataFrame, plan: CollisionPlan, vectors_per_tile: int) -> DataFrame:
-    """Cut each group until an evenly spread one would fill about a tile per cell."""
-    kept_per_cut = NormalDist().cdf(plan.cut_margin)
-    cuts = F.ceil(F.log(1 / kept_per_cut, F.count("*") / vectors_per_tile))
-    # Where a cut would copy most vectors to both sides, tiles alone divide the work better.
-    most_cuts = MAX_CUTS if 2 * kept_per_cut**2 < 1 else 0
-    groups = nodes.groupBy("group").agg(
-        F.least(F.greatest(cuts, F.lit(0)), F.lit(most_cuts)).alias("cuts")
-    )
-    rows = nodes.join(groups, "group").select("group", "node", "copies", "vector", "cuts")
+def _choose_cuts(nodes: DataFrame, plan: CollisionPlan, small: int, scratch: Scratch) -> DataFrame:
+    """The ``size`` and the ``cuts`` of each ``group`` that is not small."""
+    sizes = nodes.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > small)
+    large = nodes.join(broadcast_if_few(scratch.store(sizes, "sizes")), "group")
+    sample = large.where(F.pmod(F.xxhash64("node"), "size") < SAMPLE_SIZE)
+
+    def choose(groups: Iterable[pa.Table]) -> Iterator[list]:
+        for group in groups:
+            size, units = group["size"][0].as_py(), unit_vectors(to_matrix(group["vector"]))
+            yield [group["group"][0].as_py()], [size], [plan.cheapest_cuts(units, size)]
+
+    return map_groups(sample, "group", choose, "group long, size long, cuts long")
+
+
+def _deal_into_cells(nodes: DataFrame, cuts: DataFrame, plan: CollisionPlan) -> DataFrame:
+    """A row per node and turn. Its ``sketch`` is its codes, then its cells of the earlier turns."""
+    rows = nodes.join(broadcast_if_few(cuts), "group", "left").fillna(0, ["size", "cuts"])
+    layout = F.xxhash64("size", "cuts", F.size("vector")).alias("layout")
 
     def deal(batches: Batches) -> Iterator[list]:
         for part in slices(batches, "vector", 2**18):
-            lengths = part["vector"].value_lengths().to_numpy()
-            order = np.argsort(lengths)
-            for start, stop in pairwise(run_bounds(lengths[order])):
-                alike = part.take(order[start:stop])
-                heights = plan.project(_unit(to_matrix(alike["vector"])))[0]
-                members, cells = plan.cells(heights, alike["cuts"].to_numpy())
-                for first in range(0, len(members), len(part)):
-                    piece = slice(first, first + len(part))
-                    yield [*alike.take(members[piece]).columns[:-1], cells[piece]]
-
-    vector_type = rows.schema["vector"].dataType.simpleString()
-    dealt = map_batches(
-        rows, deal, f"group long, node long, copies long, vector {vector_type}, cell long"
-    )
-    return dealt.withColumn("block", F.xxhash64("group", "cell")).drop("group")
+            part = part.sort_by("layout")
+            for start, stop in pairwise(run_bounds(part["layout"].to_numpy())):
+                alike = part.slice(start, stop - start)
+                units = unit_vectors(to_matrix(alike["vector"]))
+                cells = plan.cells(units, alike["cuts"][0].as_py(), alike["size"][0].as_py())
+                whole = np.hstack([plan.codes(units), cells.view(np.uint8)])
+                for turn in range(cells.shape[1]):
+                    width = plan.projections + cells.itemsize * turn
+                    sketches = to_strings(np.arange(len(alike) + 1) * width, whole[:, :width])
+                    place = np.full(len(alike), turn), cells[:, turn]
+                    yield alike["node"], alike["group"], *place, sketches.view(pa.binary())
+
+    rows = rows.select("node", "group", "vector", "size", "cuts", layout)
+    dealt = map_batches(rows, deal, "node long, group long, turn long, cell int, sketch binary")
+    return dealt.select("node", F.xxhash64("group", "turn", "cell").alias("block"), "sketch")
+
+
+def _collide(plan: CollisionPlan, left: pa.Table, right: pa.Table) -> np.ndarray:
+    """Two vectors may share a cell in several turns, but are only compared in the first."""
+    a, b = (from_strings(t["sketch"].chunk(0))[1].reshape(len(t), -1) for t in (left, right))
+    is_open = left["node"].to_numpy()[:, None] != right["node"].to_numpy()
+    earlier = (sketches[:, plan.projections :].copy().view(np.int32).T for sketches in (a, b))
+    for own, others in zip(*earlier, strict=True):
+        is_open &= own[:, None] != others.copy()
+    return plan.passes(a[:, : plan.projections], b[:, : plan.projections], is_open)
+
+
+def _verify(plan: CollisionPlan, left: pa.Table, right: pa.Table) -> np.ndarray:
+    a, b = (unit_vectors(to_matrix(side["vector"])) for side in (left, right))
+    return _collide(plan, left, right) & (a @ b.T >= plan.threshold)
