@@ -1,9 +1,12 @@
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle, islice
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, words_of
 from tonewatch.llm import mixing
@@ -19,15 +22,48 @@ ROWS = [
 ]
 
 
-@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 12)), min_size=1), st.integers(0, 60))
-def test_apportioning_at_once_equals_seat_by_seat(parties, seats):
-    votes, limits = np.array(parties).T
+def seat_by_seat(votes, seats, limits):
     won = [0] * len(votes)
     for _ in range(seats):
         open_parties = [p for p in range(len(votes)) if votes[p] and won[p] < limits[p]]
         if open_parties:
-            won[max(open_parties, key=lambda p: votes[p] / (2 * won[p] + 1))] += 1
-    assert mixing.sainte_lague(votes, seats, limits).tolist() == won
+            won[max(open_parties, key=lambda p: Fraction(votes[p]) / (2 * won[p] + 1))] += 1
+    return won
+
+
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 12)), min_size=1), st.integers(0, 60))
+@example([(2, 1), (2, 1), (2, 1), (5, 2), (12, 4), (15, 5), (5, 2)], 15)
+def test_apportioning_at_once_equals_seat_by_seat(parties, seats):
+    votes, limits = np.array(parties).T
+    expected = seat_by_seat(votes.tolist(), seats, limits)
+    assert mixing.sainte_lague(votes, seats, limits).tolist() == expected
+
+
+def test_every_tie_among_odd_multiples_goes_to_the_earlier_party():
+    for votes in ([5, 15, 5, 35, 45], [0.1, 0.3, 0.7, 2.1], [21, 7, 63, 1]):
+        for seats in range(120):
+            found = mixing.sainte_lague(np.array(votes), seats, np.full(len(votes), 99))
+            assert found.tolist() == seat_by_seat(votes, seats, [99] * len(votes))
+
+
+def test_the_mix_equals_laying_out_words_and_taking_blocks_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "DOCUMENTS_PER_SHARD", 20)
+    docs = documents(spark, [(n, prose(n, 3 + n % 17), "ab"[n % 4 == 0]) for n in range(100)])
+    lot = F.xxhash64(F.lit(42), "doc_id", "text")
+    laid_out = docs.orderBy(lot).select("doc_id", "text", "source", F.xxhash64(lot)).collect()
+    sizes = {doc_id: len(words_of(text)) for doc_id, text, *_ in laid_out}
+
+    expected, blocks = Counter(), round(sum(sizes.values()) / 16)
+    for source, seats in zip("ab", seat_by_seat([1, 1], blocks, [blocks] * 2), strict=True):
+        own = [row for row in laid_out if row.source == source]
+        shards = [[] for _ in range(len(own) // 20 + 1)]
+        for doc_id, *_, draw in own:
+            shards[draw % len(shards)] += [doc_id] * sizes[doc_id]
+        quotas = seat_by_seat(list(map(len, shards)), seats, [seats] * len(shards))
+        for words, quota in zip(shards, quotas, strict=True):
+            expected.update(islice(cycle(words), 16 * quota))
+    mixed = mixing.mix_sources(docs, {"a": 1, "b": 1}).select("doc_id", "taken")
+    assert Counter(dict(mixed.collect())) == expected
 
 
 def test_an_excess_is_shared_again_until_none_is_left():

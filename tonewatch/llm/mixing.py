@@ -1,6 +1,8 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of equal blocks of words."""
 
+import heapq
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +49,9 @@ def mix_sources(
     counts a document's words in those blocks: whole copies, but for one document per shard.
 
     Null is a source like any other. A null or blank text has size 0 and nothing is taken from it.
-    Repeated rows and rows with a null id are documents of their own. Equal quotients go to the
-    earlier source or shard. An empty table gives an empty result, and reruns agree.
+    A text of any length is counted whole, and may span many blocks. Repeated rows and rows with a
+    null id are documents of their own. Equal quotients go to the earlier source or shard. An empty
+    table gives an empty result, and reruns agree.
     """
     spark = documents.sparkSession
     kept = carried(keep, MIXED)
@@ -149,8 +152,8 @@ def capped_targets(weights: np.ndarray, total: float, limits: np.ndarray) -> np.
 def sainte_lague(votes: np.ndarray, seats: int, limits: np.ndarray) -> np.ndarray:
     """Give each seat to the highest quotient ``votes / (2 * seats won + 1)``, within ``limits``.
 
-    Equal quotients go to the earlier party. Rather than seat by seat, all quotients above a divisor
-    found by bisection are awarded at once.
+    Equal quotients go to the earlier party. Rather than seat by seat, the quotients well above a
+    divisor found by bisection are awarded at once. Those near it are ranked as exact fractions.
     """
     limits = np.where(votes > 0, limits, 0).astype(np.int64)
     if limits.sum() <= seats:
@@ -162,10 +165,18 @@ def sainte_lague(votes: np.ndarray, seats: int, limits: np.ndarray) -> np.ndarra
     low, high = 0.0, 2.0 * votes.max()
     while low < (middle := (low + high) / 2) < high:
         low, high = (middle, high) if above(middle).sum() > seats else (low, middle)
-    won = above(high)
-    while (left := seats - won.sum()) > 0:
-        quotients = np.where(won < limits, votes / (2 * won + 1), -1.0)
-        won[np.flatnonzero(quotients == quotients.max())[:left]] += 1
+    # Rounding may have admitted a party's last seat too early, but none before it.
+    won = np.maximum(above(high) - 1, 0)
+
+    def claim(party: int) -> tuple[Fraction, int]:
+        return -Fraction(votes[party].item()) / (2 * won[party].item() + 1), party
+
+    claims = sorted(map(claim, np.flatnonzero(won < limits)))
+    for _ in range(seats - won.sum()):
+        _, party = heapq.heappop(claims)
+        won[party] += 1
+        if won[party] < limits[party]:
+            heapq.heappush(claims, claim(party))
     return won
 
 
