@@ -23,7 +23,7 @@ from pyspark import RDD, Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.llm.batches import Batches, column, map_batches, run_bounds, slices
+from tonewatch.llm.batches import Batches, column, map_batches, slices
 from tonewatch.llm.integer_vectors import (
     SCORE_LIMIT,
     TOO_LARGE,
@@ -31,6 +31,7 @@ from tonewatch.llm.integer_vectors import (
     by_length,
     finite_vectors,
 )
+from tonewatch.llm.running_best import RunningBest
 from tonewatch.llm.waves import WAVE_BYTES, in_long_tasks, in_waves
 from tonewatch.session import shared
 from tonewatch.storage import Scratch
@@ -46,7 +47,6 @@ SLICE_COMPONENTS, PAIRS_PER_BLOCK = 2**18, 2**20
 POSITIVE, NEGATIVE = 0, 1
 _KEY_FORMAT = ">IQBQ"
 _KEY_FIELDS = np.dtype([("anchor", ">u4"), ("score", ">u8"), ("kind", "u1"), ("id", ">u8")])
-_VACANT = -SCORE_LIMIT - 1
 
 
 @dataclass(frozen=True)
@@ -147,20 +147,20 @@ class NegativeMiner:
         return windows
 
     def _best_positives(self, batches: Batches, anchors: pa.Table) -> Iterator[list]:
-        best = _RunningBest(len(anchors), self.positives)
+        best = RunningBest(len(anchors), self.positives)
         for block in _score_blocks(batches, anchors, self.scale):
-            best.offer(block, block.is_other & block.same_label)
+            best.offer(block.anchors, block.ids, block.scores, block.is_other & block.same_label)
         yield [pack_keys(*best.entries().T[:3], POSITIVE)]
 
     def _best_negatives(
         self, batches: Batches, anchors: pa.Table, windows: np.ndarray
     ) -> Iterator[list]:
-        bests = [_RunningBest(len(anchors), self.negatives) for _ in windows]
+        bests = [RunningBest(len(anchors), self.negatives) for _ in windows]
         for block in _score_blocks(batches, anchors, self.scale):
             is_negative = block.is_other & ~block.same_label
             for best, bounds in zip(bests, windows[:, block.anchors], strict=True):
                 fits = (block.scores >= bounds[:, :1]) & (block.scores <= bounds[:, 1:])
-                best.offer(block, is_negative & fits)
+                best.offer(block.anchors, block.ids, block.scores, is_negative & fits)
         # A pair that several windows want is sent once.
         entries = np.unique(np.vstack([best.entries() for best in bests]), axis=0)
         yield [pack_keys(*entries.T[:3], NEGATIVE)]
@@ -225,34 +225,3 @@ def _score_blocks(batches: Batches, anchors: pa.Table, scale: int) -> Iterator[_
                 scores = IntegerVectors(own[start : start + step], scale).scores(vectors)
                 same_label = own_labels[some, None] == labels[rows]
                 yield _Block(some, ids, scores, same_label, own_ids[some, None] != ids)
-
-
-class _RunningBest:
-    """For each anchor, the ``k`` highest scores that it has been offered, ties to smaller ids."""
-
-    def __init__(self, anchors: int, k: int):
-        self._k = k
-        self._scores, self._ids = np.full((anchors, k), _VACANT), np.zeros((anchors, k), np.int64)
-
-    def offer(self, block: _Block, is_offered: np.ndarray) -> None:
-        k, floors = self._k, self._scores[block.anchors, -1:]
-        is_offered = is_offered & (block.scores >= floors)
-        if np.count_nonzero(is_offered) > 4 * k * len(floors):
-            floors = np.partition(np.where(is_offered, block.scores, _VACANT), -k)[:, -k, None]
-            is_offered &= block.scores >= floors
-        places, columns = np.nonzero(is_offered)
-        touched = np.unique(block.anchors[places])
-        anchors = np.append(np.repeat(touched, k), block.anchors[places])
-        scores = np.append(self._scores[touched], block.scores[places, columns])
-        ids = np.append(self._ids[touched], block.ids[columns])
-        order = np.lexsort((ids, ~scores, anchors))
-        best = order[np.searchsorted(anchors[order], touched)[:, None] + np.arange(k)]
-        self._scores[touched], self._ids[touched] = scores[best], ids[best]
-
-    def entries(self) -> np.ndarray:
-        """Rows of anchor, score, id, and which copy it is of a repeated row."""
-        held = self._scores != _VACANT
-        pairs = np.column_stack([np.nonzero(held)[0], self._scores[held], self._ids[held]])
-        bounds = run_bounds(np.cumsum(np.diff(pairs, axis=0, prepend=pairs[:1]).any(axis=1)))
-        copies = np.arange(len(pairs)) - np.repeat(bounds[:-1], np.diff(bounds))
-        return np.column_stack([pairs, copies])

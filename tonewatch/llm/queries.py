@@ -23,7 +23,6 @@ from tonewatch.llm import (
 from tonewatch.llm.infilling import FillInMiddle
 from tonewatch.llm.piece_model import PieceModel
 from tonewatch.llm.toxicity import ToxicityModel
-from tonewatch.llm.vectors import to_integers
 from tonewatch.sources.tables import location
 from tonewatch.storage import work_folder
 
@@ -56,7 +55,6 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product in 256ths."""
     vectors = read(spark, data_dir, "embeddings")
-    vectors = vectors.select("vec_id", to_integers(F.col("embedding"), 256).alias("embedding"))
     return vector_search.top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 

@@ -1,76 +1,98 @@
 """Exact top-k search by inner product over vector-approximation files.
 
-The method is that of Weber, Schek and Blott (1998). Each component is quantised into one of a few
-cells. Scanning those codes bounds every score from both sides. Exact vectors are then read best
-bound first, and reading stops once no unread one can reach the kth result.
+The method is that of Weber, Schek and Blott (1998). Each component is quantised into a cell. A
+first scan reads only those codes, bounds every score from both sides, and so learns a floor for
+each query's kth result. A query then visits only the shards that can reach its floor. There exact
+vectors are read best bound first, until no unread one can reach the kth result.
+
+The shards stay where they are stored, and the queries come to them in waves.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.llm.batches import Batches, column, map_batches, map_groups, to_matrix
-from tonewatch.storage import materialize
-
-# Components per shard of the index and per block of queries, which bound a task's memory.
-SHARD_COMPONENTS = 2**19
-BLOCK_COMPONENTS = 2**18
-CELL_BITS = 4
-# Bounds are computed for as many queries at once as give this many pairs.
-PAIRS_PER_SCAN = 2**20
-# Below this squared length, no inner product overflows a 64-bit integer.
-MAX_SQUARED_LENGTH = 2.0**62
-_FILE = "ids binary, edges binary, codes binary, exact binary, exact_type string"
+from tonewatch.llm.approximation_file import ApproximationFile, read_best_first
+from tonewatch.llm.batches import Batches, map_batches, map_groups, to_matrix
+from tonewatch.llm.bounded import MAX_BROADCAST_BYTES
+from tonewatch.llm.integer_vectors import (
+    SCORE_LIMIT,
+    TOO_LARGE,
+    IntegerVectors,
+    by_length,
+    finite_vectors,
+)
+from tonewatch.llm.running_best import RunningBest
+from tonewatch.llm.waves import WAVE_BYTES, in_long_tasks, in_waves
+from tonewatch.operators.ordering import top_rows
+from tonewatch.storage import Scratch, Store, materialize
+
+# Components per shard of the index, which bounds a task's memory.
+SHARD_COMPONENTS = 2**18
+BYTES_PER_VISIT = 32
+_CODES = ("ids", "edges", "codes")
 
 
 def top_inner_products(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 5,
+    scale: int = 256,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest scores.
 
-    Both tables hold integer vectors, and a score is their exact inner product. A query is compared
-    with every row of its own length but not of its own id. Ties go to the smaller id, and a query
-    with fewer candidates gets them all.
+    A score is the exact inner product of two vectors after ``floor(scale * x)``. A query is
+    compared with every row of its own length but not of its own id. Ties go to the smaller id, and
+    a query with fewer candidates gets them all.
 
-    A row takes no part if its id is null, or if its vector is null, empty, has a null component or
-    is so long that a score could overflow. A repeated row is a candidate each time; queries that
-    share an id share one ranking. If either table is empty, so is the result.
+    A row takes no part if its id is null, or if its vector is null, empty or has a null or
+    non-finite component. Finite vectors of any size do, and an error is raised only if a score
+    among the results outgrows a long. A repeated row is a candidate each time, and a repeated query
+    is answered once. If either table is empty, so is the result.
     """
-    return VectorIndex.build(vectors, id_col, vector_col).search(queries, k, id_col, vector_col)
+    with Scratch(vectors.sparkSession, "vector-search") as scratch:
+        index = VectorIndex.build(vectors, scale, id_col, vector_col, store=scratch.store)
+        return index.search(queries, k, id_col, vector_col)
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A stored table with one approximation file per row, each over a shard of the vectors."""
+    """A stored table with a row per shard: its approximation file, and in a column of their own its
+    ``exact`` vectors."""
 
     table: DataFrame
+    scale: int
 
     @classmethod
     def build(
         cls,
         vectors: DataFrame,
+        scale: int = 256,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
         shard_components: int = SHARD_COMPONENTS,
+        store: Store = materialize,
     ) -> Self:
         def write(groups: Iterable[pa.Table]) -> Iterator[list]:
             for group in groups:
-                file = ApproximationFile.build(group["id"].to_numpy(), to_matrix(group["vector"]))
-                place = (group[name][0].as_py() for name in ("length", "part", "parts"))
-                yield [[value] for value in (*place, *file.serialize())]
+                group = group.sort_by("id").combine_chunks()
+                exact = IntegerVectors(to_matrix(group["vector"]), scale)
+                file = ApproximationFile.build(group["id"].to_numpy(), exact)
+                stored = exact.source.tobytes(), exact.source.dtype.name
+                yield [[value] for value in (group["shard"][0].as_py(), *file.to_bytes(), *stored)]
 
-        shards = _deal(vectors, id_col, vector_col, shard_components)
-        table = map_groups(shards, "key", write, f"length int, shard long, shards long, {_FILE}")
-        return cls(materialize(table, "vector-index"))
+        shards = _deal(finite_vectors(vectors, id_col, vector_col), shard_components)
+        schema = "shard long, ids binary, edges binary, codes binary, exact binary, dtype string"
+        return cls(store(map_groups(shards, "shard", write, schema), "vector-index"), scale)
 
     def search(
         self,
@@ -78,118 +100,94 @@ class VectorIndex:
         k: int = 5,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
-        block_components: int = BLOCK_COMPONENTS,
+        wave_bytes: int = WAVE_BYTES,
     ) -> DataFrame:
-        """Every block of queries meets every shard, and only ``k`` rows per meeting go on."""
-        blocks = (
-            _deal(queries, id_col, vector_col, block_components)
-            .groupBy("length", F.col("part").alias("block"))
-            .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-        )
-        shard_counts = self.table.groupBy("length").agg(F.max("shards").alias("shards"))
-        meetings = (
-            blocks.join(shard_counts, "length")
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-            .join(self.table.drop("shards"), ["length", "shard"])
-            .select("queries", "ids", "edges", "codes", "exact", "exact_type")
-        )
-
-        def search(batches: Batches) -> Iterator[np.ndarray]:
-            for batch in batches:
-                for block, *parts in zip(*batch.columns, strict=True):
-                    file = ApproximationFile.deserialize(*(part.as_py() for part in parts))
-                    ids, rows = block.values.field("id").to_numpy(), block.values.field("vector")
-                    yield file.search(ids, to_matrix(rows), k)
-
-        found = map_batches(meetings, search, "query_id long, vec_id long, score long")
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.select(
-            "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
+        queries = finite_vectors(queries, id_col, vector_col)
+        return in_waves(queries, partial(self._search_wave, k), "top-k", wave_bytes)
+
+    def scan(self, wave: Broadcast, k: int) -> DataFrame:
+        """From the codes alone: a query's highest bound in each ``shard`` that it may need,
+        and without a shard, each task's best ``k`` lower bounds."""
+        task = partial(_scan_codes, wave=wave, scale=self.scale, k=k)
+        codes = in_long_tasks(self.table.select("shard", *_CODES))
+        return map_batches(codes, task, "query long, bound long, id long, shard long")
+
+    def _search_wave(self, k: int, wave: Broadcast, scratch: Scratch) -> DataFrame:
+        bounds = scratch.store(self.scan(wave, k), "bounds")
+        # The complement of an id sorts the other way, so that the higher pair is the better.
+        standing = F.struct("bound", F.bitwise_not("id").alias("id"))
+        lower = top_rows(bounds.where("shard IS NULL"), k, [F.desc("bound"), "id"], ["query"])
+        floors = lower.where(F.col("rank") == k).select("query", standing.alias("floor"))
+        floor = F.coalesce("floor.bound", F.lit(-SCORE_LIMIT)).alias("floor")
+        visits = (
+            bounds.where("shard IS NOT NULL")
+            .join(floors, "query", "left")
+            .where(F.col("floor").isNull() | (standing >= F.col("floor")))
+            .groupBy("shard")
+            .agg(F.collect_list(F.struct("query", floor)).alias("visitors"))
         )
-        return ranked.where(F.col("rank") <= k)
-
-
-class ApproximationFile:
-    """Cell ``c`` of dimension ``d`` runs from ``edges[c, d]`` to ``edges[c + 1, d]``."""
-
-    def __init__(self, ids: np.ndarray, edges: np.ndarray, codes: np.ndarray, exact: np.ndarray):
-        self.ids, self.edges, self.codes, self.exact = ids, edges, codes, exact
-        self.exact_reads = 0
-
-    @classmethod
-    def build(cls, ids: np.ndarray, vectors: np.ndarray) -> Self:
-        """Cells hold equally many vectors, so that dense regions get tight bounds."""
-        quantiles = np.linspace(0, len(vectors) - 1, 2**CELL_BITS + 1).astype(int)
-        edges = np.sort(vectors, axis=0)[quantiles]
-        codes = sum((vectors >= edge).view(np.uint8) for edge in edges[1:-1])
-        return cls(
-            ids, edges, codes, vectors.astype(np.min_scalar_type(-np.abs(vectors).max() - 1))
-        )
-
-    def serialize(self) -> tuple:
-        bits = np.unpackbits(self.codes[..., None], axis=-1, count=CELL_BITS, bitorder="little")
-        parts = self.ids, self.edges, np.packbits(bits), self.exact
-        return *(part.tobytes() for part in parts), self.exact.dtype.name
-
-    @classmethod
-    def deserialize(
-        cls, ids: bytes, edges: bytes, codes: bytes, exact: bytes, exact_type: str
-    ) -> Self:
-        ids = np.frombuffer(ids, np.int64)
-        exact = np.frombuffer(exact, exact_type).reshape(len(ids), -1)
-        bits = np.unpackbits(np.frombuffer(codes, np.uint8), count=exact.size * CELL_BITS)
-        codes = np.packbits(bits.reshape(*exact.shape, -1), axis=-1, bitorder="little")[..., 0]
-        return cls(ids, np.frombuffer(edges, np.int64).reshape(-1, exact.shape[1]), codes, exact)
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-        """Three rows: query ids, and the ids and scores of each query's best ``k`` in this file."""
-        edges, dimensions = self.edges.astype(float), np.arange(self.edges.shape[1])
-        low, high = edges[self.codes, dimensions], edges[self.codes + 1, dimensions]
-        # A little wider than the cells, so that rounding can never tighten a bound.
-        centres, radii = (low + high) / 2, (high - low) / 2 + np.abs(edges).max() * 2.0**-32
-        found, step = [], max(1, PAIRS_PER_SCAN // len(self.ids))
-        for start in range(0, len(queries), step):
-            some = slice(start, start + step)
-            estimates, errors = queries[some] @ centres.T, np.abs(queries[some]) @ radii.T
-            for own, query, estimate, error in zip(
-                query_ids[some], queries[some], estimates, errors, strict=True
-            ):
-                rows, scores = self._refine(own, query, estimate - error, estimate + error, k)
-                found.append([np.full(len(rows), own), self.ids[rows], scores])
-        return np.hstack(found)
-
-    def _refine(self, own: int, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int):
-        unread = np.flatnonzero(self.ids != own)
-        if len(unread) > k:
-            unread = unread[upper[unread] >= np.partition(lower[unread], -k)[-k]]
-        unread = unread[np.argsort(-upper[unread])]
-        rows, scores, page = unread[:0], np.zeros(0, np.int64), 4 * k
-        # A bound that only equals the kth score is still read, as its id might win the tie.
-        while len(unread) and (len(rows) < k or upper[unread[0]] >= scores[-1]):
-            read, unread, page = unread[:page], unread[page:], 2 * page
-            self.exact_reads += len(read)
-            rows, scores = np.append(rows, read), np.append(scores, self.exact[read] @ query)
-            best = np.lexsort((self.ids[rows], -scores))[:k]
-            rows, scores = rows[best], scores[best]
-        return rows, scores
-
-
-def _deal(rows: DataFrame, id_col: str, vector_col: str, components: int) -> DataFrame:
-    """The usable rows, those of each length dealt evenly into ``parts`` of bounded size."""
-    vector = column(vector_col).cast("array<long>")
-    squared = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(
-        column(id_col).isNotNull() & (F.size(vector) > 0) & (squared < MAX_SQUARED_LENGTH)
-    )
-    usable = usable.select(
-        column(id_col).cast("long").alias("id"),
-        vector.alias("vector"),
-        F.size(vector).alias("length"),
-    )
-    counts = usable.groupBy("length").agg(F.ceil(F.sum("length") / components).alias("parts"))
+        visits = scratch.store(visits, "visits")
+        count = visits.agg(F.sum(F.size("visitors"))).first()[0] or 0
+        if count * BYTES_PER_VISIT <= MAX_BROADCAST_BYTES:
+            visits = F.broadcast(visits)
+
+        visited = self.table.join(visits, "shard").select("visitors", "exact", "dtype", *_CODES)
+        task = partial(_read_exact, wave=wave, scale=self.scale, k=k)
+        found = map_batches(visited, task, "query long, query_id long, vec_id long, score long")
+        ranked = top_rows(found, k, [F.desc("score"), "vec_id"], ["query"])
+        score = F.when(F.abs("score") < SCORE_LIMIT, F.col("score"))
+        checked = score.otherwise(F.raise_error(TOO_LARGE)).alias("score")
+        return ranked.select("query_id", "rank", "vec_id", checked)
+
+
+def _scan_codes(batches: Batches, wave: Broadcast, scale: int, k: int) -> Iterator[list]:
+    own_ids, best = wave.value["id"].to_numpy(), RunningBest(len(wave.value), k)
+    of_length = {
+        matrix.shape[1]: (places, IntegerVectors(matrix, scale))
+        for places, matrix in by_length(wave.value["vector"])
+    }
+    for shard, *parts in _rows(batches):
+        file = ApproximationFile.from_bytes(*(part.as_buffer() for part in parts))
+        if file.codes.shape[1] not in of_length:
+            continue
+        places, queries = of_length[file.codes.shape[1]]
+        for some, lower, upper in file.bounds(queries):
+            is_other = own_ids[places[some], None] != file.ids
+            best.offer(places[some], file.ids, lower, is_other)
+            upper[~is_other] = -SCORE_LIMIT
+            highest, ids = upper.max(axis=1), file.ids[upper.argmax(axis=1)]
+            hopes = np.array([places[some], highest, ids, np.full(len(ids), shard.as_py())])
+            yield hopes[:, best.reaches(places[some], ids, highest)].copy()
+    entries = best.entries()
+    yield [*entries.T[:3].copy(), pa.nulls(len(entries), pa.int64())]
+
+
+def _read_exact(batches: Batches, wave: Broadcast, scale: int, k: int) -> Iterator[np.ndarray]:
+    own_ids = wave.value["id"].to_numpy()
+    for visitors, stored, dtype, *parts in _rows(batches):
+        file = ApproximationFile.from_bytes(*(part.as_buffer() for part in parts))
+        source = np.frombuffer(stored.as_buffer(), dtype.as_py()).reshape(file.codes.shape)
+        places, floors = (field.to_numpy() for field in visitors.values.flatten())
+        exact, found = IntegerVectors(source, scale), []
+        queries = IntegerVectors(to_matrix(wave.value["vector"].take(places)), scale)
+        for some, _, bounds in file.bounds(queries):
+            for n, upper in enumerate(bounds, some.start):
+                own = own_ids[places[n]]
+                candidates = np.flatnonzero((upper >= floors[n]) & (file.ids != own))
+                rows, scores, _ = read_best_first(exact, queries[n : n + 1], candidates, upper, k)
+                found.append(np.broadcast_arrays(places[n], own, file.ids[rows], scores))
+        yield np.hstack(found)
+
+
+def _rows(batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*batch.columns, strict=True)
+
+
+def _deal(rows: DataFrame, components: int) -> DataFrame:
+    """The rows of each length, dealt evenly into shards of bounded size."""
+    rows = rows.withColumn("length", F.size("vector"))
+    counts = rows.groupBy("length").agg(F.ceil(F.sum("length") / components).alias("shards"))
     # Lengths are few: n different ones take n * (n + 1) / 2 components.
-    return (
-        usable.join(F.broadcast(counts), "length")
-        .withColumn("part", F.pmod(F.xxhash64("id", "vector"), "parts"))
-        .withColumn("key", F.xxhash64("length", "part"))
-    )
+    shard = F.xxhash64("length", F.pmod(F.xxhash64("id", "vector"), "shards"))
+    return rows.join(F.broadcast(counts), "length").select("id", "vector", shard.alias("shard"))

@@ -8,10 +8,3 @@ def is_finite(vector: Column) -> Column:
     """Whether a vector has components, and none is null, NaN or infinite. Never null."""
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
-
-
-def to_integers(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component, or null if one is not finite or no long."""
-    scaled = F.transform(vector.cast("array<double>"), lambda x: x * scale)
-    fits = F.forall(scaled, lambda x: F.abs(x) < 2.0**63)
-    return F.when(fits, F.transform(scaled, lambda x: F.floor(x)))
