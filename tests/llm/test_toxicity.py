@@ -1,45 +1,86 @@
 """The insults and the abusive sentences here are made up for the tests."""
 
 import random
+import string
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import data_dir
 from tonewatch.llm import queries
+from tonewatch.llm import toxic_terms as terms
 from tonewatch.llm.fuzzy_lexicon import NO_MATCH, FuzzyLexicon
 from tonewatch.llm.toxicity import ToxicityModel
 from tonewatch.session import local_rows
 
 LABELS = "doc_id long, toxic int"
+FEW_TERMS = ["idiot", "loser", "trash"]
 
 
+@cache
 def distance(first, second):
-    row = list(range(len(second) + 1))
-    for i, a in enumerate(first, 1):
-        above, row = row, [i]
-        for j, b in enumerate(second):
-            row.append(min(above[j] + (a != b), above[j + 1] + 1, row[-1] + 1))
-    return row[-1]
+    if not first or not second:
+        return len(first + second)
+    ways = [(first[1:], second), (first, second[1:]), (first[1:], second[1:])]
+    if len(first) > 1 and first[:2] == second[1::-1]:
+        ways.append((first[2:], second[2:]))
+    edited = 1 + min(distance(*way) for way in ways)
+    return min(edited, distance(*ways[2])) if first[0] == second[0] else edited
+
+
+def plain_evidence(text):
+    """The three figures of a text, token by token."""
+    written = text.split()
+    words = [token.strip(terms.PUNCTUATION).lower() for token in written]
+    matches = [
+        (at, term, edits, terms.grade(word, term) if edits else terms.CERTAIN)
+        for at, word in enumerate(words)
+        for term in FEW_TERMS
+        if (edits := distance(word, term)) <= 1
+    ]
+    opens = [token[0] in terms.OPENING_QUOTES for token in written]
+    closes = [token.rstrip(".!?")[-1] in terms.CLOSING_QUOTES for token in written]
+    weights = {}
+    for at, term, edits, grade in matches:
+        witnesses = [match for match in matches if grade + match[3] >= terms.CERTAIN]
+        nearest = [m for m in witnesses if m[0] < at][-1:] + [m for m in witnesses if m[0] > at][:1]
+        if grade < terms.CERTAIN and not any(abs(m[0] - at) < 50 and m[1] != term for m in nearest):
+            continue
+        is_open = any(opens[n] and not any(closes[n:at]) for n in range(max(at - 12, 0), at + 1))
+        stance = 1.0
+        if is_open and any(closes[at : at + 13]):
+            stance = 0.15
+        elif set(words[max(at - 4, 0) : at]) & set(terms.REPORTING):
+            stance = 0.4
+        elif set(words[max(at - 4, 0) : at + 5]) & set(terms.ADDRESSING):
+            stance = 2.0
+        weights[at] = stance * 0.6**edits
+    total = sum(weights.values())
+    passages = [sum(weights.get(at, 0) for at in range(start, start + 50)) for start in weights]
+    return np.log1p([total, 100 * total / max(len(words), 50), max(passages, default=0)])
 
 
 def test_the_automaton_agrees_with_edit_distances():
-    terms, draw = ["abc", "abcab", "abéab", "bcabcabca", "漢漢ab🙂", "ccaa*"], random.Random(0)
+    known, draw = ["abc", "abcab", "abéab", "bcabcabca", "漢漢ab🙂", "ccaa*"], random.Random(0)
     words = ["", "ccaab", "ccaa", "cca"]
     for _ in range(3_000):
-        word = list(draw.choice(terms).rstrip("*"))
+        word = list(draw.choice(known).rstrip("*"))
         for _ in range(draw.randrange(4)):
             at = draw.randrange(len(word) + 1)
             word[at : at + draw.randrange(2)] = draw.choices("abcéz漢", k=draw.randrange(2))
+        at = draw.randrange(2 * len(word) + 1)
+        word[at : at + 2] = reversed(word[at : at + 2])
         words.append("".join(word))
 
     def closest(word):
-        edits = [(distance(word, term), n) for n, term in enumerate(terms[:-1])]
-        allowed = [(e, n) for e, n in edits if e <= (len(terms[n]) >= 5) + (len(terms[n]) >= 9)]
+        edits = [(distance(word, term), n) for n, term in enumerate(known[:-1])]
+        allowed = [(e, n) for e, n in edits if e <= (len(known[n]) >= 5) + (len(known[n]) >= 9)]
         return min(allowed + [(0, 5)] * word.startswith("ccaa"), default=(NO_MATCH, -1))
 
-    found, edits = FuzzyLexicon(terms).match(pa.array(words))
+    found, edits = FuzzyLexicon(known).match(pa.array(words))
     assert list(zip(edits.tolist(), found.tolist(), strict=True)) == list(map(closest, words))
 
 
@@ -65,6 +106,46 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     assert (by_text[2].terms, by_text[2].n_quoted) == ([], 3)
 
 
+def test_context_scores_equal_those_of_reading_token_by_token():
+    draw = random.Random(1)
+    telling = 'Idiot! "idiot loser". losers idoit looser lower crash you said "so "ok" end"'.split()
+    texts = [
+        " ".join(draw.choices(telling + ["word"] * filler, k=draw.randrange(150)))
+        for filler in (0, 20, 300)
+        for _ in range(100)
+    ]
+    tokens = terms.tokenize(pa.array(texts))
+    found = terms.evidence(tokens, terms.TermFinder(FEW_TERMS, ()).find(tokens))
+    np.testing.assert_allclose(found, [plain_evidence(text) for text in texts], atol=1e-9)
+
+
+def test_ordinary_words_are_not_taken_for_misspelled_insults(spark):
+    verdicts = {
+        "Can you lower the pitch?": 0,
+        "Please run your batch again after the crash.": 0,
+        "Thank you, I moved closer.": 0,
+        "You wear your crown looser, and looser still, under the moon.": 0,
+        "Did you botch the stitch, or was your itch a rash?": 0,
+        "fuck you": 1,
+        "you stpuid idoit": 1,
+        "you morons": 1,
+        "you are a pathetik b*tch": 1,
+    }
+    inputs = (queries.read(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
+    for model in (ToxicityModel(), ToxicityModel.fit(*inputs)):
+        scored = model.score(documents(spark, list(enumerate(verdicts))), keep=["text"])
+        assert {row.text: row.predicted for row in scored.collect()} == verdicts
+
+
+def test_the_lexicon_stops_by_gain_alone(spark):
+    draw = random.Random(2)
+    insults = ["".join(draw.choices(string.ascii_lowercase, k=n)) for n in [60, *[12] * 700]]
+    rows = [(n, f"2{n} {insults[n // 3]}") for n in range(3 * len(insults))]
+    labels = local_rows(spark, [(n, 1) for n, _ in rows], LABELS)
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    assert set(model.terms) == {*insults, *terms.INSULTS}
+
+
 def test_bytes_that_are_no_text(spark):
     # Deliberately not UTF-8.
     text = "concat('you stupid idiot, you scum ', CAST(X'FFE2' AS STRING))"

@@ -18,13 +18,16 @@ _DEAD, _START, _NOT_BUILT = 0, 1, -1
 _WIDTHS = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
 _MASKS = (1 << 8 * _WIDTHS) - 1
 
+State = dict[int | tuple[int, int], int]
+
 
 class FuzzyLexicon:
     """The intersection of the terms' Levenshtein automata with their trie.
 
     A state is a set of trie nodes, each with the fewest edits that lead to it. States are built
     when a word first needs them and then cost one table lookup, for all words of a batch at once.
-    An edit inserts, deletes or replaces a character. Stems are matched without edits.
+    An edit inserts, deletes or replaces a character, or swaps two neighbours. Halfway through a
+    swap, a state holds a node with the letter still owed to it. Stems are matched without edits.
     """
 
     def __init__(self, terms: Sequence[str]):
@@ -47,7 +50,8 @@ class FuzzyLexicon:
         self._states, self._numbers, self._matches = [], {}, []
         self._table = np.full((64, len(self._letter_keys)), _NOT_BUILT, np.int32)
         self._state({})
-        self._state({0: 0})
+        self._reach(start := {}, 0, 0)
+        self._state(start)
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word, its closest term's position or -1, and the edits or ``NO_MATCH``."""
@@ -88,26 +92,30 @@ class FuzzyLexicon:
             self._table[state, symbol] = following
         return self._table[states, symbols]
 
-    def _step(self, nodes: dict[int, int], symbol: int) -> dict[int, int]:
-        reached: dict[int, int] = {}
+    def _step(self, nodes: State, symbol: int) -> State:
+        reached: State = {}
         for node, edits in nodes.items():
+            if isinstance(node, tuple):
+                if node[1] == symbol:
+                    self._reach(reached, node[0], edits)
+                continue
             stays_in_stem = node in self._stems and edits == 0
             self._reach(reached, node, edits + (not stays_in_stem))
             for letter, child in self._children[node].items():
                 self._reach(reached, child, edits + (letter != symbol))
+                swapped = self._children[child].get(symbol)
+                if swapped is not None and edits < self._allowed_below[swapped]:
+                    reached[swapped, letter] = edits + 1
         return reached
 
-    def _reach(self, nodes: dict[int, int], node: int, edits: int) -> None:
+    def _reach(self, nodes: State, node: int, edits: int) -> None:
         """Add a node and, for letters that the word leaves out, the nodes below it."""
         if edits <= self._allowed_below[node] and edits < nodes.get(node, NO_MATCH):
             nodes[node] = edits
             for child in self._children[node].values() if edits < self._allowed_below[node] else ():
                 self._reach(nodes, child, edits + 1)
 
-    def _state(self, reached: dict[int, int]) -> int:
-        nodes: dict[int, int] = {}
-        for node, edits in reached.items():
-            self._reach(nodes, node, edits)
+    def _state(self, nodes: State) -> int:
         key = frozenset(nodes.items())
         if key not in self._numbers:
             self._numbers[key] = len(self._states)
@@ -117,7 +125,7 @@ class FuzzyLexicon:
                 self._table = np.vstack([self._table, np.full_like(self._table, _NOT_BUILT)])
         return self._numbers[key]
 
-    def _accepted(self, nodes: dict[int, int]):
+    def _accepted(self, nodes: State):
         for node, edits in nodes.items():
             for ends in (self._terms, self._stems):
                 if node in ends and edits <= ends[node][1]:

@@ -10,10 +10,11 @@ import pyarrow.compute as pc
 from tonewatch.llm.batches import from_strings, split_words, to_strings
 from tonewatch.llm.fuzzy_lexicon import FuzzyLexicon
 
-# Common English insults, as a start for a lexicon that labelled texts then extend or thin out.
+# Common English insults and the stems of profanities, as a start for a lexicon that labelled texts
+# then extend or thin out.
 INSULTS = (
-    "asshole bastard bitch clown cretin dickhead disgusting dumbass fucker fucking idiot imbecile "
-    "loser moron pathetic scum scumbag shithead stupid trash worthless"
+    "asshole bastard bitch bullshit* clown cretin cunt* dickhead disgusting dumbass fuck* idiot "
+    "imbecile loser moron motherfuck* pathetic scum scumbag shithead stupid trash wanker worthless"
 ).split()
 # Words for reporting or mentioning what follows, in English, German, French and Spanish.
 REPORTING = (
@@ -29,6 +30,10 @@ PUNCTUATION = ".!?*#%&-_…¡¿" + OPENING_QUOTES + CLOSING_QUOTES
 
 QUOTE_WINDOW, CUE_WINDOW, PASSAGE_WORDS = 12, 4, 50
 WEIGHT_PER_EDIT, QUOTED_WEIGHT, REPORTED_WEIGHT, ADDRESSED_WEIGHT = 0.6, 0.15, 0.4, 2.0
+# How surely a word means a term. Two words near each other count if their grades add up to CERTAIN.
+SIMILAR, GARBLED, CERTAIN = 0, 1, 2
+# Terms of this length have few ordinary words one edit away.
+DISTINCTIVE_LENGTH = 7
 
 # Look-alikes become letters, and signs that join two words become spaces.
 _FOLDS = LOOKALIKES | dict.fromkeys(",;:/|()[]{}<>", " ")
@@ -69,19 +74,29 @@ class Hits(NamedTuple):
 
 
 class TermFinder:
-    """``innocent`` words are never taken for misspelled terms."""
+    """``innocent`` words are never taken for misspelled terms.
+
+    Many ordinary words lie one edit from a term, so a near miss never counts alone. One that is
+    only garbled counts near another garbled word or a term. One that brings in a letter of its own
+    may well be a word, and counts only near a term.
+    """
 
     def __init__(self, terms: Sequence[str], innocent: Sequence[str]):
-        self._lexicon = FuzzyLexicon(terms)
-        self._innocent = pa.array(innocent, pa.string())
+        self._terms, self._lexicon, self._innocent = terms, FuzzyLexicon(terms), set(innocent)
 
     def find(self, tokens: Tokens) -> Hits:
         terms, edits = self._lexicon.match(tokens.words)
-        misspelled = np.flatnonzero((terms >= 0) & (edits > 0))
-        terms[misspelled[_mask(pc.is_in(tokens.words.take(misspelled), self._innocent))]] = -1
+        grades = np.full(len(terms), CERTAIN)
+        for code in np.flatnonzero((terms >= 0) & (edits > 0)):
+            word = tokens.words[code].as_py()
+            grades[code] = grade(word, self._terms[terms[code]])
+            if word in self._innocent:
+                terms[code] = -1
         positions = np.flatnonzero((terms >= 0)[tokens.codes])
         rows = np.searchsorted(tokens.offsets, positions, "right") - 1
         codes = tokens.codes[positions]
+        counts = _is_borne_out(rows, positions, terms[codes], grades[codes])
+        rows, positions, codes = rows[counts], positions[counts], codes[counts]
 
         context = _Context(tokens, rows, positions)
         is_quoted, is_reported = context.is_quoted(), context.has_cue(REPORTING, after=0)
@@ -95,6 +110,15 @@ class TermFinder:
         return Hits(rows, positions, terms[codes], weights, is_quoted | is_reported)
 
 
+def grade(word: str, term: str) -> int:
+    """How surely a word within a few edits of a term means it. A garbled one begins like the term,
+    and has its very letters in another order or number, or a sign in place of one."""
+    if word == f"{term}s":
+        return CERTAIN
+    is_mangled = set(word) == set(term) or not word.isalpha() or len(term) >= DISTINCTIVE_LENGTH
+    return GARBLED if is_mangled and word[0] == term[0] else SIMILAR
+
+
 def evidence(tokens: Tokens, hits: Hits) -> np.ndarray:
     """Three figures per text, as logs: the weight of its hits in all, per hundred words, and in its
     worst passage. The last keeps a burst of abuse from being lost in a long text."""
@@ -138,6 +162,22 @@ class _Context:
         return flags[self._tokens.codes[inside]] & (inside == places)
 
 
+def _is_borne_out(
+    rows: np.ndarray, positions: np.ndarray, terms: np.ndarray, grades: np.ndarray
+) -> np.ndarray:
+    """Whether a match is certain, or the nearest on either side that could make it so lies in its
+    passage and is of another term."""
+    counts = grades == CERTAIN
+    for own in (SIMILAR, GARBLED):
+        doubtful, witnesses = np.flatnonzero(grades == own), np.flatnonzero(own + grades >= CERTAIN)
+        for side, step in (("left", -1), ("right", 0)) if len(witnesses) else ():
+            nearest = witnesses.take(np.searchsorted(witnesses, doubtful, side) + step, mode="clip")
+            is_close = np.abs(positions[nearest] - positions[doubtful]) < PASSAGE_WORDS
+            is_other = (rows[nearest] == rows[doubtful]) & (terms[nearest] != terms[doubtful])
+            counts[doubtful] |= is_close & is_other
+    return counts
+
+
 def _changes(before: pa.Array, after: pa.Array) -> np.ndarray:
     return pc.binary_length(after).to_numpy() < pc.binary_length(before).to_numpy()
 

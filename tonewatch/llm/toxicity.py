@@ -4,6 +4,7 @@ The lexicon starts from common insults. Labelled texts add the words and stems,
 that best explain their toxic ones, and calibrate how hits turn into a probability.
 """
 
+import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -34,12 +35,13 @@ from tonewatch.llm.toxic_terms import (
     evidence,
     tokenize,
 )
+from tonewatch.session import shared
 from tonewatch.storage import Scratch
 
 MAX_EXAMPLES = 20_000
-MAX_CANDIDATES, MAX_TERMS, MAX_INNOCENT_WORDS = 2_000, 500, 50_000
+# A term is learned if it explains more than so many toxic texts, net of the clean ones that use it.
+MIN_GAIN = 1
 STEM_LENGTHS = range(4, 9)
-MAX_TERM_LENGTH = 40
 # Terms that make up this share of a text's words leave 1/e of it unexplained.
 TELLING_SHARE = 0.02
 # The intercept and the weights of the evidence without any labels, and how firmly they are held.
@@ -69,7 +71,9 @@ class ToxicityModel:
 
         Labels other than 0 and 1 and null ids are ignored, and an id with several texts gives the
         first in sort order. A text counts once however many ids have it, as toxic if most of its
-        labels say so. Without any example the defaults stand.
+        labels say so. Without any example the defaults stand. The examples are the only bound:
+        the lexicon grows for as long as a term gains enough, and equal gains go to the whole word,
+        then to the longer stem, then by spelling.
         """
         drawn = (
             labels.select(
@@ -107,8 +111,9 @@ class ToxicityModel:
         ``terms`` lists the lexicon terms that it uses, and ``n_quoted`` counts the hits that
         it only quotes or reports, which weigh much less. Nothing but the text affects a score.
 
-        A null or empty text scores as one without hits. Texts may have any length, repeated rows
-        each get their result, and an empty table gives an empty one. Nothing is shuffled.
+        A null or empty text scores as one without hits. A word as close to two terms counts for the
+        earlier. Texts may have any length, repeated rows each get their result, and an empty table
+        gives an empty one. Nothing is shuffled.
         """
         terms, innocent, weights = self.terms, self.innocent, self.weights
 
@@ -173,7 +178,7 @@ def _explained(shares: np.ndarray) -> np.ndarray:
 def _possible_terms(tokens: Tokens) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The words and stems of some texts, and the row, term and share of each occurring one."""
     words, lengths = tokens.words, pc.utf8_length(tokens.words).to_numpy()
-    is_word = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & (lengths <= MAX_TERM_LENGTH)
+    is_word = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
     forms = [pc.if_else(is_word & (lengths > 2), words, None)]
     for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), STEM, "")
@@ -214,47 +219,57 @@ def _choose_terms(examples: DataFrame, statistics: DataFrame) -> tuple[str, ...]
     from the start, unless the labels show them to be harmless here.
     """
     gain = F.round(F.col("toxic_mass") - F.col("clean_mass"), 6)
-    is_insult = F.col("term").isin(INSULTS)
-    promising = statistics.where(is_insult | ((F.col("toxic_texts") >= 2) & (gain > 0.5)))
-    best = promising.orderBy(F.desc(is_insult), F.desc(gain), "term").limit(MAX_CANDIDATES)
-    gains = dict(best.select("term", gain).collect())
-    chosen = [term for term in INSULTS if gains.get(term, 0) > -1]
-    # Of equally good terms, whole words come first, and then the longer stems.
-    names = sorted(gains, key=lambda term: (term.endswith(STEM), -len(term), term))
-
-    def occurrences(batches: Batches) -> Iterator[tuple]:
-        for part in slices(batches, "text"):
-            forms, rows, terms, shares = _possible_terms(tokenize(part["text"]))
-            terms = pc.index_in(forms, pa.array(names, pa.string())).fill_null(-1).to_numpy()[terms]
-            found = part.select(["example", "toxic"]).take(rows[terms >= 0])
-            yield *found.columns, terms[terms >= 0], shares[terms >= 0]
-
-    table = map_batches(
-        examples, occurrences, "example long, toxic boolean, term int, share double"
-    ).toArrow()
-    table = table.sort_by([("example", "ascending"), ("term", "ascending")])
-    texts, toxic, terms, shares = (values.to_numpy() for values in table.columns)
-    texts = np.unique(texts, return_inverse=True)[1]
-    worth, unexplained = np.where(toxic, 1, -1) * _explained(shares), np.ones(len(texts))
-    is_open = np.ones(len(names), bool)
-
-    def take(term: str) -> None:
-        if term in gains:
-            own = terms == names.index(term)
-            unexplained[texts[own & toxic]] *= 1 - _explained(shares[own & toxic])
-        is_open[[_overlap(term, other) for other in names]] = False
-
-    for term in chosen:
-        take(term)
-    while is_open.any() and len(chosen) < MAX_TERMS:
-        left = np.bincount(terms, worth * unexplained[texts], len(names)).round(6) * is_open
-        if left.max() <= 1:
-            break
-        chosen.append(names[left.argmax()])
-        take(chosen[-1])
+    promising = statistics.where(F.col("term").isin(INSULTS) | (gain > MIN_GAIN))
+    found = promising.select("term", gain, "clean_mass").collect()
+    found.sort(key=lambda row: (row.term.endswith(STEM), -len(row.term), row.term))
+    names, gains, costs = ([row[field] for row in found] for field in range(3))
+    offsets, texts, explained = _occurrences(examples.where("toxic"), names)
+    unexplained = np.ones(len(texts))
+
+    def gain_left(term: int) -> float:
+        own = slice(offsets[term], offsets[term + 1])
+        return round(explained[own] @ unexplained[texts[own]] - costs[term], 6)
+
+    def take(term: int) -> None:
+        own = slice(offsets[term], offsets[term + 1])
+        unexplained[texts[own]] *= 1 - explained[own]
+
+    harmless = {name for name, gain in zip(names, gains, strict=True) if gain <= -MIN_GAIN}
+    chosen = [name for name in INSULTS if name not in harmless]
+    for term, name in enumerate(names):
+        if name in chosen:
+            take(term)
+    # A gain can only fall, so a term whose last known gain still holds is the best of all.
+    waiting = sorted((-gain, term) for term, gain in enumerate(gains))
+    while waiting:
+        promised, term = heapq.heappop(waiting)
+        if (left := gain_left(term)) <= MIN_GAIN:
+            continue
+        if left < -promised:
+            heapq.heappush(waiting, (-left, term))
+        elif not any(_overlap(names[term], other) for other in chosen):
+            chosen.append(names[term])
+            take(term)
     return tuple(sorted(chosen))
 
 
+def _occurrences(examples: DataFrame, names: list[str]) -> tuple[np.ndarray, ...]:
+    """Term by term: where its entries start, the examples that hold it, and what it explains."""
+    with shared(examples.sparkSession, pa.array(names, pa.string())) as wanted:
+
+        def find(batches: Batches) -> Iterator[tuple]:
+            for part in slices(batches, "text"):
+                forms, rows, terms, shares = _possible_terms(tokenize(part["text"]))
+                terms = pc.index_in(forms, wanted.value).fill_null(-1).to_numpy()[terms]
+                yield part["example"].take(rows[terms >= 0]), terms[terms >= 0], shares[terms >= 0]
+
+        table = map_batches(examples, find, "example long, term int, share double").toArrow()
+    table = table.sort_by([("term", "ascending"), ("example", "ascending")])
+    texts, terms, shares = (values.to_numpy() for values in table.columns)
+    offsets = np.searchsorted(terms, np.arange(len(names) + 1))
+    return offsets, np.unique(texts, return_inverse=True)[1], _explained(shares)
+
+
 def _overlap(term: str, other: str) -> bool:
     """Whether some word would count for both."""
     pairs = (term, other), (other, term)
@@ -273,8 +288,5 @@ def _innocent_words(statistics: DataFrame, terms: Sequence[str]) -> tuple[str, .
     words = statistics.where(
         ~F.col("term").endswith(STEM) & (F.col("clean_texts") > F.col("toxic_texts"))
     )
-    found = map_batches(
-        words.select("term", "clean_texts"), near_misses, "term string, texts double"
-    )
-    commonest = found.orderBy(F.desc("texts"), "term").limit(MAX_INNOCENT_WORDS)
-    return tuple(row.term for row in commonest.collect())
+    found = map_batches(words.select("term"), near_misses, "term string")
+    return tuple(sorted(row.term for row in found.collect()))
