@@ -1,5 +1,6 @@
 """The sentences of well-known licence notices, and the order in which they make up a licence."""
 
+import re
 from typing import NamedTuple
 
 # From the least to the most restrictive.
@@ -13,11 +14,15 @@ CATEGORIES = (
     "proprietary",
 )
 
+# The "t" is what is left of "isn't" and its like.
+_NEGATIONS = "(?:not|never|neither|nor|cannot|no longer|t)"
+
 # Variant spellings in a normalised sentence, and the form that the patterns below use.
 SPELLINGS = (
     ("licenc", "licens"),
     (r" (?:version |ver |v ?)(?=[0-9])", " "),
     (r"gpl ?v?(?=[0-9])", "gpl "),
+    (r"(?<=[0-9])\+", " or later"),
     ("general public license", "gpl"),
     (" (?:lesser|library) gpl", " lgpl"),
     (" affero gpl", " agpl"),
@@ -26,6 +31,9 @@ SPELLINGS = (
     (" non ?commercial ", " nc "),
     (" share ?alike ", " sa "),
     (" no ?deriv(?:ative)?s ", " nd "),
+    (" (?:gnu )?free documentation license ", " gfdl "),
+    (" mozilla public license ", " mpl "),
+    (rf" {_NEGATIONS}(?! only)(?: [a-z]+){{0,4}}? (?:under|public domain) ", " unlicensed "),
 )
 
 # Every known sentence holds at least one of these, in lower case.
@@ -42,18 +50,40 @@ CUES = (
 )
 
 _GRANTED = (
-    "(?<!not )(?:(?:licensed|released|distributed|published|available|provided|it) under"
-    "(?: the terms of)?(?: the| an?)?|spdx license identifier|license)"
+    "(?:(?:licensed|released|distributed|published|available|provided|it|document) under"
+    "(?: the terms of)?(?:(?: [a-z0-9.+]+){1,7} (?:and|or))?(?: the| an?)?"
+    "|spdx license identifier|license)"
 )
 _GNU = f"{_GRANTED}(?: gnu)?"
 _FSF = "(?: as published by the free software foundation)?(?: either)?"
 _LATER = "(?:or|and) (?:at your option )?(?:any )?later"
+_OPENING = "(?<=^ )"
+
+# The Creative Commons licences by their conditions, in every version, each with its category.
+_CREATIVE_COMMONS = {
+    f"CC-{conditions}-{version}": category
+    for conditions, category in {
+        "BY": "permissive",
+        "BY-SA": "copyleft",
+        "BY-ND": "no_derivatives",
+        "BY-NC": "non_commercial",
+        "BY-NC-SA": "non_commercial",
+        "BY-NC-ND": "non_commercial",
+    }.items()
+    for version in ("2.0", "2.5", "3.0", "4.0")
+}
+
+
+def _sentence_of(license_name: str) -> str:
+    return re.sub(r"\W", "_", license_name.lower())
+
 
 # Identifier and pattern of each known sentence, over its normalised words. A sentence that holds
 # several gives their identifiers in this order.
 SENTENCES = {
     "rights_reserved": "all rights reserved",
     "apache_grant": f"{_GRANTED} apache(?: software)?(?: license)? 2(?:.0)?",
+    "apache_title": "apache license 2.0 january 2004",
     "apache_compliance": "you may not use this file except in compliance with the license",
     "apache_copy": "you may obtain a copy of the license at",
     "mit_named": f"{_GRANTED} (?:mit|expat)",
@@ -61,31 +91,35 @@ SENTENCES = {
     "mit_notice": "the above copyright notice and this permission notice shall be included",
     "isc_named": f"{_GRANTED} isc",
     "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any",
+    "psf_grant": "(?:psf|beopen|cnri) hereby grants licensee a non ?exclusive royalty free",
     "bsd_3_named": f"{_GRANTED} (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
     "bsd_2_named": f"{_GRANTED} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",
     "bsd_advertising": "all advertising materials mentioning features or use of this software",
-    "bsd_endorsement": "to endorse or promote products derived from this software without specific",
-    "agpl_3_grant": f"{_GNU} agpl{_FSF} 3(?:.0)?",
-    "lgpl_3_grant": f"{_GNU} lgpl{_FSF} 3(?:.0)?",
-    "lgpl_2_1_grant": f"{_GNU} lgpl{_FSF} 2.1",
-    "gpl_3_grant": f"{_GNU} gpl{_FSF} 3(?:.0)?",
-    "gpl_2_grant": f"{_GNU} gpl{_FSF} 2(?:.0)?",
-    "any_later_version": f"[al]?gpl{_FSF} [23](?:.[01])?(?:\\+|(?: of the license)? {_LATER})",
-    "mpl_grant": f"(?:{_GRANTED}|subject to the terms of the) (?:mozilla public license|mpl) 2.0",
+    "bsd_endorsement": "to endorse or promote products derived from this software without",
+    "agpl_3_grant": f"{_GNU} agpl{_FSF} 3(?:.0)?|gnu agpl 3 19 november 2007",
+    "lgpl_3_grant": f"{_GNU} lgpl{_FSF} 3(?:.0)?|gnu lgpl 3 29 june 2007",
+    "lgpl_2_1_grant": f"{_GNU} lgpl{_FSF} 2.1|gnu lgpl 2.1 february 1999",
+    "lgpl_2_grant": f"{_GNU} lgpl{_FSF} 2(?:.0)?|gnu lgpl 2 june 1991",
+    "gpl_3_grant": f"{_GNU} gpl{_FSF} 3(?:.0)?|gnu gpl 3 29 june 2007",
+    "gpl_2_grant": f"{_GNU} gpl{_FSF} 2(?:.0)?|gnu gpl 2 june 1991",
+    "gpl_1_grant": f"{_GNU} gpl{_FSF} 1(?:.0)?|gnu gpl 1 february 1989",
+    "gfdl_1_3_grant": f"{_GRANTED} gfdl 1.3|gfdl 1.3 3 november 2008",
+    "gfdl_1_2_grant": f"{_GRANTED} gfdl 1.2|gfdl 1.2 november 2002",
+    "any_later_version": f"(?:[al]?gpl|gfdl){_FSF} [123](?:.[0-3])?(?: of the license)? {_LATER}",
+    "mpl_2_grant": f"(?:{_GRANTED}|subject to the terms of the) mpl 2.0|{_OPENING}mpl 2.0",
+    "mpl_1_1_grant": f"(?:{_GRANTED}|subject to the) mpl 1.1|{_OPENING}mpl 1.1",
+    "mpl_portions": "portions created by(?: [a-z0-9]+){0,9} are copyright",
     "epl_grant": f"{_GRANTED} (?:eclipse public license|epl) 2(?:.0)?",
-    "cc_by_nc_nd": f"{_GRANTED} cc by nc nd 4.0",
-    "cc_by_nc_sa": f"{_GRANTED} cc by nc sa 4.0",
-    "cc_by_nc": f"{_GRANTED} cc by nc 4.0",
-    "cc_by_nd": f"{_GRANTED} cc by nd 4.0",
-    "cc_by_sa": f"{_GRANTED} cc by sa 4.0",
-    "cc_by_sa_3": f"{_GRANTED} cc by sa 3.0",
-    "cc_by": f"{_GRANTED} cc by 4.0",
-    "cc_zero": f"{_GRANTED} (?:cc )?(?:cc0|zero)",
+    **{
+        _sentence_of(name): f"{_GRANTED} {name.lower().replace('-', ' ')}"
+        for name in _CREATIVE_COMMONS
+    },
+    "cc_zero": f"{_GRANTED} (?:(?:cc )?cc0|cc zero)",
     "unlicense": f"unencumbered software released into the public domain|{_GRANTED} unlicense",
-    "public_domain": "(?<!not )(?:dedicated to|placed in(?:to)?|is in) the public domain",
+    "public_domain": "(?:dedicated to|placed in(?:to)?|is in) the public domain",
     "no_warranty": "is provided as is without warranty|as is and any express or implied warranties",
 }
 
@@ -114,21 +148,22 @@ RULES = (
     Rule("MIT", "permissive", "mit_named"),
     Rule("ISC", "permissive", "isc_grant"),
     Rule("ISC", "permissive", "isc_named"),
+    Rule("PSF-2.0", "permissive", "psf_grant"),
     Rule("Apache-2.0", "permissive", "apache_grant apache_compliance? apache_copy?"),
+    Rule("Apache-2.0", "permissive", "apache_title"),
     *_gnu_rules("AGPL-3.0", "copyleft", "agpl_3_grant"),
     *_gnu_rules("GPL-3.0", "copyleft", "gpl_3_grant"),
     *_gnu_rules("GPL-2.0", "copyleft", "gpl_2_grant"),
+    *_gnu_rules("GPL-1.0", "copyleft", "gpl_1_grant"),
+    *_gnu_rules("GFDL-1.3", "copyleft", "gfdl_1_3_grant"),
+    *_gnu_rules("GFDL-1.2", "copyleft", "gfdl_1_2_grant"),
     *_gnu_rules("LGPL-3.0", "weak_copyleft", "lgpl_3_grant"),
     *_gnu_rules("LGPL-2.1", "weak_copyleft", "lgpl_2_1_grant"),
-    Rule("MPL-2.0", "weak_copyleft", "mpl_grant"),
+    *_gnu_rules("LGPL-2.0", "weak_copyleft", "lgpl_2_grant"),
+    Rule("MPL-2.0", "weak_copyleft", "mpl_2_grant"),
+    Rule("MPL-1.1", "weak_copyleft", "mpl_1_1_grant apache_copy? mpl_portions? rights_reserved?"),
     Rule("EPL-2.0", "weak_copyleft", "epl_grant"),
-    Rule("CC-BY-NC-ND-4.0", "non_commercial", "cc_by_nc_nd"),
-    Rule("CC-BY-NC-SA-4.0", "non_commercial", "cc_by_nc_sa"),
-    Rule("CC-BY-NC-4.0", "non_commercial", "cc_by_nc"),
-    Rule("CC-BY-ND-4.0", "no_derivatives", "cc_by_nd"),
-    Rule("CC-BY-SA-4.0", "copyleft", "cc_by_sa"),
-    Rule("CC-BY-SA-3.0", "copyleft", "cc_by_sa_3"),
-    Rule("CC-BY-4.0", "permissive", "cc_by"),
+    *(Rule(name, category, _sentence_of(name)) for name, category in _CREATIVE_COMMONS.items()),
     Rule("CC0-1.0", "public_domain", "cc_zero"),
     Rule("Unlicense", "public_domain", "unlicense"),
     Rule("LicenseRef-Public-Domain", "public_domain", "public_domain"),

@@ -14,8 +14,13 @@ from tonewatch.llm.license_rules import CATEGORIES, CUES, RULES, SENTENCES, SPEL
 
 # A sentence ends at closing punctuation before white space, or at a line that holds no words.
 SENTENCE_END = r"(?<!\bv)[.!?](?=[\s\"')*]|$)|\n[^\p{L}\p{N}\n]*+\n"
-# Stands for a sentence that speaks of licensing but is not known, and for any run of other ones.
+# Each licence in an SPDX expression, such as "(MIT OR Apache-2.0) AND GPL-3.0-only".
+SPDX_OPERAND = r"(?:spdx-license-identifier:|\G(?!\A)[ )]+(?:and|or|with)\b)[ (]*([a-z0-9.+-]+)"
+# So many sentences that are not known may lie between two of a notice.
+MAX_GAP = 6
+# Stands for a sentence that speaks of licensing but is not known, and for any other one.
 UNKNOWN, OTHER = "unknown", "_"
+RESERVED = "rights_reserved"
 SCANNED = ("licenses", "category", "sentence_ids", "n_unknown_sentences")
 
 
@@ -29,7 +34,8 @@ def scan_licenses(
 
     Each sentence is normalised and mapped to the identifiers of the known licence sentences in it.
     The ``rules`` are then tried in order on that sequence, and each uses up what it matches, so a
-    three-clause BSD notice is not also a two-clause one. The added columns are:
+    three-clause BSD notice is not also a two-clause one. An SPDX expression declares every licence
+    that it names, and a sentence that denies a licence declares none. The added columns are:
 
     - ``licenses``: SPDX identifiers, sorted and each once.
     - ``category``: the most restrictive category among them; ``unknown`` if there is none but some
@@ -88,7 +94,9 @@ def _identifiers(text: Column) -> Column:
     def normalized(sentence: Column) -> Column:
         return F.when(_has_cue(sentence), normalize_sentence(sentence))
 
-    sentences = F.transform(F.split(text, SENTENCE_END), normalized)
+    one_each = F.regexp_replace(text, SPDX_OPERAND, ". spdx-license-identifier $1. ")
+    spelled_out = F.when(text.contains("spdx-"), one_each).otherwise(text)
+    sentences = F.transform(F.split(spelled_out, SENTENCE_END), normalized)
     names = F.transform(
         sentences, lambda s: F.when(s.isNotNull(), identify(s)).otherwise(F.array(F.lit(OTHER)))
     )
@@ -115,7 +123,9 @@ def _apply_rules(ids: Column, rules: Sequence[Rule]) -> Column:
     )
     nothing = F.array().cast("array<struct<license string, strictness int, pattern string>>")
     spelled = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
-    sequence = F.regexp_replace(spelled, f"(?:<{OTHER}>)++", f"<{OTHER}>")
+    sequence = F.regexp_replace(spelled, f"(?:<{OTHER}>){{{MAX_GAP + 1},}}+", "...")
+    # Of a list of copyright holders who each reserve their rights, the last stands for all.
+    sequence = F.regexp_replace(sequence, f"<{RESERVED}>(?:<{OTHER}>)*+(?=<{RESERVED}>)", "")
 
     def step(state: Column, rule: Column) -> Column:
         used = F.struct(
@@ -130,11 +140,11 @@ def _apply_rules(ids: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _sequence_pattern(sentences: str) -> str:
-    """A rule's identifiers in their order. One unknown sentence or one run of other ones may lie
-    between any two. A reservation of rights just before belongs to the notice."""
-    gap = f"(?:<(?:{OTHER}|{UNKNOWN})>){{0,2}}"
+    """A rule's identifiers in their order, with short gaps between them. Open licences too are
+    usually headed by copyright lines that reserve all rights, so those belong to the notice."""
+    gap = f"(?:<(?:{OTHER}|{UNKNOWN})>){{0,{MAX_GAP}}}+"
     first, *rest = sentences.split()
     steps = (
         f"(?:{gap}<{name[:-1]}>)?" if name.endswith("?") else f"{gap}<{name}>" for name in rest
     )
-    return f"(?:<rights_reserved>)?<{first}>{''.join(steps)}"
+    return f"(?:<{RESERVED}>{gap})?<{first}>{''.join(steps)}"
