@@ -106,3 +106,34 @@ def test_a_record_of_over_sixteen_megabytes(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     warc.write_archives(pages(spark, []), str(tmp_path / "none"))
     assert capture_histories(spark, str(tmp_path / "none")).collect() == []
+
+
+def foreign_record(kind: str, page: str, block: bytes, digest: str | None = None) -> bytes:
+    """A record as another writer might make it; all is made up for the test."""
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Date: 2025-03-01T00:00:00Z\r\n"
+    head += f"WARC-Payload-Digest: {digest}\r\n" if digest else ""
+    head += f"WARC-Target-URI: http://example.com/{page}\r\nContent-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress], ids=["plain", "one_member"])
+def test_every_record_of_another_writer_is_read(spark, tmp_path, pack):
+    nested = foreign_record("response", "inner", b"x")
+    records = [
+        foreign_record("response", "a", b"HTTP/1.1 200 OK\r\n\r\n" + nested),
+        foreign_record("response", "b", b"raw", f"sha256:{hashlib.sha256(b'raw').hexdigest()}"),
+        foreign_record("revisit", "b", b""),
+        foreign_record("revisit", "c", b"", f"sha1:{hashlib.sha1(b'raw').hexdigest()}"),
+    ]
+    (tmp_path / "other.warc").write_bytes(pack(b"".join(records)))
+    pages = warc.read_pages(spark, str(tmp_path))
+    assert [tuple(row) for row in pages.select("payload", "payload_digest").collect()] == [
+        (nested, hashlib.sha1(nested).hexdigest()),
+        (b"raw", hashlib.sha1(b"raw").hexdigest()),
+        (None, None),
+        (None, hashlib.sha1(b"raw").hexdigest()),
+    ]
+    assert capture_histories(spark, str(tmp_path)).count() == len(records)
+    for length in (30, len(records[0]) - 10):
+        with pytest.raises(ValueError, match="cut off"):
+            list(warc_format.records(pack(records[1] + records[0][:length])))

@@ -70,7 +70,8 @@ def _sorted_runs(files: DataFrame) -> DataFrame:
 
     def sort(batches: Batches) -> Iterator[list]:
         for name, content in archives_in(batches):
-            run = sorted((_sort_key(capture), capture) for capture, _ in captures_in(name, content))
+            keyed = ((_sort_key(capture), capture) for capture, _ in captures_in(name, content))
+            run = sorted(keyed, key=lambda entry: entry[0])
             yield (
                 [[key for key, _ in run]],
                 [[dict(zip(names, capture, strict=True)) for _, capture in run]],

@@ -17,6 +17,8 @@ NO_URL = "about:blank"
 PAGE_ID, REFERS_TO_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
 
 _GZIP, _LEVEL, _READ_BYTES = 31, 1, 2**13
+_MAGIC, _LINE_ENDS = b"WARC/", re.compile(rb"[\r\n]*")
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _URL_PARTS = re.compile(
     r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)(:\d*)?([^?#]*)\??([^#]*)"
@@ -43,7 +45,8 @@ class Capture(NamedTuple):
 
 
 class Record(NamedTuple):
-    """A record as read: where its compressed bytes lie, its fields in lower case, its block."""
+    """A record as read: the bytes of the archive that hold it, its fields in lower case, and its
+    block. Records that were compressed together lie in the same bytes."""
 
     offset: int
     length: int
@@ -99,7 +102,11 @@ def compress(data: bytes) -> bytes:
 
 
 def records(archive: bytes | memoryview) -> Iterator[Record]:
-    """The records of an archive. A cut-off or damaged one raises an error."""
+    """All records of an archive, whether they are compressed one by one, together or not at all.
+    A cut-off or damaged archive raises an error."""
+    if archive[: len(_MAGIC)] == _MAGIC:
+        yield from _plain_records(bytes(archive))
+        return
     offset = 0
     while offset < len(archive):
         inflater, parts, end = zlib.decompressobj(_GZIP), [], offset
@@ -109,20 +116,22 @@ def records(archive: bytes | memoryview) -> Iterator[Record]:
             parts.append(inflater.decompress(archive[end : end + _READ_BYTES]))
             end = min(end + _READ_BYTES, len(archive))
         end -= len(inflater.unused_data)
-        if content := b"".join(parts):
-            fields, rest = _split_head(content)
-            yield Record(offset, end - offset, fields, rest[: int(fields["content-length"])])
+        for record in _plain_records(b"".join(parts)):
+            yield record._replace(offset=offset, length=end - offset)
         offset = end
 
 
-def payload_of(record: Record) -> tuple[bytes | None, int, str]:
-    """The payload, its length and its SHA-1 in hex. A revisit only states the last two; those of a
-    response are measured, and checked against what it states."""
-    http, payload = _split_head(record.block)
-    stated = base64.b32decode(record.fields["warc-payload-digest"].partition(":")[2]).hex()
+def payload_of(record: Record) -> tuple[bytes | None, int | None, str | None]:
+    """The payload, its length and its SHA-1 in hex. A revisit has the last two only if it states
+    them. Those of a response are measured, and checked against any digest that it states."""
+    is_http = record.block.startswith(b"HTTP/")
+    http, payload = _split_head(record.block) if is_http else ({}, record.block)
+    algorithm, stated = _stated_digest(record)
     if record.fields["warc-type"] == REVISIT:
-        return None, int(http["content-length"]), stated
-    if (digest := hashlib.sha1(payload).hexdigest()) != stated:
+        length = int(http["content-length"]) if "content-length" in http else None
+        return None, length, stated if algorithm == "sha1" else None
+    digest = hashlib.sha1(payload).hexdigest()
+    if stated not in (None, digest) and stated != hashlib.new(algorithm, payload).hexdigest():
         raise ValueError(f"The payload at byte {record.offset} does not match its digest")
     return payload, len(payload), digest
 
@@ -147,6 +156,33 @@ def _record(fields: Mapping[str, object], block: bytes) -> bytes:
     )
 
 
+def _plain_records(content: bytes) -> Iterator[Record]:
+    """A block may hold anything, even other records, so only its length says where it ends."""
+    start = 0
+    while start < len(content):
+        head_end = content.find(b"\r\n\r\n", start)
+        fields, _ = _split_head(content[start : max(head_end, start)])
+        if not (content.startswith(_MAGIC, start) and fields.get("content-length", "").isdigit()):
+            raise ValueError("A record is cut off or does not begin with a WARC header")
+        block_end = head_end + 4 + int(fields["content-length"])
+        if block_end > len(content):
+            raise ValueError("A record is cut off before the end of its block")
+        end = _LINE_ENDS.match(content, block_end).end()
+        yield Record(start, end - start, fields, content[head_end + 4 : block_end])
+        start = end
+
+
+def _stated_digest(record: Record) -> tuple[str | None, str | None]:
+    """The algorithm and the value in hex of a payload digest, given in hex or in base 32."""
+    algorithm, _, value = record.fields.get("warc-payload-digest", "").lower().partition(":")
+    algorithm = algorithm.replace("-", "")
+    if algorithm not in _DIGESTS:
+        return None, None
+    if "=" not in value and len(value) == 2 * hashlib.new(algorithm).digest_size:
+        return algorithm, value
+    return algorithm, base64.b32decode(value + "=" * (-len(value) % 8), casefold=True).hex()
+
+
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     head, _, rest = message.partition(b"\r\n\r\n")
     lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
