@@ -66,6 +66,25 @@ def test_the_mix_is_of_whole_documents_and_is_encoded_whole(outputs):
     assert {row.doc_id for row in encoded if not row.round_trips} == {205}
 
 
+def test_every_stage_takes_very_long_texts_whole(spark):
+    long = "\n".join(prose(n, 400) for n in range(500))
+    # Made up for the test: what decides each long text's fate stands at its very end.
+    rows = [
+        (1, f"{long}\n{FOOTER}"),
+        (2, f"{long} you stupid worthless idiot, you scum"),
+        (3, f"{long} more"),
+        (4, "x" * 200_000),
+        *((n, FOOTER) for n in range(5, 15)),
+    ]
+    docs, kept = documents(spark, rows), []
+    for name, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, SMALL), name)
+        kept.append(docs.where("doc_id < 5").orderBy("doc_id").collect())
+    assert [list(ids(rows)) for rows in kept[:3]] == [[1, 3, 4], [1, 3, 4], [1, 4]]
+    assert all(rows[0].text == long for rows in kept[1:4])
+    assert kept[4][0].n_tokens > 200_000 and all(row.round_trips for row in kept[4])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_no_documents(spark, name, stage):
     assert stage(spark, documents(spark, []), SMALL).collect() == []

@@ -1,7 +1,8 @@
 """Removing lines that many documents share, such as menus, footers and disclaimers.
 
 Lines are counted by their hashes. The repeated ones go into a sharded minimal perfect hash, which
-documents then probe, so the text of a line is never shuffled or joined.
+documents then probe where they lie. Only if that is too large to broadcast are the documents stored
+again and joined with the shards' answers, which shuffles their texts.
 """
 
 from collections.abc import Iterable, Iterator, Sequence

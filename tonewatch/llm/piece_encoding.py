@@ -42,8 +42,8 @@ def encode(
     the same pass adds ``decoded``, as :func:`decode` gives it.
 
     A null or empty text has only the end id. Bytes that are not UTF-8 are first replaced by U+FFFD.
-    Texts of any length are encoded whole, and repeated rows each get their result. Nothing is
-    shuffled.
+    Texts of any length are encoded whole, repeated rows each get their result, and an empty table
+    gives an empty one. Nothing is shuffled.
     """
 
     def start():
