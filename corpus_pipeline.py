@@ -20,7 +20,8 @@ from tonewatch.storage import Scratch, materialize
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents predicted to be toxic by a model of the data folder's labelled ones.
 
-    Null and empty texts stay, and repeated rows share their fate.
+    Null and empty texts stay, and repeated rows share their fate. A score of exactly 0.5 goes. A
+    very long text is read whole, and one abusive passage is enough to drop it.
     """
     model = ToxicityModel.fit(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
     return model.drop_toxic(docs)
@@ -30,6 +31,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Remove the lines that ten or more of the documents share, and bring ``n_chars`` up to date.
 
     Every row stays. A null text becomes the empty one, as does a text that loses all its lines.
+    A very long text is cleaned whole, and counts once for a line however often it repeats it.
     """
     cleaned = line_dedup.drop_repeated_lines(packed(docs, "text", text=F.col("text")), keep=["row"])
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
@@ -42,6 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Of each group that shares 80% of its five-word shingles, keep the row with the smallest id.
 
     Texts without words belong to no group and all stay. Of repeated rows with words, one stays.
+    A very long text is compared by all its shingles.
     """
     return shingle_join.drop_near_duplicates(docs, ngram_words=5, threshold=0.8)
 
@@ -50,14 +53,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents, so that the sources weigh 1, 2, 3 in turn.
 
     The mix has about as many words as its input, and holds no row more than three times. Texts
-    without words are left out, and null is a source of its own.
+    without words are left out, and null is a source of its own. A very long text is never cut, so
+    its source may miss its target by half of it. A tie for a block goes to the earlier source.
     """
     return mixing.draw_documents(docs, SOURCE_WEIGHTS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``source``, ``n_tokens`` and the SentencePiece ``ids`` of every row, and whether
-    they decode to the very text again. A null or empty text has only the end id."""
+    they decode to the very text again. A null or empty text has only the end id, a very long one is
+    encoded whole into one row, and repeated rows each get theirs."""
     rows = docs.select("doc_id", "source", "text", F.xxhash64(text_of("text")).alias("text_hash"))
     encoded = piece_encoding.encode(
         rows, PieceModel.load(), keep=["doc_id", "source", "text_hash"], round_trip=True
