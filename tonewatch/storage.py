@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 from typing import Self
 
@@ -68,9 +68,10 @@ class Scratch:
     def path(self, label: str) -> str:
         return f"{self._folder}/{label}-{uuid.uuid4().hex}"
 
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
+    def store(self, rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+        """The rows as a table, in a folder for each value of the ``by`` columns."""
         path = self.path(label)
-        table = _write_and_read(rows, path)
+        table = _write_and_read(rows, path, by)
         self._paths[table] = path
         return table
 
@@ -162,8 +163,8 @@ def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="tonewatch-")
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+def _write_and_read(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, partitionBy=by or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
