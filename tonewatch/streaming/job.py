@@ -87,11 +87,15 @@ class StreamJob:
     def await_with_upkeep(self, query: StreamingQuery, seconds: float = UPKEEP_SECONDS) -> None:
         """Wait for the job's query to end, and meanwhile compact the outputs every so often.
 
-        A replaced folder stays until the next turn, so other readers have that long to finish.
+        A replaced folder stays until the next turn, so other readers have that long to finish. A
+        merge that fails has changed nothing; it is logged, and tried again at the next turn.
         """
         while not query.awaitTermination(seconds):
-            self.expire()
-            self.compact()
+            try:
+                self.expire()
+                self.compact()
+            except Exception:
+                logger.exception("Could not compact the outputs in %s", self.folder)
 
     @property
     def _outputs(self) -> Sequence[AppendTable | KeyedTable]:
