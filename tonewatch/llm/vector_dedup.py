@@ -74,8 +74,8 @@ def embedding_classes(
         nodes = tiles.count_copies(linkable, "group", vector=F.first("vector"))
         nodes = scratch.store(nodes, "nodes")
         cuts = scratch.store(_choose_cuts(nodes, plan, vectors_per_tile, scratch), "cuts")
-        members = scratch.store(_deal_into_cells(nodes, cuts, plan), "cells")
-        in_tiles = partial(tiles.with_tile_counts, share_of_tile=F.lit(1 / vectors_per_tile))
+        members = _deal_into_cells(nodes, cuts, plan)
+        in_tiles = partial(_with_tile_counts, vectors_per_tile, scratch)
         candidates = tiles.linked_members(in_tiles(members), partial(_collide, plan))
         candidates = broadcast_if_few(scratch.store(candidates, "candidates"), "sketch")
         fetched = scratch.store(nodes.join(candidates, "node"), "fetched")
@@ -127,6 +127,13 @@ def _deal_into_cells(nodes: DataFrame, cuts: DataFrame, plan: CollisionPlan) ->
     return dealt.select("node", F.xxhash64("group", "turn", "cell").alias("block"), "sketch")
 
 
+def _with_tile_counts(vectors_per_tile: int, scratch: Scratch, members: DataFrame) -> DataFrame:
+    """Few blocks need more than one tile, so only those are joined and the members stay put."""
+    counts = members.groupBy("block").agg(F.ceil(F.count("*") / vectors_per_tile).alias("tiles"))
+    large = broadcast_if_few(scratch.store(counts.where(F.col("tiles") > 1), "large-blocks"))
+    return members.join(large, "block", "left").fillna(1, "tiles")
+
+
 def _collide(plan: CollisionPlan, left: pa.Table, right: pa.Table) -> np.ndarray:
     """Two vectors may share a cell in several turns, but are only compared in the first."""
     a, b = (from_strings(t["sketch"].chunk(0))[1].reshape(len(t), -1) for t in (left, right))
