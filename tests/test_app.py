@@ -154,13 +154,13 @@ def test_a_query_is_shown_or_stored(spark, tmp_path, capsys):
 
 def test_the_products_own_models_and_logs_can_be_queried_and_completed(spark, tmp_path):
     models, logs, arrived = tmp_path / "models", tmp_path / "logs", str(tmp_path / "arrived")
-    settings = ("--seed", 7, "--train-share", 0.8, "--vector-size", 8, "--min-count", 2)
+    settings = "--seed 7 --train-share 0.8 --vector-size 8 --min-count 2 --shards 3".split()
     messages = tables.read(spark, SMALL, "messages")
     tables.replace(messages.where("message_id % 4 > 0"), arrived, "messages")
     run(spark, "train", "--tables", SMALL, "--models", models, *settings)
     run(spark, "score", "--tables", arrived, "--models", models, "--output", logs, "--drain")
     release, streamed = Release.load(spark, str(models)), files_under(logs)
-    assert list(release.settings.values()) == [3, 0.8, 7, 8, 2]
+    assert list(release.settings.values()) == [3, 0.8, 7, 8, 2, 3]
 
     own = ("--tables", SMALL, "--models", models, "--logs", logs)
     for model in ("logreg", "forest", "logreg"):
