@@ -70,7 +70,7 @@ def review(job: ScoringJob, messages: DataFrame, labels: DataFrame, release: Rel
         F.count_if(~is_streamed).alias("backfilled"),
     )
     latest = latest_by_model(logs)
-    labelled = corpus.examples(latest, labels, "message_id", release.classes)
+    labelled = corpus.labelled_messages(latest, labels, release.classes)
     quality = evaluation.weighted_f1(labelled, ["model"]).select(
         "model", F.col("examples").alias("reviewed"), "f1"
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.labels import LOTS, SEED, SENTIMENTS, is_class, lot
 from tonewatch.operators.cleaning import Cleaner
+from tonewatch.operators.joins import spread_join
 
 TRAIN_SHARE = 0.9
 
@@ -12,10 +13,10 @@ TRAIN_SHARE = 0.9
 def join_labels(texts: DataFrame, labels: DataFrame, id_col: str = "item_id") -> DataFrame:
     """Every pairing of a text and a label with the same id; unmatched and null ids drop out.
 
-    Both sides grow with the corpus, so there is no join hint. They reach the join unaggregated,
-    which lets adaptive execution split an id that holds a large share of the rows.
+    Both sides grow with the corpus, so neither is broadcast. An id that holds a large share of
+    either, such as a placeholder in a faulty delivery, is spread over many tasks.
     """
-    return texts.join(labels, id_col)
+    return spread_join(texts, labels, id_col, both_sides=True)
 
 
 def valid_labels(
@@ -32,6 +33,13 @@ def examples(
     return join_labels(texts, valid_labels(labels, classes=classes), id_col)
 
 
+def labelled_messages(
+    messages: DataFrame, labels: DataFrame, classes: int = len(SENTIMENTS)
+) -> DataFrame:
+    """:func:`examples` for messages whose copies are folded already, so that no id can be hot."""
+    return messages.join(valid_labels(labels, classes=classes), "message_id")
+
+
 def counted_examples(
     texts: DataFrame, labels: DataFrame, id_col: str = "item_id", classes: int = len(SENTIMENTS)
 ) -> DataFrame:
@@ -42,7 +50,7 @@ def counted_examples(
     """
     valid = valid_labels(labels, classes=classes)
     counted = valid.groupBy(id_col, "label").agg(F.count("*").alias("copies"))
-    return join_labels(texts, counted, id_col)
+    return spread_join(texts, counted, id_col)
 
 
 def is_held_out(id_col: str, train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:

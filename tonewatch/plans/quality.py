@@ -47,7 +47,7 @@ def f1_difference_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     comparison = side_by_side(prediction_logs(spark, data_dir))
     labels = tables.read(spark, data_dir, "message_labels")
     classes = class_count(spark, data_dir)
-    labelled = corpus.examples(comparison, labels, "message_id", classes)
+    labelled = corpus.labelled_messages(comparison, labels, classes)
     return evaluation.f1_difference_interval(labelled, *MODELS, classes=classes)
 
 
@@ -86,7 +86,7 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = once_each(tables.read(spark, data_dir, "messages"))
     labels = tables.read(spark, data_dir, "message_labels")
     release = saved_release(spark, data_dir)
-    labelled = corpus.examples(messages, labels, "message_id", release.classes)
+    labelled = corpus.labelled_messages(messages, labels, release.classes)
     scored = release.score(labelled, probabilities=True)
     return diagnostics.calibration(confidence_per_model(scored, MODELS, "label"), by=["model"])
 
@@ -114,7 +114,7 @@ def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = latest_by_model(prediction_logs(spark, data_dir))
     labels = tables.read(spark, data_dir, "message_labels")
-    return corpus.examples(predictions, labels, "message_id", class_count(spark, data_dir))
+    return corpus.labelled_messages(predictions, labels, class_count(spark, data_dir))
 
 
 def _corpus_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
