@@ -1,8 +1,16 @@
 import pytest
+from pyspark.sql import functions as F
 
+from tonewatch.llm import copies
 from tonewatch.llm.piece_model import PieceModel
 
 
 @pytest.fixture(scope="session")
 def piece_model():
     return PieceModel.load()
+
+
+@pytest.fixture
+def clashing_hashes(monkeypatch):
+    """Leaves four names for all values, so that different ones share theirs."""
+    monkeypatch.setattr(copies, "name_of", lambda *values: F.xxhash64(*values).bitwiseAND(3))

@@ -9,6 +9,7 @@ from tests.llm.corpus import ODD_TEXTS, components, documents, in_order, prose,
 from tonewatch.llm import shingle_join
 from tonewatch.llm.batches import offsets_of
 from tonewatch.llm.components import component_roots
+from tonewatch.operators import joins
 from tonewatch.session import local_rows
 from tonewatch.storage import Scratch
 
@@ -71,6 +72,16 @@ def test_every_link_is_found_and_counted_once(
     assert in_order(found.collect()) == in_order(brute_force(rows, width, threshold))
 
 
+def test_texts_whose_hashes_clash_stay_apart(spark, clashing_hashes):
+    texts = [None, " ", *(prose(n // 2, 40 + n % 2) for n in range(24)), prose(0, 40), prose(99, 9)]
+    rows = list(enumerate(texts))
+    docs = documents(spark, rows)
+    found = shingle_join.jaccard_classes(docs).collect()
+    assert in_order(found) == in_order(brute_force(rows, 5, 0.8))
+    kept = shingle_join.drop_near_duplicates(docs).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 1, *range(2, 26, 2), 27]
+
+
 def test_sparse_and_full_columns_add_up():
     draw = random.Random(0)
     sides = [
@@ -100,7 +111,9 @@ def test_no_documents(spark):
     assert shingle_join.drop_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_components_of_a_long_path_and_a_large_star(spark):
+@pytest.mark.parametrize("rows_per_task", [50, joins.ROWS_PER_TASK])
+def test_components_of_a_long_path_and_a_large_star(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", rows_per_task)
     path = random.Random(0).sample(range(1_000, 1_040), 40)
     edges = [
         *zip(path, path[1:], strict=False), *((999, leaf) for leaf in range(300)), (5_000, 5_000)

@@ -4,16 +4,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 * 2**20
-# What a row of a few numbers takes in a broadcast hash table.
-BYTES_PER_ROW = 64
+from tonewatch.operators.joins import fits_broadcast
 
 
 def broadcast_if_few(rows: DataFrame, *text_columns: str) -> DataFrame:
     """A stored table, marked for broadcast if it is measured to be small, else to be shuffled."""
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name in text_columns)
-    size = rows.agg(F.sum(sum(texts, F.lit(BYTES_PER_ROW)))).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows, *text_columns) else rows
 
 
 def most_frequent(counts: DataFrame, name: str, max_rows: int) -> pa.Table:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonewatch.operators.joins import spread_join
 from tonewatch.storage import Scratch
 
 
@@ -29,9 +30,9 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to its smallest one."""
+    """Link each node's larger neighbours to its smallest one. A giant star is a hot key here."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(lowest, "root", "left").select(
+    return spread_join(edges, lowest, "root", "left").select(
         "node", F.coalesce("lowest", "root").alias("root")
     )
 

@@ -30,9 +30,10 @@ from tonewatch.llm.batches import (
 from tonewatch.llm.bounded import most_frequent
 from tonewatch.llm.lattice import Lattice, PieceTrie
 from tonewatch.llm.piece_model import BYTE, NORMAL, PieceModel
+from tonewatch.operators.joins import spread_join
 from tonewatch.storage import Scratch, materialize
 
-# The most frequent words are looked up where the texts lie, which leaves no hot key to join on.
+# The most frequent short words are looked up where the texts lie. The others are joined.
 MAX_COMMON_WORDS = 400_000
 MAX_COMMON_WORD_BYTES = 32
 # A task adds up the counts of this many slices before it sends them on.
@@ -94,9 +95,9 @@ def score_texts(
         common = most_frequent(short, "seen", max_common_words)
         partial = _add_common_words(texts, common, places)
         partial = scratch.store(partial.withColumn("row", F.monotonically_increasing_id()), "texts")
+        rare = partial.select("row", F.explode("rare").alias("word"))
         rest = (
-            partial.select("row", F.explode("rare").alias("word"))
-            .join(words.drop("seen"), "word")
+            spread_join(rare, words.drop("seen"), "word")
             .groupBy("row")
             .agg(
                 F.count_if(F.col("learned") > 0).alias("rare_known"),

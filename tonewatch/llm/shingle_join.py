@@ -16,16 +16,16 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewatch.llm import tiles
+from tonewatch.llm import copies, tiles
 from tonewatch.llm.batches import (
     Batches,
     column,
@@ -45,6 +45,7 @@ from tonewatch.llm.batches import (
     to_lists,
 )
 from tonewatch.llm.bounded import broadcast_if_few, most_frequent
+from tonewatch.operators.joins import look_up
 from tonewatch.storage import Scratch, materialize
 
 # The most frequent n-grams are known to every task. How many affects the speed, never the result.
@@ -52,6 +53,8 @@ MAX_FREQUENT_NGRAMS = 500_000
 POSTINGS_PER_BUCKET = 250_000
 TEXTS_PER_TILE = 1_000
 NGRAMS_PER_TILE = 500_000
+# Where whole rows are shuffled, a task gets about so many copies of one.
+TEXTS_PER_TASK = 20_000
 # A prefix is longer than it must be by one part in so many, so chance overlaps can be ignored.
 SPARE_PART = 20
 # A bitmap over these low bits spares most n-grams the search among the frequent ones.
@@ -79,35 +82,13 @@ def jaccard_classes(
 
     A null or blank text has an empty set and links with nothing. Repeated rows link with each
     other. A row with a null id links like any other but names no component, so alone it has none.
-    Texts may have any length, and an empty table gives an empty result. Texts and n-grams are told
-    apart by 64-bit hashes.
+    Texts may have any length, and an empty table gives an empty result. Texts are told apart by
+    128 bits of hashes, and the n-grams of two texts by 64.
     """
-    if not 0 < threshold <= 1 or ngram_words < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and an n-gram needs a word")
-    fraction = Fraction(str(threshold))
-    rule = _Rule(ngram_words, fraction.numerator, fraction.denominator)
-    text = text_of(text_col)
-    texts = documents.select(
-        column(id_col).cast("long").alias("id"), F.xxhash64(text).alias("node"), text.alias("text")
-    )
+    rule = _Rule.of(ngram_words, threshold)
     with Scratch(documents.sparkSession, "jaccard") as scratch:
-        rows = scratch.store(_measure(texts, rule), "sizes")
-        nodes = tiles.count_copies(rows.where(F.col("size") > 0), "size", "needed")
-        nodes = scratch.store(nodes, "nodes")
-        total = nodes.agg(F.sum("size")).first()[0] or 0
-        buckets = rule.prefix(total) // POSTINGS_PER_BUCKET + 1
-
-        shared = _shared_columns(texts, rule, _frequent_ngrams(rows, scratch), buckets)
-        members = scratch.store(_block_members(shared, nodes), "members")
-        share = F.greatest(F.lit(1 / texts_per_tile), F.col("size") / NGRAMS_PER_TILE)
-        candidates = (
-            tiles.with_tile_counts(members, F.least(share, F.lit(1.0)))
-            .groupBy("node", "copies", "first_id")
-            .agg(F.collect_list(F.struct("block", "tiles")).alias("blocks"))
-        )
-        candidates = scratch.store(candidates, "candidates")
-        found = tiles.link_tiles(_with_sets(texts, candidates, rule), rule.links)
-        result = tiles.classes(rows.select("id", "node", "size"), nodes, found, scratch).select(
+        texts = _texts(documents, column(id_col).cast("long"), text_of(text_col))
+        result = _classes(texts, rule, texts_per_tile, scratch).select(
             F.col("id").alias("doc_id"),
             F.col("size").alias("n_shingles"),
             "component_id",
@@ -128,18 +109,20 @@ def drop_near_duplicates(
     Texts without words link with nothing, so they all stay. Ids need not be unique or given: of the
     rows that share one id and one class a single one stays, and null sorts last.
     """
-    text = text_of(text_col)
-    # Among equal ids the text decides, so a row is known by the hash of both.
-    rows = packed(documents, key=F.xxhash64(column(id_col), text), id=column(id_col), text=text)
-    found = jaccard_classes(rows, ngram_words, threshold, "key", "text")
-    linked = found.where(F.col("n_links") > 0).select(F.col("doc_id").alias("key"), "component_id")
-    linked = materialize(linked.distinct(), "linked-documents")
-    marked = rows.drop("text").join(broadcast_if_few(linked), "key", "left")
-    order = F.struct(F.col("id").isNull(), "id", "key")
-    is_alone = F.col("component_id").isNull()
-    firsts = (
-        marked.where(~is_alone).groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    rule, text = _Rule.of(ngram_words, threshold), text_of(text_col)
+    # Among equal ids the text decides, so a row is known by the hashes of both.
+    key = F.struct(
+        copies.name_of(column(id_col), text).alias("id"), copies.check_of(text).alias("check")
     )
+    with Scratch(documents.sparkSession, "jaccard") as scratch:
+        found = _classes(_texts(documents, key["id"], text), rule, TEXTS_PER_TILE, scratch)
+        linked = found.select(F.struct("id", "check").alias("key"), "root").dropna(subset="root")
+        linked = materialize(linked.distinct(), "linked-documents")
+    rows = packed(documents, key=key, id=column(id_col))
+    marked = look_up(rows, linked, "key", rows_per_task=TEXTS_PER_TASK)
+    order = F.struct(F.col("id").isNull(), "id", "key")
+    is_alone = F.col("root").isNull()
+    firsts = marked.where(~is_alone).groupBy("root").agg(F.min_by("row", order).alias("row"))
     return marked.where(is_alone).select("row").union(firsts.select("row")).select("row.*")
 
 
@@ -151,6 +134,12 @@ class _Rule:
     numerator: int
     denominator: int
 
+    @classmethod
+    def of(cls, ngram_words: int, threshold: float) -> Self:
+        if not 0 < threshold <= 1 or ngram_words < 1:
+            raise ValueError("A threshold must be above 0 and at most 1; an n-gram needs a word")
+        return cls(ngram_words, *Fraction(str(threshold)).as_integer_ratio())
+
     def least_overlap(self, size: int) -> int:
         """Also the least size of a partner."""
         return -(-size * self.numerator // self.denominator)
@@ -255,6 +244,33 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[is_new]
 
 
+def _texts(documents: DataFrame, row_id: Column, text: Column) -> DataFrame:
+    hashes = copies.name_of(text).alias("node"), copies.check_of(text).alias("check")
+    return documents.select(row_id.alias("id"), *hashes, text.alias("text"))
+
+
+def _classes(texts: DataFrame, rule: _Rule, texts_per_tile: int, scratch: Scratch) -> DataFrame:
+    """Each text's ``id``, ``check`` and ``size``, with the columns of :func:`tiles.classes`."""
+    rows = scratch.store(_measure(texts, rule), "sizes")
+    folded = copies.Nodes(rows, scratch, "size", "needed")
+    texts, rows = folded.rename(texts).drop("check"), folded.rename(rows)
+    nodes = folded.table.where(F.col("size") > 0)
+    total = nodes.agg(F.sum("size")).first()[0] or 0
+    buckets = rule.prefix(total) // POSTINGS_PER_BUCKET + 1
+
+    shared = _shared_columns(texts, rule, _frequent_ngrams(rows, scratch), buckets)
+    members = scratch.store(_block_members(shared, nodes), "members")
+    share = F.greatest(F.lit(1 / texts_per_tile), F.col("size") / NGRAMS_PER_TILE)
+    candidates = (
+        tiles.with_tile_counts(members, F.least(share, F.lit(1.0)))
+        .groupBy("node", "copies", "first_id")
+        .agg(F.collect_list(F.struct("block", "tiles")).alias("blocks"))
+    )
+    candidates = scratch.store(candidates, "candidates")
+    found = tiles.link_tiles(_with_sets(texts, candidates, rule), rule.links)
+    return tiles.classes(rows.select("id", "node", "check", "size"), nodes, found, scratch)
+
+
 def _measure(texts: DataFrame, rule: _Rule) -> DataFrame:
     """Each row's size. N-grams that several texts of a slice hold are listed on one such row."""
 
@@ -271,7 +287,7 @@ def _measure(texts: DataFrame, rule: _Rule) -> DataFrame:
         return sizes, rule.needed(sizes), *lists
 
     schema = "size long, needed long, ngram array<long>, texts array<long>"
-    return map_rows(texts, [F.col("text"), F.col("node")], lambda: measure, schema, ["id", "node"])
+    return map_rows(texts, ["text", "node"], lambda: measure, schema, ["id", "node", "check"])
 
 
 class _Frequent(NamedTuple):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.llm.batches import map_groups
 from tonewatch.llm.components import component_roots
+from tonewatch.operators.joins import spread_join
 from tonewatch.storage import Scratch
 
 ROWS_PER_OUTPUT_BATCH = 10_000
@@ -31,7 +32,7 @@ def with_tile_counts(members: DataFrame, share_of_tile: Column) -> DataFrame:
     blocks = members.groupBy("block").agg(
         F.count("*").alias("members"), F.ceil(F.sum(share_of_tile)).alias("tiles")
     )
-    return members.join(blocks.where(F.col("members") > 1).drop("members"), "block")
+    return spread_join(members, blocks.where(F.col("members") > 1).drop("members"), "block")
 
 
 def link_tiles(members: DataFrame, compare: Compare) -> DataFrame:
@@ -68,17 +69,11 @@ def linked_members(members: DataFrame, compare: Compare) -> DataFrame:
     return map_groups(_pair_tiles(members), "task", find, wanted.schema.toDDL()).distinct()
 
 
-def count_copies(rows: DataFrame, *by: str, **figures: Column) -> DataFrame:
-    """Fold rows of ``id`` and ``node`` into their nodes, with ``copies`` and ``first_id``."""
-    figures = {"copies": F.count("*"), "first_id": F.min("id"), **figures}
-    return rows.groupBy("node", *by).agg(*(value.alias(name) for name, value in figures.items()))
-
-
 def classes(rows: DataFrame, nodes: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add ``n_links`` and ``component_id`` to rows of ``id`` and ``node``.
+    """Add ``n_links``, ``component_id`` and, if they link, ``root`` to rows of ``id`` and ``node``.
 
-    ``nodes`` is the result of :func:`count_copies` for all rows that can link, and ``found`` that
-    of :func:`link_tiles`. The copies of a node are linked with each other.
+    ``nodes`` has the ``copies`` and the ``first_id`` of each node that can link, and ``found`` is
+    the result of :func:`link_tiles`. The copies of a node are linked with each other.
     """
     found = scratch.store(found, "links")
     roots = component_roots(found.select("node", "root"), scratch)
@@ -96,8 +91,8 @@ def classes(rows: DataFrame, nodes: DataFrame, found: DataFrame, scratch: Scratc
     )
     linked = scratch.store(linked, "linked")
     firsts = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = linked.join(firsts, "root").select("node", "n_links", "component_id")
-    return rows.join(labels, "node", "left").withColumns(
+    labels = spread_join(linked, firsts, "root").drop("first_id")
+    return spread_join(rows, labels, "node", "left").withColumns(
         {
             "n_links": F.coalesce("n_links", F.lit(0)),
             "component_id": F.coalesce("component_id", "id"),

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.llm import tiles
+from tonewatch.llm import copies, tiles
 from tonewatch.llm.batches import (
     Batches,
     column,
@@ -57,7 +57,7 @@ def embedding_classes(
     A row links with nothing if its label is null, or if its vector is null, empty, zero or has a
     null or non-finite component. Repeated rows link with each other. A row with a null id links
     like any other, but names no component and is kept only if its component has no id at all. An
-    empty table gives an empty result.
+    empty table gives an empty result. Equal vectors are recognised by 128 bits of hashes.
     """
     plan = CollisionPlan.calibrate(threshold, recall, projections, seed)
     vector = column(vector_col).cast("array<double>")
@@ -65,14 +65,14 @@ def embedding_classes(
     usable = label.isNotNull() & is_finite(vector) & F.exists(vector, lambda x: x != 0)
     rows = vectors.select(
         column(id_col).cast("long").alias("id"),
-        F.when(usable, F.xxhash64(label, vector)).alias("node"),
+        F.when(usable, copies.name_of(label, vector)).alias("node"),
+        copies.check_of(label, vector).alias("check"),
         F.xxhash64(label, F.size(vector)).alias("group"),
         column(vector_col).alias("vector"),
     )
     with Scratch(vectors.sparkSession, "vector-dedup") as scratch:
-        linkable = rows.where(F.col("node").isNotNull())
-        nodes = tiles.count_copies(linkable, "group", vector=F.first("vector"))
-        nodes = scratch.store(nodes, "nodes")
+        folded = copies.Nodes(rows, scratch, "group", "vector")
+        rows, nodes = folded.rename(rows), folded.table
         cuts = scratch.store(_choose_cuts(nodes, plan, vectors_per_tile, scratch), "cuts")
         members = _deal_into_cells(nodes, cuts, plan)
         in_tiles = partial(_with_tile_counts, vectors_per_tile, scratch)

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tonewatch.llm.approximation_file import ApproximationFile, read_best_first
 from tonewatch.llm.batches import Batches, map_batches, map_groups, to_matrix
-from tonewatch.llm.bounded import MAX_BROADCAST_BYTES
 from tonewatch.llm.integer_vectors import (
     SCORE_LIMIT,
     TOO_LARGE,
@@ -32,6 +31,7 @@ from tonewatch.llm.integer_vectors import (
 from tonewatch.llm.running_best import RunningBest
 from tonewatch.llm.waves import WAVE_BYTES, in_long_tasks, in_waves
 from tonewatch.operators.ordering import top_rows
+from tonewatch.operators.joins import MAX_BROADCAST_BYTES
 from tonewatch.storage import Scratch, Store, materialize
 
 # Components per shard of the index, which bounds a task's memory.

@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.llm.bounded import BYTES_PER_ROW
+from tonewatch.operators.joins import BYTES_PER_ROW
 from tonewatch.session import shared
 from tonewatch.storage import Scratch, work_folder
 
