@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tonewatch.llm import lm_scoring
 from tonewatch.llm.lattice import Lattice, PieceTrie
+from tonewatch.operators import joins
 
 WORDS = ["the", "unable", "é漢🙂", "a", "x\x00y"]
 
@@ -44,7 +45,9 @@ def test_the_recursions_equal_sums_over_all_segmentations(piece_model):
 
 
 @pytest.mark.parametrize("max_common_words", [10_000, 3, 0])
-def test_counts_and_scores_of_odd_rows(spark, piece_model, max_common_words):
+def test_counts_and_scores_of_odd_rows(spark, monkeypatch, piece_model, max_common_words):
+    # Words that are joined rather than looked up become hot keys from their sixth use.
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
     rows = [
         *enumerate([*ODD_TEXTS, "The THE the end", "new " * 9]),
         (8, "the"),

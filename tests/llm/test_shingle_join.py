@@ -4,9 +4,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, components, documents, in_order, prose, words_of
-from tonewatch.llm import shingle_join
+from tonewatch.llm import shingle_join, tiles
 from tonewatch.llm.batches import offsets_of
 from tonewatch.llm.components import component_roots
 from tonewatch.operators import joins
@@ -72,6 +73,35 @@ def test_every_link_is_found_and_counted_once(
     assert in_order(found.collect()) == in_order(brute_force(rows, width, threshold))
 
 
+def test_classes_are_the_same_when_links_are_not_counted(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "FEW_TILES", 2)
+    rows = corpus()
+    found = shingle_join.jaccard_classes(
+        documents(spark, rows, 3), texts_per_tile=3, count_links=False
+    )
+    assert in_order(found.collect()) == in_order(row[:3] for row in brute_force(rows, 5, 0.8))
+
+
+def test_a_large_class_skips_most_pairs_and_still_gains_members_with_a_single_link(spark):
+    """Nodes below 2,000 all link. Each of the next ten links with just one, and five with none."""
+    compared = spark.sparkContext.accumulator(0)
+
+    def compare(left, right):
+        a, b = left["node"].to_numpy()[:, None], right["node"].to_numpy()
+        compared.add(a.size * b.size)
+        high, low = np.maximum(a, b), np.minimum(a, b)
+        return (high < 2_000) | ((high == low + 2_000) & (low < 10))
+
+    members = spark.range(2_015).selectExpr("id AS node", "0L AS block", "1L AS copies")
+    share = F.lit(1 / 20)
+    with Scratch(spark, "test") as scratch:
+        members = tiles.with_tile_counts(members, share)
+        found = tiles.connect_tiles(members, share, lambda rows: rows, compare, scratch).collect()
+    classes = components(list(range(2_015)), [(row.node, row.root) for row in found])
+    assert classes == [0] * 2_010 + list(range(2_010, 2_015))
+    assert compared.value < 0.1 * 2_015**2 / 2
+
+
 def test_texts_whose_hashes_clash_stay_apart(spark, clashing_hashes):
     texts = [None, " ", *(prose(n // 2, 40 + n % 2) for n in range(24)), prose(0, 40), prose(99, 9)]
     rows = list(enumerate(texts))

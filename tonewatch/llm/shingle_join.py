@@ -15,6 +15,7 @@ follow from the sizes of the sets confine that product to small blocks, and lose
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple, Self
 
@@ -72,6 +73,7 @@ def jaccard_classes(
     id_col: str = "doc_id",
     text_col: str = "text",
     texts_per_tile: int = TEXTS_PER_TILE,
+    count_links: bool = True,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, one row per input row.
 
@@ -79,6 +81,8 @@ def jaccard_classes(
     n-grams, or its whole sequence of words if it has fewer than ``ngram_words``. Two rows link if
     the Jaccard similarity of their sets is at least ``threshold``, taken as the exact decimal.
     ``component_id`` is the smallest id that links lead to, and ``n_links`` counts direct ones.
+    Counting takes time by the square of a group of near copies. Without ``count_links``, that
+    column is left out and the same classes are found without comparing most pairs of such a group.
 
     A null or blank text has an empty set and links with nothing. Repeated rows link with each
     other. A row with a null id links like any other but names no component, so alone it has none.
@@ -88,11 +92,11 @@ def jaccard_classes(
     rule = _Rule.of(ngram_words, threshold)
     with Scratch(documents.sparkSession, "jaccard") as scratch:
         texts = _texts(documents, column(id_col).cast("long"), text_of(text_col))
-        result = _classes(texts, rule, texts_per_tile, scratch).select(
+        result = _classes(texts, rule, scratch, texts_per_tile, count_links).select(
             F.col("id").alias("doc_id"),
             F.col("size").alias("n_shingles"),
             "component_id",
-            "n_links",
+            *(["n_links"] if count_links else []),
         )
         return materialize(result, "jaccard-classes")
 
@@ -115,7 +119,7 @@ def drop_near_duplicates(
         copies.name_of(column(id_col), text).alias("id"), copies.check_of(text).alias("check")
     )
     with Scratch(documents.sparkSession, "jaccard") as scratch:
-        found = _classes(_texts(documents, key["id"], text), rule, TEXTS_PER_TILE, scratch)
+        found = _classes(_texts(documents, key["id"], text), rule, scratch)
         linked = found.select(F.struct("id", "check").alias("key"), "root").dropna(subset="root")
         linked = materialize(linked.distinct(), "linked-documents")
     rows = packed(documents, key=key, id=column(id_col))
@@ -249,7 +253,13 @@ def _texts(documents: DataFrame, row_id: Column, text: Column) -> DataFrame:
     return documents.select(row_id.alias("id"), *hashes, text.alias("text"))
 
 
-def _classes(texts: DataFrame, rule: _Rule, texts_per_tile: int, scratch: Scratch) -> DataFrame:
+def _classes(
+    texts: DataFrame,
+    rule: _Rule,
+    scratch: Scratch,
+    texts_per_tile: int = TEXTS_PER_TILE,
+    count_links: bool = False,
+) -> DataFrame:
     """Each text's ``id``, ``check`` and ``size``, with the columns of :func:`tiles.classes`."""
     rows = scratch.store(_measure(texts, rule), "sizes")
     folded = copies.Nodes(rows, scratch, "size", "needed")
@@ -261,13 +271,13 @@ def _classes(texts: DataFrame, rule: _Rule, texts_per_tile: int, scratch: Scratc
     shared = _shared_columns(texts, rule, _frequent_ngrams(rows, scratch), buckets)
     members = scratch.store(_block_members(shared, nodes), "members")
     share = F.greatest(F.lit(1 / texts_per_tile), F.col("size") / NGRAMS_PER_TILE)
-    candidates = (
-        tiles.with_tile_counts(members, F.least(share, F.lit(1.0)))
-        .groupBy("node", "copies", "first_id")
-        .agg(F.collect_list(F.struct("block", "tiles")).alias("blocks"))
-    )
-    candidates = scratch.store(candidates, "candidates")
-    found = tiles.link_tiles(_with_sets(texts, candidates, rule), rule.links)
+    share = F.least(share, F.lit(1.0))
+    members = tiles.with_tile_counts(members, share)
+    fetch = partial(_with_sets, texts, rule, scratch)
+    if count_links:
+        found = tiles.link_tiles(fetch(members), rule.links)
+    else:
+        found = tiles.connect_tiles(members, share, fetch, rule.links, scratch)
     return tiles.classes(rows.select("id", "node", "check", "size"), nodes, found, scratch)
 
 
@@ -397,13 +407,18 @@ def _block_members(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _with_sets(texts: DataFrame, candidates: DataFrame, rule: _Rule) -> DataFrame:
-    """A row per candidate and block with its whole set, which is cheaper to redo than to store."""
+def _with_sets(texts: DataFrame, rule: _Rule, scratch: Scratch, members: DataFrame) -> DataFrame:
+    """The members of blocks with their whole sets, which are cheaper to redo than to store."""
 
     def ngrams(text: pa.Array) -> list:
         sets = rule.sets(text)
         return [to_lists(offsets_of([len(s) for s in sets]), np.concatenate(sets))]
 
+    of_node = "node", "copies", "first_id"
+    place = F.struct(*members.drop(*of_node, "size").columns)
+    candidates = members.groupBy(*of_node).agg(F.collect_list(place).alias("blocks"))
+    candidates = scratch.store(candidates, "candidates")
+    # The id is part of the join's key, so the copies of a text do not meet in one task.
     wanted = broadcast_if_few(candidates.select("node", "first_id"))
     once = (
         texts.join(wanted, "node")

@@ -3,7 +3,8 @@
 A similarity operator deals its *nodes*, the different texts or vectors, into *blocks* so that every
 linked pair shares one. A large block is cut into *tiles* of bounded size, and each task compares
 two of them. It reports only each node's number of links and one edge per node, enough to connect
-what its links connect. A group of near copies thus costs output in proportion to its size.
+what its links connect. A group of near copies thus costs output in proportion to its size. Where
+links need not be counted, so does its time.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -19,6 +20,8 @@ from tonewatch.operators.joins import spread_join
 from tonewatch.storage import Scratch
 
 ROWS_PER_OUTPUT_BATCH = 10_000
+# Up to so many tiles in a block, comparing them all is cheaper than finding which can be skipped.
+FEW_TILES = 8
 
 # Given the rows of two tiles, or of one tile twice, says which pairs are linked in this block.
 Compare = Callable[[pa.Table, pa.Table], np.ndarray]
@@ -41,19 +44,39 @@ def link_tiles(members: DataFrame, compare: Compare) -> DataFrame:
     Further columns are passed to ``compare``. ``links`` counts the copies of a node's partners, and
     a node has a row for every pair of tiles in which it found some.
     """
+    return _link(_pair_tiles(_in_tiles(members)), compare)
+
+
+def connect_tiles(
+    members: DataFrame,
+    share_of_tile: Column,
+    fetch: Callable[[DataFrame], DataFrame],
+    compare: Compare,
+    scratch: Scratch,
+) -> DataFrame:
+    """Rows that connect what those of :func:`link_tiles` would, but whose ``links`` are no counts.
+
+    The tiles of a large block first form a binary tree, and only neighbours in it are compared.
+    That connects most of a group of near copies. The block's largest class then needs no further
+    links within itself, so only pairs with a member outside it remain. ``fetch`` adds the columns
+    that ``compare`` needs, and is called for just the members that take part in a step.
+    """
+    members = scratch.store(members, "tiled")
+    tile, count = F.col("tile"), F.col("tiles")
+    family = F.array(F.shiftright(tile - 1, 1), tile, 2 * tile + 1, 2 * tile + 2)
+    neighbours = F.filter(family, lambda other: other.between(0, count - 1))
+    others = F.when(count > FEW_TILES, neighbours).otherwise(_every_tile())
+    found = _link(_pair_tiles(fetch(_in_tiles(members)), others), compare)
+    large = members.where(count > FEW_TILES)
+    if large.isEmpty():
+        return found
 
-    def link(groups: Iterable[pa.Table]) -> Iterator[np.ndarray]:
-        found, rows = [], 0
-        for group in groups:
-            found.append(_link_two_tiles(group, compare))
-            rows += found[-1].shape[1]
-            if rows >= ROWS_PER_OUTPUT_BATCH:
-                yield np.hstack(found)
-                found, rows = [], 0
-        if rows:
-            yield np.hstack(found)
-
-    return map_groups(_pair_tiles(members), "task", link, "node long, links long, root long")
+    roots = component_roots(found.select("node", "root"), scratch)
+    rooted = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    remaining = _unsettled_first(scratch.store(rooted, "rooted"), share_of_tile, scratch)
+    rest = _link(_pair_tiles(fetch(remaining.select(*members.columns, "tile"))), compare)
+    ends = F.explode(F.array("node", "root")).alias("node")
+    return rest.unionByName(roots.select(ends, F.lit(1).alias("links"), "root"))
 
 
 def linked_members(members: DataFrame, compare: Compare) -> DataFrame:
@@ -66,7 +89,8 @@ def linked_members(members: DataFrame, compare: Compare) -> DataFrame:
             linked = group.select(names).take(np.union1d(*_linked_pairs(group, compare)))
             yield from (batch.columns for batch in linked.to_batches())
 
-    return map_groups(_pair_tiles(members), "task", find, wanted.schema.toDDL()).distinct()
+    pairs = _pair_tiles(_in_tiles(members))
+    return map_groups(pairs, "task", find, wanted.schema.toDDL()).distinct()
 
 
 def classes(rows: DataFrame, nodes: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
@@ -100,17 +124,62 @@ def classes(rows: DataFrame, nodes: DataFrame, found: DataFrame, scratch: Scratc
     )
 
 
-def _pair_tiles(members: DataFrame) -> DataFrame:
-    """A copy of each member for every ``task`` that compares its ``tile`` with an ``other``."""
-    return (
-        members.withColumn("tile", F.pmod(F.xxhash64("node", "block"), "tiles"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumn(
-            "task", F.xxhash64("block", F.least("tile", "other"), F.greatest("tile", "other"))
-        )
+def _one_of(tiles: str) -> Column:
+    return F.pmod(F.xxhash64("node", "block"), tiles)
+
+
+def _in_tiles(members: DataFrame) -> DataFrame:
+    return members.withColumn("tile", _one_of("tiles"))
+
+
+def _every_tile() -> Column:
+    return F.sequence(F.lit(0), F.col("tiles") - 1)
+
+
+def _unsettled_first(members: DataFrame, share_of_tile: Column, scratch: Scratch) -> DataFrame:
+    """New tiles for the blocks that hold several ``root``s, with the largest class in the last.
+
+    For members of that class, ``tiles`` counts only those before theirs, so they never meet.
+    """
+    shares = members.groupBy("block", "root").agg(F.sum(share_of_tile).alias("share"))
+    layouts = shares.groupBy("block").agg(
+        F.count("*").alias("classes"),
+        F.max_by("root", "share").alias("largest"),
+        F.ceil(F.max("share")).alias("settled"),
+        (F.floor(F.sum("share") - F.max("share")) + 1).alias("open"),
+    )
+    layouts = scratch.store(layouts.where(F.col("classes") > 1), "layouts")
+    is_open, before = F.col("root") != F.col("largest"), F.col("open")
+    return spread_join(members, layouts, "block").withColumns(
+        {
+            "tile": F.when(is_open, _one_of("open")).otherwise(before + _one_of("settled")),
+            "tiles": F.when(is_open, before + F.col("settled")).otherwise(before),
+        }
     )
 
 
+def _pair_tiles(members: DataFrame, others: Column | None = None) -> DataFrame:
+    """A copy of each member for every ``task`` that compares its ``tile`` with an ``other``."""
+    paired = members.withColumn("other", F.explode(_every_tile() if others is None else others))
+    task = F.xxhash64("block", F.least("tile", "other"), F.greatest("tile", "other"))
+    return paired.withColumn("task", task)
+
+
+def _link(pairs: DataFrame, compare: Compare) -> DataFrame:
+    def link(groups: Iterable[pa.Table]) -> Iterator[np.ndarray]:
+        found, rows = [], 0
+        for group in groups:
+            found.append(_link_two_tiles(group, compare))
+            rows += found[-1].shape[1]
+            if rows >= ROWS_PER_OUTPUT_BATCH:
+                yield np.hstack(found)
+                found, rows = [], 0
+        if rows:
+            yield np.hstack(found)
+
+    return map_groups(pairs, "task", link, "node long, links long, root long")
+
+
 def _linked_pairs(group: pa.Table, compare: Compare) -> tuple[np.ndarray, np.ndarray]:
     tile, other = group["tile"].to_numpy(), group["other"].to_numpy()
     left, right = np.flatnonzero(tile <= other), np.flatnonzero(tile >= other)
