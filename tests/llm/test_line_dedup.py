@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, fold, in_order
+from tonewatch.llm import line_dedup
 from tonewatch.llm.line_dedup import LineIndex, drop_repeated_lines
 from tonewatch.llm.perfect_hash import CountTable
 
@@ -49,6 +50,18 @@ def test_repeated_lines_go_everywhere(spark, max_broadcast_lines, min_documents,
     assert in_order(cleaned.collect()) == in_order(brute_force(ROWS, min_documents, min_length))
 
 
+def test_the_shard_of_a_very_common_line_is_copied_by_its_count(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_COPIES", 1)
+    monkeypatch.setattr(line_dedup, "PROBES_PER_TASK", 100)
+    rows = [(n, f"menu\nline {n // 2 if n < 20 else n}") for n in range(3_000)]
+    docs = documents(spark, rows)
+    index = LineIndex.build(docs, min_documents=2, lines_per_shard=2)
+    *others, busiest = sorted(row.copies for row in index.shard_copies().collect())
+    assert (set(others), busiest) == ({1}, 31)
+    cleaned = index.drop_from(docs, max_broadcast_lines=0)
+    assert in_order(cleaned.collect()) == in_order(brute_force(rows, 2, 1))
+
+
 def test_kept_columns_may_have_any_name(spark):
     cleaned = drop_repeated_lines(documents(spark, [(1, "a")]), keep=["a.b", "kept_0", "text"])
     assert [row.asDict() for row in cleaned.collect()] == [

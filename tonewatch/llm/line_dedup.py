@@ -33,14 +33,15 @@ from tonewatch.llm.batches import (
     text_of,
     to_lists,
 )
+from tonewatch.llm.bounded import broadcast_if_few
 from tonewatch.llm.perfect_hash import CountTable
 from tonewatch.storage import Scratch, materialize
 
 LINES_PER_SHARD = 250_000
 # An index of up to this many lines, at under 17 bytes each, is sent to every task.
 MAX_BROADCAST_LINES = 4_000_000
-# Otherwise each shard is probed by this many tasks, which share the load of a very common line.
-SHARD_COPIES = 16
+# Otherwise each shard is copied to this many tasks, and to one more for so many uses of its lines.
+SHARD_COPIES, PROBES_PER_TASK = 16, 1_000_000
 CLEANED = "text string, n_lines long, n_dropped long"
 
 
@@ -97,8 +98,9 @@ class LineIndex:
 
         def build_shards(groups: Iterable[pa.Table]) -> Iterator[list]:
             for group in groups:
-                table = CountTable.build(*_keys(group), group["documents"].to_numpy())
-                yield [[value] for value in (group["shard"][0].as_py(), *table.parts)]
+                uses = group["documents"].to_numpy()
+                table = CountTable.build(*_keys(group), uses)
+                yield [[value] for value in (group["shard"][0].as_py(), uses.sum(), *table.parts)]
 
         texts = documents.select(text_of(text_col).alias("text"))
         counts = (
@@ -111,7 +113,8 @@ class LineIndex:
             lines = repeated.count()
             shards = lines // lines_per_shard + 1
             dealt = repeated.withColumn("shard", F.pmod("hash", F.lit(shards)))
-            table = map_groups(dealt, "shard", build_shards, f"shard long, {perfect_hash.SCHEMA}")
+            layout = f"shard long, uses long, {perfect_hash.SCHEMA}"
+            table = map_groups(dealt, "shard", build_shards, layout)
             return cls(materialize(table, "line-index"), shards, lines, min_length)
 
     def drop_from(
@@ -130,11 +133,17 @@ class LineIndex:
             return self._probe_in_place(documents, text_col, keep)
         return self._probe_at_shards(documents, text_col, keep)
 
+    def shard_copies(self) -> DataFrame:
+        """``table`` with the ``copies`` that each shard needs, so that the probes for a very common
+        line are shared by as many tasks as its count calls for."""
+        copies = SHARD_COPIES + F.floor(F.col("uses") / PROBES_PER_TASK)
+        return self.table.withColumn("copies", copies)
+
     def _probe_in_place(
         self, documents: DataFrame, text_col: str, keep: Sequence[str]
     ) -> DataFrame:
         shards, min_length = self.shards, self.min_length
-        stored = {shard: tuple(map(bytes, parts)) for shard, *parts in self.table.collect()}
+        stored = {shard: tuple(map(bytes, parts)) for shard, _, *parts in self.table.collect()}
         shared = documents.sparkSession.sparkContext.broadcast(stored)
 
         def start():
@@ -157,7 +166,7 @@ class LineIndex:
     def _probe_at_shards(
         self, documents: DataFrame, text_col: str, keep: Sequence[str]
     ) -> DataFrame:
-        min_length, parts = self.min_length, self.table.columns[1:]
+        min_length, parts = self.min_length, self.table.drop("shard", "uses").columns
 
         def ask(batches: Batches) -> Iterator[tuple]:
             for part in slices(batches, "text"):
@@ -197,17 +206,17 @@ class LineIndex:
             ),
             "numbered-documents",
         )
-        probes = map_batches(
-            numbered.select("row", "text"), ask, "row long, line long, hash long, fingerprint long"
-        ).withColumns(
-            {
-                "shard": F.pmod("hash", F.lit(self.shards)),
-                "copy": F.pmod(F.xxhash64("row"), F.lit(SHARD_COPIES)),
-            }
+        shards, asked = self.shard_copies(), "row long, line long, hash long, fingerprint long"
+        probes = (
+            map_batches(numbered.select("row", "text"), ask, asked)
+            .withColumn("shard", F.pmod("hash", F.lit(self.shards)))
+            .join(broadcast_if_few(shards.select("shard", "copies")), "shard")
+            .withColumn("copy", F.pmod(F.xxhash64("row"), "copies"))
         )
-        copies = self.table.withColumn("copy", F.explode(F.lit(list(range(SHARD_COPIES)))))
+        copies = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         meeting = (
             copies.unionByName(probes, allowMissingColumns=True)
+            .drop("uses", "copies")
             .repartition("shard", "copy")
             .sortWithinPartitions("shard", F.col("bits").isNull())
         )
