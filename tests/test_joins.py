@@ -1,11 +1,14 @@
 """Spread joins give the rows of plain ones, and leave no task with a hot key to itself."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows_of
-from tonewatch.operators import joins
-from tonewatch.operators.joins import look_up, spread_join
+from tonewatch.operators import joins, key_filter
+from tonewatch.operators.joins import look_up, look_up_wide, spread_join
+from tonewatch.operators.key_filter import KeyFilter
 from tonewatch.plans import corpus, corpus_sql, words, words_sql
 
 
@@ -78,6 +81,47 @@ def test_a_table_is_broadcast_only_if_it_is_small(spark, monkeypatch, capsys, li
     assert f"{method}Join" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("max_blocks", "most_others", "is_selective"),
+    [(2**18, 0.001, True), (32, 0.4, True), (4, 1, False)],
+)
+def test_a_filter_passes_all_its_keys_and_few_others(
+    spark, monkeypatch, max_blocks, most_others, is_selective
+):
+    monkeypatch.setattr(key_filter, "MAX_BLOCKS", max_blocks)
+    keys = KeyFilter(spark.range(4_000), F.xxhash64("id"))
+    parts = keys.split(spark.range(24_000), F.xxhash64("id"))
+    passed, rejected = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(passed + rejected) == list(range(24_000))
+    assert set(passed) >= set(range(4_000)) and len(passed) <= 4_000 + 20_000 * most_others
+    assert keys.is_selective == is_selective
+
+
+@pytest.mark.parametrize(
+    ("hot_key", "max_blocks", "wanted"),
+    [(14, 2**18, "true"), (None, 16, "true"), (2, 1, "true"), (14, 2**18, "false")],
+    ids=["light", "crowded", "full", "empty"],
+)
+def test_a_wide_lookup_gives_the_rows_of_a_left_join(
+    spark, monkeypatch, hot_key, max_blocks, wanted
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(key_filter, "MAX_BLOCKS", max_blocks)
+    rows = skewed(spark, hot_key).select(F.col("down").alias("a.b"), "key", F.lit(1).alias("hash"))
+    odd = spark.sql("VALUES (NULL, -1), (21, -2)")
+    known = table(spark).union(odd).where(wanted)
+    found, plain = look_up_wide(rows, known, "key", (), 250), rows.join(known, "key", "left")
+    assert found.dtypes == plain.dtypes and rows_of(found) == rows_of(plain)
+
+
+def test_wide_rows_without_a_match_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    found = look_up_wide(spark.range(0, 6_000, 1, 1).toDF("key"), table(spark), "key")
+    placed = found.select("id", F.spark_partition_id().alias("task")).collect()
+    tasks = Counter(row.task for row in placed if row.id is None)
+    assert max(tasks.values()) > 0.99 * tasks.total()
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

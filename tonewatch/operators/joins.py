@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.labels import SEED
+from tonewatch.operators.key_filter import KeyFilter
 from tonewatch.session import local_rows
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -43,6 +44,31 @@ def look_up(
     return spread_join(rows, table, key, "left", rows_per_task)
 
 
+def look_up_wide(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    text_columns: Sequence[str] = (),
+    rows_per_task: int | None = None,
+) -> DataFrame:
+    """:func:`look_up` for rows that cost more to shuffle than to read twice, such as whole texts.
+
+    If the table is too large to broadcast, a filter of its keys is sent instead, and only the rows
+    that pass it are shuffled. If it is too large for that as well, they all are.
+    """
+    if fits_broadcast(table, *text_columns):
+        return rows.join(F.broadcast(table), key, "left")
+    hashed = _hash_of(rows, table, key)
+    keys = KeyFilter(table, hashed)
+    if not keys.is_selective:
+        return spread_join(rows, table, key, "left", rows_per_task)
+    possible, unmatched = keys.split(rows, hashed)
+    # Sampled ahead of the filter, which would have to compute the key of every row.
+    hot = _hot_keys([rows], hashed, rows_per_task or ROWS_PER_TASK)
+    joined = _salted_join(possible, table, key, "left", hashed, hot)
+    return joined.union(unmatched.join(table.limit(0), key, "left"))
+
+
 def spread_join(
     left: DataFrame,
     right: DataFrame,
@@ -60,10 +86,20 @@ def spread_join(
     """
     if how not in (("inner",) if both_sides else ("inner", "left")):
         raise ValueError("Only an inner join, or the left side of a left join, can be spread")
-    # Equal keys of different types must have equal hashes.
-    common_type = left.select(key).union(right.select(key)).schema[0].dataType
-    hashed = F.xxhash64(F.col(key).cast(common_type))
+    hashed = _hash_of(left, right, key)
     hot = _hot_keys([left, right] if both_sides else [left], hashed, rows_per_task or ROWS_PER_TASK)
+    return _salted_join(left, right, key, how, hashed, hot)
+
+
+def _hash_of(left: DataFrame, right: DataFrame, key: str) -> Column:
+    """Equal keys of different types must have equal hashes."""
+    common_type = left.select(key).union(right.select(key)).schema[0].dataType
+    return F.xxhash64(F.col(key).cast(common_type))
+
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str, hashed: Column, hot: list[tuple]
+) -> DataFrame:
     if not hot:
         return left.join(right, key, how)
 
