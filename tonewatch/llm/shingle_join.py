@@ -45,8 +45,9 @@ from tonewatch.llm.batches import (
     text_of,
     to_lists,
 )
-from tonewatch.llm.bounded import broadcast_if_few, most_frequent
-from tonewatch.operators.joins import look_up
+from tonewatch.llm.bounded import most_frequent
+from tonewatch.operators.joins import fits_broadcast, look_up_wide
+from tonewatch.operators.key_filter import KeyFilter
 from tonewatch.storage import Scratch, materialize
 
 # The most frequent n-grams are known to every task. How many affects the speed, never the result.
@@ -123,7 +124,7 @@ def drop_near_duplicates(
         linked = found.select(F.struct("id", "check").alias("key"), "root").dropna(subset="root")
         linked = materialize(linked.distinct(), "linked-documents")
     rows = packed(documents, key=key, id=column(id_col))
-    marked = look_up(rows, linked, "key", rows_per_task=TEXTS_PER_TASK)
+    marked = look_up_wide(rows, linked, "key", rows_per_task=TEXTS_PER_TASK)
     order = F.struct(F.col("id").isNull(), "id", "key")
     is_alone = F.col("root").isNull()
     firsts = marked.where(~is_alone).groupBy("root").agg(F.min_by("row", order).alias("row"))
@@ -418,16 +419,22 @@ def _with_sets(texts: DataFrame, rule: _Rule, scratch: Scratch, members: DataFra
     place = F.struct(*members.drop(*of_node, "size").columns)
     candidates = members.groupBy(*of_node).agg(F.collect_list(place).alias("blocks"))
     candidates = scratch.store(candidates, "candidates")
-    # The id is part of the join's key, so the copies of a text do not meet in one task.
-    wanted = broadcast_if_few(candidates.select("node", "first_id"))
-    once = (
-        texts.join(wanted, "node")
-        .where(F.col("id").eqNullSafe(F.col("first_id")))
-        .dropDuplicates(["node"])
-        .join(candidates.drop("first_id"), "node")
-    )
+    once = _first_copies(texts, candidates).join(candidates.drop("first_id"), "node")
     sets = map_rows(
         once, [F.col("text")], lambda: ngrams, "ngrams array<long>", ["node", "copies", "blocks"]
     )
     earlier = F.filter("blocks.block", lambda other: other < F.col("block"))
     return sets.select("*", F.inline("blocks")).withColumn("earlier", earlier).drop("blocks")
+
+
+def _first_copies(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row of ``texts`` for each candidate. The others are ruled out where they lie, by the
+    candidates' keys if those can be broadcast, and else by a filter of them."""
+    wanted = candidates.select("node", "first_id")
+    if fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    elif (keys := KeyFilter(wanted, F.xxhash64("node", "first_id"))).is_selective:
+        texts, _ = keys.split(texts, F.xxhash64("node", "id"))
+    # The id is part of the join's key, so the copies of a text do not meet in one task.
+    firsts = texts.join(wanted, "node").where(F.col("id").eqNullSafe(F.col("first_id")))
+    return firsts.dropDuplicates(["node"])

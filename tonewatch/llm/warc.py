@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tonewatch.llm import warc_format
 from tonewatch.llm.batches import Batches, column, map_batches, slices, text_of
 from tonewatch.llm.warc_format import Capture
-from tonewatch.operators.joins import look_up
+from tonewatch.operators.joins import look_up_wide
 from tonewatch.storage import Scratch
 
 # An archive passes through a task whole, and ends with the first record that exceeds this.
@@ -82,7 +82,7 @@ def write_archives(
         )
         originals = scratch.store(originals.drop("copies"), "originals")
         refers_to = F.when(F.col("original") != F.col("capture"), F.col("original"))
-        joined = look_up(rows, originals, "digest", ["original.url"], PAGES_PER_TASK)
+        joined = look_up_wide(rows, originals, "digest", ["original.url"], PAGES_PER_TASK)
         marked = joined.select("capture", "payload", refers_to.alias("original"))
         files = map_batches(marked, archives, "value binary").select(F.col("value").cast("string"))
         files.write.options(lineSep="\0", maxRecordsPerFile=1, compression="none").text(path)
