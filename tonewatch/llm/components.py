@@ -1,11 +1,15 @@
 """Connected components of a graph that no single machine holds."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tonewatch.operators.joins import spread_join
+from tonewatch.operators import joins
 from tonewatch.storage import Scratch
 
+Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
+
 
 def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node but the roots.
@@ -13,39 +17,47 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     ``edges`` has the integer columns ``node`` and ``root``, in either order of size. Large-star and
     small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014)
     alternate until the graph is a forest of stars, which takes a logarithmic number of rounds.
-    Neighbours are only ever aggregated to their minimum, so a node may have any number of them.
+    Neighbours are only ever aggregated to their minimum, and both steps salt their joins while some
+    node has more than a task should get. So a node may have any number of them.
     """
     oriented = edges.where(F.col("node") != F.col("root")).select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     )
     edges = scratch.store(oriented.distinct(), "edges")
-    while not _is_forest_of_stars(edges):
-        earlier, edges = edges, scratch.store(_small_star(_large_star(edges)), "edges")
+    while (shape := _shape_of(edges)).unsettled:
+        join = joins.spread_join if shape.degree > joins.ROWS_PER_TASK else _plain_join
+        earlier, edges = edges, scratch.store(_small_star(_large_star(edges, join), join), "edges")
         scratch.release(earlier)
     return edges
 
 
+def _plain_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    return left.join(right, key, how)
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Join) -> DataFrame:
     """Link each node's larger neighbours to its smallest one. A giant star is a hot key here."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return spread_join(edges, lowest, "root", "left").select(
+    return join(edges, lowest, "root", "left").select(
         "node", F.coalesce("lowest", "root").alias("root")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Join) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest one."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = join(edges, _lowest_neighbours(edges), "node", "inner")
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """No node points to two others, and none that points is pointed to."""
+def _shape_of(edges: DataFrame) -> Row:
+    """The highest ``degree``, and how many nodes are ``unsettled``: they point to two others, or
+    point and are pointed to. A forest of stars has none of those."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
     roles = ends.groupBy("end").agg(F.sum("points").alias("points"), F.count("*").alias("edges"))
-    return roles.where((F.col("points") > 0) & (F.col("edges") > 1)).count() == 0
+    unsettled = F.count_if((F.col("points") > 0) & (F.col("edges") > 1))
+    return roles.agg(unsettled.alias("unsettled"), F.max("edges").alias("degree")).first()
