@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import data_dir
+from tonewatch.llm.batches import BATCH_BYTES_SETTING, SLICE_BYTES, map_batches
 from tonewatch.storage import materialize
 
 SMALL = data_dir("sf0.001")
@@ -95,3 +96,16 @@ def test_the_whole_pipeline_on_a_data_folder(spark):
     labels = spark.read.parquet(f"{SMALL}/labels.parquet").where("toxic = 1").collect()
     assert len(encoded) > 100 and all(row.round_trips for row in encoded)
     assert not set(ids(labels)) & set(ids(encoded))
+
+
+@pytest.mark.parametrize("own_limit", [None, 3 * SLICE_BYTES])
+def test_long_texts_reach_python_in_short_batches(spark, configure, own_limit):
+    configure(BATCH_BYTES_SETTING, str(own_limit or 1))
+    if own_limit is None:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    corpus_pipeline.encode_pieces(spark, documents(spark, ROWS), SMALL)
+
+    texts = spark.range(0, 2_000, 1, 1).select(F.repeat(F.lit("word "), 2_000).alias("text"))
+    sizes = map_batches(texts, lambda batches: ([[b.nbytes]] for b in batches), "bytes long")
+    largest, total = sizes.agg(F.max("bytes"), F.sum("bytes")).first()
+    assert largest == pytest.approx(own_limit or SLICE_BYTES, rel=0.02) and total >= 20_000_000
