@@ -177,6 +177,24 @@ def test_tuning_scores_are_those_of_fitting_every_setting_on_each_fold(spark, re
         assert mean_f1 == pytest.approx(np.mean(scores))
 
 
+def test_tuning_grows_a_forest_once_for_all_depths_and_gets_the_same_trees(
+    spark, release, monkeypatch
+):
+    features = training_set(release, phrase_examples(spark, data_dir("sf0.001")))
+    deep, shallow = (tuning.fit("forest", features, {"numTrees": 5, "maxDepth": n}) for n in (10, 5))
+    assert deep != shallow and deep.cut_to(5) == shallow and deep.cut_to(10) == deep
+
+    fit, grown = tuning.RandomForestClassifier.fit, []
+
+    def record(estimator, rows):
+        grown.append(estimator.getMaxDepth())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(tuning.RandomForestClassifier, "fit", record)
+    tuned = tuning.tune("forest", features, {"numTrees": (2,), "maxDepth": (2, 4)})
+    assert len(tuned.scores) == 2 and grown == [4, 4, tuned.best["maxDepth"]]
+
+
 def test_each_fold_is_stored_as_fits_read_it_and_removed_afterwards(spark, release, monkeypatch):
     monkeypatch.setitem(tuning.MIN_ROWS_PER_TASK, "forest", 30)
     examples = release.cleaner.clean(phrase_examples(spark, data_dir("sf0.001")))
