@@ -1,7 +1,9 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,20 @@ def test_a_text_is_the_sum_of_known_vectors_over_the_count_of_all_terms(spark, m
     ]
 
 
+def test_a_batch_of_long_texts_is_embedded_in_little_memory(spark):
+    local = Embedding(spark.createDataFrame(VECTORS, tables.SCHEMAS["word_vectors"]))._local
+    batch = pa.array([["a", "a", "b", "?"] * 250, None, ["b"] * 1_000] * 1_500)
+    tracemalloc.start()
+    try:
+        known, vectors = local.known_terms.func(batch), local.mean_vector.func(batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert known.to_pylist() == [750, 0, 1_000] * 1_500
+    assert vectors.to_pylist() == [[0.5, 1.0], [0.0, 0.0], [0.0, 4.0]] * 1_500
+    assert peak < 15 * 2**20
+
+
 def test_an_embedding_too_large_to_broadcast_gives_the_same_vectors(spark, any_dir, release):
     messages = tables.read(spark, any_dir, "messages")
     rows = messages.select("message_id", release.cleaner.terms().alias("terms"))

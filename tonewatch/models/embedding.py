@@ -13,11 +13,14 @@ from tonewatch.models.vector_buckets import bucket_count, buckets_holding, write
 from tonewatch.models.word_filter import WordFilter
 from tonewatch.sources import tables
 from tonewatch.storage import work_folder
+from tonewatch.worker_memory import release_memory, short_runs
 
 VECTOR_SIZE = 50
 # What a Python worker may be asked to hold, counting the words, their index and their vectors.
 MAX_BROADCAST_BYTES = 128 * 2**20
 INDEX_BYTES_PER_WORD = 120
+# Looking a term up takes some tens of bytes, so a batch of long texts is taken so many at a time.
+TERMS_PER_LOOK_UP = 200_000
 
 
 class Embedding:
@@ -159,7 +162,7 @@ class _LocalWords:
         blocks = spark.sparkContext.broadcast(vocabulary.blocks) if vocabulary else None
 
         def look_up(terms):
-            """For every term of the batch: which text it is in, and which word it is or -1."""
+            """For every term of some texts: which text it is in, and which word it is or -1."""
             encoded, position_of = terms.flatten().dictionary_encode("encode"), shared.value[0].get
             positions = np.array(
                 [position_of(word, -1) for word in encoded.dictionary.to_pylist()], np.intp
@@ -168,25 +171,41 @@ class _LocalWords:
             texts = np.repeat(np.arange(len(terms)), lengths)
             return texts, positions[encoded.indices.to_numpy()], lengths
 
-        @F.arrow_udf("int")
-        def known_terms(terms: pa.Array) -> pa.Array:
+        def run_by_run(compute, *columns):
+            runs = zip(*(short_runs(lists, TERMS_PER_LOOK_UP) for lists in columns), strict=True)
+            results = [compute(*run) for run in runs]
+            if len(results) > 1:
+                release_memory()
+            return pa.concat_arrays(results)
+
+        def count_known(terms):
             texts, words, _ = look_up(terms)
             return pa.array(np.bincount(texts[words >= 0], minlength=len(terms)), pa.int32())
 
-        @F.arrow_udf("array<double>")
-        def mean_vector(terms: pa.Array) -> pa.Array:
+        def average(terms):
             texts, words, lengths = look_up(terms)
             texts, words = texts[words >= 0], words[words >= 0]
-            # One dimension at a time, so that memory stays proportional to the batch on long texts.
+            # One dimension at a time, so that memory stays proportional to the number of terms.
             sums = [np.bincount(texts, column[words], len(terms)) for column in shared.value[1]]
             means = (np.array(sums) / np.maximum(lengths, 1)).T.ravel()
             return pa.ListArray.from_arrays(np.arange(len(terms) + 1, dtype=np.int32) * size, means)
 
-        @F.arrow_udf("array<string>")
-        def rare_terms(terms: pa.Array, hashes: pa.Array) -> pa.Array:
+        def pick_rare(terms, hashes):
             texts, words, _ = look_up(terms)
             is_rare = (words < 0) & WordFilter(blocks.value).may_hold(hashes.flatten().to_numpy())
             offsets = np.searchsorted(texts[is_rare], np.arange(len(terms) + 1)).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, terms.flatten().filter(is_rare))
 
+        @F.arrow_udf("int")
+        def known_terms(terms: pa.Array) -> pa.Array:
+            return run_by_run(count_known, terms)
+
+        @F.arrow_udf("array<double>")
+        def mean_vector(terms: pa.Array) -> pa.Array:
+            return run_by_run(average, terms)
+
+        @F.arrow_udf("array<string>")
+        def rare_terms(terms: pa.Array, hashes: pa.Array) -> pa.Array:
+            return run_by_run(pick_rare, terms, hashes)
+
         self.known_terms, self.mean_vector, self.rare_terms = known_terms, mean_vector, rare_terms

@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -27,3 +28,14 @@ def releasing(task: Task) -> Task:
         release_memory()
 
     return run
+
+
+def short_runs(lists: pa.ListArray, size: int) -> Iterator[pa.ListArray]:
+    """Consecutive lists with at most ``size`` elements in all, or one list that is longer."""
+    ends, start = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()), 0
+    while True:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield lists[start:stop]
+        if (start := stop) >= len(lists):
+            return
