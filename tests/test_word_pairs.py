@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +76,10 @@ def test_only_pairs_of_known_words_are_shuffled_and_all_are_counted(spark, confi
 def test_shards_follow_from_the_settings_and_the_corpus(spark, settings, count, shards):
     vocabulary = numbered_words(spark, 0, 10_000).withColumn("count", F.lit(count))
     assert SkipGram(**settings)._plan(vocabulary)[1].shards == shards
+
+
+def test_a_large_batch_is_flattened_a_few_whole_texts_at_a_time(monkeypatch):
+    monkeypatch.setattr(word_pairs, "TERMS_PER_TALLY", 10)
+    texts = [[1] * 4, None, [2] * 6, [3] * 25, [], [4] * 7, [5] * 7]
+    runs = word_pairs._long_runs(iter([pa.record_batch({"ids": texts})]))
+    assert [ids.tolist() for ids, _ in runs] == [[1] * 4 + [2] * 6, [3] * 25, [4] * 7, [5] * 7]
