@@ -1,6 +1,8 @@
 import math
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -215,6 +217,25 @@ def test_each_fold_is_stored_as_fits_read_it_and_removed_afterwards(spark, relea
     assert set(checkpoints.iterdir()) == earlier
 
 
+def test_fits_that_each_fill_the_cluster_take_turns(spark, release, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(tuning, "MAX_ROWS_PER_TASK", 50)
+    running, most = [], []
+
+    def fit(model, _training, family):
+        running.append(model)
+        time.sleep(0.3)
+        most.append(len(running))
+        running.pop()
+        return [release.classifiers[model]] * len(family)
+
+    for model in SMALL_GRIDS:
+        monkeypatch.setitem(tuning._FITTERS, model, partial(fit, model))
+    settings = training.TrainingSettings(grids=SMALL_GRIDS, shards=1)
+    training.train(separable(spark), release.cleaner, str(tmp_path), settings)
+    assert most == [1] * 6
+
+
 def test_the_forest_does_not_depend_on_cores_or_partitions(spark, release, configure, monkeypatch):
     monkeypatch.setitem(tuning.MIN_ROWS_PER_TASK, "forest", 400)
     forests = []
