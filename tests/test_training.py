@@ -217,6 +217,18 @@ def test_each_fold_is_stored_as_fits_read_it_and_removed_afterwards(spark, relea
     assert set(checkpoints.iterdir()) == earlier
 
 
+def test_fits_read_the_stored_vectors_without_converting_them(spark, release):
+    examples = separable(spark, range(30)).withColumn("text", F.expr("repeat('good ', item_id)"))
+    features = training_set(release, examples)
+    expected = rows_of(release.embed(examples).select("label", "vector"))
+    assert rows_of(features.table.select("label", "vector")) == expected
+    for model in tuning.UNTUNED:
+        rows = features.for_spark_ml(model)
+        assert "UDF" not in rows._jdf.queryExecution().optimizedPlan().toJSON()
+        read = sorted((row.label, *row.features) for row in rows.collect())
+        assert read == sorted((label, *vector) for label, vector in expected)
+
+
 def test_fits_that_each_fill_the_cluster_take_turns(spark, release, tmp_path, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
     monkeypatch.setattr(tuning, "MAX_ROWS_PER_TASK", 50)
