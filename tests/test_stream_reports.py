@@ -13,6 +13,7 @@ from tonewatch.operators.words import word_counts
 from tonewatch.plans import logs_sql, streams_sql, words_sql
 from tonewatch.plans.inputs import prediction_logs
 from tonewatch.sources import tables
+from tonewatch.streaming.append_table import AppendTable
 from tonewatch.streaming.job import UNTIL_DRAINED
 from tonewatch.streaming.keyed_table import KeyedTable
 from tonewatch.streaming.log_join import SALTS, LogJoin
@@ -221,6 +222,26 @@ def test_logs_pair_within_a_day_however_far_one_runs_ahead(spark, tmp_path, log_
     ]
 
 
+def test_the_joins_stores_reserve_no_disk_and_odd_rows_pair_as_usual(
+    spark, tmp_path, log_arrivals, monkeypatch
+):
+    setting = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+    in_batches, append = [], AppendTable.append
+
+    def note_setting(table, pairs, number):
+        in_batches.append(pairs.sparkSession.conf.get(setting, None))
+        append(table, pairs, number)
+
+    monkeypatch.setattr(AppendTable, "append", note_setting)
+    job = LogJoin(spark, str(tmp_path / "job"))
+    odd = [(None, at(), None, 0.0), (1, None, "", 0.0), *[(2, at(), None, None)] * 2]
+    for arrivals in log_arrivals.values():
+        arrivals.add(odd)
+        drain_logs(job, log_arrivals)
+    assert rows_of(job.read()) == [(2, at(), at(), None, None)]
+    assert in_batches == ["false"] * 2 and spark.conf.get(setting, None) is None
+
+
 @pytest.mark.parametrize(("minutes_apart", "salts"), [(1, 4), (480, SALTS)], ids=["burst", "weeks"])
 def test_a_much_replayed_id_spreads_over_tasks_and_gives_the_same_pairs(
     spark, tmp_path, log_arrivals, minutes_apart, salts

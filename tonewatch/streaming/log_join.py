@@ -4,18 +4,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonewatch.functions.times import HOUR, period_number
 from tonewatch.operators.logs import MODELS, stack_models
 from tonewatch.operators.messages import thin_out_copies
 from tonewatch.streaming.append_table import AppendTable
-from tonewatch.streaming.job import EVERY_TEN_SECONDS, StreamJob, Trigger
+from tonewatch.streaming.job import EVERY_TEN_SECONDS, StreamJob, Trigger, _defaults
 
 SALTS = 2
 # A period is so many waits long. The longer it is, the fewer rows reach into a second one.
 WAITS_PER_PERIOD = 8
 
+_JOIN_STATE_DEFAULTS = {
+    # Every store of every partition would reserve some MB of disk, and again at each restart.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 class LogJoin(StreamJob):
     """Appends a row whenever both models have logged a message within ``max_wait_hours`` of each
@@ -84,6 +89,10 @@ class LogJoin(StreamJob):
     def _pairs(self) -> AppendTable:
         return AppendTable(self.spark, self.path("pairs"), self.SCHEMA)
 
+    def _start(self, writer: DataStreamWriter, trigger: Trigger) -> StreamingQuery:
+        with _defaults(self.spark, _JOIN_STATE_DEFAULTS):
+            return super()._start(writer, trigger)
+
 
 def _in_cells(
     entries: DataFrame, model: str, periods: Column, salts: int, strides: tuple[int, int]
