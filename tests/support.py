@@ -2,11 +2,13 @@
 
 import math
 import os
+import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.sources.tables import SCHEMAS
 
@@ -43,6 +45,21 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _sorted_rows(frame.toArrow())
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many input records the Spark jobs of some work read."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = inner.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
     """Same columns and same rows in any order; floating-point values to within 1e-9."""
     expected = connect(folder).sql(statement).to_arrow_table()

evaluate_own_logs: share reads among the steps of a log review

Symptom: Scoring and reviewing a million messages read 18.2 million rows and shuffled 280 MB.
Evidence: Every step started from the files again: each CSV log was parsed six times, the summary grouped it by message three times, and the backfill shuffled all texts once per model (74 MB each).
Fix: Steps reuse what earlier ones found. Each log is parsed once and kept on disk without its texts, the summary groups it once, and one backfill pass over the span of the gaps serves both models.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1542 -> 843 s, shuffle 2.89 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 19.62 -> 4.44 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 473 -> 470 MB; at 6 GB of input CPU 7891 -> 3550 s, shuffle 18.02 -> 7.68 GB, spill 1.65 -> 1.49 GB, read 118.98 -> 26.82 GB, longest task 64 -> 37 s, peak JVM execution memory of a task 1913 -> 1913 MB; with hot keys, at 1 GB of input CPU 1656 -> 868 s, shuffle 2.89 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 19.62 -> 4.44 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 473 -> 470 MB.

@@ -1,8 +1,11 @@
 """Auditing, completing and evaluating the CSV logs that a scoring job has written."""
 
 import logging
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch import storage
@@ -12,25 +15,34 @@ from tonewatch.operators import corpus, evaluation, log_health
 from tonewatch.operators.logs import latest_by_model, stack_models
 from tonewatch.operators.messages import once_each
 from tonewatch.session import local_rows
+from tonewatch.sources.prediction_logs import PredictionLog
 from tonewatch.streaming.scoring import ScoringJob
 
 logger = logging.getLogger(__name__)
 
 
-def backfill(job: ScoringJob, messages: DataFrame, release: Release) -> None:
+def backfill(
+    job: ScoringJob,
+    messages: DataFrame,
+    release: Release,
+    logs: Mapping[str, DataFrame] | None = None,
+) -> None:
     """Score each message that one of the job's logs lacks, once, and append it to that log.
 
     The rows appear in one rename, as the next of the batches -1, -2 and so on, which no stream ever
-    writes. Logged rows are not touched, and when nothing is missing nothing is added.
+    writes. Logged rows are not touched, and when nothing is missing nothing is added. One pass over
+    the messages serves all models. A caller that has read the job's ``logs`` can pass them.
     """
-    spark = job.spark
-    for model in release.classifiers:
-        log = job.log(model)
-        storage.make_folder(spark, log.path)
-        logged = log.read(spark).select("message_id").distinct()
-        missing = once_each(messages).join(logged, "message_id", "left_anti")
-        with storage.Scratch(spark, "backfill") as scratch:
-            missing = scratch.store(missing.select("message_id", "text"), "missing")
+    spark, models = job.spark, list(release.classifiers)
+    if not models:
+        return
+    for model in models:
+        storage.make_folder(spark, job.log(model).path)
+    logs = logs or {model: job.log(model).read(spark) for model in models}
+    with storage.Scratch(spark, "backfill") as scratch:
+        unlogged = scratch.store(_unlogged(messages, logs), "missing")
+        for model in models:
+            missing = unlogged.where(f"{model}_lacks").select("message_id", "text")
             if missing.isEmpty():
                 continue
             rows = release.only(model).score(missing).select(
@@ -40,7 +52,7 @@ def backfill(job: ScoringJob, messages: DataFrame, release: Release) -> None:
                 f"{model}_class",
                 F.lit(release.number).cast("int"),
             )
-            table = log.table(spark)
+            table = job.log(model).table(spark)
             table.append(rows, min([0, *(span.first for span in table.folders.live())]) - 1)
 
 
@@ -49,33 +61,103 @@ def review(job: ScoringJob, messages: DataFrame, labels: DataFrame, release: Rel
 
     A row per model: its ``streamed_rows`` and ``streamed_messages``, the rows ``backfilled``, the
     messages of each of the release's classes, and how many are ``reviewed`` by a label, with their
-    weighted ``f1``.
+    weighted ``f1``. All steps share one reading of each log file.
     """
-    spark, models = job.spark, list(release.classifiers)
+    with ExitStack() as stack:
+        readers = {
+            model: stack.enter_context(_parsed_once(job.spark, job.log(model)))
+            for model in release.classifiers
+        }
+
+        def read_logs() -> dict[str, DataFrame]:
+            return {model: read() for model, read in readers.items()}
+
+        for audit in log_health.audit_logs(read_logs()).collect():
+            logger.info("Audit: %s", audit.asDict())
+        may_be_missing = _report_gaps(log_health.log_gaps(messages, read_logs()))
+        backfill(job, messages.where(may_be_missing), release, read_logs())
+        return _summary(read_logs(), labels, release.classes)
+
 
-    def read_logs() -> dict[str, DataFrame]:
-        return {model: job.log(model).read(spark) for model in models}
-
-    for audit in log_health.audit_logs(read_logs()).collect():
-        logger.info("Audit: %s", audit.asDict())
-    gaps_by_model = log_health.log_gaps(messages, read_logs()).groupBy("model").count()
-    for model, gaps in gaps_by_model.collect():
-        logger.warning("The log of %s has %d gaps", model, gaps)
-    backfill(job, messages, release)
-
-    logs, is_streamed = read_logs(), F.col("batch") >= 0
-    origins = stack_models(logs).groupBy("model").agg(
-        F.count_if(is_streamed).alias("streamed_rows"),
-        F.count_distinct(F.when(is_streamed, F.col("message_id"))).alias("streamed_messages"),
-        F.count_if(~is_streamed).alias("backfilled"),
+def _report_gaps(gaps: DataFrame) -> Column:
+    """Warn of each log's gaps, and return a condition that every message missing from one meets."""
+    by_model = gaps.groupBy("model").agg(
+        F.count("*"), F.unix_micros(F.min("first_at")), F.unix_micros(F.max("last_at"))
     )
-    latest = latest_by_model(logs)
-    labelled = corpus.labelled_messages(latest, labels, release.classes)
-    quality = evaluation.weighted_f1(labelled, ["model"]).select(
-        "model", F.col("examples").alias("reviewed"), "f1"
+    # The gaps say nothing about a message without a time or an id.
+    may_be_missing = F.col("received_at").isNull() | F.col("message_id").isNull()
+    for model, count, *ends in by_model.collect():
+        logger.warning("The log of %s has %d gaps", model, count)
+        first, last = (F.timestamp_micros(F.lit(end)) for end in ends)
+        may_be_missing |= F.col("received_at").between(first, last)
+    return may_be_missing
+
+
+def _unlogged(messages: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Each message that is not in all logs, once, and per log whether that ``<model>_lacks`` it."""
+    lacks = {f"{model}_lacks": F.bool_and(F.col("model") != model) for model in logs}
+    logged = stack_models(logs).groupBy("message_id").agg(
+        *(flag.alias(name) for name, flag in lacks.items())
     )
-    summary = local_rows(spark, [(model,) for model in models], "model string")
-    classes = latest.groupBy("model").agg(*class_counts("prediction", release.classes))
-    for figures in (origins, classes, quality):
-        summary = summary.join(figures, "model", "left")
+    return (
+        once_each(messages)
+        .select("message_id", "text")
+        .join(logged, "message_id", "left")
+        .fillna(True, list(lacks))
+        .where(" OR ".join(lacks))
+    )
+
+
+def _summary(logs: Mapping[str, DataFrame], labels: DataFrame, classes: int) -> DataFrame:
+    """The rows of :func:`review`, for which each log is grouped by message only once."""
+    spark, streamed = labels.sparkSession, F.col("streamed")
+    latest = latest_by_model(logs, F.count_if(F.col("batch") >= 0).alias("streamed"))
+    with _on_disk(latest.drop("logged_at", "text")) as latest:
+        counts = latest.groupBy("model").agg(
+            F.sum(streamed).alias("streamed_rows"),
+            F.count(F.when(streamed > 0, F.col("message_id"))).alias("streamed_messages"),
+            F.sum(F.col("source_rows") - streamed).alias("backfilled"),
+            *class_counts("prediction", classes),
+        )
+        labelled = corpus.labelled_messages(latest, labels, classes)
+        quality = evaluation.weighted_f1(labelled, ["model"]).select(
+            "model", F.col("examples").alias("reviewed"), "f1"
+        )
+        summary = local_rows(spark, [(model,) for model in logs], "model string")
+        for figures in (counts, quality):
+            per_model = local_rows(spark, figures.collect(), figures.schema.toDDL())
+            summary = summary.join(per_model, "model", "left")
     return summary.fillna(0, summary.columns[1:-1])
+
+
+@contextmanager
+def _parsed_once(spark: SparkSession, log: PredictionLog) -> Iterator[Callable[[], DataFrame]]:
+    """A function that reads the log as it is committed at each call, with null for every text.
+
+    CSV is parsed whole for any column, so the other columns of the batches that are there now stay
+    on the executors' disks until the block ends. A committed folder never changes, so only later
+    ones have to be read besides, unless a merge replaces some meanwhile.
+    """
+    folders = log.table(spark).folders
+    spans = folders.live()
+    is_kept = F.col("batch").between(spans[0].first, spans[-1].last) if spans else F.lit(False)
+    columns = "message_id", "logged_at", "prediction", "batch"
+
+    def read() -> DataFrame:
+        rows, live = log.read(spark).select(*columns), folders.live()
+        if set(spans) <= set(live):
+            rows = kept if live == spans else kept.union(rows.where(~is_kept))
+        return rows.withColumn("text", F.lit(None).cast("string"))
+
+    with _on_disk(log.read(spark).select(*columns).where(is_kept)) as kept:
+        yield read
+
+
+@contextmanager
+def _on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for several steps. They grow with the logs, so memory is left alone."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

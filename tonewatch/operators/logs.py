@@ -56,8 +56,8 @@ def probabilities_per_model(scored: DataFrame, models: Sequence[str], *keep: str
     return scored.select(F.inline(F.array(*outputs)))
 
 
-def latest_rows(log: DataFrame) -> DataFrame:
-    """Each message's latest row, and in ``source_rows`` how many it had.
+def latest_rows(log: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each message's latest row, in ``source_rows`` how many it had, and any other ``aggregates``.
 
     This is an aggregation and not a window, so a message logged any number of times is reduced on
     the map side, and ``text`` is not even read unless a later step uses it.
@@ -67,11 +67,12 @@ def latest_rows(log: DataFrame) -> DataFrame:
         F.max_by("text", "logged_at").alias("text"),
         F.max_by("prediction", "logged_at").alias("prediction"),
         F.count("*").alias("source_rows"),
+        *aggregates,
     )
 
 
-def latest_by_model(logs: Mapping[str, DataFrame]) -> DataFrame:
-    return stack_models({model: latest_rows(log) for model, log in logs.items()})
+def latest_by_model(logs: Mapping[str, DataFrame], *aggregates: Column) -> DataFrame:
+    return stack_models({model: latest_rows(log, *aggregates) for model, log in logs.items()})
 
 
 def side_by_side(logs: Mapping[str, DataFrame]) -> DataFrame:
