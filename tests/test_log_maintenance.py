@@ -8,11 +8,12 @@ import pytest
 
 from tests.arrivals import Arrivals, lose_last_commit
 from tests.awkward_tables import TEXTS
-from tests.support import files_under, rows_of
+from tests.support import at, files_under, rows_of, rows_read
 from tonewatch import app, storage
 from tonewatch.jobs import log_review
 from tonewatch.jobs.reports import report_on_logs
 from tonewatch.operators.logs import MODELS
+from tonewatch.session import local_rows
 from tonewatch.streaming import append_table
 from tonewatch.streaming.append_table import AppendTable
 from tonewatch.streaming.job import CONTINUOUSLY, UNTIL_DRAINED
@@ -72,6 +73,27 @@ def test_a_merge_changes_no_row_and_the_job_goes_on(spark, tmp_path, score):
     assert report.comparison.count() == len(TEXTS) + 2
 
 
+def test_maintenance_counts_each_folder_once_whatever_it_holds(spark, tmp_path):
+    job = ScoringJob(spark, str(tmp_path))
+
+    def table():
+        return job.log("forest").table(spark)
+
+    rows = [(at(), number, text, 0.0, 1) for number, text in MESSAGES] + [(None,) * 5]
+    for batch, batch_rows in [(0, rows), (1, []), (2, []), (3, rows), (4, []), (-1, rows)]:
+        table().append(local_rows(spark, batch_rows, table().schema), batch)
+        if batch == 2:
+            table().compact()
+    before, extent, report = rows_of(table().read().drop("batch")), table().extent(), {}
+
+    read = rows_read(spark, lambda: report.update(job.maintain()))
+
+    # The earlier merge is only counted. The batches 3 and -1 are counted, rewritten and read back.
+    assert read == (1 + 2 * 3) * len(rows) and extent.rows == 3 * len(rows)
+    assert report == {"logreg": ((0, 0, 0),) * 2, "forest": (extent, table().extent())}
+    assert rows_of(table().read().drop("batch")) == before
+
+
 def test_a_merge_that_breaks_off_can_be_run_again(tmp_path, score, monkeypatch):
     job = score(MESSAGES[:5], MESSAGES[5:])
     before = logged(job)

stream_log_maintenance: count each log folder only once

Symptom: Merging a log's small files parsed the whole log five times.
Evidence: The report and the merge each counted the same files, before and again after the rewrite: 4 of the query's 12 CSV scans were repeats, of 531,183 rows each.
Fix: A committed folder never changes, so the report and the merge share one count per folder. Merged files are still read back before they replace the old ones.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 730 -> 676 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 9.13 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3977 -> 2835 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 74.60 -> 55.32 GB, longest task 51 -> 45 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 866 -> 700 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 9.13 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Literal, NamedTuple
 
@@ -28,6 +28,9 @@ class Extent(NamedTuple):
     bytes: int
 
 
+NOTHING = Extent(0, 0, 0)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """Every batch adds a folder of small files, and :meth:`compact` merges those in place.
@@ -40,6 +43,8 @@ class AppendTable:
     path: str
     schema: str
     format: Literal["csv", "parquet"] = "parquet"
+    # A committed folder never changes, so it has to be counted only once.
+    _extents: dict[Span, Extent] = field(default_factory=dict, compare=False, repr=False)
 
     @property
     def folders(self) -> BatchFolders:
@@ -60,8 +65,8 @@ class AppendTable:
         return self._restore(rows.drop("batch"))
 
     def extent(self) -> Extent:
-        """How much there is to read. This scans the table."""
-        return _measure(self._load(self.folders.live()))
+        """How much there is to read. This scans the folders that this object has not counted."""
+        return self._extent_of(self.folders.live())
 
     def compact(self) -> None:
         """Merge the batches that have been committed since the last call into a few large files.
@@ -77,15 +82,23 @@ class AppendTable:
                 self.folders.merge(due, partial(self._rewrite, due))
 
     def _rewrite(self, spans: list[Span], path: str) -> None:
-        rows = self._load(spans)
-        before = _measure(rows)
+        rows, before = self._load(spans), self._extent_of(spans)
         files = min(math.ceil(before.bytes / FILE_BYTES), before.rows // MIN_ROWS_PER_FILE)
         self._writer(rows.drop("batch").coalesce(max(files, 1))).save(path)
-        after = _measure(self._reader.schema(self.schema).load(path))
+        merged = Span(spans[0].first, spans[-1].last, True)
+        written = self._reader.schema(self.schema).load(path)
+        after = _measure(written.withColumn("batch", F.lit(merged.last)), [merged])[merged]
         if after.rows != before.rows:
             raise OSError(f"A merge of {before.rows:,} rows in {self.path} gave {after.rows:,}")
+        self._extents[merged] = after
         logger.info("Merged %s into %s in %s", before, after, self.path)
 
+    def _extent_of(self, spans: list[Span]) -> Extent:
+        if uncounted := [span for span in spans if span not in self._extents]:
+            self._extents.update(_measure(self._load(uncounted), uncounted))
+        extents = [self._extents[span] for span in spans]
+        return Extent(*map(sum, zip(NOTHING, *extents, strict=True)))
+
     def _load(self, spans: list[Span]) -> DataFrame:
         return self.folders.load(self._reader, self.schema, spans)
 
@@ -105,6 +118,9 @@ class AppendTable:
         return rows.write.format(self.format).options(**options)
 
 
-def _measure(rows: DataFrame) -> Extent:
-    files = rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
-    return Extent(*files.agg(F.sum("count"), F.count("*"), F.sum("file_size")).fillna(0).first())
+def _measure(rows: DataFrame, spans: list[Span]) -> dict[Span, Extent]:
+    """The extent of each of the folders that the rows come from, in one scan."""
+    files = rows.groupBy("batch", "_metadata.file_path", "_metadata.file_size").count()
+    folders = files.groupBy("batch").agg(F.sum("count"), F.count("*"), F.sum("file_size"))
+    found = {batch: Extent(*figures) for batch, *figures in folders.collect()}
+    return {span: found.get(span.last, NOTHING) for span in spans}
