stream_log_maintenance: count folders with one aggregation

Symptom: Counting per folder raised a task's peak memory from 21 to 34 MB at 211 partitions.
Evidence: The stage that finished the counts per file held a second hash aggregation, by folder.
Fix: The counts per file, one short row for each file that was listed anyway, are added up after collecting them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 730 -> 676 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 9.13 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3977 -> 2835 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 74.60 -> 55.32 GB, longest task 51 -> 45 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 866 -> 700 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 9.13 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -28,9 +28,6 @@ class Extent(NamedTuple):
     bytes: int
 
 
-NOTHING = Extent(0, 0, 0)
-
-
 @dataclass(frozen=True)
 class AppendTable:
     """Every batch adds a folder of small files, and :meth:`compact` merges those in place.
@@ -96,8 +93,7 @@ class AppendTable:
     def _extent_of(self, spans: list[Span]) -> Extent:
         if uncounted := [span for span in spans if span not in self._extents]:
             self._extents.update(_measure(self._load(uncounted), uncounted))
-        extents = [self._extents[span] for span in spans]
-        return Extent(*map(sum, zip(NOTHING, *extents, strict=True)))
+        return _total([self._extents[span] for span in spans])
 
     def _load(self, spans: list[Span]) -> DataFrame:
         return self.folders.load(self._reader, self.schema, spans)
@@ -121,6 +117,11 @@ class AppendTable:
 def _measure(rows: DataFrame, spans: list[Span]) -> dict[Span, Extent]:
     """The extent of each of the folders that the rows come from, in one scan."""
     files = rows.groupBy("batch", "_metadata.file_path", "_metadata.file_size").count()
-    folders = files.groupBy("batch").agg(F.sum("count"), F.count("*"), F.sum("file_size"))
-    found = {batch: Extent(*figures) for batch, *figures in folders.collect()}
-    return {span: found.get(span.last, NOTHING) for span in spans}
+    by_batch = {span.last: [] for span in spans}
+    for batch, count, size in files.select("batch", "count", "file_size").collect():
+        by_batch[batch].append(Extent(count, 1, size))
+    return {span: _total(by_batch[span.last]) for span in spans}
+
+
+def _total(extents: list[Extent]) -> Extent:
+    return Extent(*map(sum, zip(Extent(0, 0, 0), *extents, strict=True)))
